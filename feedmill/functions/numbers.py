@@ -54,11 +54,12 @@ def rounded_int(text: Column) -> Column:
 def mean_half_even(total: Column, count: Column, places: int = 2) -> Column:
     """A decimal total over a count, rounded half to even, as a double; null for a count of 0.
 
-    Dividing decimals rounds the quotient first, which can turn a near tie into a tie. The
+    A decimal quotient is already rounded, which can turn a near tie into a tie. The
     remainder of a whole division decides exactly.
     """
     unit = Decimal(1).scaleb(-places)
-    count = F.nullif(count, F.lit(0))
+    # A wider count would make Spark give up decimal places of the total.
+    count = F.nullif(count, F.lit(0)).cast("decimal(15,0)")
     step, half_step = count * unit, count * (unit / 2)
     steps = F.call_function("div", F.abs(total), step)
     rest = F.abs(total) % step

@@ -75,10 +75,12 @@ def k_means(
 
 def _distances(features: Sequence[str], centres: Centres) -> Column:
     """A point's squared distance to each centre."""
-    values = [F.col(feature) for feature in features]
-    return F.array(
-        *[reduce(add, [(value - at) ** 2 for value, at in zip(values, c)]) for c in centres]
-    )
+
+    def squared_distance(centre: list[float]) -> Column:
+        gaps = [F.col(feature) - at for feature, at in zip(features, centre)]
+        return reduce(add, [gap * gap for gap in gaps])
+
+    return F.array(*map(squared_distance, centres))
 
 
 def _refilled(

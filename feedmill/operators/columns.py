@@ -33,6 +33,13 @@ def select_existing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*[column(name) for name in names if has_column(rows, name)])
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly a schema's columns, by name and in its types; one that the rows lack is null."""
+    declared = StructType.fromDDL(schema)
+    lacking = {name: F.lit(None) for name in declared.names if not has_column(rows, name)}
+    return rows.withColumns(lacking).to(declared)
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return reduce(lambda so_far, name: so_far & column(name).isNotNull(), names, F.lit(True))

@@ -21,6 +21,11 @@ class Formula(NamedTuple):
     target: str | None = None
     expression: str | None = None
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether both parts are given."""
+        return bool(self.target and self.expression)
+
 
 class Band(NamedTuple):
     """The label for values below a bound that no lower band takes."""
@@ -37,7 +42,9 @@ def add_formulas(rows: DataFrame, formulas: Iterable[Formula]) -> tuple[DataFram
     result that isn't finite, such as that of a division by zero, is null in its row.
     """
     failed = []
-    for formula in filter(all, formulas):
+    for formula in formulas:
+        if not formula.is_complete:
+            continue
         try:
             # An expression keeps the mode in which it was resolved; in ANSI mode x / 0 would fail.
             with scoped_settings(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):

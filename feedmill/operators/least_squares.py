@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stack
 from feedmill.operators.joins import lookup
-from feedmill.running import cached, pinned, pinned_with
+from feedmill.running import DataError, cached, pinned, pinned_with
 
 # Features count as dependent when their correlation matrix has an eigenvalue below this.
 _RANK_TOLERANCE = 1e-11
@@ -51,6 +51,8 @@ def moments(
     )
     found = {}
     for value, count, means, products in summary.collect():
+        if not np.isfinite(products).all():
+            raise DataError(f"Some of {list(columns)} are too large to be squared.")
         covariance = np.zeros((size, size))
         covariance[upper] = covariance.T[upper] = products
         found[value] = Moments(count, np.array(means), covariance)

@@ -52,19 +52,18 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     tracked = F.lit(int(20 / share))
     # A value that is reported has over half the share; null takes one more place in the list.
     listed = F.lit(int(2 / share) + 1)
-    partial = rows.withColumn("_task", F.spark_partition_id() % _MERGE_TASKS).groupBy("_task").agg(
-        F.count("*").alias("total_rows"),
-        *[
-            F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
-            for name in columns
-        ],
+
+    def sketches(function: str) -> list[Column]:
+        return [F.call_function(function, F.col(name), tracked).alias(name) for name in columns]
+
+    partial = (
+        rows.withColumn("_task", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("_task")
+        .agg(F.count("*").alias("total_rows"), *sketches("approx_top_k_accumulate"))
     )
-    merged = partial.agg(
-        F.sum("total_rows").alias("total_rows"),
-        *[
-            F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name)
-            for name in columns
-        ],
+    # Spark can't merge no sketches at all; a constant group has no row for an empty table.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("total_rows").alias("total_rows"), *sketches("approx_top_k_combine")
     )
 
     def candidates(name: str) -> Column:

@@ -82,7 +82,7 @@ def conflicts(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
 def cardinality_violations(
     hdi_raw: DataFrame, wdi_raw: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """The country-years that a cleaned feed has more than once; with ``strict``, any is an error."""
+    """The country-years that a cleaned feed repeats; with ``strict``, any one is an error."""
     repeated = panels.repeated_country_years(panels.align_feeds(hdi_raw, wdi_raw))
     if strict:
         require_one_to_one(repeated)

@@ -71,6 +71,34 @@ def impute(panel: DataFrame, max_gap_years: int = 3) -> DataFrame:
     return cells.select(*KEY, F.inline("cells"))
 
 
+def backtest(panel: DataFrame) -> DataFrame:
+    """How far the model can be trusted: its mean absolute error on series that it didn't see.
+
+    Every country has one of its indicators hidden in all years. Beside the model's error stands
+    that of simply taking the other countries' mean for the year.
+    """
+    choice = F.pmod(F.xxhash64("country_code"), F.lit(len(INDICATORS))).cast("int")
+    panel = pinned(panel).withColumn("indicator", F.lit(INDICATORS)[choice])
+    hidden = panel.select(*KEY, "indicator", F.array(*INDICATORS)[choice].alias("truth")).dropna()
+    shown = {name: F.when(F.col("indicator") != name, F.col(name)) for name in INDICATORS}
+    visible = panel.withColumns(shown).drop("indicator")
+    year_means = (
+        visible.unpivot("year", INDICATORS, "indicator", "value")
+        .groupBy("year", "indicator")
+        .agg(F.avg("value").alias("year_mean"))
+    )
+    estimates = hidden.join(impute(visible), [*KEY, "indicator"])
+    return (
+        lookup(estimates, year_means, ["year", "indicator"])
+        .groupBy("indicator")
+        .agg(
+            F.count("*").alias("held_out_cells"),
+            F.avg(F.abs(F.col("value") - F.col("truth"))).alias("model_error"),
+            F.avg(F.abs(F.col("year_mean") - F.col("truth"))).alias("year_mean_error"),
+        )
+    )
+
+
 def _with_estimates(panel: DataFrame) -> DataFrame:
     """Add ``<indicator>_estimate``. On the way, ``<indicator>_rest`` is what is unexplained."""
     rests = [f"{name}_rest" for name in INDICATORS]

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.operators.columns import column
 from feedmill.operators.features import UNKNOWN, Formula, add_formulas
 from feedmill.operators.joins import (
@@ -24,6 +25,7 @@ from feedmill.running import JobResult, cached, finished, log, measured, pinned_
 from feedmill.sinks.files import export_csv
 from feedmill.sinks.lake import Lake
 from feedmill.sources.csv import read_csv
+from feedmill.sources.inputs import with_line_numbers
 
 CURATED_TABLE = "indicators"
 
@@ -37,7 +39,10 @@ def read_panel(lake: Lake, zone: str, name: str) -> DataFrame:
 
     A panel that isn't there is an error.
     """
-    return panels.typed_panel(read_csv(lake.spark, lake.path(zone, name), keep_empty_text=True))
+    location = lake.path(zone, name)
+    if not storage.exists(lake.spark, location):
+        raise FileNotFoundError(f"There is no panel at {location}.")
+    return panels.typed_panel(read_csv(lake.spark, location, keep_empty_text=True))
 
 
 def _quarantine_responses(decoded: DataFrame, lake: Lake, feed: str) -> int:
@@ -140,43 +145,49 @@ def integrate(lake: Lake, rules: Rules = Rules()) -> JobResult:
     return finished("integrate", stored, **figures)
 
 
+def _publish(panel: DataFrame, lake: Lake) -> tuple[DataFrame, int]:
+    """Replace the curated table, and then the curated zone's CSV from it."""
+    lake.replace_table(CURATED_TABLE, panel)
+    return _store(lake.table(CURATED_TABLE), lake, "curated", "indicators")
+
+
 def derive(merged: DataFrame, lake: Lake, formulas: Sequence[Formula]) -> JobResult:
-    """Add the formulas' columns to a merged panel and store ``curated/indicators``."""
+    """Add the formulas' columns to a merged panel and publish it as the curated one."""
     enriched, failed = add_formulas(merged, formulas)
-    targets = [formula.target for formula in formulas if all(formula)]
+    targets = [formula.target for formula in formulas if formula.is_complete]
     enriched, counted = measured(
         enriched, values=F.struct(*[F.count(column(target)) for target in targets])
     )
-    stored, count = _store(enriched, lake, "curated", "indicators")
-    return finished(
-        "derive",
-        stored,
-        rows=count,
-        failed_formulas=failed,
-        values=dict(zip(targets, counted.get["values"])),
-    )
+    stored, count = _publish(enriched, lake)
+    values = dict(zip(targets, counted.get["values"]))
+    return finished("derive", stored, rows=count, failed_formulas=failed, values=values)
+
 
+def categorize_in_place(
+    lake: Lake, rules: Rules = Rules(), table: str = CURATED_TABLE
+) -> JobResult:
+    """Label a stored panel with development levels, replacing it under the same name.
 
-def categorize_in_place(lake: Lake, rules: Rules = Rules(), table: str = CURATED_TABLE) -> JobResult:
-    """Label a stored panel with development levels, replacing it under the same name."""
+    The old rows stay readable until the new ones are complete. For the curated table, its CSV
+    is brought up to date as well.
+    """
     labels = dict.fromkeys([*(band.label for band in rules.levels), UNKNOWN])
     labelled, counted = measured(
         panels.with_levels(lake.table(table), rules),
         levels=F.struct(*[F.count_if(F.col("hdi_level") == label) for label in labels]),
     )
-    count = lake.replace_table(table, labelled)
+    if table == CURATED_TABLE:
+        _publish(labelled, lake)
+    else:
+        lake.replace_table(table, labelled)
     levels = dict(zip(labels, counted.get["levels"]))
-    return finished("categorize_in_place", lake.table(table), rows=count, rows_per_level=levels)
+    return finished("categorize_in_place", lake.table(table), rows_per_level=levels)
 
 
 def _publish_curated(aligned: DataFrame, lake: Lake, rules: Rules) -> JobResult:
     merged, figures = _checked_merge(aligned, lake, rules.strict)
     panel, failed = panels.with_features(merged, rules)
-    (stored, _), _ = together(
-        lake.spark,
-        lambda: _store(panel, lake, "curated", "indicators"),
-        lambda: lake.replace_table(CURATED_TABLE, panel),
-    )
+    stored, _ = _publish(panel, lake)
     return finished("curate", stored, **figures, failed_formulas=failed)
 
 
@@ -200,12 +211,11 @@ def refresh(
 
     def hdi_stages() -> tuple[JobResult, JobResult]:
         raw = ingest_hdi(hdi_landed, lake)
-        return raw, clean_hdi(responses.with_line_numbers(raw.rows), lake, rules)
+        return raw, clean_hdi(with_line_numbers(raw.rows), lake, rules)
 
     def wdi_stages() -> tuple[JobResult, JobResult]:
         raw = ingest_wdi(wdi_landed, countries, lake)
-        numbered = responses.with_line_numbers(raw.rows)
-        return raw, clean_wdi(numbered, lake, rules, panels.WDI_COLUMNS)
+        return raw, clean_wdi(with_line_numbers(raw.rows), lake, rules, panels.WDI_COLUMNS)
 
     (hdi_raw, hdi), (wdi_raw, wdi) = together(lake.spark, hdi_stages, wdi_stages)
     curated = _publish_curated(panels.align_panels(hdi.rows, wdi.rows), lake, rules)

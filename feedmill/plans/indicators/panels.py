@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import decimal_number, finite, whole_number
 from feedmill.functions.text import normalize_key, trim_key
-from feedmill.operators.columns import all_present, column, has_column
+from feedmill.operators.columns import all_present, column, has_column, with_computed
 from feedmill.operators.features import UNKNOWN, Formula, add_formulas, band_label
 from feedmill.operators.interpolation import interpolate_linear
 from feedmill.operators.joins import align, matched_once, repeated_keys
@@ -34,13 +34,14 @@ SPELLING = "_spelling"
 def _widen(observations: DataFrame, value: Column, columns: Mapping[str, str]) -> DataFrame:
     usable = observations.where(all_present([*IDENTITY, "indicator", "value"]))
     wide = pivot_first(usable, IDENTITY, "indicator", value, "line_no", columns)
-    return wide.withColumns(
-        {
-            SPELLING: F.struct(*IDENTITY),
-            "country_code": normalize_key(F.col("country_code")),
-            "year": whole_number(F.col("year")),
-        }
-    )
+    # Computed once per wide row; a later filter on the year would else parse it per observation.
+    dated = with_computed(wide, _year=whole_number(F.col("year")))
+    keys = {
+        SPELLING: F.struct(*IDENTITY),
+        "country_code": normalize_key(F.col("country_code")),
+        "year": F.col("_year"),
+    }
+    return dated.withColumns(keys).drop("_year")
 
 
 def hdi_long(hdi_raw: DataFrame) -> DataFrame:
@@ -84,8 +85,8 @@ def fill_gaps(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_complete(columns: Sequence[str]) -> Column:
-    """Whether a wide row has its key and all the given values."""
-    return all_present([*KEY, *columns])
+    """Whether a wide row has a readable year and all the given values."""
+    return all_present(["year", *columns])
 
 
 def cleaned(wide: DataFrame, rules: Rules = Rules()) -> DataFrame:

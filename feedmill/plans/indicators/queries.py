@@ -229,3 +229,8 @@ def country_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_model_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of both feeds' country-years, the missing ones estimated and marked as such."""
     return imputation.impute(imputation.combined_panel(*_raw_feeds(spark, data_dir)))
+
+
+def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputation's error on hidden series, per indicator, beside that of a yearly mean."""
+    return imputation.backtest(imputation.combined_panel(*_raw_feeds(spark, data_dir)))

@@ -41,7 +41,7 @@ def publish_correlation(panel: DataFrame, lake: Lake) -> JobResult:
     count = lake.replace_table("scatter_points", panel.select(*KEY, *_CHARTED))
     points = lake.table("scatter_points")
     index, inflow = _CHARTED
-    # Spark's own corr fails on a constant column in ANSI mode.
+    # Null for a constant column, on which Spark's own corr fails, and if the squares overflow.
     pearson = safe_ratio(F.covar_pop(index, inflow), F.stddev_pop(index) * F.stddev_pop(inflow))
     figures = [
         F.count("*").alias("points"),

@@ -84,12 +84,6 @@ def wdi_observations(decoded: DataFrame, *keep: str) -> DataFrame:
     return observations.where(F.col("value").isNotNull())
 
 
-def with_line_numbers(observations: DataFrame) -> DataFrame:
-    """Add ``line_no``: one number that orders observations by response, then by record."""
-    first_line = F.col("response_id").cast("decimal(19,0)") * 2**31
-    return observations.withColumn("line_no", first_line + F.col("record_no"))
-
-
 def page_audit(responses: DataFrame) -> DataFrame:
     """Per WDI request, the pages and records that the service announced and those that landed.
 

@@ -45,7 +45,9 @@ def update_daily_metrics(
         lambda: store_runs(summaries, lake, now),
         lambda: lake.quarantine("crawl_runs", summaries.dropna(subset="error_label")),
     )
-    if skipped or not figures["runs"]:
+    if not figures["runs"]:
+        log.warning("There are no place files for these dates.")
+    if skipped:
         log.warning("%d of %d crawl runs gave no mean rating.", skipped, figures["runs"])
     return finished(
         "update_daily_metrics",

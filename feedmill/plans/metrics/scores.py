@@ -18,7 +18,7 @@ NO_SCORES = "No valid ratings found"
 
 
 def _decode_scores(files: DataFrame) -> DataFrame:
-    return decode_arrays(files, F.col("body"), "struct<totalScore: variant>")
+    return decode_arrays(files, "body", "struct<totalScore: variant>")
 
 
 def file_statuses(files: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ PLACE_COLUMNS = (
     "address",
     "types",
 )
+# The fields of a crawl record that they are made from, besides the id.
+RECORD_FIELDS = ("title", "total_score", "reviews_count", "address", "location", "categories")
 
 _PLACE_OBJECT = (
     "struct<placeId: string, title: string, totalScore: variant, reviewsCount: variant,"
@@ -31,13 +33,13 @@ _PLACE_OBJECT = (
 
 
 def decode_places(files: DataFrame) -> DataFrame:
-    """One row (file_id, object_name, body_status, place) per array element of each file.
+    """One row per array element of each file, with ``body_status`` and ``place`` for its body.
 
     ``place`` has the fields of a typed crawl record. It is null for an element that is no object,
     and in the single row of a file without elements.
     """
-    elements = decode_arrays(files, F.col("body"), _PLACE_OBJECT).select(
-        "file_id", "object_name", "body_status", F.explode_outer("items").alias("place")
+    elements = decode_arrays(files, "body", _PLACE_OBJECT).select(
+        *files.drop("body").columns, "body_status", F.explode_outer("items").alias("place")
     )
     place = F.col("place")
     single_category = json_text(place["categories"])
@@ -76,6 +78,11 @@ def clean_places(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return select_existing(records.withColumns(derived), [*PLACE_COLUMNS, *keep])
 
 
+def crawled_places(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaned places of all readable files, followed by the ``keep`` columns of their file."""
+    return clean_places(decode_places(files).dropna(subset="place").select("place.*", *keep), keep)
+
+
 def current_records(records: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each place once, with ``columns`` from its latest sighting. Rows without an id are ignored.
 

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.geo import is_position
 from feedmill.functions.text import without_white_space
+from feedmill.operators.latest import latest_row
 from feedmill.operators.proximity import proximity_clusters
-from feedmill.plans.places.cleaning import current_records
+from feedmill.plans.places.cleaning import (
+    PLACE_COLUMNS,
+    RECORD_FIELDS,
+    clean_places,
+    current_records,
+)
 from feedmill.running import pinned
 
 
@@ -30,3 +36,15 @@ def duplicate_clusters(records: DataFrame, metres: float = 100.0) -> DataFrame:
     alone = listings.where(~can_link).select("id", "id", F.lit(1))
     clusters = proximity_clusters(listings.where(can_link), metres).union(alone)
     return clusters.withColumnRenamed("id", "place_id")
+
+
+def businesses(records: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One cleaned place per cluster, with its number of ``listings``, for counting it once.
+
+    The listing with the most reviews stands for the business; of equals, the greatest id.
+    """
+    current = clean_places(current_records(records, RECORD_FIELDS))
+    members = current.join(clusters, "place_id")
+    evidence = ["user_ratings_total", "place_id"]
+    chosen = latest_row(members, ["cluster_id"], evidence, PLACE_COLUMNS, listings=F.count("*"))
+    return chosen.drop("cluster_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.geo import is_position
 from feedmill.functions.text import is_blank
+from feedmill.operators.columns import with_computed
 from feedmill.plans.places.cleaning import clean_places, decode_places
 from feedmill.plans.places.ranking import ordered_ranking, with_ranks
 from feedmill.running import JobResult, cached, finished, together
@@ -25,7 +26,7 @@ def publish_place_files(files: DataFrame, lake: Lake) -> JobResult:
 
     A file that is no JSON array gives no places and is listed in ``quarantine/place_files``.
     """
-    with cached(decode_places(files)) as decoded:
+    with cached(decode_places(files.select("file_id", "object_name", "body"))) as decoded:
         places = clean_places(decoded.dropna(subset="place").select("place.*"))
         unreadable = decoded.where(F.col("body_status") != "ok").drop("place")
         place_count, unreadable_count, _ = together(
@@ -68,15 +69,14 @@ def validate_place_records(records: DataFrame, lake: Lake) -> JobResult:
 
     The result lists every quarantined record once per broken rule.
     """
-    judged = records.dropDuplicates(["record_id"]).withColumn("broken_rules", broken_rules())
+    judged = with_computed(records, broken_rules=broken_rules())
     passes = F.size("broken_rules") == 0
-    with cached(judged):
-        passing = judged.where(passes).drop("broken_rules")
-        passed, failed = together(
-            lake.spark,
-            lambda: write_parquet(passing, lake.path("validated", "places")),
-            lambda: lake.quarantine("places", judged.where(~passes)),
-        )
+    passing = judged.where(passes).drop("broken_rules").distinct()
+    passed, failed = together(
+        lake.spark,
+        lambda: write_parquet(passing, lake.path("validated", "places")),
+        lambda: lake.quarantine("places", judged.where(~passes).distinct()),
+    )
     violations = lake.quarantined("places").select(
         "record_id", F.explode("broken_rules").alias("rule_name"), "place_id"
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.plans.places import jobs, ranking, reports
-from feedmill.plans.places.cleaning import clean_places
-from feedmill.plans.places.duplicates import duplicate_clusters
+from feedmill.plans.places.cleaning import clean_places, crawled_places
+from feedmill.plans.places.duplicates import businesses, duplicate_clusters
+from feedmill.running import pinned
 from feedmill.sinks.lake import Lake
 from feedmill.sources.inputs import read_input
 
@@ -13,6 +14,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "places_raw")
 
 
+def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled place with the file it came from, for tracing a value back to its upload."""
+    return crawled_places(read_input(spark, data_dir, "place_files"), keep=["file_id"])
+
+
 def places_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the places of all crawled files and rank them within their category text."""
     files = read_input(spark, data_dir, "place_files")
@@ -34,6 +40,17 @@ def places_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.validate_place_records(_records(spark, data_dir), Lake.scratch(spark)).rows
 
 
+def sql_table_query(spark: SparkSession, data_dir: str, min_rating: float = 4.5) -> DataFrame:
+    """Store the places table and ask it in SQL how many places per category text rate well."""
+    lake = Lake.scratch(spark)
+    lake.replace_table(jobs.PLACES_TABLE, clean_places(_records(spark, data_dir)))
+    return lake.sql(
+        "SELECT types, count(*) AS places, count_if(rating >= :min_rating) AS well_rated"
+        " FROM places GROUP BY types",
+        min_rating=min_rating,
+    )
+
+
 def ranking_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The head of the ordered ranking, for a quick look."""
     return ranking.ranking_head(clean_places(_records(spark, data_dir)), count)
@@ -89,3 +106,9 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of place ids that are listings of the same business."""
     return duplicate_clusters(_records(spark, data_dir))
+
+
+def business_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking within category texts when each business counts once, not once per listing."""
+    records = _records(spark, data_dir)
+    return ranking.with_ranks(pinned(businesses(records, duplicate_clusters(records))))

@@ -32,22 +32,30 @@ QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY scraped_at DESC, recor
 _CLEANED = f"SELECT {CLEANED_COLUMNS} FROM places_raw"
 _RANK = "dense_rank() OVER (PARTITION BY types ORDER BY rating DESC, user_ratings_total DESC)"
 
+CLEANED_CRAWLED_PLACES = f"""
+SELECT place->>'placeId' AS place_id, place->>'title' AS name,
+       {json_number("place->'totalScore'")} AS rating,
+       coalesce(try_cast(trunc({json_number("place->'reviewsCount'")}) AS BIGINT), 0)
+           AS user_ratings_total,
+       {json_number("place->'$.location.lat'")} AS latitude,
+       {json_number("place->'$.location.lng'")} AS longitude,
+       place->>'address' AS address,
+       CASE json_type(place->'categories')
+           WHEN 'ARRAY' THEN {_joined("(place->>'$.categories[*]')")}
+           WHEN 'VARCHAR' THEN place->>'categories'
+       END AS types,
+       file_id
+FROM ({CRAWLED_PLACES})
+"""
+
 RANKED_CRAWLED_PLACES = f"""
-WITH cleaned AS (
-    SELECT place->>'placeId' AS place_id, place->>'title' AS name,
-           {json_number("place->'totalScore'")} AS rating,
-           coalesce(try_cast(trunc({json_number("place->'reviewsCount'")}) AS BIGINT), 0)
-               AS user_ratings_total,
-           {json_number("place->'$.location.lat'")} AS latitude,
-           {json_number("place->'$.location.lng'")} AS longitude,
-           place->>'address' AS address,
-           CASE json_type(place->'categories')
-               WHEN 'ARRAY' THEN {_joined("(place->>'$.categories[*]')")}
-               WHEN 'VARCHAR' THEN place->>'categories'
-           END AS types
-    FROM ({CRAWLED_PLACES})
-)
-SELECT *, CASE WHEN rating IS NOT NULL THEN {_RANK} END AS rank_in_type FROM cleaned
+SELECT * EXCLUDE (file_id), CASE WHEN rating IS NOT NULL THEN {_RANK} END AS rank_in_type
+FROM ({CLEANED_CRAWLED_PLACES})
+"""
+
+WELL_RATED_COUNTS = f"""
+SELECT types, count(*) AS places, count(*) FILTER (rating >= 4.5) AS well_rated
+FROM ({_CLEANED}) GROUP BY types
 """
 
 RANKING = f"""

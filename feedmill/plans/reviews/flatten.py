@@ -24,6 +24,15 @@ def flatten_reviews(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def with_reviews(files: DataFrame, body: Column | str = "body") -> DataFrame:
+    """Add ``body_status`` and ``reviews``, those of all the places in a file's JSON array."""
+    reviews = F.transform(
+        F.array_compact(F.flatten(F.array_compact("items.reviews"))),
+        lambda review: record(name=review["name"], stars=json_whole_number(review["stars"])),
+    )
+    return with_computed(decode_arrays(files, body, _PLACE_REVIEWS), reviews=reviews).drop("items")
+
+
 def staging_name(object_name: Column, uploaded_at: Column) -> Column:
     """What an upload's reviews are staged as; the upload time keeps it the same on a replay."""
     base = F.replace(F.substring_index(object_name, "/", -1), F.lit(".json"))
@@ -39,11 +48,6 @@ def route_files(files: DataFrame) -> DataFrame:
     """
     name = F.col("object_name")
     is_upload = name.startswith(RAW_ZONE)
-    decoded = decode_arrays(files, F.when(is_upload, F.col("body")), _PLACE_REVIEWS)
-    reviews = F.transform(
-        F.array_compact(F.flatten(F.array_compact("items.reviews"))),
-        lambda review: record(name=review["name"], stars=json_whole_number(review["stars"])),
-    )
     count = F.coalesce(F.array_size("reviews"), F.lit(0)).cast("bigint")
     status = (
         F.when(~is_upload, "ignored")
@@ -52,7 +56,7 @@ def route_files(files: DataFrame) -> DataFrame:
         .otherwise("archived")
     )
     archived_name = F.replace(name, F.lit(RAW_ZONE), F.lit(PROCESSED_ZONE))
-    routed = with_computed(decoded, reviews=reviews).withColumns(
+    routed = with_reviews(files, F.when(is_upload, F.col("body"))).withColumns(
         {
             "status": status,
             "review_count": count,
@@ -60,4 +64,4 @@ def route_files(files: DataFrame) -> DataFrame:
             "staging_name": F.when(count > 0, staging_name(name, F.col("uploaded_at"))),
         }
     )
-    return routed.drop("items", "body_status")
+    return routed.drop("body_status")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.plans.reviews import jobs, staged
+from feedmill.plans.reviews.flatten import with_reviews
 from feedmill.sinks.lake import Lake
 from feedmill.sources.inputs import read_input
 
@@ -13,6 +14,12 @@ def reviews_batch_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stage_crawl_reviews(records, Lake.scratch(spark)).rows
 
 
+def explode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the reviews of all crawled JSON files in one batch and read the files back."""
+    files = with_reviews(read_input(spark, data_dir, "place_files"))
+    return jobs.stage_crawl_reviews(files, Lake.scratch(spark)).rows
+
+
 def staged_reviews_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged review files to the reviews table and read it back."""
     files = read_input(spark, data_dir, "staged_files")

@@ -1,5 +1,18 @@
 """What the batch review queries return, stated in DuckDB SQL over the input tables."""
 
+from feedmill.plans.places.sql import CRAWLED_PLACES
+from feedmill.plans.sql_terms import json_number, json_objects, whole
+
+CRAWLED_REVIEWS = f"""
+SELECT file_id, object_name, uploaded_at,
+       review->>'name' AS author_name, {whole(json_number("review->'stars'"))} AS rating
+FROM (SELECT *, unnest({json_objects("place->'reviews'")}) AS review FROM ({CRAWLED_PLACES}))
+"""
+
+FLATTENED_CRAWLED_REVIEWS = f"""
+SELECT nullif(author_name, '') AS author_name, rating FROM ({CRAWLED_REVIEWS})
+"""
+
 FLATTENED_REVIEWS = """
 SELECT nullif(review.name, '') AS author_name, review.stars AS rating
 FROM (SELECT unnest(reviews) AS review FROM places_raw) WHERE review IS NOT NULL

@@ -27,15 +27,19 @@ def _records(files: DataFrame) -> DataFrame:
 
 
 def typed_records(files: DataFrame) -> DataFrame:
-    """Every record with its ``author_name`` and ``rating``, or the ``problem`` that rejects it."""
+    """Every record as (file_id, author_name, rating, rejection).
+
+    ``rejection`` is null for a sound record, and otherwise holds its file's name, its text and
+    the problem: 'field_count' or 'rating'.
+    """
     text = F.col("rating_text")
     records = _records(files).dropna(subset="record").withColumn("rating", whole_number(text))
     problem = F.when(F.col("is_ragged"), "field_count").when(
         text.isNotNull() & F.col("rating").isNull(), "rating"
     )
-    return records.select(
-        "file_id", "object_name", "record", "author_name", "rating", problem.alias("problem")
-    )
+    evidence = F.struct("object_name", "record", problem.alias("problem"))
+    rejection = F.when(problem.isNotNull(), evidence).alias("rejection")
+    return records.select("file_id", "author_name", "rating", rejection)
 
 
 def infer_rating_types(files: DataFrame) -> DataFrame:

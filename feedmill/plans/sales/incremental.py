@@ -45,19 +45,19 @@ def merge_new_orders(
     must not appear with a ``loaded_at`` earlier than one that was already merged.
     """
     lines = _order_lines(lake)
-    if lines.live_folders() and (since := lines.last_write().agg(F.max("loaded_at")).first()[0]):
+    if lines.exists() and (since := lines.last_write().agg(F.max("loaded_at")).first()[0]):
         raw_orders = raw_orders.where(F.col("loaded_at") >= time_literal(since))
     if before:
         raw_orders = raw_orders.where(F.col("loaded_at") < time_literal(before))
 
-    judged = models.judged_orders(raw_orders)
-    is_mergeable = ~F.col("is_rejected") & F.col("order_id").isNotNull()
-    latest = latest_rows(judged.where(is_mergeable).distinct(), ["order_id"], "loaded_at")
+    has_id = F.col("order_id").isNotNull()
+    unmergeable = models.judged_orders(raw_orders).where(F.col("is_rejected") | ~has_id)
+    mergeable = models.staged_orders(raw_orders.where(has_id).distinct(), "loaded_at")
     products = raw_products.withColumn("is_known", F.lit(True))
-    priced = models.staged_orders(latest, "loaded_at").join(products, "product_id", "left")
+    priced = latest_rows(mergeable, ["order_id"], "loaded_at").join(products, "product_id", "left")
     is_sale = F.col("is_known").isNotNull().alias("is_sale")
 
     # The fact is written last because it is what moves the starting point on.
-    quarantined = unmerged_orders(lake).upsert(judged.where(~is_mergeable))
+    quarantined = unmerged_orders(lake).upsert(unmergeable)
     merged = lines.upsert(priced.select(*models.fact_columns(), "loaded_at", is_sale))
     return finished("merge_new_orders", current_fact(lake), merged=merged, quarantined=quarantined)

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.operators.checks import Check, check_report
-from feedmill.operators.columns import stack
+from feedmill.operators.columns import conformed, stack
 from feedmill.operators.profile import column_profile
 from feedmill.plans.sales import models
 from feedmill.running import DataError, JobResult, finished, log, measured, together
 from feedmill.sinks.lake import Lake
-from feedmill.sources.csv import read_csv
+from feedmill.sources.csv import read_csv, read_csv_by_header
 from feedmill.sources.inputs import SCHEMAS
 
 RAW_TABLES = ("raw_orders", "raw_products", "raw_customers")
@@ -30,14 +31,20 @@ def load_tables(tables: Mapping[str, DataFrame], lake: Lake) -> JobResult:
     return finished("load_tables", profile, rows=dict(zip(tables, counts)))
 
 
-def load_seeds(folder: str, lake: Lake, schemas: Mapping[str, str] | None = None) -> JobResult:
-    """Load ``<folder>/<name>.csv`` as a typed table for each schema, by default the raw tables."""
-    schemas = schemas or {name: SCHEMAS[name] for name in RAW_TABLES}
-    seeds = {
-        name: read_csv(lake.spark, f"{folder}/{name}.csv", schema)
-        for name, schema in schemas.items()
-    }
-    return load_tables(seeds, lake)
+def load_seeds(folder: str, lake: Lake, schemas: Mapping[str, str] = SCHEMAS) -> JobResult:
+    """Load every ``<name>.csv`` in a folder as a table; types are inferred if it has no schema."""
+
+    def read_seed(name: str) -> DataFrame:
+        location = f"{folder}/{name}.csv"
+        if name not in schemas:
+            return read_csv(lake.spark, location, infer_types=True)
+        return conformed(read_csv_by_header(lake.spark, location, schemas[name]), schemas[name])
+
+    files = storage.child_names(lake.spark, folder)
+    names = [file.removesuffix(".csv") for file in files if file.endswith(".csv")]
+    if not names:
+        raise FileNotFoundError(f"There are no CSV seeds in {folder}.")
+    return load_tables({name: read_seed(name) for name in names}, lake)
 
 
 def publish_staged_orders(raw_orders: DataFrame, lake: Lake, strict: bool = False) -> JobResult:
@@ -50,7 +57,8 @@ def publish_staged_orders(raw_orders: DataFrame, lake: Lake, strict: bool = Fals
         raise DataError(f"{rejected} orders are unreadable; see {lake.path('quarantine/orders')}.")
     else:
         count = publish()
-    return finished("publish_staged_orders", lake.table("stg_orders"), rows=count, rejected=rejected)
+    stored = lake.table("stg_orders")
+    return finished("publish_staged_orders", stored, rows=count, rejected=rejected)
 
 
 def publish_customers(raw_customers: DataFrame, lake: Lake) -> JobResult:
@@ -78,6 +86,15 @@ def build_marts(lake: Lake, strict: bool = False) -> JobResult:
     )
 
 
+def publish_views(raw_tables: Mapping[str, DataFrame]) -> None:
+    """Define the three models as views of this session, for trying them without storing rows."""
+    raw_orders = raw_tables["raw_orders"]
+    models.staged_orders(raw_orders).createOrReplaceTempView("stg_orders")
+    models.customer_dimension(raw_tables["raw_customers"]).createOrReplaceTempView("dim_customers")
+    staged = raw_orders.sparkSession.table("stg_orders")
+    models.sales_fact(staged, raw_tables["raw_products"]).createOrReplaceTempView("fact_sales")
+
+
 def check_marts(
     lake: Lake,
     checks: Sequence[Check] = models.CHECKS,

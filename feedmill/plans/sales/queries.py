@@ -45,6 +45,12 @@ def sales_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild(_raw_tables(spark, data_dir), Lake.scratch(spark)).rows
 
 
+def model_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the marts as session views, storing nothing, and read the sales fact by name."""
+    jobs.publish_views(_raw_tables(spark, data_dir))
+    return spark.table("fact_sales")
+
+
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the strictly typed orders and quarantine the rest."""
     raw_orders = read_input(spark, data_dir, "raw_orders")
@@ -121,6 +127,12 @@ def orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_accounts(raw_orders, read_input(spark, data_dir, "raw_products"))
 
 
+def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load month, how many days after their date the orders arrived."""
+    raw_orders = read_input(spark, data_dir, "raw_orders")
+    return reports.arrival_lags(models.staged_orders(raw_orders, "loaded_at"))
+
+
 def sales_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales figures per customer city and month."""
     orders, products = _orders_and_products(spark, data_dir)

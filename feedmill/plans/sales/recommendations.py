@@ -8,9 +8,8 @@ step pairs customers with all products, or a basket's products with each other.
 Weights and likelihoods are whole numbers, so the order of summing can't change a suggestion.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import keep_listed, lookup
@@ -22,7 +21,7 @@ _ONE = 10_000
 # A basket weighs at most as much as this many purchases, so bulk buyers don't blur a segment.
 _FULL_BASKET = 20
 # Every segment starts as if it had this many purchases, spread like everyone's.
-_PRIOR_PURCHASES = 50
+_PRIOR_PURCHASES = 200
 
 
 def purchases(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
@@ -31,56 +30,67 @@ def purchases(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     return keep_listed(bought, "product_id", raw_products.select("product_id"))
 
 
-def recommend(history: DataFrame, picks: int = 5, segments: int = 32, passes: int = 2) -> DataFrame:
+def recommend(history: DataFrame, picks: int = 5, segments: int = 32, passes: int = 1) -> DataFrame:
     """For every customer in a history of purchases, ``picks`` products that only others bought."""
-    pairs, figures = pinned_with(
-        history.select("customer_id", "product_id").distinct(), pairs=F.count("*")
-    )
-    members = _seed_members(pairs, segments)
+    if not 0 < segments < 64 or passes < 1:
+        raise ValueError("Use 1 to 63 segments and at least one pass.")
+    pairs = pinned(history.select("customer_id", "product_id").distinct())
+    tastes = _tastes(pairs, _seed_members(pairs, segments), segments)
     for _ in range(passes):
-        members = _best_segments(pairs, _tastes(pairs, members, segments, figures["pairs"]), segments)
-    return _favourites(pairs, members, _tastes(pairs, members, segments, figures["pairs"]), picks)
+        members = _best_segments(pairs, tastes, segments)
+        tastes = _tastes(pairs, members, segments)
+    return _favourites(pairs, members, tastes, picks)
+
+
+def _per_segment(template: str, segments: int) -> Column:
+    """An array of one SQL expression per segment, whose number stands in the braces."""
+    return F.expr(f"array({', '.join(map(template.format, range(segments)))})")
 
 
 def _seed_members(pairs: DataFrame, segments: int) -> DataFrame:
-    """Start one segment per best seller; a customer joins that of the rarest one they bought."""
+    """Start one segment per best seller, with all its buyers; ``memberships`` is a bit set."""
     buyers = pairs.groupBy("product_id").count()
-    seeds = first_rows(buyers, [F.desc("count"), F.col("product_id")], segments, "segment")
-    baskets = lookup(pairs, seeds, ["product_id"], "left").groupBy("customer_id")
-    return pinned(baskets.agg((F.max("segment") - 1).alias("segment"), F.count("*").alias("basket")))
+    seeds = first_rows(buyers, [F.desc("count"), F.col("product_id")], segments, "seed_no")
+    return (
+        lookup(pairs, seeds, ["product_id"], "left")
+        .groupBy("customer_id")
+        .agg(F.expr("bit_or(1L << (seed_no - 1)) AS memberships"), F.count("*").alias("basket"))
+    )
 
 
-def _tastes(pairs: DataFrame, members: DataFrame, segments: int, pair_count: int) -> DataFrame:
+def _tastes(pairs: DataFrame, members: DataFrame, segments: int) -> DataFrame:
     """Each product with ``likelihoods``: the logarithm of its share of each segment's purchases."""
-    weight = F.least(F.lit(_ONE), F.ceil(_ONE * _FULL_BASKET / F.col("basket")))
-    weighted = members.withColumn("weight", weight)
-    sizes = dict(weighted.groupBy("segment").agg(F.sum(weight * F.col("basket"))).collect())
-    prior = _ONE * _PRIOR_PURCHASES
-    log_sizes = F.lit([math.log(sizes.get(segment, 0) + prior) for segment in range(segments)])
-
-    sums = ", ".join(f"sum(if(segment = {segment}, weight, 0))" for segment in range(segments))
-    products = (
+    share = F.least(F.lit(1.0), _FULL_BASKET / F.col("basket")) / F.bit_count("memberships")
+    weighted = members.select("customer_id", "memberships", F.ceil(share * _ONE).alias("weight"))
+    bought = _per_segment("coalesce(sum(weight * getbit(memberships, {})), 0)", segments)
+    products, totals = pinned_with(
         lookup(pairs, weighted, ["customer_id"])
         .groupBy("product_id")
-        .agg(F.expr(f"array({sums})").alias("bought"), F.count("*").alias("buyers"))
+        .agg(bought.alias("bought"), F.count("*").alias("buyers")),
+        pairs=F.sum("buyers"),
+        sizes=_per_segment("coalesce(sum(bought[{}]), 0)", segments),
     )
-    head_start = F.col("buyers") * (prior / max(pair_count, 1))
+    prior = _ONE * _PRIOR_PURCHASES
+    head_start = F.col("buyers") * (prior / (totals["pairs"] or 1))
     likelihoods = F.zip_with(
-        "bought", log_sizes, lambda bought, size: F.floor((F.log(bought + head_start) - size) * _ONE)
+        "bought",
+        F.lit(np.array(totals["sizes"], float) + prior),
+        lambda weight, size: F.floor(F.log((weight + head_start) / size) * _ONE),
     )
     return products.select("product_id", likelihoods.alias("likelihoods"))
 
 
 def _best_segments(pairs: DataFrame, tastes: DataFrame, segments: int) -> DataFrame:
-    """Move every customer to the segment under which their basket is the most likely."""
-    sums = ", ".join(f"sum(likelihoods[{segment}])" for segment in range(segments))
+    """Move every customer to the one ``segment`` under which their basket is the most likely."""
+    fits = _per_segment("sum(likelihoods[{}])", segments)
     baskets = (
         lookup(pairs, tastes, ["product_id"])
         .groupBy("customer_id")
-        .agg(F.expr(f"array({sums})").alias("fits"), F.count("*").alias("basket"))
+        .agg(fits.alias("fits"), F.count("*").alias("basket"))
     )
     best = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
-    return pinned(baskets.select("customer_id", best.alias("segment"), "basket"))
+    members = baskets.select("customer_id", "basket", best.alias("segment"))
+    return pinned(members.withColumn("memberships", F.expr("1L << segment")))
 
 
 def _favourites(pairs: DataFrame, members: DataFrame, tastes: DataFrame, picks: int) -> DataFrame:
@@ -89,7 +99,7 @@ def _favourites(pairs: DataFrame, members: DataFrame, tastes: DataFrame, picks:
     A customer with n products finds them within the first n + picks places, so that is as far
     as their candidates need to go.
     """
-    entries = pinned(tastes).select("product_id", F.posexplode("likelihoods").alias("segment", "fit"))
+    entries = tastes.select("product_id", F.posexplode("likelihoods").alias("segment", "fit"))
     charts = running_total(
         entries.withColumn("misfit", -F.col("fit")), ["segment"], ["misfit", "product_id"], F.lit(1)
     ).select("segment", F.col("running_total").alias("place"), "product_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import iso_date
 from feedmill.operators.joins import lookup
-from feedmill.operators.ranking import dense_rank
+from feedmill.operators.ranking import dense_rank, distribution
 from feedmill.operators.sketches import distinct_sketch
 from feedmill.plans.sales.models import customer_key, judged_orders
 from feedmill.running import pinned, pinned_with
@@ -117,10 +117,24 @@ def product_totals(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     return products.withColumn("revenue_share", share)
 
 
+def _load_month() -> Column:
+    return F.trunc(F.col("loaded_at").cast("date"), "month").alias("load_month")
+
+
+def arrival_lags(orders: DataFrame) -> DataFrame:
+    """Per load month, the exact least, median and greatest days from order date to loading.
+
+    The greatest lag says how long a day's sales figures may still change.
+    """
+    lag = F.date_diff(F.col("loaded_at").cast("date"), "order_date").alias("lag")
+    lags = orders.dropna(subset="order_date").select(_load_month(), lag)
+    spread = distribution(lags, ["load_month"], "lag").drop("value_count")
+    return spread.toDF("load_month", "orders", "min_lag_days", "median_lag_days", "max_lag_days")
+
+
 def order_accounts(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Per load month, how many raw rows are rejected, lost or multiplied on the way to the fact."""
-    month = F.trunc(F.col("loaded_at").cast("date"), "month").alias("load_month")
-    counts = judged_orders(raw_orders).groupBy(month, "is_rejected", "product_id").count()
+    counts = judged_orders(raw_orders).groupBy(_load_month(), "is_rejected", "product_id").count()
     rows, rejected, listings = F.col("count"), F.col("is_rejected"), F.col("listings")
     shares = {
         "raw_rows": rows,

@@ -105,6 +105,13 @@ SELECT date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS raw_rows,
 FROM orders GROUP BY load_month
 """
 
+ARRIVAL_LAGS = f"""
+SELECT date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS orders,
+       min(lag) AS min_lag_days, median(lag) AS median_lag_days, max(lag) AS max_lag_days
+FROM (SELECT *, (loaded_at::DATE - day)::INTEGER AS lag FROM ({_TYPED}))
+WHERE NOT rejected AND day IS NOT NULL GROUP BY load_month
+"""
+
 _LOCATED_SALES = f"""
 SELECT *, (SELECT min(city) FROM raw_customers WHERE customer_id = s.customer_id) AS city
 FROM ({SALES}) s

@@ -13,6 +13,9 @@ from feedmill.running import measured
 from feedmill.sinks.files import write_parquet
 from feedmill.sinks.versioned import VersionedTable
 
+# Marks the catalog entries that a lake may drop: external tables, whose files stay when dropped.
+_DESCRIPTION = "Lake snapshot at"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -43,23 +46,32 @@ class Lake:
     def versioned(
         self, name: str, schema: str | None = None, keys: Sequence[str] = ()
     ) -> VersionedTable:
-        """The files of a table. Tables that are merged by key are read and written through this."""
+        """The files of a table, for merging rows into it by key."""
         return VersionedTable(self.spark, self.path("tables", name), schema, keys)
 
-    def table_name(self, name: str) -> str:
-        """A table's name as SQL needs it."""
+    def table_names(self) -> list[str]:
+        """The names of the tables that the lake holds."""
+        folders = storage.child_names(self.spark, self.path("tables"))
+        return [name for name in folders if self.versioned(name).exists()]
+
+    def catalog_name(self, name: str) -> str:
+        """A table's name in the catalog, quoted for SQL."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def table(self, name: str) -> DataFrame:
-        """Read a named table, entering it in the catalog first if this session doesn't know it."""
-        if not self.spark.catalog.tableExists(self.table_name(name)):
-            self._register(name, self.versioned(name).read().schema)
-        return self.spark.table(self.table_name(name))
+        """Read a table by name, also if another session wrote it."""
+        files = self.versioned(name)
+        snapshot, *changes = files.live_folders()
+        if changes:
+            return files.read()
+        self._register(name, snapshot)
+        return self.spark.table(self.catalog_name(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
         """Replace a named table's schema and rows, which may be computed from the table itself."""
-        count = self.versioned(name).replace(rows)
-        self._register(name, rows.schema)
+        files = self.versioned(name)
+        count = files.replace(rows)
+        self._register(name, files.live_folders()[0], rows.schema)
         return count
 
     def ensure_table(self, name: str, schema: str) -> DataFrame:
@@ -70,22 +82,33 @@ class Lake:
     def append_table(self, name: str, rows: DataFrame) -> int:
         """Add rows to a named table and return their number."""
         rows, written = measured(rows.select(*self.table(name).columns), rows=F.count("*"))
-        rows.write.insertInto(self.table_name(name))
+        rows.write.insertInto(self.catalog_name(name))
         return written.get["rows"]
 
-    def _register(self, name: str, schema: StructType) -> None:
-        """Point the catalog at a table's newest snapshot. No file is touched."""
-        catalog, table_name = self.spark.catalog, self.table_name(name)
-        snapshot, *changes = self.versioned(name).live_folders()
-        if changes:
-            raise ValueError(f"{name} is merged by key; read it through Lake.versioned.")
-        if not catalog.databaseExists(self.database):
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL over the lake's tables, keyed ones included, as they are now.
+
+        Each table becomes a session view under its plain name. ``:name`` marks a parameter.
+        """
+        for name in self.table_names():
+            self.table(name).createOrReplaceTempView(quoted(name))
+        return self.spark.sql(statement, parameters)
+
+    def _register(self, name: str, snapshot: str, schema: StructType | None = None) -> None:
+        """Point the catalog at a snapshot, unless it points there already. No file is touched."""
+        catalog, table_name = self.spark.catalog, self.catalog_name(name)
+        snapshot = storage.qualified(self.spark, snapshot)
+        description = f"{_DESCRIPTION} {snapshot}"
+        if catalog.tableExists(table_name):
+            current = catalog.getTable(table_name).description or ""
+            if current == description:
+                return
+            if not current.startswith(_DESCRIPTION):
+                raise ValueError(f"{table_name} is taken by a table that no lake made.")
+            self.spark.sql(f"DROP TABLE {table_name}")
+        elif not catalog.databaseExists(quoted(self.database)):
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :folder",
                 {"folder": storage.qualified(self.spark, self.path("tables"))},
             )
-        if catalog.tableExists(table_name):
-            if catalog.getTable(table_name).tableType != "EXTERNAL":
-                raise ValueError(f"{table_name} is taken by a table that this lake didn't make.")
-            self.spark.sql(f"DROP TABLE {table_name}")
-        catalog.createTable(table_name, storage.qualified(self.spark, snapshot), "parquet", schema)
+        catalog.createTable(table_name, snapshot, "parquet", schema, description)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.operators.columns import small_table, stack
@@ -15,6 +16,8 @@ from feedmill.sinks.files import write_parquet
 
 _VERSION = re.compile(r"\d{8}-(snapshot|changes)")
 _MARKER = "_COMMITTED"
+# Stored with each key column, so that a reader needs to know nothing but the location.
+_KEY = {"merge_key": True}
 
 
 @dataclass(frozen=True)
@@ -33,42 +36,46 @@ class VersionedTable:
     keys: Sequence[str] = ()
     max_changes: int = 32
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return any(map(self._is_committed, reversed(self._folders())))
+
     def live_folders(self) -> list[str]:
-        """The newest snapshot, then the changes since; nothing if the table is absent."""
+        """The newest snapshot, then the changes since."""
         live = []
-        for folder in reversed(self._folders()):
-            if storage.exists(self.spark, f"{folder}/{_MARKER}"):
-                live.insert(0, folder)
-                if folder.endswith("snapshot"):
-                    break
-        return live
+        for folder in filter(self._is_committed, reversed(self._folders())):
+            live.insert(0, folder)
+            if folder.endswith("snapshot"):
+                return live
+        raise FileNotFoundError(f"There is no table at {self.location}.")
 
     def superseded_folders(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""
-        live = self.live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        folders = self._folders()
+        return folders[: folders.index(self.live_folders()[0])]
 
     def ensure(self) -> "VersionedTable":
         """Create the table with its schema and no rows, unless it exists."""
-        if not self.live_folders():
+        if not self.exists():
             self.replace(small_table(self.spark, self.schema))
         return self
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds."""
-        snapshot, *changes = map(self._read_folder, self._required_folders())
+        snapshot, *changes = map(self._read_folder, self.live_folders())
         if not changes:
             return snapshot
         changed = changes[0]
+        keys = self.keys or [field.name for field in changed.schema if field.metadata == _KEY]
         if len(changes) > 1:
             numbered = stack(part.withColumn("_write", F.lit(n)) for n, part in enumerate(changes))
-            changed = latest_rows(numbered, self.keys, "_write").drop("_write")
-        changed_keys = stack(changes).select(*self.keys)
-        return lookup(snapshot, changed_keys, self.keys, "left_anti").unionByName(changed)
+            changed = latest_rows(numbered, keys, "_write").drop("_write")
+        untouched = lookup(snapshot, stack(changes).select(*keys), keys, "left_anti")
+        return untouched.unionByName(changed)
 
     def last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""
-        return self._read_folder(self._required_folders()[-1])
+        return self._read_folder(self.live_folders()[-1])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
@@ -84,14 +91,13 @@ class VersionedTable:
         """
         if not self.keys:
             raise ValueError(f"The table at {self.location} has no keys to merge by.")
-        live = self.live_folders()
-        if not live:
+        if not self.exists():
             return self.replace(rows)
         folder = self._next_folder("changes")
         count = self._write_folder(rows, folder)
         if count:
             storage.create_marker(self.spark, f"{folder}/{_MARKER}")
-            if len(live) >= self.max_changes:
+            if len(self.live_folders()) > self.max_changes:
                 self.replace(self.read())
         return count
 
@@ -99,11 +105,8 @@ class VersionedTable:
         names = storage.child_names(self.spark, self.location)
         return [f"{self.location}/{name}" for name in names if _VERSION.fullmatch(name)]
 
-    def _required_folders(self) -> list[str]:
-        live = self.live_folders()
-        if not live:
-            raise FileNotFoundError(f"There is no table at {self.location}.")
-        return live
+    def _is_committed(self, folder: str) -> bool:
+        return storage.exists(self.spark, f"{folder}/{_MARKER}")
 
     def _next_folder(self, kind: str) -> str:
         numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders()]
@@ -114,5 +117,7 @@ class VersionedTable:
 
     def _write_folder(self, rows: DataFrame, folder: str) -> int:
         if self.schema:
-            rows = rows.to(small_table(self.spark, self.schema).schema)
+            rows = rows.to(StructType.fromDDL(self.schema))
+        for key in self.keys:
+            rows = rows.withMetadata(key, _KEY)
         return write_parquet(rows, folder, mode="errorifexists")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,17 +33,35 @@ def read_csv(
     Without a schema, the header names the columns, which are text unless ``infer_types`` spends
     a second pass on detecting their types. Empty fields are null, but ``keep_empty_text`` keeps
     a quoted one as ''. Words such as 'NA' are ordinary text unless listed in ``null_words``.
+    A value that doesn't fit its type is an error, never a silent null.
     """
     rows = spark.read.options(**CSV_DIALECT).csv(
         location,
         schema=schema,
         inferSchema=infer_types,
         multiLine=True,
+        mode="FAILFAST",
         nullValue=_NO_TEXT if keep_empty_text else "",
     )
     return rows.replace(list(null_words), None) if null_words else rows
 
 
+def read_csv_by_header(spark: SparkSession, location: str, schema: str, **options) -> DataFrame:
+    """Read CSV from elsewhere, giving the columns that a schema declares their name and type.
+
+    Names match in any order, whatever their case and underscores, so ``countryIsoCode`` is
+    ``country_iso_code``. Other columns stay text. All files must have the same header.
+    """
+
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    declared = {plain(field.name): field for field in StructType.fromDDL(schema)}
+    header = read_csv(spark, location).schema
+    fields = [declared.get(plain(field.name), field) for field in header]
+    return read_csv(spark, location, StructType(fields), **options)
+
+
 def with_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Add a column that sorts rows fresh from ``read_csv`` by file name, then by line.
 

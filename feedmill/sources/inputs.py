@@ -1,6 +1,11 @@
 """The raw input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmill.operators.columns import conformed
+from feedmill.sources.csv import read_csv_by_header, with_file_order
+from feedmill.sources.landed import read_landed_files, stream_landed_files
 
 SCHEMAS = {
     "place_files": (
@@ -40,19 +45,60 @@ SCHEMAS = {
     "raw_products": "product_id string, product_name string, price int",
 }
 
+# The tables that have one row per uploaded file.
+_FILE_TABLES = ("place_files", "staged_files")
+# A stream works off a backlog in batches of this many Parquet files; none is skipped.
+_FILES_PER_BATCH = 1000
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, which is one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return read_location(spark, f"{data_dir}/{table}.parquet", table)
+
 
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read the same table as a stream of its files, oldest first."""
+    return stream_location(spark, f"{data_dir}/{table}.parquet", table)
 
-def stream_input(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """Read the same table as a stream of its files, oldest first.
 
-    ``files_per_batch`` keeps a backlog from becoming one huge batch; no file is skipped.
+def read_location(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Read an input table from Parquet, if the location ends in ``.parquet``, or from raw files.
+
+    The raw files are the uploads themselves for a table of files, and headed CSV for any other.
+    A folder of uploads that doesn't exist yet gives no rows.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    if _is_parquet(location):
+        return spark.read.schema(SCHEMAS[table]).parquet(location)
+    if table in _FILE_TABLES:
+        return _as_uploads(read_landed_files(spark, location, missing_ok=True), table)
+    rows = read_csv_by_header(spark, location, SCHEMAS[table], keep_empty_text=True)
+    if table in ("hdi_raw", "wdi_raw") and "line_no" not in rows.columns:
+        was_ingested = "record_no" in rows.columns
+        return with_line_numbers(rows) if was_ingested else with_file_order(rows, "line_no")
+    return conformed(rows, SCHEMAS[table])
+
+
+def stream_location(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Read a Parquet table, or a folder of uploads, as a stream of its files."""
+    if table in _FILE_TABLES and not _is_parquet(location):
+        return _as_uploads(stream_landed_files(spark, location), table)
     # A stream takes a folder or a pattern. The braces make a pattern that also fits one file.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def with_line_numbers(observations: DataFrame) -> DataFrame:
+    """Add ``line_no``: one number that orders decoded records by response, then by position."""
+    first_line = F.col("response_id").cast("decimal(19,0)") * 2**31
+    return observations.withColumn("line_no", first_line + F.col("record_no").cast("int"))
+
+
+def _is_parquet(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
+def _as_uploads(files: DataFrame, table: str) -> DataFrame:
+    """Plain uploads name no crawl run, so a day's uploads count as that day's only attempt."""
+    run = {"run_date": F.col("uploaded_at").cast("date"), "attempt": F.lit(1)}
+    return conformed(files.withColumns(run), SCHEMAS[table])

@@ -11,19 +11,17 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "irregular",
 }
 
-# Everything up to the next field whose value is a number, skipping strings whole; then the number.
-_NEXT_NUMBER_FIELD = (
-    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d))*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-)
+# The end of a field name, then a number. A quote that follows a letter can only close a string,
+# so this never matches inside one.
+_NUMBER_FIELD = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
 
 def numbers_as_text(body: Column) -> Column:
-    """Quote every number field of a document, so that 1.50 decodes as '1.50' and not '1.5'."""
-    return F.regexp_replace(body, _NEXT_NUMBER_FIELD, '$1"$2"')
+    """Quote the number fields of a document, so that 1.50 decodes as '1.50' and not '1.5'."""
+    return F.regexp_replace(body, _NUMBER_FIELD, '$1"$2"')
 
 
-def decode_arrays(documents: DataFrame, body: Column, element_type: str) -> DataFrame:
+def decode_arrays(documents: DataFrame, body: Column | str, element_type: str) -> DataFrame:
     """Add ``items``, the body's elements in the declared type, and ``body_status``.
 
     The status is 'ok', or says why ``items`` is null: 'missing', 'malformed' or 'not_array'.
@@ -39,13 +37,10 @@ def decode_arrays(documents: DataFrame, body: Column, element_type: str) -> Data
     # bodies are parsed again, as variants, which convert element by element.
     parsed = with_computed(documents, _typed=F.from_json(wrapped, wrapper, _STRICT_JSON))
     parsed = with_computed(parsed, _loose=F.when(~fits, F.try_parse_json(wrapped)))
-    parsed = with_computed(
-        parsed,
-        items=F.when(fits, F.col("_typed.items")).otherwise(
-            F.try_variant_get("_loose", "$.items", f"array<{element_type}>")
-        ),
-    )
     well_formed = fits | F.try_variant_get("_loose", "$.closed", "boolean").isNotNull()
+    loose_items = F.try_variant_get("_loose", "$.items", f"array<{element_type}>")
+    items = F.when(fits, F.col("_typed.items")).when(well_formed, loose_items)
+    parsed = with_computed(parsed, items=items)
     status = (
         F.when(F.col("items").isNotNull(), "ok")
         .when(well_formed, "not_array")
@@ -53,9 +48,3 @@ def decode_arrays(documents: DataFrame, body: Column, element_type: str) -> Data
         .otherwise("malformed")
     )
     return parsed.withColumn("body_status", status).drop("_typed", "_loose")
-
-
-def object_elements(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row per object in ``items``, with the object's fields after the ``keep`` columns."""
-    elements = decoded.select(*keep, F.explode("items").alias("_item"))
-    return elements.where(F.col("_item").isNotNull()).select(*keep, "_item.*")

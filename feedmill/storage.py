@@ -12,9 +12,9 @@ def _resolve(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder, or anything matching a glob pattern, exists."""
+    """Whether a file or folder exists."""
     file_system, path = _resolve(spark, location)
-    return bool(file_system.globStatus(path))
+    return file_system.exists(path)
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:

@@ -4,16 +4,19 @@ Each batch writes its own subfolder of three outputs, and overwrites it if it is
 
 - ``staging/reviews``: headed CSV, every review labelled with its file and staging name;
 - ``processed/files``: the content of each archived file under its final name;
-- ``ledger/files``: what became of every file, written last.
+- ``ledger/files``: what became of every file.
 
+A marker under ``ledger/batches`` follows the three, and readers see no batch before that.
 Uploads are never moved or removed. The ledger says which of them a retention policy may expire.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.operators.columns import small_table
+from feedmill.operators.columns import conformed, small_table
 from feedmill.plans.reviews.flatten import flatten_reviews, route_files
 from feedmill.running import cached, log, together
 from feedmill.sinks.files import write_csv, write_parquet
@@ -22,6 +25,7 @@ from feedmill.sources.csv import read_csv
 from feedmill.streaming.runner import run_streams
 
 _STAGING, _ARCHIVE, _LEDGER = "staging/reviews", "processed/files", "ledger/files"
+_MARKERS = "ledger/batches"
 _SCHEMAS = {
     _STAGING: "file_id bigint, staging_name string, author_name string, rating bigint",
     _ARCHIVE: "file_id bigint, final_name string, body string",
@@ -42,19 +46,22 @@ def stage_arriving_files(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staging, archive, ledger = (lake.path(name, f"batch={batch_id}") for name in _SCHEMAS)
+        marker = lake.path(_MARKERS, f"{batch_id:010d}")
+        if storage.exists(lake.spark, marker):
+            return
         with cached(route_files(batch)) as routed:
             counts = dict(routed.groupBy("status").count().collect())
+            writes = [partial(write_parquet, conformed(routed, _SCHEMAS[_LEDGER]), ledger)]
             if "archived" in counts:
                 archived = routed.where(F.col("status") == "archived")
                 reviews = flatten_reviews(archived, "file_id", "staging_name")
-                folders = ["staging_name"] if folder_per_file else []
-                together(
-                    batch.sparkSession,
-                    lambda: write_csv(reviews, staging, folder_per=folders),
-                    lambda: write_parquet(archived.select("file_id", "final_name", "body"), archive),
-                )
-            entries = routed.select("file_id", "object_name", "status", "review_count", "final_name")
-            write_parquet(entries, ledger)
+                folders = ["staging_name", "file_id"] if folder_per_file else []
+                writes += [
+                    partial(write_csv, reviews, staging, folder_per=folders),
+                    partial(write_parquet, conformed(archived, _SCHEMAS[_ARCHIVE]), archive),
+                ]
+            together(batch.sparkSession, *writes)
+        storage.create_marker(lake.spark, marker)
         report = log.warning if "failed" in counts else log.info
         report("Files of batch %d by status: %s", batch_id, counts)
 
@@ -78,9 +85,11 @@ def file_ledger(lake: Lake) -> DataFrame:
 
 def _read_output(lake: Lake, name: str) -> DataFrame:
     spark, location, schema = lake.spark, lake.path(name), _SCHEMAS[name]
-    nothing = small_table(spark, schema)
-    if not storage.exists(spark, location):
-        return nothing
+    done = storage.child_names(spark, lake.path(_MARKERS))
+    if not done or not storage.exists(spark, location):
+        return small_table(spark, schema)
     if name == _STAGING:
-        return read_csv(spark, location, schema, keep_empty_text=True).select(*nothing.columns)
-    return spark.read.schema(schema).parquet(location).select(*nothing.columns)
+        rows = read_csv(spark, location, f"{schema}, batch bigint", keep_empty_text=True)
+    else:
+        rows = spark.read.schema(f"{schema}, batch bigint").parquet(location)
+    return conformed(rows.where(F.col("batch") <= int(done[-1])), schema)

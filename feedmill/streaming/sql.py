@@ -1,17 +1,17 @@
 """What the streaming jobs hold once they have caught up, stated in DuckDB SQL."""
 
 from feedmill.plans.indicators.sql import WDI_RECORDS
-from feedmill.plans.places.sql import CLEANED_COLUMNS, CRAWLED_PLACES, CURRENT_RECORDS
+from feedmill.plans.places.sql import CLEANED_COLUMNS, CURRENT_RECORDS
+from feedmill.plans.reviews.sql import CRAWLED_REVIEWS
 from feedmill.plans.sales.sql import SALES, UNITS_AND_REVENUE
-from feedmill.plans.sql_terms import finite, json_document, json_number, json_objects, whole
+from feedmill.plans.sql_terms import finite, json_document
 
 STAGED_REVIEWS = f"""
 SELECT file_id,
        'staging/transformed_' || replace(string_split(object_name, '/')[-1], '.json', '')
            || strftime(uploaded_at, '_%Y%m%d_%H%M%S.csv') AS staging_name,
-       review->>'name' AS author_name, {whole(json_number("review->'stars'"))} AS rating
-FROM (SELECT *, unnest({json_objects("place->'reviews'")}) AS review FROM ({CRAWLED_PLACES}))
-WHERE starts_with(object_name, 'raw/')
+       author_name, rating
+FROM ({CRAWLED_REVIEWS}) WHERE starts_with(object_name, 'raw/')
 """
 
 FILE_LEDGER = f"""

@@ -14,7 +14,7 @@ from feedmill.plans.indicators.responses import decode_wdi, wdi_observations
 from feedmill.plans.metrics.jobs import store_runs
 from feedmill.plans.metrics.scores import run_summaries
 from feedmill.plans.metrics.table import metrics_table, stored_metrics
-from feedmill.plans.places.cleaning import clean_places, current_records
+from feedmill.plans.places.cleaning import RECORD_FIELDS, clean_places, current_records
 from feedmill.plans.sales.models import rejected_orders, staged_orders
 from feedmill.plans.sales.reports import TOTALS, priced
 from feedmill.running import pinned
@@ -36,10 +36,7 @@ def maintain_daily_metrics(files: DataFrame, lake: Lake, every: str | None = Non
 def maintain_current_places(records: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Keep ``current_places``: each place as last seen, with its first and last sighting."""
     current = current_records(
-        records,
-        ["title", "total_score", "reviews_count", "address", "location", "categories"],
-        first_seen=F.min("scraped_at"),
-        last_seen=F.max("scraped_at"),
+        records, RECORD_FIELDS, first_seen=F.min("scraped_at"), last_seen=F.max("scraped_at")
     )
     places = clean_places(current, keep=["first_seen", "last_seen"])
     return _maintain(places, lake, "current_places", ["place_id"], every)

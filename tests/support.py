@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +52,26 @@ def input_frame(spark: SparkSession, table: str, rows=()) -> DataFrame:
     return frame(spark, SCHEMAS[table], completed(rows))
 
 
+def deliver(folder: Path, table: str, rows: list[dict]) -> None:
+    """Add one more Parquet file of complete rows to an input table."""
+    parts = Path(folder, f"{table}.parquet")
+    parts.mkdir(parents=True, exist_ok=True)
+    part = parts / f"part-{len(list(parts.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), part)
+
+
+def write_inputs(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write every input table to a folder; those that aren't given have no rows."""
+    for table in SCHEMAS:
+        deliver(folder, table, completed(tables.get(table, [])))
+    return str(folder)
+
+
+def input_rows(data_dir: str, table: str) -> list[dict]:
+    """An input table's rows as dictionaries, for working out results in plain Python."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A DataFrame's rows as tuples, in the order in which it delivers them."""
     return [tuple(row) for row in result.collect()]

@@ -17,10 +17,12 @@ from feedmill.streaming import sql as streams_sql
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
+    places.json_array_scan: places_sql.CLEANED_CRAWLED_PLACES,
     places.places_ranking_job: places_sql.RANKED_CRAWLED_PLACES,
     places.places_rank_query: places_sql.RANKING,
     places.places_csv_export: places_sql.EXPORTED_PLACES,
     places.places_validation: places_sql.BROKEN_RULES,
+    places.sql_table_query: places_sql.WELL_RATED_COUNTS,
     places.ranking_preview: places_sql.RANKING_HEAD,
     places.rank_matching_category: places_sql.RESTAURANT_RANKING,
     places.top_places_per_category: places_sql.BEST_CURRENT_PLACES,
@@ -34,6 +36,7 @@ STATEMENTS = {
     metrics.metrics_upsert: metrics_sql.STORED_METRICS,
     metrics.latest_metrics: metrics_sql.MOST_RECENT_METRICS,
     metrics.daily_metric_trend: metrics_sql.CALENDAR_TREND,
+    reviews.explode_reviews: reviews_sql.FLATTENED_CRAWLED_REVIEWS,
     reviews.reviews_batch_flatten: reviews_sql.FLATTENED_REVIEWS,
     indicators.hdi_ingest: indicators_sql.DECODED_HDI,
     indicators.wdi_ingest: indicators_sql.DECODED_TRACKED_WDI,
@@ -64,6 +67,7 @@ STATEMENTS = {
     indicators.hdi_level_transitions: indicators_sql.LEVEL_TRANSITIONS,
     indicators.hdi_trend_forecast: indicators_sql.INDEX_FORECAST,
     sales.sales_marts_build: sales_sql.SALES_FACT,
+    sales.model_views: sales_sql.SALES_FACT,
     sales.stg_orders: sales_sql.STAGED_ORDERS,
     sales.dim_customers: sales_sql.CUSTOMER_DIMENSION,
     sales.fact_sales_incremental: sales_sql.CORRECTED_SALES_FACT,
@@ -74,6 +78,7 @@ STATEMENTS = {
     sales.check_relationships: sales_sql.ORPHANED_SALES,
     sales.check_positive_amount: sales_sql.NON_POSITIVE_SALES,
     sales.orders_reconciliation: sales_sql.ORDER_ACCOUNTS,
+    sales.order_arrival_lag: sales_sql.ARRIVAL_LAGS,
     sales.sales_by_city_month: sales_sql.CITY_MONTHS,
     sales.top_products_per_city: sales_sql.BEST_PRODUCTS,
     sales.customer_sales_summary: sales_sql.CUSTOMER_TOTALS,
