@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import quoted, record, stack
+from feedmill.operators.columns import present, quoted, record, stack
 from feedmill.operators.joins import lookup
 
 Models = Mapping[str, DataFrame]
@@ -55,7 +55,7 @@ class Relationship:
 
     def violations(self, models: Models) -> DataFrame:
         """The rows without a parent."""
-        return self._orphans(models[self.model].dropna(subset=self.column), models)
+        return self._orphans(models[self.model].where(present(self.column)), models)
 
     def failures(self, models: Models) -> DataFrame:
         """One row with the number of rows without a parent; only their keys are shuffled."""
@@ -112,4 +112,4 @@ def check_report(checks: Sequence[Check], models: Models) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.dropna(subset=name).groupBy(name).agg(F.count("*").alias("row_count"))
+    return rows.where(present(name)).groupBy(name).agg(F.count("*").alias("row_count"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,9 @@ def conformed(rows: DataFrame, schema: str) -> DataFrame:
     return rows.withColumns(lacking).to(declared)
 
 
-def all_present(names: Iterable[str]) -> Column:
-    """Whether none of the named columns is null."""
-    return reduce(lambda so_far, name: so_far & column(name).isNotNull(), names, F.lit(True))
+def present(*names: str) -> Column:
+    """Whether none of the named columns is null. Unlike ``dropna``, this reaches a file scan."""
+    return reduce(and_, [column(name).isNotNull() for name in names])
 
 
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import record
 from feedmill.operators.joins import lookup
-from feedmill.running import pinned, pinned_with
+from feedmill.running import pinned_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = True
     while remaining:
-        leaders = pinned(_leaders(edges, seed=len(merges)))
+        leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
         edges, figures = pinned_with(_contract(edges, leaders), edges=F.count("*"))
         remaining = figures["edges"] > 0
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for leaders in reversed(merges):
         final = labels.select(F.col("node").alias("leader"), F.col("leader").alias("_final"))
-        labels = lookup(leaders, final, ["leader"], "left").select(
+        labels = lookup(leaders, final, ["leader"]).select(
             "node", F.coalesce("_final", "leader").alias("leader")
         )
     return labels.withColumnRenamed("leader", "component")

@@ -50,7 +50,7 @@ def interpolate_linear(
     # Only series that cross a cut have outside points, which makes two rows per slice at most.
     outside = F.broadcast(_outside_points(sliced, group, columns))
     return (
-        lookup(sliced, outside, piece, "left")
+        lookup(sliced, outside, piece)
         .withColumns(neighbours)
         .withColumns(filled)
         .select(*map(column, rows.columns))

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import column, has_column, record, stack
+from feedmill.operators.columns import column, has_column, present, record, stack
 from feedmill.running import DataError
 
 LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has few rows per key, by default keeping every row.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the
     partitions of hot keys. It only splits a join that shuffles both sides for itself, not one
@@ -27,7 +27,7 @@ def keep_listed(rows: DataFrame, name: str, allowed: DataFrame | Sequence) -> Da
     """The rows whose column equals one of the allowed values: a list, or a one-column table."""
     if not isinstance(allowed, DataFrame):
         return rows.where(F.col(name).isin(list(allowed)))
-    return lookup(rows, allowed.toDF(name).dropna().distinct(), [name], "left_semi")
+    return lookup(rows, allowed.toDF(name).where(present(name)).distinct(), [name], "left_semi")
 
 
 def align(

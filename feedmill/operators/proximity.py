@@ -45,7 +45,7 @@ def proximity_clusters(points: DataFrame, metres: float) -> DataFrame:
     cells = pinned(located.groupBy("cell", "path").agg(_box(), F.min("id").alias("first_id")))
 
     links = _cell_links(located, _nearby_cells(cells, reach, side * _BLOCK_CELLS), reach)
-    linked = lookup(cells, connected_components(links).toDF("cell", "component"), ["cell"], "left")
+    linked = lookup(cells, connected_components(links).toDF("cell", "component"), ["cell"])
     members = linked.select(
         "cell", "first_id", "box.points", F.coalesce("component", "cell").alias("component")
     )
@@ -122,7 +122,7 @@ def _split_boxes(points: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFr
     )
     boxes = pairs.select(F.inline(F.array("a", "b"))).distinct()
     points = pinned(
-        lookup(points.select("point", "cell", "path"), boxes, ["cell", "path"]).select(
+        lookup(points.select("point", "cell", "path"), boxes, ["cell", "path"], "inner").select(
             "point", "cell", F.col("path").alias("parent"), F.concat("path", step).alias("path")
         )
     )

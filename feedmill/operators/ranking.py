@@ -80,7 +80,8 @@ def dense_rank(
     Only the different values are ranked. The rows then look their rank up, so neither a huge
     group nor a huge tie is ever held by one task.
     """
-    return lookup(rows, rank_table(rows, group, order, name, best), [*group, *order])
+    ranks = rank_table(rows, group, order, name, best)
+    return lookup(rows, ranks, [*group, *order], "left" if best is None else "inner")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:

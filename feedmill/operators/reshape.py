@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import column, record
+from feedmill.operators.columns import column, present, record
 from feedmill.running import DataError
 
 
@@ -15,7 +15,7 @@ def find_labels(rows: DataFrame, label: str) -> list[str]:
     More of them than ``spark.sql.pivotMaxValues`` is an error, as it is for Spark's own pivot.
     """
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.select(label).dropna().distinct().orderBy(label).take(most + 1)
+    found = rows.select(label).where(present(label)).distinct().orderBy(label).take(most + 1)
     if len(found) > most:
         raise DataError(f"{label} has over {most} values; raise spark.sql.pivotMaxValues.")
     return [row[0] for row in found]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import record
+from feedmill.operators.columns import present, record
 
 # 2 ** 14 registers give a standard error of 0.8%; small sets are counted almost exactly.
 _DISTINCT_PRECISION = 14
@@ -24,7 +24,7 @@ def quantile_spread(
     """
     shares = [percent / 100 for percent in percents]
     summary = (
-        rows.dropna(subset=value)
+        rows.where(present(value))
         .groupBy(*group)
         .agg(
             F.count("*").alias("value_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import decimal_number, whole_number
 from feedmill.functions.text import normalize_key
-from feedmill.operators.columns import record, stack
+from feedmill.operators.columns import present, record, stack, with_computed
 from feedmill.operators.joins import LEFT_ROWS, RIGHT_ROWS, require_one_to_one
 from feedmill.operators.profile import null_profile
 from feedmill.operators.series import missing_runs
@@ -41,7 +41,7 @@ def coverage(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
 
     def covered(observations: DataFrame) -> DataFrame:
         series = (
-            observations.dropna(subset="indicator")
+            observations.where(present("indicator"))
             .groupBy("indicator", "country_code")
             .agg(F.count("*").alias("rows"), F.min(year).alias("first"), F.max(year).alias("last"))
         )
@@ -54,20 +54,19 @@ def conflicts(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
     """The cells that were reported with different numbers, of which cleaning keeps the first."""
 
     def typed(observations: DataFrame, value: Column) -> DataFrame:
-        return observations.select(
-            normalize_key(F.col("country_code")).alias("country_code"),
-            whole_number(F.col("year")).alias("year"),
-            "indicator",
-            value.alias("value"),
-            "line_no",
+        cell = record(
+            country_code=normalize_key(F.col("country_code")),
+            year=whole_number(F.col("year")),
+            value=value,
         )
+        return with_computed(observations, cell=cell).select("cell.*", "indicator", "line_no")
 
     observations = _by_feed(
         typed(panels.hdi_long(hdi_raw), decimal_number(F.col("value"))),
         typed(panels.wdi_long(wdi_raw), F.col("value")),
     )
     cells = (
-        observations.dropna()
+        observations.where(present(*KEY, "indicator", "value"))
         .groupBy("feed", *KEY, "indicator")
         .agg(
             F.count("*").alias("observations"),
@@ -151,6 +150,6 @@ def indicator_spread(wdi_raw: DataFrame) -> DataFrame:
     """Estimates of the 10th, 50th and 90th percentile of each raw WDI indicator in each year."""
     dated = panels.wdi_long(wdi_raw).withColumn("year", whole_number(F.col("year")))
     group = ["indicator", "year"]
-    return quantile_spread(dated.dropna(subset=group), group, "value").withColumnsRenamed(
+    return quantile_spread(dated.where(present(*group)), group, "value").withColumnsRenamed(
         {"indicator": "indicator_name", "value_count": "observations"}
     )

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import record, stack
+from feedmill.operators.columns import present, record, stack
 from feedmill.operators.joins import lookup
 from feedmill.operators.least_squares import moments
 from feedmill.plans.indicators import panels
@@ -35,7 +35,7 @@ _PEER_WIDTH = 0.5
 
 def combined_panel(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
     """Every country-year of either feed once, missing values included; repeats are averaged."""
-    both = stack([panels.widen_hdi(hdi_raw), panels.widen_wdi(wdi_raw)]).dropna(subset="year")
+    both = stack([panels.widen_hdi(hdi_raw), panels.widen_wdi(wdi_raw)]).where(present("year"))
     return both.groupBy(*KEY).agg(*[F.avg(name).alias(name) for name in INDICATORS])
 
 
@@ -121,7 +121,7 @@ def _with_estimates(panel: DataFrame) -> DataFrame:
     rows = pinned(rows.withColumn("peer_group", F.round(standing / _PEER_WIDTH)))
     rows = pinned(_take_out_means(rows, rests, ["peer_group", "year"], "peers"))
 
-    found = moments(rows.dropna(subset=rests), rests).get(None)
+    found = moments(rows.where(present(*rests)), rests).get(None)
     covariance = found.covariance if found else np.eye(len(rests))
     rows = rows.withColumns(
         {f"{rest}_others": _from_others(rests, n, covariance) for n, rest in enumerate(rests)}

@@ -1,8 +1,5 @@
 """Statistical models of the indicator panels. Each is fitted from sums over all the rows."""
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +12,9 @@ from feedmill.operators.least_squares import linear_fit, moments, two_way_effect
 from feedmill.plans.indicators.panels import KEY
 from feedmill.running import pinned
 
+# With this many training rows, about a thousand countries, the full classifier counts for half.
+_ROWS_FOR_HALF_TRUST = 20_000
+
 
 def has_plausible_index() -> Column:
     """Whether ``hdi_value`` is in the range that the index is defined on."""
@@ -72,7 +72,9 @@ def index_forecast(hdi_panel: DataFrame, years_ahead: int = 5, min_years: int =
 def predicted_levels(panel: DataFrame, last_training_year: int = 2015) -> DataFrame:
     """Predict the level of later years from economic figures alone, beside the true level.
 
-    The model is linear discriminant analysis, which one pass over the training years fits.
+    The model is linear discriminant analysis, which one pass over the training years fits. A
+    country's years are so alike that a small panel is easily overfitted, so the model leans on
+    output alone and trusts inflow, time and the levels' sizes more as the training rows grow.
     """
     features = {
         "log_gdp": F.log("gdp_per_capita"),
@@ -88,13 +90,16 @@ def predicted_levels(panel: DataFrame, last_training_year: int = 2015) -> DataFr
 
     total = sum(level.count for level in levels.values())
     pooled = sum(level.count * level.covariance for level in levels.values()) / total
-    precision = np.linalg.inv(pooled + 1e-6 * np.eye(len(features)))
+    pooled += 1e-6 * np.eye(len(features))
+    trust = total / (total + _ROWS_FOR_HALF_TRUST)
+    precision = trust * np.linalg.inv(pooled)
+    precision[0, 0] += (1 - trust) / pooled[0, 0]
     scores = []
     for label, level in levels.items():
         weights = precision @ level.mean
-        bias = float(np.log(level.count / total) - weights @ level.mean / 2)
+        bias = float(trust * np.log(level.count / total) - weights @ level.mean / 2)
         terms = [F.col(name) * weight for name, weight in zip(features, weights.tolist())]
-        scores.append(record(score=reduce(add, terms) + bias, label=F.lit(label)))
+        scores.append(record(score=sum(terms) + bias, label=F.lit(label)))
     best = F.array_max(F.array(*scores))["label"]
     return used.where(~is_training).select(*KEY, "hdi_level", best.alias("predicted_level"))
 

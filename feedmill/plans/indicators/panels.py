@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import decimal_number, finite, whole_number
 from feedmill.functions.text import normalize_key, trim_key
-from feedmill.operators.columns import all_present, column, has_column, with_computed
+from feedmill.operators.columns import column, has_column, present, with_computed
 from feedmill.operators.features import UNKNOWN, Formula, add_formulas, band_label
 from feedmill.operators.interpolation import interpolate_linear
 from feedmill.operators.joins import align, matched_once, repeated_keys
@@ -32,7 +32,7 @@ SPELLING = "_spelling"
 
 
 def _widen(observations: DataFrame, value: Column, columns: Mapping[str, str]) -> DataFrame:
-    usable = observations.where(all_present([*IDENTITY, "indicator", "value"]))
+    usable = observations.where(present(*IDENTITY, "indicator", "value"))
     wide = pivot_first(usable, IDENTITY, "indicator", value, "line_no", columns)
     # Computed once per wide row; a later filter on the year would else parse it per observation.
     dated = with_computed(wide, _year=whole_number(F.col("year")))
@@ -69,7 +69,7 @@ def widen_wdi(wdi_raw: DataFrame, columns: Mapping[str, str] = WDI_COLUMNS) -> D
 
 def find_wdi_columns(wdi_raw: DataFrame) -> dict[str, str]:
     """Every indicator that has a usable observation, sorted, with a column name for it."""
-    usable = wdi_long(wdi_raw).where(all_present([*IDENTITY, "value"]))
+    usable = wdi_long(wdi_raw).where(present(*IDENTITY, "value"))
     return column_names(find_labels(usable, "indicator"), taken=[*IDENTITY, SPELLING])
 
 
@@ -86,7 +86,7 @@ def fill_gaps(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether a wide row has a readable year and all the given values."""
-    return all_present(["year", *columns])
+    return present("year", *columns)
 
 
 def cleaned(wide: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.variants import json_number, json_whole_number
-from feedmill.operators.columns import with_computed
+from feedmill.operators.columns import present, with_computed
 from feedmill.operators.latest import latest_row
 from feedmill.sources.json_arrays import decode_arrays, numbers_as_text
 
@@ -29,7 +29,7 @@ def _succeeded() -> Column:
 def _numbered_records(decoded: DataFrame) -> DataFrame:
     """One row per ``record`` that is an object, with its position from 1 as ``record_no``."""
     records = decoded.select("*", F.posexplode("records").alias("record_no", "record"))
-    return records.dropna(subset="record").withColumn("record_no", F.col("record_no") + 1)
+    return records.where(present("record")).withColumn("record_no", F.col("record_no") + 1)
 
 
 def decode_hdi(responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import time_literal
+from feedmill.operators.columns import present
 from feedmill.plans.metrics.scores import run_summaries
 from feedmill.plans.metrics.table import BY_LOAD_ID, MEASURES, merge_loads, stored_metrics
 from feedmill.running import JobResult, finished, log, pinned_with, together
@@ -43,7 +44,7 @@ def update_daily_metrics(
     stored, skipped = together(
         lake.spark,
         lambda: store_runs(summaries, lake, now),
-        lambda: lake.quarantine("crawl_runs", summaries.dropna(subset="error_label")),
+        lambda: lake.quarantine("crawl_runs", summaries.where(present("error_label"))),
     )
     if not figures["runs"]:
         log.warning("There are no place files for these dates.")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import finite
 from feedmill.functions.text import list_text
 from feedmill.functions.variants import json_number, json_text
-from feedmill.operators.columns import has_column, record, select_existing
+from feedmill.operators.columns import has_column, present, record, select_existing
 from feedmill.operators.latest import latest_row
 from feedmill.sources.json_arrays import decode_arrays
 
@@ -80,7 +80,7 @@ def clean_places(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def crawled_places(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned places of all readable files, followed by the ``keep`` columns of their file."""
-    return clean_places(decode_places(files).dropna(subset="place").select("place.*", *keep), keep)
+    return clean_places(decode_places(files).where(present("place")).select("place.*", *keep), keep)
 
 
 def current_records(records: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -88,5 +88,5 @@ def current_records(records: DataFrame, columns: Sequence[str], **aggregates: Co
 
     Ask only for the columns that are needed: the others are then not even read.
     """
-    identified = records.dropna(subset="place_id")
+    identified = records.where(present("place_id"))
     return latest_row(identified, ["place_id"], ["scraped_at", "record_id"], columns, **aggregates)

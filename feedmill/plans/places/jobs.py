@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.geo import is_position
 from feedmill.functions.text import is_blank
-from feedmill.operators.columns import with_computed
+from feedmill.operators.columns import present, with_computed
 from feedmill.plans.places.cleaning import clean_places, decode_places
 from feedmill.plans.places.ranking import ordered_ranking, with_ranks
 from feedmill.running import JobResult, cached, finished, together
@@ -27,7 +27,7 @@ def publish_place_files(files: DataFrame, lake: Lake) -> JobResult:
     A file that is no JSON array gives no places and is listed in ``quarantine/place_files``.
     """
     with cached(decode_places(files.select("file_id", "object_name", "body"))) as decoded:
-        places = clean_places(decoded.dropna(subset="place").select("place.*"))
+        places = clean_places(decoded.where(present("place")).select("place.*"))
         unreadable = decoded.where(F.col("body_status") != "ok").drop("place")
         place_count, unreadable_count, _ = together(
             lake.spark,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import contains_word
+from feedmill.operators.columns import present
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import dense_rank, first_rows, rank_table
 from feedmill.plans.places.cleaning import clean_places, current_records
@@ -19,8 +20,15 @@ _SHOWN = ["name", *_MERIT, *_GROUP]
 
 def with_ranks(places: DataFrame) -> DataFrame:
     """Every cleaned place with its ``rank_in_type``, which is null for an unrated one."""
-    ranks = rank_table(places.dropna(subset="rating"), _GROUP, _MERIT, _RANK)
-    return lookup(places, ranks, [*_GROUP, *_MERIT], "left")
+    ranks = rank_table(places.where(present("rating")), _GROUP, _MERIT, _RANK)
+    return lookup(places, ranks, [*_GROUP, *_MERIT])
+
+
+def _rank_rated(places: DataFrame, word: str | None) -> DataFrame:
+    rated = places.where(present("rating"))
+    if word is not None:
+        rated = rated.where(contains_word(F.col("types"), word))
+    return dense_rank(rated, _GROUP, _MERIT, _RANK)
 
 
 def ranking(places: DataFrame, word: str | None = None) -> DataFrame:
@@ -28,15 +36,16 @@ def ranking(places: DataFrame, word: str | None = None) -> DataFrame:
 
     The search keeps or drops whole groups, so searching first changes no rank.
     """
-    rated = places.select(*_SHOWN).dropna(subset="rating")
-    if word is not None:
-        rated = rated.where(contains_word(F.col("types"), word))
-    return dense_rank(rated, _GROUP, _MERIT, _RANK)
+    return _rank_rated(places, word).select(*_SHOWN, _RANK)
 
 
-def ordered_ranking(places: DataFrame, word: str | None = None) -> DataFrame:
-    """``ranking`` in reading order: by category text, nulls first, then by rank and name."""
-    return ranking(places, word).orderBy(*_GROUP, _RANK, "name")
+def ordered_ranking(stored_places: DataFrame, word: str | None = None) -> DataFrame:
+    """The ``ranking`` of a stored table in order: by category text, nulls first, then by rank.
+
+    Ties go by their position in the files, which lets the sort share a huge tie between tasks.
+    """
+    placed = stored_places.withColumn("_position", F.col("_metadata.row_index"))
+    return _rank_rated(placed, word).orderBy(*_GROUP, _RANK, "_position").select(*_SHOWN, _RANK)
 
 
 def ranking_head(places: DataFrame, count: int = 10) -> DataFrame:
@@ -45,7 +54,7 @@ def ranking_head(places: DataFrame, count: int = 10) -> DataFrame:
     Every place that outranks one of these rows is among them, so only they need to be ranked.
     """
     merit = [F.desc(name) for name in _MERIT]
-    rated = places.select(*_SHOWN).dropna(subset="rating")
+    rated = places.select(*_SHOWN).where(present("rating"))
     head = first_rows(rated, [F.col("types"), *merit, F.col("name")], count, "row_no")
     rank = F.dense_rank().over(Window.partitionBy(*_GROUP).orderBy(*merit))
     return head.withColumn(_RANK, rank.cast("bigint")).orderBy("row_no")
@@ -54,4 +63,4 @@ def ranking_head(places: DataFrame, count: int = 10) -> DataFrame:
 def best_current_places(records: DataFrame, ranks: int = 5) -> DataFrame:
     """The places that hold the best ``ranks`` ranks of their category text, each as last seen."""
     current = current_records(records, ["title", "total_score", "reviews_count", "categories"])
-    return dense_rank(clean_places(current).dropna(subset="rating"), _GROUP, _MERIT, _RANK, ranks)
+    return dense_rank(clean_places(current).where(present("rating")), _GROUP, _MERIT, _RANK, ranks)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators.columns import present, small_table, stack
 from feedmill.operators.least_squares import two_way_effects
 from feedmill.operators.ranking import distribution
 from feedmill.operators.series import validity_periods
@@ -55,11 +56,13 @@ def category_authors(records: DataFrame) -> DataFrame:
     signed = (
         records.select(and_overall.alias("categories"), F.col("reviews.name").alias("authors"))
         .select("categories", F.explode("authors").alias("author"))
-        .dropna(subset="author")
+        .where(present("author"))
         .select(F.explode("categories").alias("category"), "author")
     )
-    return signed.groupBy("category").agg(
-        F.count("*").alias("review_count"),
+    overall_even_if_empty = small_table(records.sparkSession, "category string", [(None,)])
+    categories = stack([signed, overall_even_if_empty]).groupBy("category")
+    return categories.agg(
+        F.count("author").alias("review_count"),
         F.hll_sketch_estimate(distinct_sketch(F.col("author"))).alias("authors"),
     )
 
@@ -90,7 +93,7 @@ def rating_history(records: DataFrame) -> DataFrame:
     """The periods during which each place kept the same rating and review count."""
     measures = ["rating", "user_ratings_total"]
     sightings = (
-        clean_places(records.dropna(subset="place_id"), keep=["record_id", "scraped_at"])
+        clean_places(records.where(present("place_id")), keep=["record_id", "scraped_at"])
         .groupBy("place_id", "scraped_at")
         .agg(*[F.max_by(name, "record_id").alias(name) for name in measures])
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import file_stamp
 from feedmill.functions.variants import json_whole_number
-from feedmill.operators.columns import record, with_computed
+from feedmill.operators.columns import present, record, with_computed
 from feedmill.sources.json_arrays import decode_arrays
 
 # The zones of the file store: uploads, their flattened reviews, and uploads that are done with.
@@ -18,7 +18,7 @@ _PLACE_REVIEWS = "struct<reviews: array<struct<name: string, stars: variant>>>"
 
 def flatten_reviews(rows: DataFrame, *keep: str) -> DataFrame:
     """One row (keep, author_name, rating) per non-null element of ``reviews``; repeats stay."""
-    reviews = rows.select(*keep, F.explode("reviews").alias("review")).dropna(subset="review")
+    reviews = rows.select(*keep, F.explode("reviews").alias("review")).where(present("review"))
     return reviews.select(
         *keep, F.col("review.name").alias("author_name"), F.col("review.stars").alias("rating")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.csv_text import data_records, field_value, raw_fields
 from feedmill.functions.numbers import is_decimal_number, is_long_integer, whole_number
-from feedmill.operators.columns import with_computed
+from feedmill.operators.columns import present, with_computed
 
 # From the narrowest type to the widest.
 _RATING_TYPES = ("bigint", "double", "string")
@@ -33,7 +33,7 @@ def typed_records(files: DataFrame) -> DataFrame:
     the problem: 'field_count' or 'rating'.
     """
     text = F.col("rating_text")
-    records = _records(files).dropna(subset="record").withColumn("rating", whole_number(text))
+    records = _records(files).where(present("record")).withColumn("rating", whole_number(text))
     problem = F.when(F.col("is_ragged"), "field_count").when(
         text.isNotNull() & F.col("rating").isNull(), "rating"
     )

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.operators.columns import present
 from feedmill.operators.joins import keep_listed, lookup
 from feedmill.operators.ranking import first_rows, running_total
 from feedmill.running import pinned, pinned_with
@@ -26,7 +27,7 @@ _PRIOR_PURCHASES = 200
 
 def purchases(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     """The staged orders by which a known customer bought a known product on a known date."""
-    bought = orders.dropna(subset=["customer_id", "order_date"]).where(F.col("quantity") > 0)
+    bought = orders.where(present("customer_id", "order_date")).where(F.col("quantity") > 0)
     return keep_listed(bought, "product_id", raw_products.select("product_id"))
 
 
@@ -52,7 +53,7 @@ def _seed_members(pairs: DataFrame, segments: int) -> DataFrame:
     buyers = pairs.groupBy("product_id").count()
     seeds = first_rows(buyers, [F.desc("count"), F.col("product_id")], segments, "seed_no")
     return (
-        lookup(pairs, seeds, ["product_id"], "left")
+        lookup(pairs, seeds, ["product_id"])
         .groupBy("customer_id")
         .agg(F.expr("bit_or(1L << (seed_no - 1)) AS memberships"), F.count("*").alias("basket"))
     )
@@ -104,7 +105,7 @@ def _favourites(pairs: DataFrame, members: DataFrame, tastes: DataFrame, picks:
         entries.withColumn("misfit", -F.col("fit")), ["segment"], ["misfit", "product_id"], F.lit(1)
     ).select("segment", F.col("running_total").alias("place"), "product_id")
     places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("basket") + picks)))
-    candidates = lookup(places, charts, ["segment", "place"])
+    candidates = lookup(places, charts, ["segment", "place"], "inner")
     new = candidates.join(pairs, ["customer_id", "product_id"], "left_anti")
     pick_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     numbered = new.select("customer_id", pick_no.alias("pick_no"), "product_id")

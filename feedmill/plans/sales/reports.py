@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import iso_date
+from feedmill.operators.columns import present, with_computed
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import dense_rank, distribution
 from feedmill.operators.sketches import distinct_sketch
@@ -25,7 +26,7 @@ def total(name: str) -> Column:
 
 def price_list(raw_products: DataFrame) -> DataFrame:
     """Each product once, with its number of ``listings`` and the sum of their prices."""
-    listed = raw_products.dropna(subset="product_id").groupBy("product_id")
+    listed = raw_products.where(present("product_id")).groupBy("product_id")
     return listed.agg(F.count("*").alias("listings"), F.sum("price").alias("summed_price"))
 
 
@@ -34,7 +35,7 @@ def priced(orders: DataFrame, raw_products: DataFrame, order_count: Column | int
 
     A row is one staged order, or ``order_count`` orders of a product with their summed quantity.
     """
-    return lookup(orders, price_list(raw_products), ["product_id"]).withColumns(
+    return lookup(orders, price_list(raw_products), ["product_id"], "inner").withColumns(
         {
             "sale_count": F.col("listings") * order_count,
             "units": F.col("listings") * F.col("quantity"),
@@ -45,7 +46,7 @@ def priced(orders: DataFrame, raw_products: DataFrame, order_count: Column | int
 
 def _customer_cities(raw_customers: DataFrame) -> DataFrame:
     """One city per customer that has any: the smallest, so that repeats never double a sale."""
-    located = raw_customers.dropna(subset=["customer_id", "city"])
+    located = raw_customers.where(present("customer_id", "city"))
     return located.groupBy("customer_id").agg(F.min("city").alias("city"))
 
 
@@ -56,7 +57,7 @@ def city_months(orders: DataFrame, raw_products: DataFrame, raw_customers: DataF
         .groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"))
         .agg(*map(total, TOTALS))
     )
-    located = lookup(per_customer, _customer_cities(raw_customers), ["customer_id"], "left")
+    located = lookup(per_customer, _customer_cities(raw_customers), ["customer_id"])
     return located.groupBy("city", "order_month").agg(
         total("sale_count"),
         F.count("customer_id").alias("customers"),
@@ -71,11 +72,11 @@ def best_products(
     """The products that hold the best ``ranks`` ranks by revenue in each city."""
     per_customer = (
         priced(orders, raw_products)
-        .dropna(subset=["customer_id", "revenue"])
+        .where(present("customer_id", "revenue"))
         .groupBy("customer_id", "product_id")
         .agg(total("revenue"))
     )
-    located = lookup(per_customer, _customer_cities(raw_customers), ["customer_id"])
+    located = lookup(per_customer, _customer_cities(raw_customers), ["customer_id"], "inner")
     per_city = pinned(located.groupBy("city", "product_id").agg(total("revenue")))
     return dense_rank(per_city, ["city"], ["revenue"], "rank_in_city", ranks)
 
@@ -85,7 +86,7 @@ def customer_totals(
 ) -> DataFrame:
     """Orders, revenue and first and last order date of every known customer, buying or not."""
     bought = (
-        priced(orders.dropna(subset="customer_id"), raw_products)
+        priced(orders.where(present("customer_id")), raw_products)
         .groupBy("customer_id")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -94,7 +95,8 @@ def customer_totals(
             F.max("order_date").alias("last_order_date"),
         )
     )
-    customers = raw_customers.select("customer_id").dropna().distinct().select("*", customer_key())
+    known = raw_customers.where(present("customer_id")).select("customer_id").distinct()
+    customers = known.select("customer_id", customer_key())
     return customers.join(bought, "customer_id", "left").fillna(0, ["order_count", "revenue"])
 
 
@@ -127,7 +129,7 @@ def arrival_lags(orders: DataFrame) -> DataFrame:
     The greatest lag says how long a day's sales figures may still change.
     """
     lag = F.date_diff(F.col("loaded_at").cast("date"), "order_date").alias("lag")
-    lags = orders.dropna(subset="order_date").select(_load_month(), lag)
+    lags = orders.where(present("order_date")).select(_load_month(), lag)
     spread = distribution(lags, ["load_month"], "lag").drop("value_count")
     return spread.toDF("load_month", "orders", "min_lag_days", "median_lag_days", "max_lag_days")
 
@@ -143,7 +145,7 @@ def order_accounts(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
         "matched_rows": F.when(~rejected & listings.isNotNull(), rows),
         "fact_rows": F.when(~rejected, rows * listings),
     }
-    matched = lookup(counts, price_list(raw_products), ["product_id"], "left")
+    matched = lookup(counts, price_list(raw_products), ["product_id"])
     return matched.withColumns(shares).groupBy("load_month").agg(*map(total, shares))
 
 
@@ -152,7 +154,8 @@ def active_customers(raw_orders: DataFrame, days: int = 30) -> DataFrame:
 
     Orders are read once into a sketch per day; the trailing spans merge those sketches.
     """
-    dated = raw_orders.select(iso_date(F.col("order_date")).alias("day"), "customer_id").dropna()
+    typed = with_computed(raw_orders, day=iso_date(F.col("order_date")))
+    dated = typed.where(present("day", "customer_id"))
     daily = dated.groupBy("day").agg(
         F.count("*").alias("rows"), distinct_sketch(F.col("customer_id")).alias("customers")
     )
@@ -163,4 +166,4 @@ def active_customers(raw_orders: DataFrame, days: int = 30) -> DataFrame:
         F.max(F.when(on_the_day, F.hll_sketch_estimate("customers"))).alias("customers_1_day"),
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias(f"customers_{days}_days"),
     )
-    return estimates.dropna(subset="order_rows")
+    return estimates.where(present("order_rows"))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from feedmill.storage import shared_folder
+from feedmill.storage import scratch_folder, unique_name
 
 log = logging.getLogger("feedmill")
 
@@ -41,9 +41,15 @@ def measured(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observat
 
 
 def pinned(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
+
+    They are written as a table, whose size Spark then knows. A checkpoint would inherit an
+    estimate, and in a loop of joins the estimates grow until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/{unique_name('pinned')}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def pinned_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

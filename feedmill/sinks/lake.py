@@ -29,7 +29,7 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared folder, for a run that keeps nothing."""
         name = storage.unique_name("feedmill")
-        return cls(spark, f"{storage.shared_folder(spark)}/{name}", name)
+        return cls(spark, f"{storage.scratch_folder(spark)}/{name}", name)
 
     def path(self, *parts: str) -> str:
         """A location below the root."""

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from feedmill import storage
 from feedmill.operators.columns import small_table, stack
 from feedmill.operators.joins import lookup
-from feedmill.operators.latest import latest_rows
 from feedmill.sinks.files import write_parquet
 
 _VERSION = re.compile(r"\d{8}-(snapshot|changes)")
@@ -65,13 +64,12 @@ class VersionedTable:
         snapshot, *changes = map(self._read_folder, self.live_folders())
         if not changes:
             return snapshot
-        changed = changes[0]
-        keys = self.keys or [field.name for field in changed.schema if field.metadata == _KEY]
+        keys = self.keys or [field.name for field in changes[0].schema if field.metadata == _KEY]
+        changed = stack(part.withColumn("_write", F.lit(n)) for n, part in enumerate(changes))
+        newest = changed.groupBy(*keys).agg(F.max("_write").alias("_write"))
         if len(changes) > 1:
-            numbered = stack(part.withColumn("_write", F.lit(n)) for n, part in enumerate(changes))
-            changed = latest_rows(numbered, keys, "_write").drop("_write")
-        untouched = lookup(snapshot, stack(changes).select(*keys), keys, "left_anti")
-        return untouched.unionByName(changed)
+            changed = lookup(changed, newest, [*keys, "_write"], "left_semi")
+        return lookup(snapshot, newest, keys, "left_anti").unionByName(changed.drop("_write"))
 
     def last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""

@@ -37,21 +37,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that every executor can reach.
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's folder for intermediate results, which every executor can reach.
 
-    It is the session's ``spark.checkpoint.dir``. Only a session on a single machine may leave
-    that unset, and then gets a temporary folder.
+    It lies in the session's ``spark.checkpoint.dir``. Only a session on a single machine may
+    leave that unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="feedmill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/feedmill-{context.applicationId}"
 
 
 def unique_name(label: str) -> str:

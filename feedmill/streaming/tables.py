@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import finite
+from feedmill.operators.columns import present
 from feedmill.operators.latest import latest_row
 from feedmill.plans.indicators.responses import decode_wdi, wdi_observations
 from feedmill.plans.metrics.jobs import store_runs
@@ -17,7 +18,7 @@ from feedmill.plans.metrics.table import metrics_table, stored_metrics
 from feedmill.plans.places.cleaning import RECORD_FIELDS, clean_places, current_records
 from feedmill.plans.sales.models import rejected_orders, staged_orders
 from feedmill.plans.sales.reports import TOTALS, priced
-from feedmill.running import pinned
+from feedmill.running import cached
 from feedmill.sinks.lake import Lake
 from feedmill.streaming.runner import on_changes, run_streams
 
@@ -47,7 +48,7 @@ def maintain_latest_observations(
 ) -> DataFrame:
     """Keep ``latest_observations``: the most recently fetched value of every economic figure."""
     key = ["country_code", "year", "indicator_name"]
-    observations = wdi_observations(decode_wdi(responses), "fetched_at").dropna(subset=key)
+    observations = wdi_observations(decode_wdi(responses), "fetched_at").where(present(*key))
     newest_response_first_record = ["fetched_at", "response_id", -F.col("record_no")]
     latest = latest_row(observations, key, newest_response_first_record, ["value", "fetched_at"])
     return _maintain(latest, lake, "latest_observations", key, every)
@@ -115,14 +116,16 @@ def maintain_daily_sales(
     )
     ordered = (
         staged_orders(raw_orders)
-        .dropna(subset=key)
+        .where(present(*key))
         .groupBy(*key)
         .agg(F.count("*").alias("orders"), F.sum("quantity").alias("quantity"))
     )
 
     def store(changed: DataFrame) -> None:
-        # A join may skip a side whose partner is empty, but a batch must be read to save its state.
-        table.upsert(priced(pinned(changed), raw_products, F.col("orders")).fillna(0, TOTALS))
+        with cached(changed):
+            # A join may skip one side, but Spark saves a batch's state only once it is fully read.
+            if changed.count():
+                table.upsert(priced(changed, raw_products, F.col("orders")).fillna(0, TOTALS))
 
     quarantine = rejected_orders(raw_orders).writeStream.format("parquet")
     writers = {

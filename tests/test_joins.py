@@ -27,7 +27,8 @@ SIDE = st.dictionaries(
 def test_lookup_matches_null_keys(spark):
     rows = frame(spark, "a string, b int", [(None, 1), ("", 1), ("x", None), ("x", 0)])
     table = frame(spark, "a string, b int, found int", [(None, 1, 7), ("x", None, 8)])
-    assert_rows(lookup(rows, table, ["a", "b"]), [(None, 1, 7), ("x", None, 8)])
+    found = [(None, 1, 7), ("", 1, None), ("x", None, 8), ("x", 0, None)]
+    assert_rows(lookup(rows, table, ["a", "b"]), found)
     assert_rows(lookup(rows, table, ["a", "b"], "left_anti"), [("", 1), ("x", 0)])
 
 

@@ -105,13 +105,13 @@ def test_appends_match_columns_by_name_and_sql_takes_parameters(spark, lake):
 def test_scratch_lakes_lie_in_the_shared_folder(spark):
     first, second = Lake.scratch(spark), Lake.scratch(spark)
     assert first.root != second.root and first.database != second.database
-    assert first.root.startswith(storage.shared_folder(spark))
+    assert first.root.startswith(storage.scratch_folder(spark))
 
 
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
