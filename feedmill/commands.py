@@ -51,8 +51,8 @@ def update_metrics(
 
 
 def store_snapshot(lake: Lake, place_files: str, on: date) -> JobResult:
-    """Take all the given files as one date's snapshot and store its mean rating."""
-    (files,) = _read(lake, place_files=place_files)
+    """Take the given files, if there are any, as one date's snapshot and store its mean rating."""
+    files = read_location(lake.spark, place_files, "place_files", missing_ok=True)
     return metric_jobs.update_daily_metrics(files.withColumn("run_date", F.lit(on)), lake)
 
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import present, quoted, record, stack
-from feedmill.operators.joins import lookup
+from feedmill.operators.columns import quoted, record, stack
+from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.running import pinned
 
 Models = Mapping[str, DataFrame]
 
@@ -54,17 +55,19 @@ class Relationship:
     kind = "relationships"
 
     def violations(self, models: Models) -> DataFrame:
-        """The rows without a parent."""
-        return self._orphans(models[self.model].where(present(self.column)), models)
+        """The rows without a parent. Their keys are found first, as those are usually few."""
+        keys = broadcast_if_small(pinned(self._orphan_counts(models).select(self.column)))
+        return lookup(models[self.model], keys, [self.column], "left_semi")
 
     def failures(self, models: Models) -> DataFrame:
-        """One row with the number of rows without a parent; only their keys are shuffled."""
-        orphans = self._orphans(_value_counts(models[self.model], self.column), models)
-        return orphans.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("failures"))
+        """One row with the number of rows without a parent."""
+        rows = F.coalesce(F.sum("row_count"), F.lit(0))
+        return self._orphan_counts(models).agg(rows.alias("failures"))
 
-    def _orphans(self, rows: DataFrame, models: Models) -> DataFrame:
+    def _orphan_counts(self, models: Models) -> DataFrame:
         parents = models[self.parent_model].select(F.col(self.parent_column).alias(self.column))
-        return lookup(rows, parents.distinct(), [self.column], "left_anti")
+        counts = _value_counts(models[self.model], self.column)
+        return lookup(counts, parents.distinct(), [self.column], "left_anti")
 
 
 Check = Rule | Unique | Relationship
@@ -112,4 +115,5 @@ def check_report(checks: Sequence[Check], models: Models) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(present(name)).groupBy(name).agg(F.count("*").alias("row_count"))
+    """Rows per non-null value. Null is counted as 0: a filter would compute a hashed key twice."""
+    return rows.groupBy(name).agg(F.count(name).alias("row_count")).where(F.col("row_count") > 0)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from feedmill.running import DataError
+
 
 def quoted(name: str) -> str:
     """A name quoted for Spark, so that dots, spaces and backticks in it mean nothing special."""
@@ -34,11 +36,13 @@ def select_existing(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*[column(name) for name in names if has_column(rows, name)])
 
 
-def conformed(rows: DataFrame, schema: str) -> DataFrame:
-    """Exactly a schema's columns, by name and in its types; one that the rows lack is null."""
+def conformed(rows: DataFrame, schema: str, optional: Sequence[str] = ()) -> DataFrame:
+    """A schema's columns, taken by name and in its types. Only ``optional`` ones may be absent."""
     declared = StructType.fromDDL(schema)
-    lacking = {name: F.lit(None) for name in declared.names if not has_column(rows, name)}
-    return rows.withColumns(lacking).to(declared)
+    absent = [name for name in declared.names if not has_column(rows, name)]
+    if required := [name for name in absent if name not in optional]:
+        raise DataError(f"The columns {required} are missing; there are only {rows.columns}.")
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(declared)
 
 
 def present(*names: str) -> Column:

@@ -36,7 +36,7 @@ def interpolate_linear(
         .withColumns({"_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
     )
     piece = [*group, "_slice"]
-    forward, backward = _scans(Window.partitionBy(*piece), "_at")
+    forward, backward = scans(Window.partitionBy(*piece), "_at")
 
     neighbours, filled = {}, {}
     for n, name in enumerate(columns):
@@ -57,7 +57,7 @@ def interpolate_linear(
     )
 
 
-def _scans(window: WindowSpec, position: str) -> tuple[WindowSpec, WindowSpec]:
+def scans(window: WindowSpec, position: str) -> tuple[WindowSpec, WindowSpec]:
     """The rows before and the rows after the current one, each ending with the nearest.
 
     The second runs backward because Spark rescans a frame that ends at the partition's end.
@@ -92,7 +92,7 @@ def _outside_points(sliced: DataFrame, group: Sequence[str], columns: Sequence[s
         *[end_point(name, F.max, F.max_by).alias(f"_last_{n}") for n, name in enumerate(columns)],
     )
     series = Window.partitionBy(*group)
-    earlier, later = _scans(series, "_slice")
+    earlier, later = scans(series, "_slice")
     # A piece's shift turns a position in its slice into a position in the whole series.
     divided = pieces.withColumns(
         {

@@ -10,13 +10,33 @@ from feedmill.running import DataError
 
 LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
 
+# The session setting for the largest table that may be sent to every executor, and its default.
+BROADCAST_LIMIT = "spark.feedmill.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_FIELD = 24
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's uncompressed rows are within the broadcast limit. This reads the table."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures small. Pin it first if it is costly to compute.
+
+    Left alone, Spark learns that a derived table is small only after shuffling the large side.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, by default keeping every row.
 
-    Adaptive execution broadcasts the table if it measures small, and otherwise splits the
-    partitions of hot keys. It only splits a join that shuffles both sides for itself, not one
-    that inherits the partitioning of an aggregate; joining on the keys as one struct ensures that.
+    Unless the table is broadcast, adaptive execution splits the partitions of hot keys. It only
+    splits a join that shuffles both sides for itself, not one that inherits the partitioning of
+    an aggregate; joining on the keys as one struct ensures that.
     """
     key = F.struct(*keys)
     table = table.withColumn("_key", key).drop(*keys)
@@ -27,7 +47,8 @@ def keep_listed(rows: DataFrame, name: str, allowed: DataFrame | Sequence) -> Da
     """The rows whose column equals one of the allowed values: a list, or a one-column table."""
     if not isinstance(allowed, DataFrame):
         return rows.where(F.col(name).isin(list(allowed)))
-    return lookup(rows, allowed.toDF(name).where(present(name)).distinct(), [name], "left_semi")
+    values = allowed.toDF(name).where(present(name)).distinct()
+    return lookup(rows, broadcast_if_small(values), [name], "left_semi")
 
 
 def align(

@@ -1,6 +1,6 @@
 """Least-squares fits whose data stays distributed; only sums come back from the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stack
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import fits_broadcast, lookup
 from feedmill.running import DataError, cached, pinned, pinned_with
 
 # Features count as dependent when their correlation matrix has an eigenvalue below this.
 _RANK_TOLERANCE = 1e-11
-# The effects are sent to every executor while they take at most this many bytes.
-_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_EFFECT = 64
+_FEWEST_ROWS_PER_TASK = 10_000
 
 
 class Moments(NamedTuple):
@@ -85,7 +83,6 @@ def two_way_effects(
     penalty: float = 0.0,
     tolerance: float = 1e-11,
     max_passes: int = 1000,
-    broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
     """Fit ``value`` as ``overall_mean`` + ``unit_effect`` + ``factor_effect``, added as columns.
 
@@ -101,16 +98,17 @@ def two_way_effects(
     def unit_share(amount: Column) -> Column:
         return F.sum(amount).over(same_unit) / (F.count("*").over(same_unit) + penalty)
 
-    with cached(rows.repartition(unit).sortWithinPartitions(unit)) as rows:
-        overall_mean = rows.agg(F.avg(value)).first()[0] or 0.0
-        centred = F.col(value) - overall_mean
+    rows, overall = pinned_with(rows, count=F.count("*"), mean=F.avg(value))
+    overall_mean = overall["mean"] or 0.0
+    centred = F.col(value) - overall_mean
+    # Spark doesn't merge the small partitions of a cached table, and every pass would visit them.
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, overall["count"] // _FEWEST_ROWS_PER_TASK + 1)
+    with cached(rows.repartition(tasks, unit).sortWithinPartitions(unit)) as rows:
         residuals = rows.select(factor, (centred - unit_share(centred)).alias("residual"))
-        system = residuals.groupBy(factor).agg(
-            (F.count("*") + penalty).alias("weight"), F.sum("residual").alias("residual")
-        )
-        key_bytes = F.octet_length(F.col(factor).cast("string"))
-        system, size = pinned_with(system, bytes=F.sum(key_bytes + _BYTES_PER_EFFECT))
-        is_small = (size["bytes"] or 0) <= broadcast_bytes
+        weight = (F.count("*") + penalty).alias("weight")
+        system = pinned(residuals.groupBy(factor).agg(weight, F.sum("residual").alias("residual")))
+        is_small = fits_broadcast(system.drop("weight"))
 
         def spread(table: DataFrame) -> DataFrame:
             # A broadcast leaves the rows partitioned by unit, so the pass doesn't shuffle them.
@@ -132,7 +130,11 @@ def two_way_effects(
 
 
 def _conjugate_gradients(
-    system: DataFrame, key: str, apply_system, tolerance: float, max_passes: int
+    system: DataFrame,
+    key: str,
+    apply_system: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_passes: int,
 ) -> DataFrame:
     """Solve a symmetric system, given rows of (key, weight, residual): gives (key, solution).
 

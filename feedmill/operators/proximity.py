@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.geo import chord_metres, space_point
-from feedmill.operators.columns import record, stack
+from feedmill.operators.columns import present, record, stack
 from feedmill.operators.components import connected_components
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import broadcast_if_small, lookup
 from feedmill.running import pinned, pinned_with
 
 _AXES = ("x", "y", "z")
@@ -46,14 +46,20 @@ def proximity_clusters(points: DataFrame, metres: float) -> DataFrame:
 
     links = _cell_links(located, _nearby_cells(cells, reach, side * _BLOCK_CELLS), reach)
     linked = lookup(cells, connected_components(links).toDF("cell", "component"), ["cell"])
-    members = linked.select(
-        "cell", "first_id", "box.points", F.coalesce("component", "cell").alias("component")
+    members = pinned(
+        linked.where(present("component") | (F.col("box.points") > 1)).select(
+            "cell", "first_id", "box.points", F.coalesce("component", "cell").alias("component")
+        )
     )
     clusters = members.groupBy("component").agg(
         F.min("first_id").alias("cluster_id"), F.sum("points").alias("cluster_size")
     )
-    cell_clusters = lookup(members, clusters, ["component"])
-    return lookup(located, cell_clusters, ["cell"]).select("id", "cluster_id", "cluster_size")
+    cell_clusters = lookup(members.select("cell", "component"), clusters, ["component"])
+    return lookup(located, broadcast_if_small(cell_clusters.drop("component")), ["cell"]).select(
+        "id",
+        F.coalesce("cluster_id", "id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
 
 
 def _box() -> Column:
@@ -120,7 +126,7 @@ def _split_boxes(points: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFr
     step = F.when(F.col("points") <= _SMALL_BOX, point.cast("string")).otherwise(
         octant.cast("string")
     )
-    boxes = pairs.select(F.inline(F.array("a", "b"))).distinct()
+    boxes = broadcast_if_small(pairs.select(F.inline(F.array("a", "b"))).distinct())
     points = pinned(
         lookup(points.select("point", "cell", "path"), boxes, ["cell", "path"], "inner").select(
             "point", "cell", F.col("path").alias("parent"), F.concat("path", step).alias("path")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.running import pinned
 
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -62,14 +63,16 @@ def rank_table(
     """Each different ``order`` value of a group with its dense rank, the greatest first.
 
     With ``best``, only that many ranks are kept, and every task drops the rest before the shuffle.
+    The table is computed now, so that it can be broadcast if it turns out small.
     """
     values = rows.select(*group, *order).distinct()
     if best is None:
         counted = running_total(values, group, order, F.lit(1), descending=True)
-        return counted.select(*group, *order, F.col("running_total").alias(name))
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
-    leading = values.withColumn(name, position).where(F.col(name) <= best)
-    return leading.withColumn(name, F.col(name).cast("bigint"))
+        ranked = counted.withColumnRenamed("running_total", name)
+    else:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
+        ranked = values.withColumn(name, position).where(F.col(name) <= best)
+    return broadcast_if_small(pinned(ranked.select(*group, *order, F.col(name).cast("bigint"))))
 
 
 def dense_rank(

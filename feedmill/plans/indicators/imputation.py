@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import present, record, stack
-from feedmill.operators.joins import lookup
+from feedmill.operators.interpolation import scans
+from feedmill.operators.joins import broadcast_if_small, lookup
 from feedmill.operators.least_squares import moments
 from feedmill.plans.indicators import panels
 from feedmill.plans.indicators.panels import KEY
@@ -45,15 +46,17 @@ def impute(panel: DataFrame, max_gap_years: int = 3) -> DataFrame:
     The method is 'observed', 'interpolated' inside a gap of at most ``max_gap_years``, or
     'model'. It is 'unavailable', with a null value, only if no country has the indicator at all.
     """
-    series = Window.partitionBy("country_code")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
     year = F.col("year")
+    earlier, later = scans(Window.partitionBy("country_code"), "year")
+    nearest_known = {}
+    for name in INDICATORS:
+        known = F.when(present(name), record(year=year, value=F.col(name)))
+        nearest_known[f"{name}_before"] = F.last(known, True).over(earlier)
+        nearest_known[f"{name}_after"] = F.last(known, True).over(later)
 
     def cell(name: str) -> Column:
         observed, estimate = F.col(name), F.col(f"{name}_estimate")
-        known = F.when(observed.isNotNull(), record(year=year, value=observed))
-        before = F.last(known, True).over(series.orderBy(year).rowsBetween(*so_far))
-        after = F.last(known, True).over(series.orderBy(year.desc()).rowsBetween(*so_far))
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
         span = after["year"] - before["year"]
         share = F.try_divide(year - before["year"], span)
         between = before["value"] + (after["value"] - before["value"]) * share
@@ -67,8 +70,8 @@ def impute(panel: DataFrame, max_gap_years: int = 3) -> DataFrame:
             .otherwise("unavailable"),
         )
 
-    cells = _with_estimates(panel).withColumn("cells", F.array(*map(cell, INDICATORS)))
-    return cells.select(*KEY, F.inline("cells"))
+    rows = _with_estimates(panel).withColumns(nearest_known)
+    return rows.select(*KEY, F.inline(F.array(*map(cell, INDICATORS))))
 
 
 def backtest(panel: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def backtest(panel: DataFrame) -> DataFrame:
     )
     estimates = hidden.join(impute(visible), [*KEY, "indicator"])
     return (
-        lookup(estimates, year_means, ["year", "indicator"])
+        lookup(estimates, broadcast_if_small(pinned(year_means)), ["year", "indicator"])
         .groupBy("indicator")
         .agg(
             F.count("*").alias("held_out_cells"),
@@ -119,7 +122,7 @@ def _with_estimates(panel: DataFrame) -> DataFrame:
         sum(F.count(rest).over(country) for rest in rests),
     )
     rows = pinned(rows.withColumn("peer_group", F.round(standing / _PEER_WIDTH)))
-    rows = pinned(_take_out_means(rows, rests, ["peer_group", "year"], "peers"))
+    rows = _take_out_means(rows, rests, ["peer_group", "year"], "peers")
 
     found = moments(rows.where(present(*rests)), rests).get(None)
     covariance = found.covariance if found else np.eye(len(rests))
@@ -145,7 +148,7 @@ def _take_out_means(rows: DataFrame, rests: list[str], group: list[str], part: s
         ]
     )
     remainders = {rest: F.col(rest) - F.col(f"{rest}_{part}") for rest in rests}
-    return lookup(rows, means, group).withColumns(remainders)
+    return lookup(rows, broadcast_if_small(pinned(means)), group).withColumns(remainders)
 
 
 def _from_others(rests: list[str], target: int, covariance: np.ndarray) -> Column:

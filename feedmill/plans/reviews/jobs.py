@@ -9,11 +9,11 @@ from feedmill.functions.times import utc_time
 from feedmill.operators.joins import lookup
 from feedmill.plans.reviews.flatten import STAGING_ZONE, flatten_reviews
 from feedmill.plans.reviews.staged import typed_records
-from feedmill.running import JobResult, finished, log, pinned
+from feedmill.running import JobResult, cached, finished, log
 from feedmill.sinks.files import export_csv
 from feedmill.sinks.lake import Lake
+from feedmill.sinks.versioned import VersionedTable
 
-REVIEWS_TABLE = "reviews"
 EXPORT_PREFIX = f"{STAGING_ZONE}transformed_reviews_"
 
 
@@ -28,16 +28,20 @@ def stage_crawl_reviews(
     return finished("stage_crawl_reviews", stored, reviews=count, location=location)
 
 
-def _not_yet_loaded(rows: DataFrame, lake: Lake) -> DataFrame:
-    """The rows of files that the reviews table doesn't hold; the table is created if absent."""
-    reviews = lake.ensure_table(REVIEWS_TABLE, "file_id bigint, author_name string, rating bigint")
-    return lookup(rows, reviews.select("file_id").distinct(), ["file_id"], "left_anti")
+def _reviews_table(lake: Lake) -> VersionedTable:
+    schema = "file_id bigint, author_name string, rating bigint"
+    return lake.versioned("reviews", schema).ensure()
+
+
+def _not_yet_loaded(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    return lookup(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
 
 
 def load_flattened_reviews(reviews: DataFrame, lake: Lake) -> JobResult:
     """Append reviews that are typed already, such as the upload stream's, for the new files."""
-    appended = lake.append_table(REVIEWS_TABLE, _not_yet_loaded(reviews, lake))
-    return finished("load_flattened_reviews", lake.table(REVIEWS_TABLE), appended=appended)
+    table = _reviews_table(lake)
+    appended = table.append(_not_yet_loaded(reviews, table))
+    return finished("load_flattened_reviews", table.read(), appended=appended)
 
 
 def load_staged_reviews(
@@ -48,18 +52,17 @@ def load_staged_reviews(
     A file whose rows the table already holds is skipped, so a rerun adds nothing. Records that
     aren't an author and a whole or empty rating go to the ``rejected_reviews`` table.
     """
+    table = _reviews_table(lake)
     rejects = lake.versioned(
         "rejected_reviews",
         "file_id bigint, object_name string, record string, problem string",
         keys=["file_id"],
     )
     name = F.col("object_name")
-    new_files = _not_yet_loaded(files.where(name.startswith(prefix) & name.endswith(suffix)), lake)
-    # Pinned, not cached: computed again after the append, no file would be new any more.
-    records = pinned(typed_records(new_files))
+    new_files = _not_yet_loaded(files.where(name.startswith(prefix) & name.endswith(suffix)), table)
     is_sound = F.col("rejection").isNull()
-    rejected = rejects.upsert(records.where(~is_sound).select("file_id", "rejection.*"))
-    appended = lake.append_table(REVIEWS_TABLE, records.where(is_sound))
-    return finished(
-        "load_staged_reviews", lake.table(REVIEWS_TABLE), appended=appended, rejected=rejected
-    )
+    with cached(typed_records(new_files)) as records:
+        # The append comes last because it is what marks the files as loaded.
+        rejected = rejects.upsert(records.where(~is_sound).select("file_id", "rejection.*"))
+        appended = table.append(records.where(is_sound))
+    return finished("load_staged_reviews", table.read(), appended=appended, rejected=rejected)

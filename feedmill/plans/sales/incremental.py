@@ -53,7 +53,7 @@ def merge_new_orders(
     has_id = F.col("order_id").isNotNull()
     unmergeable = models.judged_orders(raw_orders).where(F.col("is_rejected") | ~has_id)
     mergeable = models.staged_orders(raw_orders.where(has_id).distinct(), "loaded_at")
-    products = raw_products.withColumn("is_known", F.lit(True))
+    products = models.prices(raw_products).withColumn("is_known", F.lit(True))
     priced = latest_rows(mergeable, ["order_id"], "loaded_at").join(products, "product_id", "left")
     is_sale = F.col("is_known").isNotNull().alias("is_sale")
 

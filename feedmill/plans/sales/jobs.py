@@ -14,7 +14,7 @@ from feedmill.plans.sales import models
 from feedmill.running import DataError, JobResult, finished, log, measured, together
 from feedmill.sinks.lake import Lake
 from feedmill.sources.csv import read_csv, read_csv_by_header
-from feedmill.sources.inputs import SCHEMAS
+from feedmill.sources.inputs import OPTIONAL_IN_CSV, SCHEMAS
 
 RAW_TABLES = ("raw_orders", "raw_products", "raw_customers")
 MARTS = ("dim_customers", "fact_sales")
@@ -38,7 +38,8 @@ def load_seeds(folder: str, lake: Lake, schemas: Mapping[str, str] = SCHEMAS) ->
         location = f"{folder}/{name}.csv"
         if name not in schemas:
             return read_csv(lake.spark, location, infer_types=True)
-        return conformed(read_csv_by_header(lake.spark, location, schemas[name]), schemas[name])
+        rows = read_csv_by_header(lake.spark, location, schemas[name])
+        return conformed(rows, schemas[name], OPTIONAL_IN_CSV)
 
     files = storage.child_names(lake.spark, folder)
     names = [file.removesuffix(".csv") for file in files if file.endswith(".csv")]

@@ -8,6 +8,7 @@ from feedmill.functions.text import surrogate_key
 from feedmill.functions.times import iso_date
 from feedmill.operators.checks import Relationship, Rule, Unique, not_null
 from feedmill.operators.columns import record, with_computed
+from feedmill.operators.joins import broadcast_if_small
 
 NOT_POSITIVE = "total_amount <= 0"
 
@@ -76,6 +77,11 @@ def customer_dimension(raw_customers: DataFrame) -> DataFrame:
     return raw_customers.select(customer_key(), "customer_id", "customer_name", "city")
 
 
+def prices(raw_products: DataFrame) -> DataFrame:
+    """Every product row's id and price, broadcast if small so that no order need be shuffled."""
+    return broadcast_if_small(raw_products.select("product_id", "price"))
+
+
 def fact_columns() -> list[Column]:
     """The fact's columns, from a staged order joined to its product."""
     amount = F.col("quantity").cast("bigint") * F.col("price")
@@ -85,4 +91,4 @@ def fact_columns() -> list[Column]:
 
 def sales_fact(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     """One row per staged order and row of its product; an order for no known product is lost."""
-    return orders.join(raw_products, "product_id").select(*fact_columns())
+    return orders.join(prices(raw_products), "product_id").select(*fact_columns())

@@ -9,8 +9,17 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Split a join's hot keys even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and a hot key's rows compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Keep this many groups' sketches in memory before a task resorts to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A repeated key in a JSON object keeps its last value instead of spoiling the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Row counts arrive through this queue, and a burst of finished tasks must not crowd them out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # Recording the Python line of every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,7 +36,22 @@ def build_session(
     builder = SparkSession.builder.appName("feedmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        # Spark's defaults give one machine too many partitions, and small inputs too few tasks.
+        single_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        for key, value in still_unset(spark, single_machine).items():
+            spark.conf.set(key, value)
+    return spark
+
+
+def still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that nobody has given the session a value for."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

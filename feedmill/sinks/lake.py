@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.operators.columns import quoted
-from feedmill.running import measured
 from feedmill.sinks.files import write_parquet
 from feedmill.sinks.versioned import VersionedTable
 
@@ -46,7 +44,7 @@ class Lake:
     def versioned(
         self, name: str, schema: str | None = None, keys: Sequence[str] = ()
     ) -> VersionedTable:
-        """The files of a table, for merging rows into it by key."""
+        """The files of a table, for adding rows to it or merging them in by key."""
         return VersionedTable(self.spark, self.path("tables", name), schema, keys)
 
     def table_names(self) -> list[str]:
@@ -59,32 +57,25 @@ class Lake:
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def table(self, name: str) -> DataFrame:
-        """Read a table by name, also if another session wrote it."""
+        """Read a table by name: through the catalog if that is up to date, else from its files."""
         files = self.versioned(name)
-        snapshot, *changes = files.live_folders()
-        if changes:
-            return files.read()
-        self._register(name, snapshot)
-        return self.spark.table(self.catalog_name(name))
+        if self._catalog_description(name) == self._description(files.live_folders()[-1]):
+            return self.spark.table(self.catalog_name(name))
+        return files.read()
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
-        """Replace a named table's schema and rows, which may be computed from the table itself."""
+        """Replace a table's schema and rows, enter it in the catalog and return its row count.
+
+        The rows may be computed from the table itself.
+        """
+        earlier = self._catalog_description(name)
+        if earlier is not None and not earlier.startswith(_DESCRIPTION):
+            raise ValueError(f"{self.catalog_name(name)} is taken by a table that no lake made.")
         files = self.versioned(name)
         count = files.replace(rows)
         self._register(name, files.live_folders()[0], rows.schema)
         return count
 
-    def ensure_table(self, name: str, schema: str) -> DataFrame:
-        """Read a named table, creating it without rows if it is absent."""
-        self.versioned(name, schema).ensure()
-        return self.table(name)
-
-    def append_table(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a named table and return their number."""
-        rows, written = measured(rows.select(*self.table(name).columns), rows=F.count("*"))
-        rows.write.insertInto(self.catalog_name(name))
-        return written.get["rows"]
-
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL over the lake's tables, keyed ones included, as they are now.
 
@@ -94,21 +85,23 @@ class Lake:
             self.table(name).createOrReplaceTempView(quoted(name))
         return self.spark.sql(statement, parameters)
 
-    def _register(self, name: str, snapshot: str, schema: StructType | None = None) -> None:
-        """Point the catalog at a snapshot, unless it points there already. No file is touched."""
-        catalog, table_name = self.spark.catalog, self.catalog_name(name)
-        snapshot = storage.qualified(self.spark, snapshot)
-        description = f"{_DESCRIPTION} {snapshot}"
-        if catalog.tableExists(table_name):
-            current = catalog.getTable(table_name).description or ""
-            if current == description:
-                return
-            if not current.startswith(_DESCRIPTION):
-                raise ValueError(f"{table_name} is taken by a table that no lake made.")
-            self.spark.sql(f"DROP TABLE {table_name}")
-        elif not catalog.databaseExists(quoted(self.database)):
-            self.spark.sql(
+    def _description(self, snapshot: str) -> str:
+        return f"{_DESCRIPTION} {storage.qualified(self.spark, snapshot)}"
+
+    def _catalog_description(self, name: str) -> str | None:
+        """What the catalog says about a table; None if it has no such table."""
+        if not self.spark.catalog.tableExists(self.catalog_name(name)):
+            return None
+        return self.spark.catalog.getTable(self.catalog_name(name)).description or ""
+
+    def _register(self, name: str, snapshot: str, schema: StructType) -> None:
+        """Point the catalog at a snapshot. No file is touched."""
+        spark, table = self.spark, self.catalog_name(name)
+        if not spark.catalog.databaseExists(quoted(self.database)):
+            spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :folder",
-                {"folder": storage.qualified(self.spark, self.path("tables"))},
+                {"folder": storage.qualified(spark, self.path("tables"))},
             )
-        catalog.createTable(table_name, snapshot, "parquet", schema, description)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        location = storage.qualified(spark, snapshot)
+        spark.catalog.createTable(table, location, "parquet", schema, self._description(snapshot))

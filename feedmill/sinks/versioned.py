@@ -1,4 +1,4 @@
-"""A Parquet table that can be replaced or merged into without ever being half written."""
+"""A Parquet table that can be replaced, added to or merged into without ever being half written."""
 
 import re
 from collections.abc import Sequence
@@ -6,17 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedmill import storage
-from feedmill.operators.columns import small_table, stack
+from feedmill.operators.columns import column, conformed, small_table, stack
 from feedmill.operators.joins import lookup
 from feedmill.sinks.files import write_parquet
 
 _VERSION = re.compile(r"\d{8}-(snapshot|changes)")
 _MARKER = "_COMMITTED"
-# Stored with each key column, so that a reader needs to know nothing but the location.
-_KEY = {"merge_key": True}
+# Stored with each column, so that a reader needs to know nothing but the location.
+_IS_KEY = "is_merge_key"
 
 
 @dataclass(frozen=True)
@@ -25,8 +24,9 @@ class VersionedTable:
 
     Every write goes to a new subfolder and counts only once a marker file follows it, so a stop
     leaves the earlier table readable, and a write may read the table that it replaces. The
-    table is its newest snapshot plus the changes since. An upsert therefore writes only its own
-    rows; after ``max_changes`` of them they are folded into a new snapshot.
+    table is its newest snapshot plus the changes since; with ``keys``, later rows hide earlier
+    ones of the same key. An upsert therefore writes only its own rows, and after ``max_changes``
+    of them they are folded into a new snapshot.
     """
 
     spark: SparkSession
@@ -61,10 +61,10 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds."""
-        snapshot, *changes = map(self._read_folder, self.live_folders())
-        if not changes:
-            return snapshot
-        keys = self.keys or [field.name for field in changes[0].schema if field.metadata == _KEY]
+        folders = self.live_folders()
+        if len(folders) == 1 or not (keys := self.keys or self._stored_keys()):
+            return self._read_folders(*folders)
+        snapshot, *changes = map(self._read_folders, folders)
         changed = stack(part.withColumn("_write", F.lit(n)) for n, part in enumerate(changes))
         newest = changed.groupBy(*keys).agg(F.max("_write").alias("_write"))
         if len(changes) > 1:
@@ -73,7 +73,7 @@ class VersionedTable:
 
     def last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""
-        return self._read_folder(self.live_folders()[-1])
+        return self._read_folders(self.live_folders()[-1])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
@@ -82,23 +82,28 @@ class VersionedTable:
         storage.create_marker(self.spark, f"{folder}/{_MARKER}")
         return count
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Let ``rows`` replace all stored rows with the same keys and return their number.
-
-        The first upsert creates the table.
-        """
-        if not self.keys:
-            raise ValueError(f"The table at {self.location} has no keys to merge by.")
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and return their number. The first write creates the table."""
         if not self.exists():
             return self.replace(rows)
         folder = self._next_folder("changes")
         count = self._write_folder(rows, folder)
         if count:
             storage.create_marker(self.spark, f"{folder}/{_MARKER}")
-            if len(self.live_folders()) > self.max_changes:
-                self.replace(self.read())
         return count
 
+    def upsert(self, rows: DataFrame) -> int:
+        """Let ``rows`` replace all stored rows with the same keys and return their number."""
+        if not self.keys:
+            raise ValueError(f"The table at {self.location} has no keys to merge by.")
+        count = self.append(rows)
+        if len(self.live_folders()) > self.max_changes:
+            self.replace(self.read())
+        return count
+
+    def _stored_keys(self) -> list[str]:
+        return [field.name for field in self.last_write().schema if field.metadata.get(_IS_KEY)]
+
     def _folders(self) -> list[str]:
         names = storage.child_names(self.spark, self.location)
         return [f"{self.location}/{name}" for name in names if _VERSION.fullmatch(name)]
@@ -110,12 +115,13 @@ class VersionedTable:
         numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders()]
         return f"{self.location}/{max(numbers, default=0) + 1:08d}-{kind}"
 
-    def _read_folder(self, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, "parquet", self.schema)
+    def _read_folders(self, *folders: str) -> DataFrame:
+        return self.spark.read.load(list(folders), "parquet", self.schema)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> int:
         if self.schema:
-            rows = rows.to(StructType.fromDDL(self.schema))
-        for key in self.keys:
-            rows = rows.withMetadata(key, _KEY)
-        return write_parquet(rows, folder, mode="errorifexists")
+            rows = conformed(rows, self.schema)
+        marked = [
+            column(name).alias(name, metadata={_IS_KEY: name in self.keys}) for name in rows.columns
+        ]
+        return write_parquet(rows.select(*marked), folder, mode="errorifexists")

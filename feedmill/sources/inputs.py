@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import conformed
 from feedmill.sources.csv import read_csv_by_header, with_file_order
-from feedmill.sources.landed import read_landed_files, stream_landed_files
+from feedmill.sources.landed import FILE_STREAM_OPTIONS, read_landed_files, stream_landed_files
 
 SCHEMAS = {
     "place_files": (
@@ -45,10 +45,10 @@ SCHEMAS = {
     "raw_products": "product_id string, product_name string, price int",
 }
 
+# A plain export has no load times.
+OPTIONAL_IN_CSV = ("loaded_at",)
 # The tables that have one row per uploaded file.
 _FILE_TABLES = ("place_files", "staged_files")
-# A stream works off a backlog in batches of this many Parquet files; none is skipped.
-_FILES_PER_BATCH = 1000
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -61,21 +61,23 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_location(spark, f"{data_dir}/{table}.parquet", table)
 
 
-def read_location(spark: SparkSession, location: str, table: str) -> DataFrame:
+def read_location(
+    spark: SparkSession, location: str, table: str, missing_ok: bool = False
+) -> DataFrame:
     """Read an input table from Parquet, if the location ends in ``.parquet``, or from raw files.
 
     The raw files are the uploads themselves for a table of files, and headed CSV for any other.
-    A folder of uploads that doesn't exist yet gives no rows.
+    With ``missing_ok``, uploads that aren't there give no rows instead of an error.
     """
     if _is_parquet(location):
         return spark.read.schema(SCHEMAS[table]).parquet(location)
     if table in _FILE_TABLES:
-        return _as_uploads(read_landed_files(spark, location, missing_ok=True), table)
+        return _as_uploads(read_landed_files(spark, location, missing_ok), table)
     rows = read_csv_by_header(spark, location, SCHEMAS[table], keep_empty_text=True)
     if table in ("hdi_raw", "wdi_raw") and "line_no" not in rows.columns:
         was_ingested = "record_no" in rows.columns
         return with_line_numbers(rows) if was_ingested else with_file_order(rows, "line_no")
-    return conformed(rows, SCHEMAS[table])
+    return conformed(rows, SCHEMAS[table], OPTIONAL_IN_CSV)
 
 
 def stream_location(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -84,7 +86,7 @@ def stream_location(spark: SparkSession, location: str, table: str) -> DataFrame
         return _as_uploads(stream_landed_files(spark, location), table)
     # A stream takes a folder or a pattern. The braces make a pattern that also fits one file.
     parent, slash, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_STREAM_OPTIONS)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -8,6 +8,13 @@ from feedmill.functions.text import without_byte_order_mark
 from feedmill.functions.times import as_utc
 from feedmill.operators.columns import small_table
 
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that a failure costs only one of them.
+    "maxBytesPerTrigger": 2**40,
+    # Spark would otherwise skip a file that arrives with a modification time over a week old.
+    "maxFileAge": "36500d",
+}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,15 +42,7 @@ def read_landed_files(spark: SparkSession, root: str, missing_ok: bool = False)
     return _as_landed(spark.read.load(root, "binaryFile", recursiveFileLookup=True), root)
 
 
-def stream_landed_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """The same rows as a stream, one for each path that appears below ``root``."""
-    files = spark.readStream.load(
-        root,
-        "binaryFile",
-        _BINARY_FILE,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # Spark would otherwise skip files that arrive with a modification time over a week old.
-        maxFileAge="36500d",
-    )
-    return _as_landed(files, root)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, recursiveFileLookup=True)
+    return _as_landed(reader.load(root, "binaryFile", _BINARY_FILE), root)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedmill.session import scoped_settings
+from feedmill.session import scoped_settings, still_unset
 from feedmill.sinks.lake import Lake
 
 # No record is ever too late for these jobs, so their state lives on disk and not on the heap.
@@ -33,10 +33,9 @@ def run_streams(lake: Lake, writers: Mapping[str, DataStreamWriter], every: str
     """
     spark = lake.spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
     running = []
     try:
-        with scoped_settings(spark, unset):
+        with scoped_settings(spark, still_unset(spark, _STATE_ON_DISK)):
             for name, writer in writers.items():
                 checkpoint = lake.path("checkpoints", name)
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

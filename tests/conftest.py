@@ -8,7 +8,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from feedmill import storage
-from feedmill.session import build_session
+from feedmill.operators.joins import BROADCAST_LIMIT
+from feedmill.session import build_session, scoped_settings
 from feedmill.sinks.lake import Lake
 from tests.awkward_inputs import TABLES
 from tests.support import write_inputs
@@ -30,6 +31,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Lets the many tiny queries share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -43,6 +47,14 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), storage.unique_name("test"))
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Treat every table as too large to broadcast."""
+    limits = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, limits):
+        yield
+
+
 @pytest.fixture
 def stop_at_next_commit():
     """A block in which a job is stopped after writing its files, just before it commits them."""

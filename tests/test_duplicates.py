@@ -1,6 +1,7 @@
 """Connected components and clusters of nearby places, against comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from feedmill.operators.components import connected_components
 from feedmill.operators.proximity import proximity_clusters
 from feedmill.plans.places.queries import business_ranking, duplicate_place_clusters
 from feedmill.plans.places.sql import CURRENT_RECORDS
+from feedmill.running import pinned
 from tests.support import assert_rows, frame, rows_of, run_sql, write_inputs
 
 METRE = np.degrees(1 / EARTH_RADIUS_METRES)
@@ -54,6 +56,14 @@ def test_components_of_a_long_chain_a_star_and_loose_edges(spark):
     assert smallest_connected(expected, found) == expected
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(5):
+        rows = pinned(rows.join(rows.select("id"), "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", capsys.readouterr().out)
+
+
 def scattered(draw: random.Random) -> list[tuple]:
     """Loose points, also across the date line and around a pole, and pairs near the limit."""
     points = []

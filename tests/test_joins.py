@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from feedmill.operators.joins import (
     align,
+    fits_broadcast,
     keep_listed,
     lookup,
     matched_once,
@@ -32,6 +33,12 @@ def test_lookup_matches_null_keys(spark):
     assert_rows(lookup(rows, table, ["a", "b"], "left_anti"), [("", 1), ("x", 0)])
 
 
+def test_a_table_is_judged_by_its_uncompressed_size(spark):
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(100).selectExpr("repeat('x', 1000000) AS text"))
+    assert not fits_broadcast(spark.range(3_000_000))
+
+
 def test_allow_lists_match_exactly_and_never_repeat_rows(spark):
     rows = frame(spark, "code string", [("AAA",), ("AAA",), ("aaa",), (" AAA",), (None,)])
     allowed = ["AAA", "AAA", None]

@@ -47,12 +47,12 @@ def test_country_and_year_effects_are_the_least_squares_fit(spark, data_dir):
     assert_rows(queries.hdi_panel_effects(spark, data_dir), panel.itertuples(index=False))
 
 
-def test_effects_of_a_chain_and_an_island_when_too_large_to_broadcast(spark):
+def test_effects_of_a_chain_and_an_island_when_too_large_to_broadcast(spark, without_broadcasts):
     cells = [(unit, unit + step) for unit in range(4) for step in range(3)] + [(9, 50), (9, 51)]
     values = np.random.default_rng(3).normal(size=len(cells))
     rows = [(*cell, value) for cell, value in zip(cells, values.tolist())]
     table = frame(spark, "unit int, factor int, value double", rows)
-    fitted = two_way_effects(table, "value", "unit", "factor", broadcast_bytes=0)
+    fitted = two_way_effects(table, "value", "unit", "factor")
     expected = values.mean() + sum(dense_effects(*zip(*cells), values, 0))
     assert_rows(
         fitted.selectExpr("unit", "factor", "overall_mean + unit_effect + factor_effect"),

@@ -12,7 +12,8 @@ from feedmill.plans.places import queries as places
 from feedmill.plans.sales import queries as sales
 from feedmill.session import scoped_settings
 from feedmill.sources.inputs import read_input
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
+from tests.test_queries_match_sql import STATEMENTS
 
 
 @pytest.fixture
@@ -28,12 +29,11 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"(?m)^\(\d+\) {name}\b", plan))
 
 
-def test_a_huge_tie_is_split_between_tasks_when_nothing_can_be_broadcast(spark, plan_of):
+def test_a_huge_tie_is_split_between_tasks(spark, plan_of, without_broadcasts):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "id", "if(id % 3 = 0, 0, id % 500) AS team", "if(id % 3 = 0, 99, id % 7) AS score"
     )
     tiny_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -62,7 +62,9 @@ def test_the_preview_keeps_only_its_rows_in_each_task(spark, sample_dir, plan_of
     assert "TakeOrderedAndProject" in plan and steps(plan, "Exchange") == 0
 
 
-def test_the_best_places_are_pruned_before_the_shuffle(spark, sample_dir, plan_of):
+def test_the_best_places_are_pruned_before_the_shuffle(spark, sample_dir, plan_of, monkeypatch):
+    # Without pinning, the ranking's own steps show in the plan.
+    monkeypatch.setattr("feedmill.operators.ranking.pinned", lambda rows: rows)
     plan = plan_of(places.top_places_per_category(spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)
     for schema in re.findall(r"ReadSchema: .*", plan):
@@ -77,11 +79,17 @@ def test_the_best_places_are_pruned_before_the_shuffle(spark, sample_dir, plan_o
         sales.sales_by_city_month,
         sales.customer_sales_summary,
         sales.check_relationships,
+        sales.top_products_per_city,
         sales.orders_reconciliation,
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_join_depends_on_a_broadcast(spark, sample_dir, plan_of, query):
+def test_no_join_depends_on_a_broadcast(spark, awkward_dir, plan_of, without_broadcasts, query):
+    result = query(spark, awkward_dir)
+    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[query], awkward_dir)
+
+
+def test_orders_are_not_shuffled_to_meet_a_small_product_list(spark, sample_dir, plan_of):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(query(spark, sample_dir))
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+        assert steps(plan_of(sales.check_positive_amount(spark, sample_dir)), "Exchange") == 0

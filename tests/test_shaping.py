@@ -21,7 +21,9 @@ from tests.support import assert_rows, frame, rows_of
 def test_absent_columns_are_skipped_or_filled(spark):
     table = frame(spark, "a int, `B.c` int", [(1, 2)])
     assert rows_of(select_existing(table, ["b.c", "absent", "a"])) == [(2, 1)]
-    assert rows_of(conformed(table, "absent date, a bigint")) == [(None, 1)]
+    assert rows_of(conformed(table, "absent date, a bigint", optional=["absent"])) == [(None, 1)]
+    with pytest.raises(DataError, match="absent"):
+        conformed(table, "absent date, a bigint")
     assert_rows(stack([table, table, table.select("a")]), [(1, 2), (1, 2), (1, None)])
 
 

@@ -95,10 +95,10 @@ def test_a_table_that_someone_else_made_is_not_dropped(spark, lake):
 
 
 def test_appends_match_columns_by_name_and_sql_takes_parameters(spark, lake):
-    for row in [(1, "a"), (2, "b'")]:
-        lake.ensure_table("things", SCHEMA)
-        assert lake.append_table("things", frame(spark, "value int, key string", [row])) == 1
-    assert_rows(lake.table("things"), [("a", 1), ("b'", 2)])
+    table = lake.versioned("things", SCHEMA)
+    for row in [(1, "a"), (1, "a"), (2, "b'")]:
+        assert table.ensure().append(frame(spark, "value int, key string", [row])) == 1
+    assert_rows(lake.table("things"), [("a", 1), ("a", 1), ("b'", 2)])
     assert rows_of(lake.sql("SELECT value FROM things WHERE key = :key", key="b'")) == [(2,)]
 
 
