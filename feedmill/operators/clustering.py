@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.least_squares import moments
 from feedmill.operators.ranking import running_total
-from feedmill.running import log
 
 Centres = list[list[float]]
 
@@ -46,31 +45,42 @@ def k_means(
     them. It ends when at most ``unsettled_share`` of the points are nearer to another group's
     mean than to their own. Every number is used if there are enough different points.
     """
-    means = F.array(*[F.round(F.avg(feature), _CENTRE_PLACES) for feature in features])
-
-    def regroup(rows: DataFrame, group: Column, earlier: Column) -> tuple[Centres, float]:
-        """The means of the groups that have points, and the share of points that changed group."""
-        assigned = rows.withColumns({name: group, "_earlier": earlier})
-        moved = F.count_if(F.col(name) != F.col("_earlier"))
-        found = sorted(assigned.groupBy(name).agg(means, F.count("*"), moved).collect())
-        total = sum(count for _, _, count, _ in found)
-        return [mean for _, mean, _, _ in found], sum(row[-1] for row in found) / max(total, 1)
-
     ordered = running_total(points, [], features, F.lit(1))
     equal_slices = F.ceil(F.col("running_total") * clusters / F.col("group_total"))
-    earlier = F.lit(0)
-    centres, _ = regroup(ordered, equal_slices, earlier)
-    for _ in range(max_passes if centres else 0):
+    assignment = F.lit(0)
+    centres, _ = _regroup(ordered, features, equal_slices, assignment)
+    if not centres:
+        return points.withColumn(name, assignment)
+
+    for _ in range(max_passes):
+        # While a group is missing, any point that a new centre attracts is worth another pass.
+        allowed_share = unsettled_share if len(centres) == clusters else 0
         distances = _distances(features, _refilled(points, features, centres, clusters))
         nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-        used_before = len(centres)
-        centres, moved_share = regroup(points, nearest, earlier)
-        if moved_share <= (unsettled_share if used_before == clusters else 0):
-            break
-        earlier = nearest
-    else:
-        log.warning("K-means ended before its groups settled.")
-    return points.withColumn(name, earlier)
+        centres, moved_share = _regroup(points, features, nearest, assignment)
+        if moved_share <= allowed_share:
+            # The share was measured against the means of the earlier groups, so those are kept.
+            return points.withColumn(name, assignment)
+        assignment = nearest
+    raise ArithmeticError(f"The groups did not settle within {max_passes} passes.")
+
+
+def _regroup(
+    points: DataFrame, features: Sequence[str], group: Column, earlier_group: Column
+) -> tuple[Centres, float]:
+    """The means of the groups that have points, and the share of points that changed group."""
+    means = [F.round(F.avg(feature), _CENTRE_PLACES) for feature in features]
+    groups = sorted(
+        points.groupBy(group.alias("group"))
+        .agg(
+            F.array(*means).alias("centre"),
+            F.count("*").alias("points"),
+            F.count_if(group != earlier_group).alias("moved"),
+        )
+        .collect()
+    )
+    moved, total = sum(row.moved for row in groups), sum(row.points for row in groups)
+    return [row.centre for row in groups], moved / max(total, 1)
 
 
 def _distances(features: Sequence[str], centres: Centres) -> Column:

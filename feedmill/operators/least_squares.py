@@ -13,6 +13,8 @@ from feedmill.running import DataError, cached, pinned, pinned_with
 
 # Features count as dependent when their correlation matrix has an eigenvalue below this.
 _RANK_TOLERANCE = 1e-11
+# An error this small is rounding noise, and a step along it would lead anywhere.
+_NEGLIGIBLE_ERROR = 1e-12
 _FEWEST_ROWS_PER_TASK = 10_000
 
 
@@ -81,7 +83,7 @@ def two_way_effects(
     unit: str,
     factor: str,
     penalty: float = 0.0,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-9,
     max_passes: int = 1000,
 ) -> DataFrame:
     """Fit ``value`` as ``overall_mean`` + ``unit_effect`` + ``factor_effect``, added as columns.
@@ -140,7 +142,8 @@ def _conjugate_gradients(
 
     ``weight`` approximates the diagonal and ``residual`` starts as the right-hand side.
     ``apply_system`` maps rows of (key, trial) to terms (key, response) that add up to the
-    system's product with the trial vector.
+    system's product with the trial vector. ``push`` is its product with the search
+    ``direction``, kept up to date from the responses so that it needs no pass of its own.
     """
     state = system.withColumns(dict.fromkeys(["solution", "direction", "push"], F.lit(0.0)))
     sums = [F.sum(name).alias(name) for name in [*state.drop(key).columns, "response"]]
@@ -154,7 +157,7 @@ def _conjugate_gradients(
             norm=F.sum(trial * F.col("residual")),
             curvature=F.sum(trial * F.col("response")),
         )
-        if (figures["error"] or 0.0) <= tolerance:
+        if (figures["error"] or 0.0) <= _NEGLIGIBLE_ERROR:
             return state.select(key, "solution")
 
         norm, curvature = figures["norm"], figures["curvature"]
@@ -171,4 +174,6 @@ def _conjugate_gradients(
                 "residual": F.col("residual") - step * push,
             }
         ).drop("response")
+        if figures["error"] <= tolerance:
+            return state.select(key, "solution")
     raise ArithmeticError(f"The fit did not settle within {max_passes} passes.")

@@ -5,7 +5,8 @@ countries; how the country's peers differ from that in this year; what its other
 this year say, by regression; and how far this model misses the country's known values.
 """
 
-from itertools import compress, product
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -21,17 +22,30 @@ from feedmill.running import pinned, pinned_with
 
 INDICATORS = [*panels.HDI_COLUMNS.values(), *panels.WDI_COLUMNS.values()]
 
-# Each indicator's way onto the scale on which it is modelled, and back. A value outside the
-# indicator's range maps to null and teaches the model nothing; no estimate leaves the range.
+
+class _Scale(NamedTuple):
+    """An indicator's way onto the scale on which it is modelled, and back."""
+
+    onto: Callable[[Column], Column]
+    back: Callable[[Column], Column]
+
+
+# A value outside an indicator's range maps to null and teaches the model nothing, and no
+# estimate leaves the range.
 _SCALES = {
-    "hdi_value": (lambda v: F.log(F.try_divide(v, 1 - v)), lambda z: 1 / (1 + F.exp(-z))),
-    "life_expectancy": (F.log, F.exp),
-    "education_years": (F.log, F.exp),
-    "fdi_net_inflows": (lambda v: F.asinh(v / 1e8), lambda z: F.sinh(z) * 1e8),
-    "gdp_per_capita": (F.log, F.exp),
+    "hdi_value": _Scale(lambda v: F.log(F.try_divide(v, 1 - v)), lambda z: 1 / (1 + F.exp(-z))),
+    "life_expectancy": _Scale(F.log, F.exp),
+    "education_years": _Scale(F.log, F.exp),
+    "fdi_net_inflows": _Scale(lambda v: F.asinh(v / 1e8), lambda z: F.sinh(z) * 1e8),
+    "gdp_per_capita": _Scale(F.log, F.exp),
 }
+# The working columns for what is still unexplained of each indicator.
+_RESTS = [f"{name}_rest" for name in INDICATORS]
 # Peers are countries whose overall standing is equal to within this many standard deviations.
 _PEER_WIDTH = 0.5
+# A mean counts this many extra zeros, so that one resting on few values says little.
+_SHRINKAGE = 1
+_RIDGE = 0.01
 
 
 def combined_panel(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
@@ -103,65 +117,75 @@ def backtest(panel: DataFrame) -> DataFrame:
 
 
 def _with_estimates(panel: DataFrame) -> DataFrame:
-    """Add ``<indicator>_estimate``. On the way, ``<indicator>_rest`` is what is unexplained."""
-    rests = [f"{name}_rest" for name in INDICATORS]
-    scaled = [_SCALES[name][0](F.col(name)) for name in INDICATORS]
+    """Add the model's ``<indicator>_estimate`` for every cell, known or not."""
+    scaled = [_SCALES[name].onto(F.col(name)) for name in INDICATORS]
     panel, overall = pinned_with(
         panel, means=F.struct(*map(F.avg, scaled)), spreads=F.struct(*map(F.stddev_pop, scaled))
     )
     means = [F.lit(mean).cast("double") for mean in overall["means"]]
     spreads = [spread or 1.0 for spread in overall["spreads"]]
     rows = panel.withColumns(
-        {rest: (z - mean) / spread for rest, z, mean, spread in zip(rests, scaled, means, spreads)}
+        {rest: (z - mean) / spread for rest, z, mean, spread in zip(_RESTS, scaled, means, spreads)}
     )
+    rows = _take_out_means(rows, ["year"], part="year")
+    rows = pinned(rows.withColumn("peer_group", _peer_group()))
+    rows = _take_out_means(rows, ["peer_group", "year"], part="peers")
+    rows = _take_out_other_indicators(rows, part="others")
 
     country = Window.partitionBy("country_code")
-    rows = _take_out_means(rows, rests, ["year"], "year")
-    standing = F.try_divide(
-        sum(F.coalesce(F.sum(rest).over(country), F.lit(0.0)) for rest in rests),
-        sum(F.count(rest).over(country) for rest in rests),
-    )
-    rows = pinned(rows.withColumn("peer_group", F.round(standing / _PEER_WIDTH)))
-    rows = _take_out_means(rows, rests, ["peer_group", "year"], "peers")
-
-    found = moments(rows.where(present(*rests)), rests).get(None)
-    covariance = found.covariance if found else np.eye(len(rests))
-    rows = rows.withColumns(
-        {f"{rest}_others": _from_others(rests, n, covariance) for n, rest in enumerate(rests)}
-    )
     estimates = {}
-    for name, rest, mean, spread in zip(INDICATORS, rests, means, spreads):
-        miss = F.col(rest) - F.col(f"{rest}_others")
-        own_level = F.sum(miss).over(country) / (F.count(miss).over(country) + 0.5)
+    for name, rest, mean, spread in zip(INDICATORS, _RESTS, means, spreads):
+        own_level = F.sum(rest).over(country) / (F.count(rest).over(country) + _SHRINKAGE)
         parts = sum(F.col(f"{rest}_{part}") for part in ("year", "peers", "others"))
         standard = parts + F.coalesce(own_level, F.lit(0.0))
-        estimates[f"{name}_estimate"] = _SCALES[name][1](mean + spread * standard)
+        estimates[f"{name}_estimate"] = _SCALES[name].back(mean + spread * standard)
     return rows.withColumns(estimates)
 
 
-def _take_out_means(rows: DataFrame, rests: list[str], group: list[str], part: str) -> DataFrame:
-    """Move each group's mean, shrunk if it rests on few values, from a column to its ``part``."""
-    means = rows.groupBy(*group).agg(
-        *[
-            F.coalesce(F.sum(rest) / (F.count(rest) + 1), F.lit(0.0)).alias(f"{rest}_{part}")
-            for rest in rests
-        ]
-    )
-    remainders = {rest: F.col(rest) - F.col(f"{rest}_{part}") for rest in rests}
-    return lookup(rows, broadcast_if_small(pinned(means)), group).withColumns(remainders)
-
-
-def _from_others(rests: list[str], target: int, covariance: np.ndarray) -> Column:
-    """The ridge regression of one column on those of the others that a row has."""
-    others = [n for n in range(len(rests)) if n != target]
-    ridge = covariance + 0.01 * np.eye(len(rests))
-    values = [F.col(rests[n]) for n in others]
-    pattern = sum(value.isNotNull().cast("int") * 2**bit for bit, value in enumerate(values[::-1]))
-    slopes = np.zeros((2 ** len(others), len(rests)))
-    for row, present in zip(slopes, product([False, True], repeat=len(others))):
-        given = list(compress(others, present))
-        row[given] = np.linalg.solve(ridge[np.ix_(given, given)], covariance[given, target])
-    return sum(
-        F.lit(slopes[:, n].copy())[pattern] * F.coalesce(value, F.lit(0.0))
-        for n, value in zip(others, values)
-    )
+def _peer_group() -> Column:
+    """A country's standing over all its known cells, coarse enough for peers to share it."""
+    country = Window.partitionBy("country_code")
+    row_total = sum(F.coalesce(rest, F.lit(0.0)) for rest in _RESTS)
+    row_count = sum(present(rest).cast("int") for rest in _RESTS)
+    standing = F.try_divide(F.sum(row_total).over(country), F.sum(row_count).over(country))
+    return F.floor(standing / _PEER_WIDTH)
+
+
+def _take_out(rows: DataFrame, part: str) -> DataFrame:
+    """Subtract the ``<rest>_<part>`` columns from what is left to explain."""
+    return rows.withColumns({rest: F.col(rest) - F.col(f"{rest}_{part}") for rest in _RESTS})
+
+
+def _take_out_means(rows: DataFrame, group: list[str], part: str) -> DataFrame:
+    """Explain each value by its group's mean."""
+
+    def shrunk_mean(rest: str) -> Column:
+        mean = F.sum(rest) / (F.count(rest) + _SHRINKAGE)
+        return F.coalesce(mean, F.lit(0.0)).alias(f"{rest}_{part}")
+
+    means = pinned(rows.groupBy(*group).agg(*map(shrunk_mean, _RESTS)))
+    return _take_out(lookup(rows, broadcast_if_small(means), group), part)
+
+
+def _take_out_other_indicators(rows: DataFrame, part: str) -> DataFrame:
+    """Explain each value by the other indicators in its row, as the complete rows relate them."""
+    complete = moments(rows.where(present(*_RESTS)), _RESTS).get(None)
+    covariance = complete.covariance if complete else np.eye(len(_RESTS))
+    explained = {f"{rest}_{part}": _regression(n, covariance) for n, rest in enumerate(_RESTS)}
+    return _take_out(rows.withColumns(explained), part)
+
+
+def _regression(target: int, covariance: np.ndarray) -> Column:
+    """The ridge regression of one indicator on those of the others that a row has.
+
+    There is a set of slopes for each pattern of known indicators, numbered by a bit for each.
+    """
+    others = [n for n in range(len(_RESTS)) if n != target]
+    ridge = covariance + _RIDGE * np.eye(len(_RESTS))
+    slopes = np.zeros((len(_RESTS), 2 ** len(_RESTS)))
+    for pattern in range(slopes.shape[1]):
+        known = [n for n in others if pattern & 2**n]
+        among_known = ridge[np.ix_(known, known)]
+        slopes[known, pattern] = np.linalg.solve(among_known, covariance[known, target])
+    row_pattern = sum(present(_RESTS[n]).cast("int") * 2**n for n in others)
+    return sum(F.lit(slopes[n])[row_pattern] * F.coalesce(_RESTS[n], F.lit(0.0)) for n in others)

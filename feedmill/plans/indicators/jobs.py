@@ -205,26 +205,27 @@ def refresh(
 ) -> JobResult:
     """Take both services' responses through the raw, cleaned and curated zones.
 
-    The two feeds advance side by side, and a failure in either keeps the curated zone as it was.
-    Every stage overwrites its output, so a stopped run is simply started again.
+    A stage that fails stops the later ones. So does a feed without a single row, which is an
+    outage and no reason to empty the curated zone: the report's ``passed`` is then false and the
+    result has no rows. Every stage overwrites its output, so a stopped run is simply run again.
     """
-
-    def hdi_stages() -> tuple[JobResult, JobResult]:
-        raw = ingest_hdi(hdi_landed, lake)
-        return raw, clean_hdi(with_line_numbers(raw.rows), lake, rules)
-
-    def wdi_stages() -> tuple[JobResult, JobResult]:
-        raw = ingest_wdi(wdi_landed, countries, lake)
-        return raw, clean_wdi(with_line_numbers(raw.rows), lake, rules, panels.WDI_COLUMNS)
-
-    (hdi_raw, hdi), (wdi_raw, wdi) = together(lake.spark, hdi_stages, wdi_stages)
-    curated = _publish_curated(panels.align_panels(hdi.rows, wdi.rows), lake, rules)
-    return finished(
-        "refresh",
-        curated.rows,
-        raw_hdi=hdi_raw.report,
-        raw_wdi=wdi_raw.report,
-        cleaned_hdi=hdi.report,
-        cleaned_wdi=wdi.report,
-        curated=curated.report,
+    hdi, wdi = together(
+        lake.spark,
+        lambda: ingest_hdi(hdi_landed, lake),
+        lambda: ingest_wdi(wdi_landed, countries, lake),
+    )
+    stages = {"raw_hdi": hdi.report, "raw_wdi": wdi.report}
+    hdi_raw, wdi_raw = with_line_numbers(hdi.rows), with_line_numbers(wdi.rows)
+    if not (hdi.report["rows"] and wdi.report["rows"]):
+        log.error("A feed has no rows; the cleaned and curated zones are left as they were.")
+        nothing = panels.curated_panel(hdi_raw.limit(0), wdi_raw.limit(0), rules)
+        return finished("refresh", nothing, passed=False, stages=stages)
+
+    hdi, wdi = together(
+        lake.spark,
+        lambda: clean_hdi(hdi_raw, lake, rules),
+        lambda: clean_wdi(wdi_raw, lake, rules, panels.WDI_COLUMNS),
     )
+    curated = _publish_curated(panels.align_panels(hdi.rows, wdi.rows), lake, rules)
+    stages |= {"cleaned_hdi": hdi.report, "cleaned_wdi": wdi.report, "curated": curated.report}
+    return finished("refresh", curated.rows, passed=True, stages=stages)

@@ -1,4 +1,4 @@
-"""From long raw observations to the curated country-year panel, as lazy transformations.
+"""From long raw observations to the curated country-year panel, without publishing anything.
 
 The order of the steps decides the result. Observations are widened by their raw code, name and
 year, and only then typed and normalised. So an unreadable first value hides a readable later
@@ -6,6 +6,7 @@ one, and two spellings of a country stay two rows, which the one-to-one join the
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from feedmill.operators.interpolation import interpolate_linear
 from feedmill.operators.joins import align, matched_once, repeated_keys
 from feedmill.operators.reshape import column_names, find_labels, pivot_first, unpivot_numbers
 from feedmill.plans.indicators.rules import Rules
+from feedmill.running import together
 
 KEY = ("country_code", "year")
 IDENTITY = ("country_code", "country_name", "year")
@@ -121,7 +123,8 @@ def align_feeds(hdi_raw: DataFrame, wdi_raw: DataFrame, rules: Rules = Rules())
         # Other indicators can only add incomplete rows, so they need not leave the scan.
         hdi_raw = hdi_raw.where(F.col("indicator_code").isin(*HDI_COLUMNS))
         wdi_raw = wdi_raw.where(F.col("indicator_name").isin(*WDI_COLUMNS))
-    return align_panels(cleaned(widen_hdi(hdi_raw), rules), cleaned(widen_wdi(wdi_raw), rules))
+    sides = [partial(cleaned, wide, rules) for wide in (widen_hdi(hdi_raw), widen_wdi(wdi_raw))]
+    return align_panels(*together(hdi_raw.sparkSession, *sides))
 
 
 def repeated_country_years(aligned: DataFrame) -> DataFrame:
@@ -145,6 +148,6 @@ def with_features(merged: DataFrame, rules: Rules = Rules()) -> tuple[DataFrame,
 
 
 def curated_panel(hdi_raw: DataFrame, wdi_raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The curated panel straight from the raw feeds, storing nothing: one row per country-year."""
+    """The curated panel straight from the raw feeds: one row per country-year."""
     panel, _ = with_features(matched_once(align_feeds(hdi_raw, wdi_raw, rules)), rules)
     return panel

@@ -25,7 +25,7 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the session's shared folder, for a run that keeps nothing."""
+        """A new, empty lake in the shared scratch folder, for outputs that needn't last."""
         name = storage.unique_name("feedmill")
         return cls(spark, f"{storage.scratch_folder(spark)}/{name}", name)
 

@@ -157,9 +157,9 @@ def test_a_refresh_stops_at_a_failed_stage_and_never_reads_stale_files(landed, l
     def stored_rows(zone: str) -> int:
         return jobs.read_panel(lake, *zone.split("/")).count()
 
-    assert [stage["rows"] for stage in restarted.report.values()] == list(map(stored_rows, zones))
-    assert stored_rows("curated/indicators") > 0
+    counts = [stage["rows"] for stage in restarted.report["stages"].values()]
+    assert counts == list(map(stored_rows, zones)) and all(counts)
 
     nothing_parsed = jobs.refresh(hdi, wdi.where("status_code <> 200"), countries, lake)
-    assert stored_rows("raw/wdi") == restarted.report["raw_wdi"]["rows"]
-    assert nothing_parsed.rows.isEmpty()
+    assert nothing_parsed.rows.isEmpty() and not nothing_parsed.report["passed"]
+    assert counts == list(map(stored_rows, zones))
