@@ -1,7 +1,7 @@
 """The command line. Every function in ``commands`` is a command, and its parameters are options.
 
-A job prints its figures as one line of JSON. The exit status is 1 when strict mode stopped it or
-a data test failed, so that a scheduler can act on it.
+A job prints its figures as one line of JSON. The exit status is 1 when an input is missing,
+strict mode stopped the job or a data test failed, so that a scheduler can act on it.
 """
 
 import argparse
@@ -11,6 +11,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill import commands
@@ -76,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     lake = Lake(spark, options.pop("lake"), options.pop("database"))
     try:
         result = command(lake, **options)
-    except (DataError, FileNotFoundError) as error:
+    except (AnalysisException, DataError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.numbers import decimal_number
 from feedmill.operators.columns import conformed
 from feedmill.sources.csv import read_csv_by_header, with_file_order
 from feedmill.sources.landed import FILE_STREAM_OPTIONS, read_landed_files, stream_landed_files
@@ -49,6 +50,8 @@ SCHEMAS = {
 OPTIONAL_IN_CSV = ("loaded_at",)
 # The tables that have one row per uploaded file.
 _FILE_TABLES = ("place_files", "staged_files")
+# The tables that have one row per observation, in an order that matters.
+_FEED_TABLES = ("hdi_raw", "wdi_raw")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,10 +76,9 @@ def read_location(
         return spark.read.schema(SCHEMAS[table]).parquet(location)
     if table in _FILE_TABLES:
         return _as_uploads(read_landed_files(spark, location, missing_ok), table)
+    if table in _FEED_TABLES:
+        return _read_feed_csv(spark, location, table)
     rows = read_csv_by_header(spark, location, SCHEMAS[table], keep_empty_text=True)
-    if table in ("hdi_raw", "wdi_raw") and "line_no" not in rows.columns:
-        was_ingested = "record_no" in rows.columns
-        return with_line_numbers(rows) if was_ingested else with_file_order(rows, "line_no")
     return conformed(rows, SCHEMAS[table], OPTIONAL_IN_CSV)
 
 
@@ -100,6 +102,16 @@ def _is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _read_feed_csv(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A long indicator feed. Junk for a number counts as missing, and ``line_no`` may be absent."""
+    values_as_text = SCHEMAS[table].replace("value double", "value string")
+    rows = read_csv_by_header(spark, location, values_as_text, keep_empty_text=True)
+    if "line_no" not in rows.columns:
+        was_ingested = "record_no" in rows.columns
+        rows = with_line_numbers(rows) if was_ingested else with_file_order(rows, "line_no")
+    return rows.withColumn("value", decimal_number(F.col("value"))) if table == "wdi_raw" else rows
+
+
 def _as_uploads(files: DataFrame, table: str) -> DataFrame:
     """Plain uploads name no crawl run, so a day's uploads count as that day's only attempt."""
     run = {"run_date": F.col("uploaded_at").cast("date"), "attempt": F.lit(1)}

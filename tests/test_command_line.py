@@ -34,6 +34,7 @@ def test_a_crawl_file_becomes_places_a_metric_and_reviews(run, lake, tmp_path):
     crawl.write_text(json.dumps([{**cafe, "reviews": [{"name": "Ann"}]}, {"totalScore": 4}]))
 
     assert json.loads(run(f"publish-places --place-files {crawl}"))["places"] == 2
+    run(f"publish-places --place-files {tmp_path}/absent.json", status=1)
     assert "Corner" in run("rank-places --word CAFE")
     run(f"store-snapshot --place-files {crawl} --on 2025-01-02")
     run(f"store-snapshot --place-files {tmp_path}/absent.json --on 2025-01-02")
