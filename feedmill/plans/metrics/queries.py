@@ -1,6 +1,6 @@
 """The metric jobs and reports, run over a folder of input tables. Jobs write to a scratch lake."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ from feedmill.sinks.lake import Lake
 from feedmill.sources.inputs import read_input
 
 
+def _lake_with_loads(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.scratch(spark)
+    table.merge_loads(read_input(spark, data_dir, "metric_loads"), lake)
+    return lake
+
+
 def place_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which place files are unreadable or empty, or hold scores that aren't numbers."""
     return scores.file_statuses(read_input(spark, data_dir, "place_files"))
@@ -42,9 +48,14 @@ def metrics_upsert(
 
 def latest_metrics(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Store the metric loads and show the table's most recent dates."""
-    lake = Lake.scratch(spark)
-    table.merge_loads(read_input(spark, data_dir, "metric_loads"), lake)
-    return table.most_recent(table.stored_metrics(lake), count)
+    return table.most_recent(table.stored_metrics(_lake_with_loads(spark, data_dir)), count)
+
+
+def key_lookup(spark: SparkSession, data_dir: str, on: date | None = None) -> DataFrame:
+    """Store the metric loads and read back the row of one date, by default the newest."""
+    lake = _lake_with_loads(spark, data_dir)
+    on = on or table.stored_metrics(lake).agg(F.max("metric_date")).first()[0]
+    return table.stored_metrics(lake, on)
 
 
 def daily_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,8 @@ SELECT row_number() OVER (ORDER BY metric_date DESC)::INTEGER AS recency,
 FROM ({STORED_METRICS}) QUALIFY recency <= 10
 """
 
+NEWEST_METRIC = f"SELECT * FROM ({STORED_METRICS}) QUALIFY metric_date = max(metric_date) OVER ()"
+
 CALENDAR_TREND = f"""
 WITH stored AS ({STORED_METRICS}), calendar AS (
     SELECT unnest(generate_series(min(metric_date), max(metric_date), INTERVAL 1 DAY))::DATE AS day

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.functions.numbers import decimal_number
 from feedmill.operators.columns import conformed
 from feedmill.sources.csv import read_csv_by_header, with_file_order
@@ -86,6 +87,8 @@ def stream_location(spark: SparkSession, location: str, table: str) -> DataFrame
     """Read a Parquet table, or a folder of uploads, as a stream of its files."""
     if table in _FILE_TABLES and not _is_parquet(location):
         return _as_uploads(stream_landed_files(spark, location), table)
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"There is nothing to stream at {location}.")
     # A stream takes a folder or a pattern. The braces make a pattern that also fits one file.
     parent, slash, name = location.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_STREAM_OPTIONS)

@@ -27,8 +27,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, gives a failed task another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             # Lets the many tiny queries share their generated code.

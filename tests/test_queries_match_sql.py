@@ -35,6 +35,7 @@ STATEMENTS = {
     metrics.daily_metric_job: metrics_sql.DAILY_MEASURES,
     metrics.metrics_upsert: metrics_sql.STORED_METRICS,
     metrics.latest_metrics: metrics_sql.MOST_RECENT_METRICS,
+    metrics.key_lookup: metrics_sql.NEWEST_METRIC,
     metrics.daily_metric_trend: metrics_sql.CALENDAR_TREND,
     reviews.explode_reviews: reviews_sql.FLATTENED_CRAWLED_REVIEWS,
     reviews.reviews_batch_flatten: reviews_sql.FLATTENED_REVIEWS,

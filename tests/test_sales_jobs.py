@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from feedmill.plans.sales import incremental, jobs, queries, sql
 from feedmill.running import DataError
@@ -54,6 +55,19 @@ def test_a_rebuild_replaces_every_model_and_stores_the_test_report(raw_tables, l
         assert_matches_sql(lake.spark.table(lake.catalog_name(table)), statement, awkward_dir)
 
 
+def test_tasks_that_die_halfway_change_neither_rows_nor_counts(raw_tables, lake, awkward_dir):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    orders = raw_tables["raw_orders"]
+    unreliable = orders.repartition(3).mapInArrow(die_on_the_first_attempt, orders.schema)
+    result = jobs.publish_staged_orders(unreliable, lake)
+    assert_matches_sql(result.rows, sql.STAGED_ORDERS, awkward_dir)
+    assert result.report == jobs.publish_staged_orders(orders, lake).report
+
+
 def test_strict_mode_passes_clean_data_and_stops_before_touching_the_models(spark, lake):
     tables = {
         "raw_orders": input_frame(spark, "raw_orders", [order(1)]),

@@ -135,6 +135,11 @@ def test_real_uploads_are_staged_archived_and_loaded(spark, lake, tmp_path, stop
     )
 
 
+def test_a_mistyped_location_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_input(spark, str(tmp_path), "raw_orders")
+
+
 def test_a_failing_stream_stops_the_ones_that_would_run_for_ever(spark, lake, awkward_dir):
     is_running = threading.Event()
 
