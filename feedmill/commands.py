@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.plans.indicators import jobs as indicator_jobs
 from feedmill.plans.indicators import reports as indicator_reports
 from feedmill.plans.indicators.rules import Rules
@@ -18,7 +19,7 @@ from feedmill.plans.reviews.flatten import with_reviews
 from feedmill.plans.sales import incremental
 from feedmill.plans.sales import jobs as sales_jobs
 from feedmill.registry import QUERIES
-from feedmill.running import JobResult, finished
+from feedmill.running import DataError, JobResult, finished
 from feedmill.sinks.lake import Lake
 from feedmill.sources.inputs import read_location, stream_location
 from feedmill.streaming import arrivals, tables
@@ -28,6 +29,12 @@ def _read(lake: Lake, **locations: str) -> list[DataFrame]:
     return [read_location(lake.spark, location, table) for table, location in locations.items()]
 
 
+def _stream(lake: Lake, location: str, table: str) -> DataFrame:
+    if storage.is_inside(lake.spark, lake.root, location):
+        raise DataError(f"The lake lies inside {location}, so its own files would keep arriving.")
+    return stream_location(lake.spark, location, table)
+
+
 def publish_places(lake: Lake, place_files: str) -> JobResult:
     """Clean crawled JSON files into the places table and a CSV export."""
     return place_jobs.publish_place_files(*_read(lake, place_files=place_files), lake)
@@ -187,32 +194,32 @@ def stream_uploads(
     lake: Lake, place_files: str, every: str | None = None, folder_per_file: bool = False
 ) -> DataFrame:
     """Stage the reviews of place files as they arrive, and archive the files."""
-    files = stream_location(lake.spark, place_files, "place_files")
+    files = _stream(lake, place_files, "place_files")
     arrivals.stage_arriving_files(files, lake, every, folder_per_file)
     return arrivals.file_ledger(lake)
 
 
 def stream_metrics(lake: Lake, place_files: str, every: str | None = None) -> DataFrame:
     """Keep the daily metrics table current as place files arrive."""
-    files = stream_location(lake.spark, place_files, "place_files")
+    files = _stream(lake, place_files, "place_files")
     return tables.maintain_daily_metrics(files, lake, every)
 
 
 def stream_places(lake: Lake, places_raw: str, every: str | None = None) -> DataFrame:
     """Keep one current row per place as crawl records arrive."""
-    records = stream_location(lake.spark, places_raw, "places_raw")
+    records = _stream(lake, places_raw, "places_raw")
     return tables.maintain_current_places(records, lake, every)
 
 
 def stream_ratings(lake: Lake, places_raw: str, every: str | None = None) -> DataFrame:
     """Keep the hourly rating table current as crawl records arrive."""
-    records = stream_location(lake.spark, places_raw, "places_raw")
+    records = _stream(lake, places_raw, "places_raw")
     return tables.maintain_hourly_ratings(records, lake, every)
 
 
 def stream_observations(lake: Lake, wdi_responses: str, every: str | None = None) -> DataFrame:
     """Keep the newest value of every economic observation as responses land."""
-    responses = stream_location(lake.spark, wdi_responses, "wdi_responses")
+    responses = _stream(lake, wdi_responses, "wdi_responses")
     return tables.maintain_latest_observations(responses, lake, every)
 
 
@@ -220,7 +227,7 @@ def stream_sales(
     lake: Lake, raw_orders: str, raw_products: str, every: str | None = None
 ) -> DataFrame:
     """Keep daily units and revenue per product as orders arrive."""
-    orders = stream_location(lake.spark, raw_orders, "raw_orders")
+    orders = _stream(lake, raw_orders, "raw_orders")
     return tables.maintain_daily_sales(orders, *_read(lake, raw_products=raw_products), lake, every)
 
 

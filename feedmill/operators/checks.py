@@ -78,13 +78,34 @@ def not_null(model: str, column: str) -> Rule:
     return Rule(model, column, "not_null", f"{quoted(column)} IS NULL")
 
 
-def labelled_violations(check: Check, models: Models) -> DataFrame:
-    """A check's violations, led by the ``model`` and ``column_name`` that it is about."""
-    return check.violations(models).select(
-        F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), "*"
+def repeated_values(checks: Sequence[Unique], models: Models) -> DataFrame:
+    """The violations of several checks as (model, column_name, key_value, row_count)."""
+    return stack(
+        check.violations(models).select(
+            F.lit(check.model).alias("model"),
+            F.lit(check.column).alias("column_name"),
+            F.col(check.column).cast("string").alias("key_value"),
+            "row_count",
+        )
+        for check in checks
     )
 
 
+def offending_rows(rules: Sequence[Rule], models: Models) -> DataFrame:
+    """Each row once per rule that it breaks, led by ``model`` and ``column_name``.
+
+    A model is scanned once for all its rules.
+    """
+
+    def offenders(model: str, own_rules: list[Rule]) -> DataFrame:
+        broken = [F.when(F.expr(rule.violation), rule.column) for rule in own_rules]
+        column_name = F.explode(F.array_compact(F.array(*broken))).alias("column_name")
+        rows = models[model].where(F.coalesce(*broken).isNotNull())
+        return rows.select(F.lit(model).alias("model"), column_name, "*")
+
+    return stack(offenders(*entry) for entry in _rules_by_model(rules).items())
+
+
 def check_report(checks: Sequence[Check], models: Models) -> DataFrame:
     """One row per check: model, column_name, check_kind, failures, and status 'pass' or 'fail'.
 
@@ -99,19 +120,24 @@ def check_report(checks: Sequence[Check], models: Models) -> DataFrame:
             failures=failures,
         )
 
-    parts = []
-    rule_lines: dict[str, list[Column]] = {}
+    parts = [
+        check.failures(models).select(F.array(line(check, F.col("failures"))).alias("lines"))
+        for check in checks
+        if not isinstance(check, Rule)
+    ]
+    for model, rules in _rules_by_model(checks).items():
+        lines = [line(rule, F.count_if(F.expr(rule.violation))) for rule in rules]
+        parts.append(models[model].agg(F.array(*lines).alias("lines")))
+    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
+    return stack(parts).select(F.inline("lines")).withColumn("status", status)
+
+
+def _rules_by_model(checks: Sequence[Check]) -> dict[str, list[Rule]]:
+    grouped = {}
     for check in checks:
         if isinstance(check, Rule):
-            failures = F.count_if(F.expr(check.violation))
-            rule_lines.setdefault(check.model, []).append(line(check, failures))
-        else:
-            lines = F.array(line(check, F.col("failures")))
-            parts.append(check.failures(models).select(F.inline(lines)))
-    for model, lines in rule_lines.items():
-        parts.append(models[model].agg(F.array(*lines).alias("lines")).select(F.inline("lines")))
-    status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return stack(parts).withColumn("status", status)
+            grouped.setdefault(check.model, []).append(check)
+    return grouped
 
 
 def _value_counts(rows: DataFrame, name: str) -> DataFrame:

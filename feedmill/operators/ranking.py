@@ -81,7 +81,7 @@ def dense_rank(
     """Add each row's rank within its group, the greatest first; ties share a rank, without gaps.
 
     Only the different values are ranked. The rows then look their rank up, so neither a huge
-    group nor a huge tie is ever held by one task.
+    group nor a huge tie is ever held by one task. ``rows`` is read twice.
     """
     ranks = rank_table(rows, group, order, name, best)
     return lookup(rows, ranks, [*group, *order], "left" if best is None else "inner")

@@ -12,6 +12,7 @@ from feedmill.operators.columns import present, with_computed
 from feedmill.operators.latest import latest_row
 from feedmill.sources.json_arrays import decode_arrays, numbers_as_text
 
+# The fields of a record as each service names them.
 _HDI_RECORD = (
     "struct<countryIsoCode: string, country: string, year: string, indicatorCode: string,"
     " value: string>"

@@ -8,8 +8,10 @@ import yaml
 
 from feedmill.operators.features import UNKNOWN, Band, Formula
 
+# The two ways of dealing with missing values.
 REMOVE, INTERPOLATE = "remove", "interpolate"
 
+# Net foreign investment per point of the development index.
 INVESTMENT_RATIO = Formula("fdi_to_hdi_ratio", "fdi_net_inflows / hdi_value")
 
 # The development levels, each with the index value that it stays below.

@@ -26,6 +26,7 @@ PLACE_COLUMNS = (
 # The fields of a crawl record that they are made from, besides the id.
 RECORD_FIELDS = ("title", "total_score", "reviews_count", "address", "location", "categories")
 
+# The fields of a place as the crawler's JSON names them.
 _PLACE_OBJECT = (
     "struct<placeId: string, title: string, totalScore: variant, reviewsCount: variant,"
     " address: string, location: variant, categories: variant>"

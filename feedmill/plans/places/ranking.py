@@ -11,6 +11,7 @@ from feedmill.operators.columns import present
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import dense_rank, first_rows, rank_table
 from feedmill.plans.places.cleaning import clean_places, current_records
+from feedmill.running import pinned
 
 _GROUP = ["types"]
 _MERIT = ["rating", "user_ratings_total"]
@@ -63,4 +64,5 @@ def ranking_head(places: DataFrame, count: int = 10) -> DataFrame:
 def best_current_places(records: DataFrame, ranks: int = 5) -> DataFrame:
     """The places that hold the best ``ranks`` ranks of their category text, each as last seen."""
     current = current_records(records, ["title", "total_score", "reviews_count", "categories"])
-    return dense_rank(clean_places(current).where(present("rating")), _GROUP, _MERIT, _RANK, ranks)
+    rated = pinned(clean_places(current).where(present("rating")))
+    return dense_rank(rated, _GROUP, _MERIT, _RANK, ranks)

@@ -13,6 +13,7 @@ RAW_ZONE = "raw/"
 STAGING_ZONE = "staging/"
 PROCESSED_ZONE = "processed/"
 
+# The fields of a crawled place that hold its reviews.
 _PLACE_REVIEWS = "struct<reviews: array<struct<name: string, stars: variant>>>"
 
 

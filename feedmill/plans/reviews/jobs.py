@@ -14,6 +14,7 @@ from feedmill.sinks.files import export_csv
 from feedmill.sinks.lake import Lake
 from feedmill.sinks.versioned import VersionedTable
 
+# How the name of a staged review export begins; its run time follows.
 EXPORT_PREFIX = f"{STAGING_ZONE}transformed_reviews_"
 
 

@@ -12,6 +12,7 @@ from feedmill.operators.joins import broadcast_if_small
 
 NOT_POSITIVE = "total_amount <= 0"
 
+# The data tests that every build of the marts must pass.
 CHECKS = (
     Unique("dim_customers", "customer_sk"),
     not_null("dim_customers", "customer_sk"),

@@ -6,8 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.checks import Check, Rule, labelled_violations
-from feedmill.operators.columns import stack
+from feedmill.operators.checks import Check, Rule, offending_rows, repeated_values
 from feedmill.operators.sketches import frequent_values
 from feedmill.plans.sales import incremental, jobs, models, recommendations, reports
 from feedmill.sinks.lake import Lake
@@ -88,20 +87,13 @@ def marts_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that repeat in a column that is declared unique."""
-    marts = _marts(spark, data_dir)
-    return stack(
-        labelled_violations(check, marts)
-        .withColumn(check.column, F.col(check.column).cast("string"))
-        .withColumnRenamed(check.column, "key_value")
-        for check in _declared("unique")
-    )
+    return repeated_values(_declared("unique"), _marts(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that lack a required value, once per such column."""
     marts = _marts(spark, data_dir)
-    rows = stack(labelled_violations(check, marts) for check in _declared("not_null"))
-    return rows.select(
+    return offending_rows(_declared("not_null"), marts).select(
         "model", "column_name", *marts["fact_sales"].columns, "customer_name", "city"
     )
 

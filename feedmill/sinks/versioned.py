@@ -102,7 +102,8 @@ class VersionedTable:
         return count
 
     def _stored_keys(self) -> list[str]:
-        return [field.name for field in self.last_write().schema if field.metadata.get(_IS_KEY)]
+        stored = self.spark.read.parquet(self.live_folders()[-1]).schema
+        return [field.name for field in stored if field.metadata.get(_IS_KEY)]
 
     def _folders(self) -> list[str]:
         names = storage.child_names(self.spark, self.location)

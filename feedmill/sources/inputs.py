@@ -10,26 +10,33 @@ from feedmill.sources.csv import read_csv_by_header, with_file_order
 from feedmill.sources.landed import FILE_STREAM_OPTIONS, read_landed_files, stream_landed_files
 
 SCHEMAS = {
+    # A crawler's uploads, each a JSON array of places. The files of one run date and attempt are
+    # a full snapshot, and a higher attempt is a rerun.
     "place_files": (
         "file_id bigint, object_name string, run_date date, attempt int,"
         " uploaded_at timestamp_ntz, body string"
     ),
+    # One row per delivered sighting of a place. Rows with the same record id are copies.
     "places_raw": (
         "record_id bigint, scraped_at timestamp_ntz, place_id string, title string,"
         " total_score double, reviews_count bigint, address string,"
         " location struct<lat: double, lng: double>, categories array<string>,"
         " reviews array<struct<name: string, stars: bigint>>"
     ),
+    # Review CSV files that wait in a staging folder.
     "staged_files": "file_id bigint, object_name string, uploaded_at timestamp_ntz, body string",
+    # Requests to store a day's rating metric; no date means the day of the request.
     "metric_loads": (
         "load_id bigint, loaded_at timestamp_ntz, metric_date date, average_rating double,"
         " total_places bigint, places_with_rating bigint"
     ),
+    # Landed answers of the two indicator services, numbered in the order of landing.
     "hdi_responses": "response_id bigint, fetched_at timestamp_ntz, status_code int, body string",
     "wdi_responses": (
         "response_id bigint, request_id bigint, fetched_at timestamp_ntz,"
         " indicator_name string, status_code int, body string"
     ),
+    # Long observations of the two feeds, with their file order as a unique line number.
     "hdi_raw": (
         "line_no bigint, country_iso_code string, country string, year string,"
         " indicator_code string, value string"
@@ -38,7 +45,9 @@ SCHEMAS = {
         "line_no bigint, country_code string, country_name string, year string,"
         " indicator_code string, indicator_name string, value double"
     ),
+    # The country codes to keep from the economic feed.
     "tracked_countries": "country_code string",
+    # Sales exports. A correction repeats an order id with a later load time; no id is unique.
     "raw_orders": (
         "order_id bigint, customer_id bigint, product_id string, order_date string,"
         " quantity string, loaded_at timestamp_ntz"

@@ -37,6 +37,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def is_inside(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a location is a folder itself or lies below it."""
+    return f"{qualified(spark, location)}/".startswith(qualified(spark, folder).rstrip("/") + "/")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """This application's folder for intermediate results, which every executor can reach.
 

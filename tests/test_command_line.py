@@ -76,6 +76,31 @@ def test_the_indicator_stages_one_by_one_equal_the_refresh(run, lake, sample_dir
     assert exported["rows"] == sum(row[1] == name and 0 <= year - row[2] <= 3 for row in expected)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "table"),
+    [
+        ("update-metrics --run-dates 2025-03-03", ["place_files"], "daily_metrics"),
+        ("merge-metrics", ["metric_loads"], "daily_metrics"),
+        ("curate", ["hdi_raw", "wdi_raw"], "indicators"),
+        ("load-sales", ["raw_orders", "raw_products", "raw_customers"], "raw_products"),
+        ("merge-orders --before 2024-06-01", ["raw_orders", "raw_products"], "order_lines"),
+        ("stream-metrics", ["place_files"], "daily_metrics"),
+        ("stream-places", ["places_raw"], "current_places"),
+        ("stream-ratings", ["places_raw"], "hourly_ratings"),
+        ("stream-observations", ["wdi_responses"], "latest_observations"),
+        ("stream-sales", ["raw_orders", "raw_products"], "daily_sales"),
+    ],
+)
+def test_a_command_fills_its_table_from_parquet(run, lake, awkward_dir, command, inputs, table):
+    options = [f"--{name.replace('_', '-')}={awkward_dir}/{name}.parquet" for name in inputs]
+    run(command, *options)
+    assert not lake.table(table).isEmpty()
+
+
+def test_a_stream_refuses_to_watch_its_own_lake(run, tmp_path):
+    run(f"stream-uploads --place-files {tmp_path}", status=1)
+
+
 def test_a_named_query_is_stored_as_a_table(run, lake, awkward_dir):
     assert "malformed" in run(f"query --name place_file_status --data {awkward_dir}")
     assert lake.table_names() == ["place_file_status"]

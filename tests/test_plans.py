@@ -64,7 +64,8 @@ def test_the_preview_keeps_only_its_rows_in_each_task(spark, sample_dir, plan_of
 
 def test_the_best_places_are_pruned_before_the_shuffle(spark, sample_dir, plan_of, monkeypatch):
     # Without pinning, the ranking's own steps show in the plan.
-    monkeypatch.setattr("feedmill.operators.ranking.pinned", lambda rows: rows)
+    for module in ("feedmill.operators.ranking", "feedmill.plans.places.ranking"):
+        monkeypatch.setattr(f"{module}.pinned", lambda rows: rows)
     plan = plan_of(places.top_places_per_category(spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)
     for schema in re.findall(r"ReadSchema: .*", plan):
