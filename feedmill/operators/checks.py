@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import quoted, record, stack
-from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.operators.joins import balanced_lookup, lookup
 from feedmill.running import pinned
 
 Models = Mapping[str, DataFrame]
@@ -56,8 +56,8 @@ class Relationship:
 
     def violations(self, models: Models) -> DataFrame:
         """The rows without a parent. Their keys are found first, as those are usually few."""
-        keys = broadcast_if_small(pinned(self._orphan_counts(models).select(self.column)))
-        return lookup(models[self.model], keys, [self.column], "left_semi")
+        keys = pinned(self._orphan_counts(models).select(self.column))
+        return balanced_lookup(models[self.model], keys, [self.column], "left_semi")
 
     def failures(self, models: Models) -> DataFrame:
         """One row with the number of rows without a parent."""

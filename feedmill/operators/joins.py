@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds much of the data. Null keys match each other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import column, has_column, present, record, stack
+from feedmill.operators.sketches import frequent_values
 from feedmill.running import DataError
 
 LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
@@ -14,41 +15,66 @@ LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
 BROADCAST_LIMIT = "spark.feedmill.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 24
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's uncompressed rows are within the broadcast limit. This reads the table."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it measures small. Pin it first if it is costly to compute.
-
-    Left alone, Spark learns that a derived table is small only after shuffling the large side.
-    """
-    return F.broadcast(table) if fits_broadcast(table) else table
+# A key with this share of the rows is hot. Only a few hundred keys can be.
+_HOT_SHARE = 0.005
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, by default keeping every row.
 
-    Unless the table is broadcast, adaptive execution splits the partitions of hot keys. It only
-    splits a join that shuffles both sides for itself, not one that inherits the partitioning of
-    an aggregate; joining on the keys as one struct ensures that.
+    Nothing is read until the result is. Adaptive execution may split an oversized partition, but
+    only of a join that shuffles both sides for itself, not of one that inherits the partitioning
+    of an aggregate; joining on the keys as one struct ensures that.
     """
     key = F.struct(*keys)
     table = table.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(table, "_key", how).drop("_key")
 
 
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` for rows of which one key may hold any share. Pin a table that is costly to read.
+
+    A table that measures small is broadcast. Of a larger one, only the entries of the rows' hot
+    keys are, and the other rows are shuffled. Either way no hot key's rows come together.
+    """
+    return prepare_lookup(rows, table, keys, how)(table)
+
+
+def prepare_lookup(
+    rows: DataFrame, like: DataFrame, keys: Sequence[str], how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """Measure once for many ``balanced_lookup`` calls on tables no larger than ``like``."""
+    if fits_broadcast(like):
+        return lambda table: lookup(rows, F.broadcast(table), keys, how)
+
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    frequent = frequent_values(rows.select(key_hash.alias("hash")), ["hash"], _HOT_SHARE).collect()
+    is_hot = key_hash.isin([int(entry.key_value) for entry in frequent])
+    if not frequent or not fits_broadcast(like.where(is_hot)):
+        return lambda table: lookup(rows, table, keys, how)
+
+    def split_lookup(table: DataFrame) -> DataFrame:
+        hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+        return hot.unionByName(lookup(rows.where(~is_hot), table, keys, how))
+
+    return split_lookup
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's uncompressed rows are within the broadcast limit. This reads the table."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
+
+
 def keep_listed(rows: DataFrame, name: str, allowed: DataFrame | Sequence) -> DataFrame:
     """The rows whose column equals one of the allowed values: a list, or a one-column table."""
     if not isinstance(allowed, DataFrame):
         return rows.where(F.col(name).isin(list(allowed)))
     values = allowed.toDF(name).where(present(name)).distinct()
-    return lookup(rows, broadcast_if_small(values), [name], "left_semi")
+    return balanced_lookup(rows, values, [name], "left_semi")
 
 
 def align(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stack
-from feedmill.operators.joins import fits_broadcast, lookup
+from feedmill.operators.joins import prepare_lookup
 from feedmill.running import DataError, cached, pinned, pinned_with
 
 # Features count as dependent when their correlation matrix has an eigenvalue below this.
@@ -110,11 +110,8 @@ def two_way_effects(
         residuals = rows.select(factor, (centred - unit_share(centred)).alias("residual"))
         weight = (F.count("*") + penalty).alias("weight")
         system = pinned(residuals.groupBy(factor).agg(weight, F.sum("residual").alias("residual")))
-        is_small = fits_broadcast(system.drop("weight"))
-
-        def spread(table: DataFrame) -> DataFrame:
-            # A broadcast leaves the rows partitioned by unit, so the pass doesn't shuffle them.
-            return lookup(rows, F.broadcast(table) if is_small else table, [factor])
+        # While the effects can be broadcast, the rows stay partitioned by unit in every pass.
+        spread = prepare_lookup(rows, system.drop("weight"), [factor])
 
         def apply_system(trials: DataFrame) -> DataFrame:
             trial = F.col("trial")

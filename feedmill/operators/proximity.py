@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.geo import chord_metres, space_point
 from feedmill.operators.columns import present, record, stack
 from feedmill.operators.components import connected_components
-from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.operators.joins import balanced_lookup, lookup
 from feedmill.running import pinned, pinned_with
 
 _AXES = ("x", "y", "z")
@@ -54,8 +54,8 @@ def proximity_clusters(points: DataFrame, metres: float) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("first_id").alias("cluster_id"), F.sum("points").alias("cluster_size")
     )
-    cell_clusters = lookup(members.select("cell", "component"), clusters, ["component"])
-    return lookup(located, broadcast_if_small(cell_clusters.drop("component")), ["cell"]).select(
+    cell_clusters = balanced_lookup(members.select("cell", "component"), clusters, ["component"])
+    return balanced_lookup(located, cell_clusters.drop("component"), ["cell"]).select(
         "id",
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -126,12 +126,10 @@ def _split_boxes(points: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFr
     step = F.when(F.col("points") <= _SMALL_BOX, point.cast("string")).otherwise(
         octant.cast("string")
     )
-    boxes = broadcast_if_small(pairs.select(F.inline(F.array("a", "b"))).distinct())
-    points = pinned(
-        lookup(points.select("point", "cell", "path"), boxes, ["cell", "path"], "inner").select(
-            "point", "cell", F.col("path").alias("parent"), F.concat("path", step).alias("path")
-        )
-    )
+    boxes = pairs.select(F.inline(F.array("a", "b"))).distinct()
+    inside = balanced_lookup(points, boxes, ["cell", "path"], "inner")
+    parent, path = F.col("path").alias("parent"), F.concat("path", step).alias("path")
+    points = pinned(inside.select("point", "cell", parent, path))
     children = points.groupBy("cell", "parent", "path").agg(_box()).drop("path")
     for end in ("a", "b"):
         keyed = pairs.withColumns({"cell": F.col(end)["cell"], "parent": F.col(end)["path"]})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.operators.joins import balanced_lookup, lookup
 from feedmill.running import pinned
 
 _BANDS_PER_LOG_UNIT = 1024
@@ -63,7 +63,7 @@ def rank_table(
     """Each different ``order`` value of a group with its dense rank, the greatest first.
 
     With ``best``, only that many ranks are kept, and every task drops the rest before the shuffle.
-    The table is computed now, so that it can be broadcast if it turns out small.
+    The table is pinned, ready for a ``balanced_lookup``.
     """
     values = rows.select(*group, *order).distinct()
     if best is None:
@@ -72,7 +72,7 @@ def rank_table(
     else:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
         ranked = values.withColumn(name, position).where(F.col(name) <= best)
-    return broadcast_if_small(pinned(ranked.select(*group, *order, F.col(name).cast("bigint"))))
+    return pinned(ranked.select(*group, *order, F.col(name).cast("bigint")))
 
 
 def dense_rank(
@@ -84,7 +84,7 @@ def dense_rank(
     group nor a huge tie is ever held by one task. ``rows`` is read twice.
     """
     ranks = rank_table(rows, group, order, name, best)
-    return lookup(rows, ranks, [*group, *order], "left" if best is None else "inner")
+    return balanced_lookup(rows, ranks, [*group, *order], "left" if best is None else "inner")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import present, record, stack
 from feedmill.operators.interpolation import scans
-from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.operators.joins import balanced_lookup
 from feedmill.operators.least_squares import moments
 from feedmill.plans.indicators import panels
 from feedmill.plans.indicators.panels import KEY
@@ -106,7 +106,7 @@ def backtest(panel: DataFrame) -> DataFrame:
     )
     estimates = hidden.join(impute(visible), [*KEY, "indicator"])
     return (
-        lookup(estimates, broadcast_if_small(pinned(year_means)), ["year", "indicator"])
+        balanced_lookup(estimates, pinned(year_means), ["year", "indicator"])
         .groupBy("indicator")
         .agg(
             F.count("*").alias("held_out_cells"),
@@ -164,7 +164,7 @@ def _take_out_means(rows: DataFrame, group: list[str], part: str) -> DataFrame:
         return F.coalesce(mean, F.lit(0.0)).alias(f"{rest}_{part}")
 
     means = pinned(rows.groupBy(*group).agg(*map(shrunk_mean, _RESTS)))
-    return _take_out(lookup(rows, broadcast_if_small(means), group), part)
+    return _take_out(balanced_lookup(rows, means, group), part)
 
 
 def _take_out_other_indicators(rows: DataFrame, part: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import safe_ratio
 from feedmill.operators.columns import stack
-from feedmill.operators.joins import keep_listed, lookup
+from feedmill.operators.joins import balanced_lookup, keep_listed
 from feedmill.operators.ranking import rank_table
 from feedmill.operators.series import in_previous_period
 from feedmill.plans.indicators.panels import IDENTITY, KEY
@@ -79,7 +79,8 @@ def yearly_ranks(panel: DataFrame) -> DataFrame:
     """Each country's rank in its year by index and by output per head, and last year's by index."""
     ranked = values = pinned(panel.select(*KEY, "hdi_value", "gdp_per_capita"))
     for value, rank in (("hdi_value", "hdi_rank"), ("gdp_per_capita", "gdp_rank")):
-        ranked = lookup(ranked, rank_table(values, ["year"], [value], rank), ["year", value])
+        ranks = rank_table(values, ["year"], [value], rank)
+        ranked = balanced_lookup(ranked, ranks, ["year", value])
     return ranked.withColumn("previous_hdi_rank", _last_year("hdi_rank"))
 
 

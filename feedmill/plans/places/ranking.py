@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import contains_word
 from feedmill.operators.columns import present
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import balanced_lookup
 from feedmill.operators.ranking import dense_rank, first_rows, rank_table
 from feedmill.plans.places.cleaning import clean_places, current_records
 from feedmill.running import pinned
@@ -22,7 +22,7 @@ _SHOWN = ["name", *_MERIT, *_GROUP]
 def with_ranks(places: DataFrame) -> DataFrame:
     """Every cleaned place with its ``rank_in_type``, which is null for an unrated one."""
     ranks = rank_table(places.where(present("rating")), _GROUP, _MERIT, _RANK)
-    return lookup(places, ranks, [*_GROUP, *_MERIT])
+    return balanced_lookup(places, ranks, [*_GROUP, *_MERIT])
 
 
 def _rank_rated(places: DataFrame, word: str | None) -> DataFrame:

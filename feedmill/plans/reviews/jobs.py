@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_time
-from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.operators.joins import balanced_lookup
 from feedmill.plans.reviews.flatten import STAGING_ZONE, flatten_reviews
 from feedmill.plans.reviews.staged import typed_records
 from feedmill.running import JobResult, cached, finished, log
@@ -35,8 +35,8 @@ def _reviews_table(lake: Lake) -> VersionedTable:
 
 
 def _not_yet_loaded(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    loaded = broadcast_if_small(table.read().select("file_id").distinct())
-    return lookup(rows, loaded, ["file_id"], "left_anti")
+    loaded = table.read().select("file_id").distinct()
+    return balanced_lookup(rows, loaded, ["file_id"], "left_anti")
 
 
 def load_flattened_reviews(reviews: DataFrame, lake: Lake) -> JobResult:

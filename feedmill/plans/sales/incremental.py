@@ -53,11 +53,10 @@ def merge_new_orders(
     has_id = F.col("order_id").isNotNull()
     unmergeable = models.judged_orders(raw_orders).where(F.col("is_rejected") | ~has_id)
     mergeable = models.staged_orders(raw_orders.where(has_id).distinct(), "loaded_at")
-    products = models.prices(raw_products).withColumn("is_known", F.lit(True))
-    priced = latest_rows(mergeable, ["order_id"], "loaded_at").join(products, "product_id", "left")
-    is_sale = F.col("is_known").isNotNull().alias("is_sale")
+    latest = latest_rows(mergeable, ["order_id"], "loaded_at")
+    priced = models.with_prices(latest, raw_products, "left").fillna({"is_sale": False})
 
     # The fact is written last because it is what moves the starting point on.
     quarantined = unmerged_orders(lake).upsert(unmergeable)
-    merged = lines.upsert(priced.select(*models.fact_columns(), "loaded_at", is_sale))
+    merged = lines.upsert(priced.select(*models.fact_columns(), "loaded_at", "is_sale"))
     return finished("merge_new_orders", current_fact(lake), merged=merged, quarantined=quarantined)

@@ -7,8 +7,8 @@ from feedmill.functions.numbers import rounded_int
 from feedmill.functions.text import surrogate_key
 from feedmill.functions.times import iso_date
 from feedmill.operators.checks import Relationship, Rule, Unique, not_null
-from feedmill.operators.columns import record, with_computed
-from feedmill.operators.joins import broadcast_if_small
+from feedmill.operators.columns import present, record, with_computed
+from feedmill.operators.joins import balanced_lookup
 
 NOT_POSITIVE = "total_amount <= 0"
 
@@ -78,9 +78,10 @@ def customer_dimension(raw_customers: DataFrame) -> DataFrame:
     return raw_customers.select(customer_key(), "customer_id", "customer_name", "city")
 
 
-def prices(raw_products: DataFrame) -> DataFrame:
-    """Every product row's id and price, broadcast if small so that no order need be shuffled."""
-    return broadcast_if_small(raw_products.select("product_id", "price"))
+def with_prices(orders: DataFrame, raw_products: DataFrame, how: str = "inner") -> DataFrame:
+    """Each order once per row of its product, with that row's ``price`` and ``is_sale``."""
+    prices = raw_products.where(present("product_id")).select("product_id", "price")
+    return balanced_lookup(orders, prices.withColumn("is_sale", F.lit(True)), ["product_id"], how)
 
 
 def fact_columns() -> list[Column]:
@@ -92,4 +93,4 @@ def fact_columns() -> list[Column]:
 
 def sales_fact(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     """One row per staged order and row of its product; an order for no known product is lost."""
-    return orders.join(prices(raw_products), "product_id").select(*fact_columns())
+    return with_prices(orders, raw_products).select(*fact_columns())

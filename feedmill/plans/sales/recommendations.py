@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import present
-from feedmill.operators.joins import broadcast_if_small, keep_listed, lookup
+from feedmill.operators.joins import balanced_lookup, keep_listed, lookup
 from feedmill.operators.ranking import first_rows, running_total
 from feedmill.running import pinned, pinned_with
 
@@ -52,6 +52,7 @@ def _seed_members(pairs: DataFrame, segments: int) -> DataFrame:
     """Start one segment per best seller, with all its buyers; ``memberships`` is a bit set."""
     buyers = pairs.groupBy("product_id").count()
     seeds = first_rows(buyers, [F.desc("count"), F.col("product_id")], segments, "seed_no")
+    # One row per segment, whatever the size of the catalogue.
     return (
         lookup(pairs, F.broadcast(seeds), ["product_id"])
         .groupBy("customer_id")
@@ -85,7 +86,7 @@ def _best_segments(pairs: DataFrame, tastes: DataFrame, segments: int) -> DataFr
     """Move every customer to the one ``segment`` under which their basket is the most likely."""
     fits = _per_segment("sum(likelihoods[{}])", segments)
     baskets = (
-        lookup(pairs, broadcast_if_small(tastes), ["product_id"])
+        balanced_lookup(pairs, tastes, ["product_id"])
         .groupBy("customer_id")
         .agg(fits.alias("fits"), F.count("*").alias("basket"))
     )
@@ -105,7 +106,7 @@ def _favourites(pairs: DataFrame, members: DataFrame, tastes: DataFrame, picks:
         entries.withColumn("misfit", -F.col("fit")), ["segment"], ["misfit", "product_id"], F.lit(1)
     ).select("segment", F.col("running_total").alias("place"), "product_id")
     places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("basket") + picks)))
-    candidates = lookup(places, broadcast_if_small(pinned(charts)), ["segment", "place"], "inner")
+    candidates = balanced_lookup(places, pinned(charts), ["segment", "place"], "inner")
     new = candidates.join(pairs, ["customer_id", "product_id"], "left_anti")
     pick_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     numbered = new.select("customer_id", pick_no.alias("pick_no"), "product_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import iso_date
 from feedmill.operators.columns import present, with_computed
-from feedmill.operators.joins import broadcast_if_small, lookup
+from feedmill.operators.joins import balanced_lookup, lookup
 from feedmill.operators.ranking import dense_rank, distribution
 from feedmill.operators.sketches import distinct_sketch
 from feedmill.plans.sales.models import customer_key, judged_orders
@@ -35,8 +35,7 @@ def priced(orders: DataFrame, raw_products: DataFrame, order_count: Column | int
 
     A row is one staged order, or ``order_count`` orders of a product with their summed quantity.
     """
-    prices = broadcast_if_small(price_list(raw_products))
-    return lookup(orders, prices, ["product_id"], "inner").withColumns(
+    return balanced_lookup(orders, price_list(raw_products), ["product_id"], "inner").withColumns(
         {
             "sale_count": F.col("listings") * order_count,
             "units": F.col("listings") * F.col("quantity"),

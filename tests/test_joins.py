@@ -1,12 +1,17 @@
 """Look-ups, allow lists and the checked one-to-one join."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedmill.operators.joins import (
+    BROADCAST_LIMIT,
     align,
+    balanced_lookup,
     fits_broadcast,
     keep_listed,
     lookup,
@@ -15,7 +20,8 @@ from feedmill.operators.joins import (
     require_one_to_one,
 )
 from feedmill.running import DataError
-from tests.support import assert_rows, frame
+from feedmill.session import scoped_settings
+from tests.support import assert_rows, frame, rows_of
 
 KEYS = ["code", "year"]
 SIDE = st.dictionaries(
@@ -39,6 +45,24 @@ def test_a_table_is_judged_by_its_uncompressed_size(spark):
     assert not fits_broadcast(spark.range(3_000_000))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_hot_keys_never_meet_in_one_task_even_if_the_table_is_large(spark, how):
+    rows = spark.range(24_000, numPartitions=8).selectExpr(
+        "id", "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN -1 WHEN 2 THEN int(id DIV 8) END AS key"
+    )
+    table = spark.range(0, 3000, 2).selectExpr("nullif(id, 0) AS key", "id AS found")
+    only_hot_entries_fit = {
+        BROADCAST_LIMIT: "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with scoped_settings(spark, only_hot_entries_fit):
+        joined = balanced_lookup(rows, table, ["key"], how)
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert_rows([row[:-1] for row in placed], rows_of(lookup(rows, table, ["key"], how)))
+    assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 7
+
+
 def test_allow_lists_match_exactly_and_never_repeat_rows(spark):
     rows = frame(spark, "code string", [("AAA",), ("AAA",), ("aaa",), (" AAA",), (None,)])
     allowed = ["AAA", "AAA", None]
