@@ -26,6 +26,7 @@ _INPUT = {"metavar": "LOCATION", "help": "the input: a .parquet table, or else i
 _OPTIONS = {
     **dict.fromkeys(SCHEMAS, _INPUT),
     "before": {"type": datetime.fromisoformat, "help": "take only rows loaded before this time"},
+    "code": {"help": "the country code; by default that of the country with the most years"},
     "codes": {"nargs": "+", "help": "the country codes to keep"},
     "data": {"metavar": "LOCATION", "help": "a folder of <table>.parquet inputs"},
     "every": {"help": "keep running, with an interval such as '1 minute'; else catch up and end"},

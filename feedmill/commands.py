@@ -150,6 +150,17 @@ def refresh_indicators(
     return indicator_jobs.refresh(*landed, countries, lake, rules)
 
 
+def show_trend(lake: Lake, code: str | None = None) -> DataFrame:
+    """Show one country's index and inflow by year from the curated panel."""
+    return indicator_reports.country_trend(lake.table(indicator_jobs.CURATED_TABLE), code)
+
+
+def correlate(lake: Lake) -> DataFrame:
+    """Publish the curated panel's scatter points and show how index and inflow correlate."""
+    panel = lake.table(indicator_jobs.CURATED_TABLE)
+    return indicator_reports.publish_correlation(panel, lake).rows.orderBy("year")
+
+
 def export_details(
     lake: Lake,
     codes: Sequence[str] | None = None,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.numbers import decimal_number
 from feedmill.operators.columns import conformed
+from feedmill.sources import landed
 from feedmill.sources.csv import read_csv_by_header, with_file_order
-from feedmill.sources.landed import FILE_STREAM_OPTIONS, read_landed_files, stream_landed_files
 
 SCHEMAS = {
     # A crawler's uploads, each a JSON array of places. The files of one run date and attempt are
@@ -80,12 +80,15 @@ def read_location(
     """Read an input table from Parquet, if the location ends in ``.parquet``, or from raw files.
 
     The raw files are the uploads themselves for a table of files, and headed CSV for any other.
-    With ``missing_ok``, uploads that aren't there give no rows instead of an error.
+    Places may also come one per line, from a location that ends in ``.jsonl``. With
+    ``missing_ok``, uploads that aren't there give no rows instead of an error.
     """
     if _is_parquet(location):
         return spark.read.schema(SCHEMAS[table]).parquet(location)
+    if table == "place_files" and location.rstrip("/").endswith(".jsonl"):
+        return _as_uploads(landed.read_json_lines(spark, location), table)
     if table in _FILE_TABLES:
-        return _as_uploads(read_landed_files(spark, location, missing_ok), table)
+        return _as_uploads(landed.read_landed_files(spark, location, missing_ok), table)
     if table in _FEED_TABLES:
         return _read_feed_csv(spark, location, table)
     rows = read_csv_by_header(spark, location, SCHEMAS[table], keep_empty_text=True)
@@ -95,12 +98,12 @@ def read_location(
 def stream_location(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read a Parquet table, or a folder of uploads, as a stream of its files."""
     if table in _FILE_TABLES and not _is_parquet(location):
-        return _as_uploads(stream_landed_files(spark, location), table)
+        return _as_uploads(landed.stream_landed_files(spark, location), table)
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There is nothing to stream at {location}.")
     # A stream takes a folder or a pattern. The braces make a pattern that also fits one file.
     parent, slash, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_STREAM_OPTIONS)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**landed.FILE_STREAM_OPTIONS)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.functions.text import without_byte_order_mark
+from feedmill.functions.text import is_blank, without_byte_order_mark
 from feedmill.functions.times import as_utc
 from feedmill.operators.columns import small_table
 
@@ -42,6 +42,23 @@ def read_landed_files(spark: SparkSession, root: str, missing_ok: bool = False)
     return _as_landed(spark.read.load(root, "binaryFile", recursiveFileLookup=True), root)
 
 
+def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read files of one JSON object per line in the same shape, each line as an array of one.
+
+    Unlike a JSON array, such a file is shared between tasks however large it is, and a broken
+    line spoils only itself.
+    """
+    lines = spark.read.text(location)
+    line = without_byte_order_mark(F.col("value"))
+    modified = F.col("_metadata.file_modification_time")
+    return lines.where(~is_blank(line)).select(
+        F.xxhash64("_metadata.file_path", modified).alias("file_id"),
+        F.col("_metadata.file_name").alias("object_name"),
+        as_utc(modified).alias("uploaded_at"),
+        F.concat(F.lit("["), line, F.lit("]")).alias("body"),
+    )
+
+
 def stream_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """The same rows as a stream, one for each path that appears below ``root``."""
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS, recursiveFileLookup=True)

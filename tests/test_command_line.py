@@ -71,7 +71,10 @@ def test_the_indicator_stages_one_by_one_equal_the_refresh(run, lake, sample_dir
     expected = run_sql(CURATED_PANEL_FROM_RESPONSES, sample_dir).fetchall()
     assert_rows(lake.table("indicators"), expected)
 
-    _, name, year, *_ = max(expected)
+    code, name, year, *_ = max(expected)
+    trend = commands.show_trend(lake, code).collect()
+    assert [row.year for row in trend] == sorted(row[2] for row in expected if row[0] == code)
+    assert f"|NULL|{len(expected)} " in run("correlate")
     exported = json.loads(run(f"export-details --years {year - 3} {year} --names", name))
     assert exported["rows"] == sum(row[1] == name and 0 <= year - row[2] <= 3 for row in expected)
 
