@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedmill.operators.columns import present, record, stack
 from feedmill.operators.interpolation import scans
 from feedmill.operators.joins import balanced_lookup
-from feedmill.operators.least_squares import moments
 from feedmill.plans.indicators import panels
 from feedmill.plans.indicators.panels import KEY
 from feedmill.running import pinned, pinned_with
@@ -168,13 +167,23 @@ def _take_out_means(rows: DataFrame, group: list[str], part: str) -> DataFrame:
 
 
 def _take_out_other_indicators(rows: DataFrame, part: str) -> DataFrame:
-    """Explain each value by the other indicators in its row, as the complete rows relate them."""
-    complete = moments(rows.where(present(*_RESTS)), _RESTS).get(None)
-    covariance = complete.covariance if complete else np.eye(len(_RESTS))
+    """Explain each value by the other indicators in its row."""
+    covariance = _pairwise_covariance(rows)
     explained = {f"{rest}_{part}": _regression(n, covariance) for n, rest in enumerate(_RESTS)}
     return _take_out(rows.withColumns(explained), part)
 
 
+def _pairwise_covariance(rows: DataFrame) -> np.ndarray:
+    """Each covariance from all rows that have both indicators, as few rows may have them all.
+
+    Figures from different rows can contradict each other, so negative eigenvalues are removed.
+    """
+    pairs = [F.coalesce(F.covar_pop(a, b), F.lit(0.0)) for a in _RESTS for b in _RESTS]
+    covariance = np.reshape(rows.agg(F.array(*pairs)).first()[0], (len(_RESTS), len(_RESTS)))
+    strengths, directions = np.linalg.eigh(covariance)
+    return directions @ np.diag(strengths.clip(min=0)) @ directions.T
+
+
 def _regression(target: int, covariance: np.ndarray) -> Column:
     """The ridge regression of one indicator on those of the others that a row has.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.operators.columns import column, conformed, small_table, stack
+from feedmill.operators.columns import column, conformed, small_table
 from feedmill.operators.joins import lookup
 from feedmill.sinks.files import write_parquet
 
@@ -61,15 +61,17 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds."""
-        folders = self.live_folders()
-        if len(folders) == 1 or not (keys := self.keys or self._stored_keys()):
-            return self._read_folders(*folders)
-        snapshot, *changes = map(self._read_folders, folders)
-        changed = stack(part.withColumn("_write", F.lit(n)) for n, part in enumerate(changes))
+        snapshot, *changes = self.live_folders()
+        if not changes or not (keys := self.keys or self._stored_keys()):
+            return self._read_folders(snapshot, *changes)
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        write_number = F.substring_index(folder_and_file, "-", 1).cast("int")
+        changed = self._read_folders(*changes).withColumn("_write", write_number)
         newest = changed.groupBy(*keys).agg(F.max("_write").alias("_write"))
         if len(changes) > 1:
             changed = lookup(changed, newest, [*keys, "_write"], "left_semi")
-        return lookup(snapshot, newest, keys, "left_anti").unionByName(changed.drop("_write"))
+        untouched = lookup(self._read_folders(snapshot), newest, keys, "left_anti")
+        return untouched.unionByName(changed.drop("_write"))
 
     def last_write(self) -> DataFrame:
         """Only the rows of the most recent write."""

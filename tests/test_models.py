@@ -118,6 +118,28 @@ def test_the_classifier_keeps_up_with_the_nearest_mean_and_ignores_later_labels(
     assert models.predicted_levels(blind.where("year > 2015")).isEmpty()
 
 
+def test_the_classifier_copes_with_one_row_per_level_and_skips_unusable_rows(spark):
+    schema = (
+        "country_code string, year bigint, gdp_per_capita double, fdi_net_inflows double,"
+        " hdi_level string"
+    )
+    training = [("A", 2015, 100.0, 0.0, "Low"), ("B", 2015, 10_000.0, 0.0, "High")]
+    scored = [("A", 2016, 200.0, -1e9, "Medium"), ("B", 2016, 9_000.0, 1e9, "High")]
+    unusable = [("C", 2016, 0.0, 0.0, "Low"), ("D", 2015, 200.0, 0.0, "Unknown")]
+    predicted = models.predicted_levels(frame(spark, schema, [*training, *scored, *unusable]))
+    assert_rows(predicted, [("A", 2016, "Medium", "Low"), ("B", 2016, "High", "High")])
+
+
+def test_equal_countries_share_a_peer_group_and_all_groups_are_used(spark, awkward_dir):
+    panel = curated(awkward_dir, "gdp_per_capita > 0")
+    latest = panel.sort_values("year").groupby("country_code").tail(1)
+    grouped = latest.merge(queries.country_clusters(spark, awkward_dir).toPandas(), how="outer")
+    by_point = grouped.groupby(["gdp_per_capita", "life_expectancy", "education_years"])
+    assert len(grouped) == len(latest) > by_point.ngroups
+    assert (by_point["cluster_no"].nunique() == 1).all()
+    assert grouped["cluster_no"].nunique() == min(4, by_point.ngroups)
+
+
 def test_peer_groups_are_settled_tight_and_repeatable(spark, sample_dir):
     panel = curated(sample_dir, "gdp_per_capita > 0")
     latest = panel.sort_values("year").groupby("country_code").tail(1).set_index(KEY)
@@ -159,6 +181,28 @@ def test_imputation_keeps_what_was_observed_and_leaves_no_hole(spark, data_dir):
     assert set(cells["method"]) == {"observed", "interpolated", "model"}
 
 
+def test_short_gaps_are_interpolated_by_year_and_long_ones_follow_other_indicators(spark):
+    def life(country: int, year: int) -> float:
+        return 50.0 + country + (year - 2000) / 4
+
+    hidden = {(5, 2001), (5, 2003), *((25, year) for year in range(2000, 2012))}
+    rows = [
+        {"country_code": f"C{n}", "year": year, "hdi_value": life(n, year) / 100}
+        | ({} if (n, year) in hidden else {"life_expectancy": life(n, year)})
+        for n in range(30)
+        for year in (2000, 2001, *range(2003, 2012))
+    ]
+    values = ", ".join(f"{name} double" for name in imputation.INDICATORS)
+    cells = imputation.impute(frame(spark, f"country_code string, year bigint, {values}", rows))
+    for code, year, indicator, value, method in cells.where("method <> 'observed'").collect():
+        if indicator != "life_expectancy":
+            assert (value, method) == (None, "unavailable")
+        elif code == "C5":
+            assert (value, method) == (pytest.approx(life(5, year)), "interpolated")
+        else:
+            assert (value, method) == (pytest.approx(life(25, year), abs=1), "model")
+
+
 def test_imputation_beats_the_yearly_mean_on_held_out_series(spark, sample_dir):
     errors = queries.imputation_backtest(spark, sample_dir).collect()
     assert {row.indicator for row in errors} == set(imputation.INDICATORS)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from feedmill.plans.sales.queries import product_recommendations
 from feedmill.plans.sales.recommendations import recommend
 from feedmill.plans.sales.sql import SALES
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_rows, frame, rows_of, run_sql, write_inputs
 
 SCHEMA = "customer_id bigint, product_id string"
 
@@ -25,13 +25,28 @@ def assert_valid(suggestions, history) -> None:
         assert len(allowed.intersection(picks[customer].values())) == count
 
 
-def test_suggestions_beat_best_sellers_using_only_earlier_purchases(spark, sample_dir):
-    bought = f"""
-        SELECT DISTINCT customer_id, product_id FROM ({SALES})
-        WHERE customer_id IS NOT NULL AND quantity > 0 AND order_date
+def purchases(data_dir: str, comparison: str) -> set[tuple]:
+    statement = f"""
+        SELECT customer_id, product_id FROM ({SALES})
+        WHERE customer_id IS NOT NULL AND quantity > 0 AND order_date {comparison} '2024-10-01'
     """
-    earlier = set(run_sql(f"{bought} < '2024-10-01'", sample_dir).fetchall())
-    later = set(run_sql(f"{bought} >= '2024-10-01'", sample_dir).fetchall())
+    return set(run_sql(statement, data_dir).fetchall())
+
+
+def test_only_real_earlier_purchases_are_learned_from(spark, tmp_path):
+    def order(customer, product, quantity="1", day="2024-09-30"):
+        return dict(customer_id=customer, product_id=product, quantity=quantity, order_date=day)
+
+    orders = [order(1, "a"), order(1, "a"), order(2, "b"), order(2, "a", day="2024-10-01")]
+    orders += [order(None, "c"), order(3, None), order(3, "unknown"), order(3, "c", day=None)]
+    orders += [order(3, "c", quantity) for quantity in ("0.4", "-1", "two", None)]
+    products = [{"product_id": product} for product in ("a", "a", "b", "c", None)]
+    data_dir = write_inputs(tmp_path, {"raw_orders": orders, "raw_products": products})
+    assert_rows(product_recommendations(spark, data_dir), [(1, 1, "b"), (2, 1, "a")])
+
+
+def test_suggestions_beat_best_sellers_using_only_earlier_purchases(spark, sample_dir):
+    earlier, later = purchases(sample_dir, "<"), purchases(sample_dir, ">=")
     suggestions = rows_of(product_recommendations(spark, sample_dir))
     assert_valid(suggestions, earlier)
 
