@@ -3,54 +3,66 @@
 The method is from Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import record
-from feedmill.operators.joins import lookup
-from feedmill.running import pinned_with
+from feedmill.operators.joins import balanced_lookup, pinned_for_lookup
+from feedmill.running import pinned, pinned_with, release, together
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected edges (a, b): one row (node, component) for each.
+    """Label the nodes of undirected edges (a, b): a pinned table of (node, component).
 
     A component's label is one of its nodes. In every pass each node merges into the neighbour
     that a hash favours, which shrinks the graph by a constant share. The number of passes thus
-    grows with the logarithm of a component's size, and not with the length of its chains.
+    grows with the logarithm of a component's size, and not with the length of its chains. The
+    rows of a hub or of a giant component's leader never meet in one task, and each pass deletes
+    the tables of the one before. ``edges`` is read several times.
     """
-    merges = []
-    remaining = True
-    while remaining:
-        leaders = _leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        edges, figures = pinned_with(_contract(edges, leaders), edges=F.count("*"))
-        remaining = figures["edges"] > 0
-
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        final = labels.select(F.col("node").alias("leader"), F.col("leader").alias("_final"))
-        labels = lookup(leaders, final, ["leader"]).select(
-            "node", F.coalesce("_final", "leader").alias("leader")
+    labels = leaders = _leaders(edges, seed=0)
+    remaining, edge_count = _contract(edges, leaders)
+    seeds = count(1)
+    while edge_count:
+        leaders = _leaders(remaining, next(seeds))
+        superseded = (labels, remaining, leaders)
+        labels, (remaining, edge_count) = together(
+            edges.sparkSession,
+            lambda: _relabel(labels, leaders),
+            lambda: _contract(remaining, leaders),
         )
-    return labels.withColumnRenamed("leader", "component")
+        release(*superseded)
+    release(remaining)
+    return labels
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
-
-    def ticket(end: str) -> Column:
-        return record(draw=F.xxhash64(F.lit(seed), end), node=F.col(end))
-
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")
+    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.least(draw_a, draw_b).alias("draw"),
+        F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
     )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    best = F.min(F.struct("draw", "leader"))["leader"]
+    return pinned_for_lookup(offers.groupBy("node").agg(best.alias("component")))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that still join different leaders."""
+def _contract(edges: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:
+    """The edges that still join different leaders, and their number."""
     for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
-    ends = ("leader_a", "leader_b")
-    crossing = edges.where(F.col("leader_a") != F.col("leader_b"))
-    return crossing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        led = balanced_lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])
+        edges = led.drop("node").withColumnRenamed("component", end)
+    crossing = edges.where(F.col("a") != F.col("b"))
+    ordered = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    remaining, figures = pinned_with(ordered.distinct(), edges=F.count("*"))
+    return remaining, figures["edges"]
+
+
+def _relabel(labels: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Move each node to the leader that its component has merged into."""
+    members = labels.select(F.col("node").alias("member"), F.col("component").alias("node"))
+    moved = balanced_lookup(members, leaders, ["node"])
+    component = F.coalesce("component", "node").alias("component")
+    return pinned(moved.select(F.col("member").alias("node"), component))

@@ -1,13 +1,16 @@
 """Joins that stay balanced when one key holds much of the data. Null keys match each other."""
 
+import json
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import column, has_column, present, record, stack
 from feedmill.operators.sketches import frequent_values
-from feedmill.running import DataError
+from feedmill.running import DataError, pinned_with
+from feedmill.session import shuffle_partitions
 
 LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
 
@@ -17,6 +20,11 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 24
 # A key with this share of the rows is hot. Only a few hundred keys can be.
 _HOT_SHARE = 0.005
+# A salted join counts one row in so many, and splits no key into parts of fewer counted rows.
+_SALT_SAMPLE = 16
+_LEAST_SAMPLED_PART = 4
+
+_MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,11 +70,71 @@ def prepare_lookup(
     return split_lookup
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in a large table, for rows of which one key may hold any share.
+
+    A hot key's rows are dealt into parts by their ``spread_by`` columns, and each part gets a copy
+    of the key's entries. Neither side is broadcast. The hot keys are found by an extra read of
+    ``rows``, or of ``sized_by``: a cheaper table with the same keys and ``spread_by`` columns.
+    """
+    key, draw = F.struct(*keys), F.xxhash64(*spread_by)
+    sampled = (sized_by or rows).where(F.pmod(F.hash(draw), _SALT_SAMPLE) == 0)
+    parts = _parts_of_hot_keys(sampled.select(F.xxhash64(key).alias("_hash")))
+
+    def keyed(side: DataFrame) -> DataFrame:
+        hashed = side.withColumns({"_hash": F.xxhash64(key), "_key": key})
+        with_parts = hashed.join(F.broadcast(parts), "_hash", "left")
+        return with_parts.withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+
+    same_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in keys}
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    copies = keyed(table.withColumns(same_types)).withColumn("_salt", every_salt)
+    dealt = keyed(rows).withColumn("_salt", F.pmod(draw, F.col("_parts")))
+    on = ["_hash", "_salt", "_key"]
+    return dealt.join(copies.drop("_parts", *keys), on, how).drop("_parts", *on)
+
+
+def _parts_of_hot_keys(hashes: DataFrame) -> DataFrame:
+    """(_hash, _parts) for keys that fill over half a partition: at most two per partition."""
+    spark = hashes.sparkSession
+    counts = hashes.groupBy("_hash").agg(F.count("*").alias("rows"))
+    half_partition = counts.agg(F.sum("rows")).scalar() / (2 * shuffle_partitions(spark))
+    parts = F.ceil(F.col("rows") / F.greatest(half_partition, F.lit(_LEAST_SAMPLED_PART)))
+    hot = counts.select("_hash", parts.alias("_parts")).where(F.col("_parts") > 1).collect()
+    listed = F.lit(json.dumps([entry.asDict() for entry in hot]))
+    entries = F.from_json(listed, "array<struct<_hash: bigint, _parts: bigint>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
+
+
+def pinned_for_lookup(table: DataFrame) -> DataFrame:
+    """Pin a table and measure it in the same pass, so that ``fits_broadcast`` needn't read it."""
+    stored, figures = pinned_with(table, size=_total_bytes(table))
+    _MEASURED_BYTES[stored] = figures["size"]
+    return stored
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's uncompressed rows are within the broadcast limit. This reads the table."""
+    """Whether a table's uncompressed rows are within the broadcast limit.
+
+    This reads the table, unless it comes from ``pinned_for_lookup``.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
+    if table in _MEASURED_BYTES:
+        return _MEASURED_BYTES[table] < limit
+    return table.agg(_total_bytes(table)).first()[0] < limit
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    text = F.struct(*map(column, table.columns)).cast("string")
+    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def keep_listed(rows: DataFrame, name: str, allowed: DataFrame | Sequence) -> DataFrame:

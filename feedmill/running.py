@@ -6,14 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from feedmill.storage import scratch_folder, unique_name
+from feedmill.storage import remove_scratch, scratch_folder, unique_name
 
 log = logging.getLogger("feedmill")
 
+_PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class DataError(Exception):
     """The data breaks a rule that the job was told to enforce."""
@@ -49,7 +52,24 @@ def pinned(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/{unique_name('pinned')}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _PINNED_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete pinned tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _PINNED_FOLDERS.pop(table, None):
+            remove_scratch(table.sparkSession, folder)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now, ahead of another large shuffle.
+
+    It does so when their plans are garbage-collected, which can otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
 
 
 def pinned_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

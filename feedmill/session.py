@@ -49,6 +49,11 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings that nobody has given the session a value for."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

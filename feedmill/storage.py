@@ -31,6 +31,14 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application made for intermediate results."""
+    file_system, path = _resolve(spark, folder)
+    if path.getParent().getName() != _scratch_name(spark):
+        raise ValueError(f"{folder} is not one of this application's scratch folders.")
+    file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, scheme included."""
     file_system, path = _resolve(spark, location)
@@ -55,7 +63,11 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/feedmill-{context.applicationId}"
+    return f"{shared.rstrip('/')}/{_scratch_name(spark)}"
+
+
+def _scratch_name(spark: SparkSession) -> str:
+    return f"feedmill-{spark.sparkContext.applicationId}"
 
 
 def unique_name(label: str) -> str:
