@@ -99,10 +99,9 @@ def assert_rows(result, expected, tolerance: float = 1e-9) -> None:
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL, inside this process, over the input tables of a folder."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database.sql(statement)
 
 
