@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import column, has_column, present, record, stack
 from feedmill.operators.sketches import frequent_values
-from feedmill.running import DataError, pinned_with
+from feedmill.running import DataError, measured, pinned_with
 from feedmill.session import shuffle_partitions
 
 LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
@@ -88,28 +89,33 @@ def salted_lookup(
     sampled = (sized_by or rows).where(F.pmod(F.hash(draw), _SALT_SAMPLE) == 0)
     parts = _parts_of_hot_keys(sampled.select(F.xxhash64(key).alias("_hash")))
 
-    def keyed(side: DataFrame) -> DataFrame:
+    def keyed(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.withColumns({"_hash": F.xxhash64(key), "_key": key})
-        with_parts = hashed.join(F.broadcast(parts), "_hash", "left")
-        return with_parts.withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+        if parts is None:
+            return hashed
+        salted = hashed.join(F.broadcast(parts), "_hash", "left").withColumn("_salt", salt)
+        mixed = F.col("_hash").bitwiseXOR(F.col("_salt"))
+        return salted.withColumn("_hash", mixed).drop("_parts", "_salt")
 
+    part_count = F.coalesce("_parts", F.lit(1))
     same_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in keys}
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    copies = keyed(table.withColumns(same_types)).withColumn("_salt", every_salt)
-    dealt = keyed(rows).withColumn("_salt", F.pmod(draw, F.col("_parts")))
-    on = ["_hash", "_salt", "_key"]
-    return dealt.join(copies.drop("_parts", *keys), on, how).drop("_parts", *on)
+    copies = keyed(table.withColumns(same_types), F.explode(F.sequence(F.lit(0), part_count - 1)))
+    on = ["_hash", "_key"]
+    return keyed(rows, F.pmod(draw, part_count)).join(copies.drop(*keys), on, how).drop(*on)
 
 
-def _parts_of_hot_keys(hashes: DataFrame) -> DataFrame:
-    """(_hash, _parts) for keys that fill over half a partition: at most two per partition."""
+def _parts_of_hot_keys(hashes: DataFrame) -> DataFrame | None:
+    """(_hash, _parts) for any keys that fill over half a partition: at most two per partition."""
     spark = hashes.sparkSession
-    counts = hashes.groupBy("_hash").agg(F.count("*").alias("rows"))
-    half_partition = counts.agg(F.sum("rows")).scalar() / (2 * shuffle_partitions(spark))
-    parts = F.ceil(F.col("rows") / F.greatest(half_partition, F.lit(_LEAST_SAMPLED_PART)))
-    hot = counts.select("_hash", parts.alias("_parts")).where(F.col("_parts") > 1).collect()
-    listed = F.lit(json.dumps([entry.asDict() for entry in hot]))
-    entries = F.from_json(listed, "array<struct<_hash: bigint, _parts: bigint>>")
+    most = 2 * shuffle_partitions(spark)
+    hashes, sampled = measured(hashes, rows=F.count("*"))
+    counts = hashes.groupBy("_hash").count().where(F.col("count") > _LEAST_SAMPLED_PART)
+    commonest = counts.orderBy(F.desc("count")).take(most)
+    part_size = max(sampled.get["rows"] / most if commonest else 0, _LEAST_SAMPLED_PART)
+    hot = [{"_hash": key, "_parts": ceil(n / part_size)} for key, n in commonest if n > part_size]
+    if not hot:
+        return None
+    entries = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hash: bigint, _parts: bigint>>")
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
