@@ -12,7 +12,7 @@ import numpy as np
 
 from feedmill.llm.blocks import offsets_of
 
-# Logits are clipped to this, which keeps their exponentials within single precision.
+# The exponentials of logits within this limit, and their ratios, fit single precision.
 _LOGIT_LIMIT = 30.0
 
 
@@ -149,8 +149,7 @@ class Network:
         tokens += weights["position"]
         queries = (tokens.reshape(-1, width) @ weights["query_key"]).reshape(tokens.shape)
         keys = np.ascontiguousarray(tokens.swapaxes(1, 2))
-        attention = _exponentials(queries @ keys)
-        attention *= self._causal_mask
+        attention = _odds(queries @ keys, self._causal_mask)
         attention *= (1 / _row_sums(attention))[..., None]
         mixed = (attention @ tokens).reshape(-1, width)
 
@@ -166,12 +165,21 @@ class Network:
             "attended": attended,
             "hidden": hidden,
             "final": final,
-            "odds": _exponentials(final @ weights["output"]),
+            "odds": _odds(final @ weights["output"]),
         }
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _odds(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+    """The terms of a softmax along the last axis, in place; 0 where the mask is.
+
+    Subtracting each row's maximum changes no ratio and is slow, so it is done only if needed.
+    """
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        visible = True if mask is None else mask > 0
+        logits -= logits.max(axis=-1, keepdims=True, where=visible, initial=-np.inf)
+        np.clip(logits, -2 * _LOGIT_LIMIT, 0, out=logits)
+    np.exp(logits, out=logits)
+    return logits if mask is None else np.multiply(logits, mask, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

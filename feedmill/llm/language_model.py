@@ -12,6 +12,7 @@ tasks. The table of word counts grows with the corpus and is only ever joined.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,23 @@ from feedmill.llm.vectors import summed_vector
 from feedmill.operators.joins import salted_lookup
 from feedmill.running import free_shuffles, pinned, pinned_with
 
-# Each round's share of the texts and its learning rate. The short first rounds bring the tasks'
-# weights into one valley, where averaging them helps.
-ROUNDS = ((0.02, 0.02), (0.08, 0.02), (0.9, 0.006))
+
+class Round(NamedTuple):
+    """A round of training: its share of the texts, its learning rate and its batch size."""
+
+    share: float
+    rate: float
+    batch_tokens: int
+
+
+# The short first rounds take many small steps. They bring the tasks' weights into one valley,
+# where averaging them helps.
+ROUNDS = (Round(0.02, 0.02, 256), Round(0.08, 0.015, 1024), Round(0.9, 0.006, 4096))
 
 _BLOCK_BYTES = 2**23
-_BATCH_TOKENS = 4096
+_SCORING_BATCH_TOKENS = 4096
+# Keeps the weights from growing without end over a long corpus.
+_WEIGHT_DECAY = 0.02
 # So many of the most frequent short words are looked up inside tasks; all others are joined.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 2**18, 64
 _SHARE_STEPS = 2**20
@@ -89,7 +101,7 @@ def train_language_model(
     docs: DataFrame,
     subwords: Subwords,
     shape: Shape = Shape(),
-    rounds: Sequence[tuple[float, float]] = ROUNDS,
+    rounds: Sequence[Round] = ROUNDS,
 ) -> LanguageModel:
     """Learn from every whole text. Repeated rows count each time; no rows give random weights.
 
@@ -107,10 +119,10 @@ def train_language_model(
     network = Network.untrained(replace(shape, classes=int(lexicon.class_of.max()) + 1))
 
     lot = F.pmod(F.xxhash64("key"), _SHARE_STEPS)
-    shares, rates = zip(*rounds)
-    edges = np.rint(np.cumsum([0, *shares]) / sum(shares) * _SHARE_STEPS).astype(int).tolist()
-    for low, high, rate in zip(edges, edges[1:], rates):
-        network = _train_round(texts.where(lot.between(low, high - 1)), network, lexicon, rate)
+    shares = np.cumsum([0, *(step.share for step in rounds)])
+    edges = np.rint(shares / shares[-1] * _SHARE_STEPS).astype(int).tolist()
+    for low, high, step in zip(edges, edges[1:], rounds):
+        network = _train_round(texts.where(lot.between(low, high - 1)), network, lexicon, step)
     return LanguageModel(network, lexicon, word_counts, totals["tokens"], totals["distinct"])
 
 
@@ -188,7 +200,7 @@ def _subword_counts(word_counts: DataFrame, subwords: Subwords) -> np.ndarray:
     return summed_vector(word_counts, count, size)
 
 
-def _train_round(texts: DataFrame, start: Network, lexicon: Lexicon, rate: float) -> Network:
+def _train_round(texts: DataFrame, start: Network, lexicon: Lexicon, step: Round) -> Network:
     """Average the tasks' changes to the weights, each weighted by its number of tokens."""
     context = start.shape.context
 
@@ -199,10 +211,11 @@ def _train_round(texts: DataFrame, start: Network, lexicon: Lexicon, rate: float
             words, offsets = _split_words(block["text"])
             ids, inputs, offsets = lexicon.read(words.dictionary_encode(), offsets)
             token_count += len(ids)
-            for batch in windows(offsets, context, context, _BATCH_TOKENS, shuffled=True):
+            for batch in windows(offsets, context, context, step.batch_tokens, shuffled=True):
                 classes = lexicon.class_of[ids[batch.scored_positions]]
                 gradient = network.gradient(inputs[batch.positions], batch.scored, classes)
-                optimiser.step(gradient, rate)
+                optimiser.step(gradient, step.rate)
+                network.vector *= 1 - step.rate * _WEIGHT_DECAY
         return np.append(network.vector - start.vector, 1.0) * token_count
 
     sums = summed_vector(texts.select("text"), descend, len(start.vector) + 1)
@@ -219,7 +232,7 @@ def _score(
         words = words.dictionary_encode()
         ids, inputs, offsets = lexicon.read(words, word_offsets)
         log_chances = lexicon.log_share[ids]
-        for batch in windows(offsets, shape.context, shape.stride, _BATCH_TOKENS):
+        for batch in windows(offsets, shape.context, shape.stride, _SCORING_BATCH_TOKENS):
             at = batch.scored_positions
             seen, classes = inputs[batch.positions], lexicon.class_of[ids[at]]
             log_chances[at] += network.log_probabilities(seen, batch.scored, classes)
