@@ -26,8 +26,8 @@ class Fitting:
     steps: int = 1500
     rate: float = 0.05
     # Gaussian priors, as the squared length that costs as much as a unit of one row's loss.
-    weight_spread: float = 30.0
-    factor_spread: float = 1.0
+    weight_spread: float = 100.0
+    factor_spread: float = 0.2
 
 
 @dataclass(frozen=True)
