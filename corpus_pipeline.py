@@ -18,6 +18,9 @@ from feedmill.llm.repeated_spans import remove_repeated_spans
 from feedmill.llm.subwords import Subwords
 from feedmill.running import free_shuffles, pinned, release
 
+# Low enough for any repeated passage of fifty words to go, even if they are short ones.
+PASSAGE_BYTES = 200
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in one of the languages that ``lang`` teaches."""
@@ -36,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the long passages that still occur more than once."""
-    return remove_repeated_spans(docs)
+    return remove_repeated_spans(docs, PASSAGE_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
