@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.blocks import list_parts, lists_from, offsets_of, text_blocks
-from feedmill.llm.corpus import whole_text
+from feedmill.llm.corpus import boxed, whole_text
 from feedmill.llm.packing_plan import Placement, plan_packing
 from feedmill.llm.subwords import Subwords
+from feedmill.operators.columns import column
 from feedmill.running import DataError, pinned
 from feedmill.session import shuffle_partitions
 
@@ -65,9 +66,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     numbered from 0 and have no gaps. Pieces of equal length are ordered by a hash of their row.
     """
     spark = pieces.sparkSession
-    row = F.struct("*").alias("row")
-    rows = pinned(pieces.drop("sequence_id", "offset").select(row, F.col("length").cast("bigint")))
-    length = F.col("length")
+    pieces, length = pieces.drop("sequence_id", "offset"), F.col("length")
+    draw = F.xxhash64(*[column(name) for name, kind in pieces.dtypes if "map<" not in kind])
+    rows = pinned(boxed(pieces, length=length.cast("bigint"), draw=draw))
     checked = F.when(length.between(1, capacity), length)
     counts = dict(rows.groupBy(checked).count().collect())
     if None in counts:
@@ -110,8 +111,7 @@ def _ranked_within_length(rows: DataFrame, counts: dict[int, int], capacity: int
     rows_per_slice = sum(counts.values()) // slice_budget + 1
     slices = [counts.get(length, 0) // rows_per_slice + 1 for length in range(capacity + 1)]
     slice_count = F.from_json(F.lit(str(slices)), "array<int>")[F.col("length")]
-    sliced = rows.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
-    sliced = sliced.withColumn("slice", F.pmod("draw", slice_count))
+    sliced = rows.withColumn("slice", F.pmod("draw", slice_count))
 
     earlier = Window.partitionBy("length").orderBy("slice")
     first_rank = F.sum("count").over(earlier) - F.col("count")
