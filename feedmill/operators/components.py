@@ -3,6 +3,7 @@
 The method is from Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from feedmill.operators.joins import balanced_lookup, pinned_for_lookup
 from feedmill.running import pinned, pinned_with, release, together
 
+# The graph shrinks with every pass, and so does the number of tasks and files that it is worth.
+_EDGES_PER_TASK = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (a, b): a pinned table of (node, component).
@@ -21,23 +25,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rows of a hub or of a giant component's leader never meet in one task, and each pass deletes
     the tables of the one before. ``edges`` is read several times.
     """
-    labels = leaders = _leaders(edges, seed=0)
-    remaining, edge_count = _contract(edges, leaders)
+    labels = _leaders(edges, edge_count := edges.count(), seed=0)
+    remaining, edge_count = _contract(edges, edge_count, labels)
     seeds = count(1)
     while edge_count:
-        leaders = _leaders(remaining, next(seeds))
+        leaders = _leaders(remaining, edge_count, next(seeds))
         superseded = (labels, remaining, leaders)
         labels, (remaining, edge_count) = together(
             edges.sparkSession,
-            lambda: _relabel(labels, leaders),
-            lambda: _contract(remaining, leaders),
+            partial(_relabel, labels, leaders),
+            partial(_contract, remaining, edge_count, leaders),
         )
         release(*superseded)
     release(remaining)
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
     draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     offers = edges.select(
@@ -46,17 +50,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
     )
     best = F.min(F.struct("draw", "leader"))["leader"]
-    return pinned_for_lookup(offers.groupBy("node").agg(best.alias("component")))
+    leaders = offers.groupBy("node").agg(best.alias("component"))
+    return pinned_for_lookup(leaders.coalesce(edge_count // _EDGES_PER_TASK + 1))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:
+def _contract(edges: DataFrame, edge_count: int, leaders: DataFrame) -> tuple[DataFrame, int]:
     """The edges that still join different leaders, and their number."""
     for end in ("a", "b"):
         led = balanced_lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])
         edges = led.drop("node").withColumnRenamed("component", end)
     crossing = edges.where(F.col("a") != F.col("b"))
     ordered = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    remaining, figures = pinned_with(ordered.distinct(), edges=F.count("*"))
+    different = ordered.distinct().coalesce(edge_count // _EDGES_PER_TASK + 1)
+    remaining, figures = pinned_with(different, edges=F.count("*"))
     return remaining, figures["edges"]
 
 
