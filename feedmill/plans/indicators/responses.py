@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.variants import json_number, json_whole_number
-from feedmill.operators.columns import present, with_computed
+from feedmill.operators.columns import present
 from feedmill.operators.latest import latest_row
-from feedmill.sources.json_arrays import decode_arrays, numbers_as_text
+from feedmill.sources.json_arrays import decode_arrays, decode_tuples, numbers_as_text
 
 # The fields of a record as each service names them.
 _HDI_RECORD = (
@@ -21,6 +21,7 @@ _WDI_RECORD = (
     "struct<countryiso3code: string, country: struct<value: string>, date: string,"
     " indicator: struct<id: string>, value: variant>"
 )
+_WDI_PAGING = "struct<page: variant, pages: variant, total: variant>"
 
 
 def _succeeded() -> Column:
@@ -55,17 +56,15 @@ def hdi_observations(decoded: DataFrame) -> DataFrame:
 
 
 def decode_wdi(responses: DataFrame, record_type: str = _WDI_RECORD) -> DataFrame:
-    """Decode bodies of the form ``[paging, [records]]``; ``paging`` stays a variant."""
-    envelopes = decode_arrays(responses, F.when(_succeeded(), F.col("body")), "variant")
-    records = F.try_variant_get(F.get("items", 1), "$", f"array<{record_type}>")
+    """Decode bodies of the form ``[paging, [records]]``."""
+    body = F.when(_succeeded(), F.col("body"))
+    envelopes = decode_tuples(responses, body, paging=_WDI_PAGING, records=f"array<{record_type}>")
     status = (
         F.when(~_succeeded(), "failed")
-        .when(F.col("items").isNotNull() & F.col("records").isNull(), "no_records")
+        .when(F.col("items").isNotNull() & F.col("items.records").isNull(), "no_records")
         .otherwise(F.col("body_status"))
     )
-    decoded = with_computed(envelopes, records=records).withColumns(
-        {"status": status, "paging": F.get("items", 0)}
-    )
+    decoded = envelopes.select("*", "items.*", status.alias("status"))
     return decoded.drop("body", "body_status", "items")
 
 
@@ -91,8 +90,7 @@ def page_audit(responses: DataFrame) -> DataFrame:
     Of a page that landed twice, the later response counts.
     """
     page, pages, total = (
-        json_whole_number(F.try_variant_get("paging", f"$.{name}", "variant")).alias(name)
-        for name in ("page", "pages", "total")
+        json_whole_number(F.col("paging")[name]).alias(name) for name in ("page", "pages", "total")
     )
     figures = ["page", "pages", "total", "records"]
     landed = decode_wdi(responses, record_type="struct<>").select(

@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keep this many groups' sketches in memory before a task resorts to sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A repeated key in a JSON object keeps its last value instead of spoiling the document.
+    # A repeated key in a JSON object then needs no second, slower parse of the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Row counts arrive through this queue, and a burst of finished tasks must not crowd them out.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",

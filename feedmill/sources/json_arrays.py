@@ -1,9 +1,13 @@
 """Tolerant decoding of documents that each hold one JSON array."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from feedmill.operators.columns import with_computed
+from feedmill.functions.tagged_json import converted, tagged_elements
+from feedmill.operators.columns import record, with_computed
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,23 +32,66 @@ def decode_arrays(documents: DataFrame, body: Column | str, element_type: str) -
     Nothing is salvaged from a malformed body. An element or field of the wrong shape becomes
     null without harming its neighbours. Declare a field as ``variant`` if its type varies.
     """
-    # Spark stops reading after the first value. The closing field proves that nothing followed.
-    wrapped = F.concat(F.lit('{"items":'), body, F.lit(',"closed":true}'))
-    wrapper = f"items array<{element_type}>, closed boolean, irregular string"
-    fits = F.col("_typed.closed").isNotNull() & F.col("_typed.irregular").isNull()
-
-    # The typed parser is faster but gives up a whole array over one odd element. Only those
-    # bodies are parsed again, as variants, which convert element by element.
-    parsed = with_computed(documents, _typed=F.from_json(wrapped, wrapper, _STRICT_JSON))
-    parsed = with_computed(parsed, _loose=F.when(~fits, F.try_parse_json(wrapped)))
-    well_formed = fits | F.try_variant_get("_loose", "$.closed", "boolean").isNotNull()
-    loose_items = F.try_variant_get("_loose", "$.items", f"array<{element_type}>")
-    items = F.when(fits, F.col("_typed.items")).when(well_formed, loose_items)
-    parsed = with_computed(parsed, items=items)
+    wanted = DataType.fromDDL(element_type)
+
+    def one_by_one(elements: Column) -> Column:
+        return F.transform(elements, lambda element: converted(element, wanted))
+
+    return _decode(documents, body, element_type, lambda items: items, one_by_one)
+
+
+def decode_tuples(documents: DataFrame, body: Column | str, **element_types: str) -> DataFrame:
+    """``decode_arrays`` for arrays whose first elements each have their own name and type.
+
+    ``items`` is a struct of those elements. One that is absent or has another shape is null.
+    """
+    places = list(enumerate(element_types.items()))
+
+    def from_variants(items: Column) -> Column:
+        return record(**{n: F.try_variant_get(F.get(items, at), "$", t) for at, (n, t) in places})
+
+    def one_by_one(elements: Column) -> Column:
+        typed = {n: converted(F.get(elements, at), DataType.fromDDL(t)) for at, (n, t) in places}
+        return record(**typed)
+
+    return _decode(documents, body, "variant", from_variants, one_by_one)
+
+
+def _decode(
+    documents: DataFrame,
+    body: Column | str,
+    element_type: str,
+    from_typed: Callable[[Column], Column],
+    from_tagged: Callable[[Column], Column],
+) -> DataFrame:
+    """Parse each body in one go where that works, and else value by value.
+
+    The typed parser is faster, but gives up a whole array over one odd element, one huge variant
+    or, depending on the session, one repeated key. Only those bodies are parsed again.
+    """
+    text = F.col("_body")
+    # Spark stops reading after the first value. Text after it could continue an enclosing object
+    # or an enclosing list, but never both.
+    wrapped = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+    def parsed(fields: str) -> Column:
+        return F.from_json(wrapped, f"{fields} closed boolean, irregular string", _STRICT_JSON)
+
+    typed, tagged = F.col("_typed"), F.col("_tagged")
+    fits = typed["items"].isNotNull() & typed["closed"].isNotNull() & typed["irregular"].isNull()
     status = (
-        F.when(F.col("items").isNotNull(), "ok")
-        .when(well_formed, "not_array")
-        .when(F.col("_typed").isNull(), "missing")
-        .otherwise("malformed")
+        F.when(text.isNull(), "missing")
+        .when(fits, "ok")
+        .when(typed.isNull() | parsed("")["closed"].isNull(), "malformed")
+        .when(text.rlike(r"\A\s*+\["), "ok")
+        .otherwise("not_array")
     )
-    return parsed.withColumn("body_status", status).drop("_typed", "_loose")
+    is_irregular = ~fits & (F.col("body_status") == "ok")
+    items = F.when(fits, from_typed(typed["items"])).when(is_irregular, from_tagged(tagged))
+
+    rows = with_computed(documents, _body=F.col(body) if isinstance(body, str) else body)
+    rows = with_computed(rows, _typed=F.when(is_one_value, parsed(f"items array<{element_type}>,")))
+    rows = with_computed(rows, body_status=status)
+    rows = with_computed(rows, _tagged=F.when(is_irregular, tagged_elements(text)))
+    return with_computed(rows, items=items).drop("_body", "_typed", "_tagged")
