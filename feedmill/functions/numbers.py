@@ -1,6 +1,7 @@
 """Reading numbers from text, and arithmetic that gives null instead of failing."""
 
 import math
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -65,3 +66,33 @@ def mean_half_even(total: Column, count: Column, places: int = 2) -> Column:
     rest = F.abs(total) % step
     goes_up = (rest > half_step) | ((rest == half_step) & (steps % 2 == 1))
     return F.signum(total).cast("bigint") * (steps + goes_up.cast("bigint")) / 10**places
+
+
+def exact_sums(number_as: Callable[[str], Column]) -> Column:
+    """Add up numbers for ``exact_mean``, given a way to read one in a decimal type.
+
+    Whole parts and fractions, to 18 places, are added apart, so that the order of the rows never
+    matters and a huge number doesn't swallow a small one.
+    """
+    readings = [number_as(f"decimal(38,{places})") for places in (18, 6)]
+    whole = F.coalesce(*map(F.floor, readings))
+    return F.struct(
+        F.count(whole).alias("count"),
+        F.try_sum(whole).alias("whole"),
+        F.sum(F.coalesce(*[F.pmod(reading, F.lit(1)) for reading in readings])).alias("fraction"),
+        # If this doesn't overflow, then no partial sum does, in any order.
+        F.try_sum(F.abs(whole)).alias("magnitude"),
+    )
+
+
+def exact_mean(sums: Column, count: Column) -> Column:
+    """The mean of ``count`` numbers, rounded half to even to two places, as a double.
+
+    It is null without numbers, and if one reaches 1e32 or all together reach 1e38.
+    """
+    divisor = F.nullif(count, F.lit(0)).cast("decimal(15,0)")
+    rest = F.pmod(sums["whole"], divisor)
+    whole = ((sums["whole"] - rest) / divisor).cast("decimal(33,0)")
+    fraction = mean_half_even(rest + sums["fraction"], count).cast("decimal(3,2)")
+    is_complete = (sums["count"] == count) & sums["magnitude"].isNotNull()
+    return F.when(is_complete, (whole + fraction).cast("double"))

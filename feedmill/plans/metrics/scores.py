@@ -6,7 +6,7 @@ A crawl run is all files with one ``run_date`` and ``attempt``; together they ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.numbers import mean_half_even
+from feedmill.functions.numbers import exact_mean, exact_sums
 from feedmill.functions.variants import is_number, is_present, is_truthy, json_number
 from feedmill.sources.json_arrays import decode_arrays
 
@@ -15,6 +15,8 @@ RUN = ("run_date", "attempt")
 # The labels of a run without places, and of a run whose places have no numeric score.
 NO_PLACES = "No data received"
 NO_SCORES = "No valid ratings found"
+# The label of a run with scores so absurdly large that they have no exact mean.
+HUGE_SCORES = "Ratings too large to average"
 
 
 def _decode_scores(files: DataFrame) -> DataFrame:
@@ -51,30 +53,24 @@ def run_summaries(files: DataFrame) -> DataFrame:
     """
     places = _decode_scores(files).select(*RUN, F.explode_outer("items").alias("place"))
     score = F.col("place.totalScore")
-    exact = json_number(score, "decimal(33,18)")
     totals = places.groupBy(*RUN).agg(
         F.count("place").alias("total_places"),
         F.count_if(is_truthy(score)).alias("truthy_scores"),
         F.count_if(is_present(score)).alias("present"),
         F.count_if(is_number(score)).alias("numbers"),
-        F.count(exact).alias("exact_numbers"),
-        F.try_sum(exact).alias("exact_sum"),
-        F.avg(json_number(score)).alias("rough_mean"),
+        exact_sums(lambda decimal: json_number(score, decimal)).alias("sums"),
     )
-    # A decimal sum doesn't depend on the order of the rows. Doubles stand in only where an
-    # absurdly large score is beyond the decimal's range.
-    is_exact = F.col("exact_numbers") == F.col("numbers")
-    mean = F.coalesce(
-        F.when(is_exact, mean_half_even(F.col("exact_sum"), F.col("numbers"))),
-        F.bround("rough_mean", 2),
+    has_mean = F.col("average_rating").isNotNull()
+    error = (
+        F.when(F.col("total_places") == 0, NO_PLACES)
+        .when(F.col("numbers") == 0, NO_SCORES)
+        .when(~has_mean, HUGE_SCORES)
     )
-    has_mean = F.col("numbers") > 0
-    error = F.when(F.col("total_places") == 0, NO_PLACES).when(~has_mean, NO_SCORES)
-    return totals.select(
+    return totals.withColumn("average_rating", exact_mean(F.col("sums"), F.col("numbers"))).select(
         *RUN,
         "total_places",
         "truthy_scores",
         F.when(has_mean, F.col("present")).otherwise(0).alias("places_with_rating"),
-        mean.alias("average_rating"),
+        "average_rating",
         error.alias("error_label"),
     )

@@ -2,12 +2,13 @@
 
 import json
 from datetime import date, datetime
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import time_literal
 from feedmill.plans.metrics.jobs import update_daily_metrics
-from feedmill.plans.metrics.scores import NO_PLACES, NO_SCORES, run_summaries
+from feedmill.plans.metrics.scores import HUGE_SCORES, NO_PLACES, NO_SCORES, run_summaries
 from feedmill.plans.metrics.sql import STORED_METRICS
 from feedmill.plans.metrics.table import merge_loads, stored_metrics
 from feedmill.sources.inputs import read_input
@@ -28,6 +29,9 @@ def test_the_three_meanings_of_rated(spark):
         ([4.0, 0, None, "4.5"], (4, 2, 3, 2.0, None)),
         ([4.0, 4.25], (2, 2, 2, 4.12, None)),
         ([1e30, 3e30], (2, 2, 2, 2e30, None)),
+        *[(list(scores), (3, 3, 3, 1.5, None)) for scores in permutations([1e17, 4.5, -1e17])],
+        ([-1e25, -4.25, 1e25, -0.25], (4, 4, 4, -1.12, None)),
+        ([4.0, 1e300], (2, 2, 0, None, HUGE_SCORES)),
         (["4.5", True, False], (3, 2, 0, None, NO_SCORES)),
         ([], (0, 0, 0, None, NO_PLACES)),
     ]
