@@ -1,8 +1,8 @@
-"""Picking the most recent rows of each key. Older rows are dropped before the shuffle."""
+"""Picking the most recent row of each key. Older rows are dropped before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,9 +21,3 @@ def latest_row(
     last = F.max_by(F.struct(*columns), F.struct(*order)).alias("_last")
     others = [value.alias(name) for name, value in aggregates.items()]
     return rows.groupBy(*keys).agg(last, *others).select(*keys, "_last.*", *aggregates)
-
-
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Every row that has its key's greatest value of ``order``."""
-    recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
-    return rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")

@@ -10,7 +10,7 @@ from feedmill.functions.numbers import finite
 from feedmill.operators.latest import latest_row
 from feedmill.operators.ranking import first_rows
 from feedmill.sinks.lake import Lake
-from feedmill.sinks.versioned import VersionedTable
+from feedmill.sinks.versioned import VersionedTable, by_days
 
 MEASURES = ("average_rating", "total_places", "places_with_rating")
 
@@ -27,7 +27,7 @@ _SCHEMA = (
 
 def metrics_table(lake: Lake) -> VersionedTable:
     """The table's files in a lake."""
-    return lake.versioned("daily_metrics", _SCHEMA, ["metric_date"])
+    return lake.versioned("daily_metrics", _SCHEMA, ["metric_date"], by_days("metric_date", 365))
 
 
 def last_loads(loads: DataFrame, precedence: Sequence[str] = BY_CLOCK) -> DataFrame:

@@ -12,7 +12,7 @@ from feedmill.plans.reviews.staged import typed_records
 from feedmill.running import JobResult, cached, finished, log
 from feedmill.sinks.files import export_csv
 from feedmill.sinks.lake import Lake
-from feedmill.sinks.versioned import VersionedTable
+from feedmill.sinks.versioned import VersionedTable, by_hash
 
 # How the name of a staged review export begins; its run time follows.
 EXPORT_PREFIX = f"{STAGING_ZONE}transformed_reviews_"
@@ -35,14 +35,15 @@ def _reviews_table(lake: Lake) -> VersionedTable:
 
 
 def _not_yet_loaded(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    loaded = table.read().select("file_id").distinct()
-    return balanced_lookup(rows, loaded, ["file_id"], "left_anti")
+    """Each append leaves a receipt per file, so the reviews themselves are never read for this."""
+    return balanced_lookup(rows, table.receipts("file_id bigint"), ["file_id"], "left_anti")
 
 
 def load_flattened_reviews(reviews: DataFrame, lake: Lake) -> JobResult:
     """Append reviews that are typed already, such as the upload stream's, for the new files."""
     table = _reviews_table(lake)
-    appended = table.append(_not_yet_loaded(reviews, table))
+    with cached(_not_yet_loaded(reviews, table)) as new:
+        appended = table.append(new, receipts=new.select("file_id").distinct())
     return finished("load_flattened_reviews", table.read(), appended=appended)
 
 
@@ -51,14 +52,16 @@ def load_staged_reviews(
 ) -> JobResult:
     """Append the staged files with the given name pattern to the reviews table.
 
-    A file whose rows the table already holds is skipped, so a rerun adds nothing. Records that
+    A file that has been loaded before is skipped, so a rerun adds nothing. Records that
     aren't an author and a whole or empty rating go to the ``rejected_reviews`` table.
     """
     table = _reviews_table(lake)
     rejects = lake.versioned(
         "rejected_reviews",
         "file_id bigint, object_name string, record string, problem string",
-        keys=["file_id"],
+        keys=["file_id", "object_name"],
+        # A staged file's name goes on with its date, so a load's rejects lie in a few months.
+        partitioning=by_hash(F.substring("object_name", 1, len(EXPORT_PREFIX) + len("yyyyMM"))),
     )
     name = F.col("object_name")
     new_files = _not_yet_loaded(files.where(name.startswith(prefix) & name.endswith(suffix)), table)
@@ -66,5 +69,5 @@ def load_staged_reviews(
     with cached(typed_records(new_files)) as records:
         # The append comes last because it is what marks the files as loaded.
         rejected = rejects.upsert(records.where(~is_sound).select("file_id", "rejection.*"))
-        appended = table.append(records.where(is_sound))
+        appended = table.append(records.where(is_sound), receipts=new_files.select("file_id"))
     return finished("load_staged_reviews", table.read(), appended=appended, rejected=rejected)

@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import time_literal
-from feedmill.operators.latest import latest_rows
+from feedmill.operators.joins import balanced_lookup, pinned_for_lookup
 from feedmill.plans.sales import models
-from feedmill.running import JobResult, finished
+from feedmill.running import JobResult, finished, pinned, pinned_with, release, together
 from feedmill.sinks.lake import Lake
-from feedmill.sinks.versioned import VersionedTable
+from feedmill.sinks.versioned import VersionedTable, by_days, by_hash
 from feedmill.sources.inputs import SCHEMAS
 
 # An order for an unknown product is stored too, with ``is_sale`` false. That is how a correction
@@ -19,15 +19,30 @@ _LINES = (
     "order_id bigint, customer_sk string, product_id string, order_date date, quantity int,"
     " total_amount bigint, loaded_at timestamp_ntz, is_sale boolean"
 )
+# Blocks of 2 ** 20 consecutive ids share a partition, so a day's orders touch only a few.
+_ID_BLOCK_BITS = 20
 
 
 def _order_lines(lake: Lake) -> VersionedTable:
-    return lake.versioned("order_lines", _LINES, ["order_id"])
+    blocks = by_hash(F.shiftright("order_id", _ID_BLOCK_BITS))
+    return lake.versioned("order_lines", _LINES, ["order_id"], blocks)
+
+
+def _merged_hours(lake: Lake) -> VersionedTable:
+    """How many rows each hour of load time had when it was last merged, and their checksum."""
+    schema = "load_hour string, row_count bigint, checksum bigint"
+    years = by_hash(F.substring("load_hour", 1, 4))
+    return lake.versioned("merged_hours", schema, ["load_hour"], years)
+
+
+def _load_hour() -> Column:
+    return F.coalesce(F.substring_index(F.col("loaded_at").cast("string"), ":", 1), F.lit(""))
 
 
 def unmerged_orders(lake: Lake) -> VersionedTable:
     """The quarantine for orders that are unreadable or have no id."""
-    return lake.versioned("unmerged_orders", SCHEMAS["raw_orders"], ["loaded_at"])
+    quarters = by_days("loaded_at", 91)
+    return lake.versioned("unmerged_orders", SCHEMAS["raw_orders"], ["loaded_at"], quarters)
 
 
 def current_fact(lake: Lake) -> DataFrame:
@@ -38,25 +53,58 @@ def current_fact(lake: Lake) -> DataFrame:
 def merge_new_orders(
     raw_orders: DataFrame, raw_products: DataFrame, lake: Lake, before: datetime | None = None
 ) -> JobResult:
-    """Merge the orders loaded since the last merge, and ``before`` a time if one is given.
+    """Merge what is new in the table of all loaded orders, ``before`` a time if one is given.
 
-    An order's latest loaded rows replace all its stored ones. The merge starts at the latest
-    load time that is stored, which it takes again in case it was still being loaded. So rows
-    must not appear with a ``loaded_at`` earlier than one that was already merged.
+    An order's latest loaded rows replace all its stored ones. A ledger tells which hours of load
+    time have gained rows, and only these are taken. So a row is merged or quarantined even if a
+    slow loader commits it behind rows that were merged already.
     """
-    lines = _order_lines(lake)
-    if lines.exists() and (since := lines.last_write().agg(F.max("loaded_at")).first()[0]):
-        raw_orders = raw_orders.where(F.col("loaded_at") >= time_literal(since))
+    lines, hours = _order_lines(lake).ensure(), _merged_hours(lake).ensure()
     if before:
         raw_orders = raw_orders.where(F.col("loaded_at") < time_literal(before))
+    raw_orders = raw_orders.withColumn("load_hour", _load_hour())
+    changed, earliest = _changed_hours(raw_orders, hours.read())
+    # The ledger has a row per hour of the calendar. The first filter lets the scan skip files.
+    is_recent = F.col("loaded_at").isNull() | (F.col("loaded_at") >= time_literal(earliest))
+    taken = raw_orders.where(is_recent).join(F.broadcast(changed), "load_hour", "left_semi")
 
     has_id = F.col("order_id").isNotNull()
-    unmergeable = models.judged_orders(raw_orders).where(F.col("is_rejected") | ~has_id)
-    mergeable = models.staged_orders(raw_orders.where(has_id).distinct(), "loaded_at")
-    latest = latest_rows(mergeable, ["order_id"], "loaded_at")
-    priced = models.with_prices(latest, raw_products, "left").fillna({"is_sale": False})
+    unmergeable = models.judged_orders(taken).where(F.col("is_rejected") | ~has_id)
+    quarantined, merged = together(
+        lake.spark,
+        lambda: unmerged_orders(lake).upsert(unmergeable),
+        lambda: _merge(taken.where(has_id), raw_products, lines),
+    )
+    # The ledger is written last, so that a stopped merge is taken again.
+    hours.upsert(changed)
+    release(changed)
+    return finished("merge_new_orders", current_fact(lake), merged=merged, quarantined=quarantined)
 
-    # The fact is written last because it is what moves the starting point on.
-    quarantined = unmerged_orders(lake).upsert(unmergeable)
+
+def _changed_hours(raw_orders: DataFrame, ledger: DataFrame) -> tuple[DataFrame, datetime | None]:
+    """The hours that differ from the ledger, and the first load time in them."""
+    loaded = raw_orders.groupBy("load_hour").agg(
+        F.count("*").alias("row_count"),
+        F.bit_xor(F.xxhash64("order_id", "loaded_at")).alias("checksum"),
+        F.min("loaded_at").alias("first"),
+    )
+    changed = loaded.join(ledger, ledger.columns, "left_anti")
+    changed, figures = pinned_with(changed, earliest=F.min("first"))
+    return changed, figures["earliest"]
+
+
+def _merge(raw_orders: DataFrame, raw_products: DataFrame, lines: VersionedTable) -> int:
+    """Store the latest rows of each order, unless later ones are stored already."""
+    orders = pinned(models.staged_orders(raw_orders.distinct(), "loaded_at"))
+    newest, stored = (
+        rows.groupBy("order_id").agg(F.max("loaded_at").alias(name))
+        for rows, name in ((orders, "loaded_at"), (lines.read_around(orders), "stored_at"))
+    )
+    is_news = F.col("stored_at").isNull() | (F.col("loaded_at") >= F.col("stored_at"))
+    winning = newest.join(stored, "order_id", "left").where(is_news).drop("stored_at")
+    winning = pinned_for_lookup(winning)
+    latest = balanced_lookup(orders, winning, ["order_id", "loaded_at"], "left_semi")
+    priced = models.with_prices(latest, raw_products, "left").fillna({"is_sale": False})
     merged = lines.upsert(priced.select(*models.fact_columns(), "loaded_at", "is_sale"))
-    return finished("merge_new_orders", current_fact(lake), merged=merged, quarantined=quarantined)
+    release(orders, winning)
+    return merged

@@ -1,6 +1,6 @@
 """Where the jobs put their outputs: one root folder, and one database for the named tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from feedmill import storage
 from feedmill.operators.columns import quoted
 from feedmill.sinks.files import write_parquet
-from feedmill.sinks.versioned import VersionedTable
+from feedmill.sinks.versioned import Partitioning, VersionedTable
 
 # Marks the catalog entries that a lake may drop: external tables, whose files stay when dropped.
 _DESCRIPTION = "Lake snapshot at"
@@ -42,10 +42,14 @@ class Lake:
         return self.spark.read.parquet(self.path("quarantine", name))
 
     def versioned(
-        self, name: str, schema: str | None = None, keys: Sequence[str] = ()
+        self,
+        name: str,
+        schema: str | None = None,
+        keys: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ) -> VersionedTable:
         """The files of a table, for adding rows to it or merging them in by key."""
-        return VersionedTable(self.spark, self.path("tables", name), schema, keys)
+        return VersionedTable(self.spark, self.path("tables", name), schema, keys, partitioning)
 
     def table_names(self) -> list[str]:
         """The names of the tables that the lake holds."""
@@ -59,21 +63,24 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         """Read a table by name: through the catalog if that is up to date, else from its files."""
         files = self.versioned(name)
-        if self._catalog_description(name) == self._description(files.live_folders()[-1]):
+        folders = files.live_folders()
+        if len(folders) == 1 and self._catalog_description(name) == self._description(folders[0]):
             return self.spark.table(self.catalog_name(name))
         return files.read()
 
-    def replace_table(self, name: str, rows: DataFrame) -> int:
+    def replace_table(
+        self, name: str, rows: DataFrame, vet: Callable[[DataFrame], object] | None = None
+    ) -> int:
         """Replace a table's schema and rows, enter it in the catalog and return its row count.
 
-        The rows may be computed from the table itself.
+        The rows may be computed from the table itself. For ``vet``, see ``VersionedTable.replace``.
         """
         earlier = self._catalog_description(name)
         if earlier is not None and not earlier.startswith(_DESCRIPTION):
             raise ValueError(f"{self.catalog_name(name)} is taken by a table that no lake made.")
         files = self.versioned(name)
-        count = files.replace(rows)
-        self._register(name, files.live_folders()[0], rows.schema)
+        count = files.replace(rows, vet)
+        self._register(name, files.live_folders()[0], files.stored_schema())
         return count
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:

@@ -1,130 +1,220 @@
 """A Parquet table that can be replaced, added to or merged into without ever being half written."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill import storage
-from feedmill.operators.columns import column, conformed, small_table
-from feedmill.operators.joins import lookup
+from feedmill.operators.columns import conformed, small_table
+from feedmill.operators.joins import balanced_lookup
+from feedmill.running import measured, pinned_with, release
+from feedmill.session import shuffle_partitions
 from feedmill.sinks.files import write_parquet
 
+# A column that holds why a row must not enter a table, and is null for a sound row.
+REJECTION = "rejection"
+
 _VERSION = re.compile(r"\d{8}-(snapshot|changes)")
-_MARKER = "_COMMITTED"
-# Stored with each column, so that a reader needs to know nothing but the location.
-_IS_KEY = "is_merge_key"
+_LISTING, _MARKER = "_CONTENTS", "_COMMITTED"
+_PART = "_part"
+
+# Gives the number of a row's partition from its keys, given the table's number of buckets.
+Partitioning = Callable[[int], Column]
+
+
+def by_hash(*values: str | Column) -> Partitioning:
+    """Deal rows into as many buckets as there were shuffle partitions when the table was made."""
+    return lambda buckets: F.pmod(F.xxhash64(*values), buckets)
+
+
+def by_days(time: str, days: int = 1) -> Partitioning:
+    """Keep the rows of so many days together."""
+    return lambda _: F.zeroifnull(F.floor(F.unix_date(F.col(time).cast("date")) / days))
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder of numbered writes, for one writer at a time.
 
-    Every write goes to a new subfolder and counts only once a marker file follows it, so a stop
-    leaves the earlier table readable, and a write may read the table that it replaces. The
-    table is its newest snapshot plus the changes since; with ``keys``, later rows hide earlier
-    ones of the same key. An upsert therefore writes only its own rows, and after ``max_changes``
-    of them they are folded into a new snapshot.
+    Every write goes to a new subfolder, lists the folders that now make up the table, and counts
+    only once a marker file follows. So a stop leaves the earlier table readable, a write may read
+    the table that it replaces, and reading is a plain scan. A table with ``keys`` is partitioned,
+    by default by their hash, and an upsert reads and rewrites only the partitions that it touches.
     """
 
     spark: SparkSession
     location: str
     schema: str | None = None
     keys: Sequence[str] = ()
-    max_changes: int = 32
+    partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(map(self._is_committed, reversed(self._folders())))
+        return self._newest_write() is not None
 
     def live_folders(self) -> list[str]:
-        """The newest snapshot, then the changes since."""
-        live = []
-        for folder in filter(self._is_committed, reversed(self._folders())):
-            live.insert(0, folder)
-            if folder.endswith("snapshot"):
-                return live
-        raise FileNotFoundError(f"There is no table at {self.location}.")
+        """The folders that hold the current rows."""
+        return [f"{self.location}/{folder}" for folder in self._contents()["parts"].values()]
+
+    def stored_schema(self) -> StructType:
+        """The columns of the current rows."""
+        return StructType.fromJson(self._contents()["schema"])
 
     def superseded_folders(self) -> list[str]:
-        """The folders before the newest snapshot, which a retention policy may remove."""
-        folders = self._folders()
-        return folders[: folders.index(self.live_folders()[0])]
+        """The folders of earlier writes that are out of use, which a retention policy may remove."""
+        contents, unused = self._contents(), []
+        live = {*contents["parts"].values(), *contents["receipts"]}
+        writes, partly_live = self._writes(), {folder.partition("/")[0] for folder in live}
+        for write in writes[: writes.index(self._newest_write())]:
+            if write not in partly_live:
+                unused.append(write)
+            else:
+                names = storage.child_names(self.spark, f"{self.location}/{write}")
+                unused += sorted({f"{write}/{n}" for n in names if n.startswith(_PART)} - live)
+        return [f"{self.location}/{folder}" for folder in unused]
 
     def ensure(self) -> "VersionedTable":
         """Create the table with its schema and no rows, unless it exists."""
         if not self.exists():
-            self.replace(small_table(self.spark, self.schema))
+            self._commit(self._next_write("snapshot"), self._empty(StructType.fromDDL(self.schema)))
         return self
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds."""
-        snapshot, *changes = self.live_folders()
-        if not changes or not (keys := self.keys or self._stored_keys()):
-            return self._read_folders(snapshot, *changes)
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        write_number = F.substring_index(folder_and_file, "-", 1).cast("int")
-        changed = self._read_folders(*changes).withColumn("_write", write_number)
-        newest = changed.groupBy(*keys).agg(F.max("_write").alias("_write"))
-        if len(changes) > 1:
-            changed = lookup(changed, newest, [*keys, "_write"], "left_semi")
-        untouched = lookup(self._read_folders(snapshot), newest, keys, "left_anti")
-        return untouched.unionByName(changed.drop("_write"))
+        contents = self._contents()
+        return self._scan(contents["parts"].values(), contents)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions in which the keys of ``rows`` would lie."""
+        contents = self._contents()
+        parts = rows.select(self._part(contents)).distinct().collect() if contents["parts"] else []
+        return self._scan(_folders_of(contents, [part for (part,) in parts]), contents)
 
     def last_write(self) -> DataFrame:
-        """Only the rows of the most recent write."""
-        return self._read_folders(self.live_folders()[-1])
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return their number."""
-        folder = self._next_folder("snapshot")
-        count = self._write_folder(rows, folder)
-        storage.create_marker(self.spark, f"{folder}/{_MARKER}")
+        """All rows of the partitions that were written last."""
+        contents, write = self._contents(), self._newest_write()
+        return self._scan([f for f in contents["parts"].values() if f.startswith(write)], contents)
+
+    def receipts(self, schema: str) -> DataFrame:
+        """The receipts of all appends."""
+        return self._scan_as(self._contents()["receipts"], StructType.fromDDL(schema))
+
+    def replace(self, rows: DataFrame, vet: Callable[[DataFrame], object] | None = None) -> int:
+        """Make ``rows`` the whole table and return their number.
+
+        With ``vet``, the rows that have a ``rejection`` are set apart by the same write. It is
+        called with their rejections before the table changes, and can prevent that by raising.
+        """
+        write = self._next_write("snapshot")
+        if self.keys:
+            rows = self._conformed(rows)
+            return self._write_partitions(rows, write, self._empty(rows.schema))
+        if vet:
+            stored, is_sound = f"{write}/{_PART}=true", F.col(REJECTION).isNull()
+            judged, counted = measured(rows, rows=F.count_if(is_sound))
+            judged.withColumn(_PART, is_sound).write.parquet(self._path(write), partitionBy=_PART)
+            for verdict in ("true", "false"):
+                storage.make_folder(self.spark, self._path(f"{write}/{_PART}={verdict}"))
+            vet(self._scan_as([f"{write}/{_PART}=false"], rows.schema).select(f"{REJECTION}.*"))
+            rows, count = rows.drop(REJECTION), counted.get["rows"]
+        else:
+            rows = self._conformed(rows)
+            stored, count = write, write_parquet(rows, self._path(write), "errorifexists")
+        self._commit(write, self._empty(rows.schema) | {"parts": {write: stored}})
         return count
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number. The first write creates the table."""
-        if not self.exists():
-            return self.replace(rows)
-        folder = self._next_folder("changes")
-        count = self._write_folder(rows, folder)
+    def append(self, rows: DataFrame, receipts: DataFrame | None = None) -> int:
+        """Add rows to an existing table without keys, and return their number.
+
+        ``receipts`` say where the rows came from, and are committed together with them.
+        """
+        if self.keys:
+            raise ValueError(f"The table at {self.location} has keys; merge rows into it.")
+        contents, write = self._contents(), self._next_write("changes")
+        count = write_parquet(self._conformed(rows), self._path(f"{write}/rows"), "errorifexists")
         if count:
-            storage.create_marker(self.spark, f"{folder}/{_MARKER}")
+            contents["parts"][write] = f"{write}/rows"
+        if receipts is not None and write_parquet(receipts, self._path(f"{write}/receipts")):
+            contents["receipts"].append(f"{write}/receipts")
+        self._commit(write, contents)
         return count
 
     def upsert(self, rows: DataFrame) -> int:
         """Let ``rows`` replace all stored rows with the same keys and return their number."""
         if not self.keys:
             raise ValueError(f"The table at {self.location} has no keys to merge by.")
-        count = self.append(rows)
-        if len(self.live_folders()) > self.max_changes:
-            self.replace(self.read())
-        return count
-
-    def _stored_keys(self) -> list[str]:
-        stored = self.spark.read.parquet(self.live_folders()[-1]).schema
-        return [field.name for field in stored if field.metadata.get(_IS_KEY)]
-
-    def _folders(self) -> list[str]:
-        names = storage.child_names(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if _VERSION.fullmatch(name)]
-
-    def _is_committed(self, folder: str) -> bool:
-        return storage.exists(self.spark, f"{folder}/{_MARKER}")
-
-    def _next_folder(self, kind: str) -> str:
-        numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders()]
-        return f"{self.location}/{max(numbers, default=0) + 1:08d}-{kind}"
-
-    def _read_folders(self, *folders: str) -> DataFrame:
-        return self.spark.read.load(list(folders), "parquet", self.schema)
-
-    def _write_folder(self, rows: DataFrame, folder: str) -> int:
-        if self.schema:
-            rows = conformed(rows, self.schema)
-        marked = [
-            column(name).alias(name, metadata={_IS_KEY: name in self.keys}) for name in rows.columns
-        ]
-        return write_parquet(rows.select(*marked), folder, mode="errorifexists")
+        rows, write = self._conformed(rows), self._next_write("changes")
+        contents = self._contents() if self.exists() else self._empty(rows.schema)
+        if not contents["parts"]:
+            return self._write_partitions(rows, write, contents)
+
+        touched = F.collect_set(self._part(contents))
+        arrived, figures = pinned_with(rows, rows=F.count("*"), touched=touched)
+        if figures["rows"]:
+            stored = self._scan(_folders_of(contents, figures["touched"]), contents)
+            unchanged = balanced_lookup(stored, arrived.select(*self.keys), self.keys, "left_anti")
+            self._write_partitions(unchanged.unionByName(arrived), write, contents)
+        release(arrived)
+        return figures["rows"]
+
+    def _write_partitions(self, rows: DataFrame, write: str, contents: dict) -> int:
+        """Commit ``rows`` as the whole new content of the partitions that they lie in."""
+        parted = rows.withColumn(_PART, self._part(contents)).hint("rebalance", _PART)
+        parted, written = measured(parted, rows=F.count("*"))
+        parted.write.parquet(self._path(write), partitionBy=_PART)
+        names = storage.child_names(self.spark, self._path(write))
+        parts = {name: f"{write}/{name}" for name in names if name.startswith(_PART)}
+        self._commit(write, contents | {"parts": contents["parts"] | parts})
+        return written.get["rows"]
+
+    def _part(self, contents: dict) -> Column:
+        return (self.partitioning or by_hash(*self.keys))(contents["buckets"])
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conformed(rows, self.schema) if self.schema else rows
+
+    def _empty(self, schema: StructType) -> dict:
+        layout = {"schema": schema.toNullable().jsonValue(), "parts": {}, "receipts": []}
+        return layout | {"buckets": shuffle_partitions(self.spark)}
+
+    def _contents(self) -> dict:
+        if not (write := self._newest_write()):
+            raise FileNotFoundError(f"There is no table at {self.location}.")
+        return json.loads(storage.read_text(self.spark, self._path(f"{write}/{_LISTING}")))
+
+    def _commit(self, write: str, contents: dict) -> None:
+        storage.write_text(self.spark, self._path(f"{write}/{_LISTING}"), json.dumps(contents))
+        storage.create_marker(self.spark, self._path(f"{write}/{_MARKER}"))
+
+    def _scan(self, folders: Iterable[str], contents: dict) -> DataFrame:
+        return self._scan_as(folders, StructType.fromJson(contents["schema"]))
+
+    def _scan_as(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        if paths := [self._path(folder) for folder in folders]:
+            return self.spark.read.load(paths, "parquet", schema)
+        return small_table(self.spark, schema.toDDL())
+
+    def _path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def _writes(self) -> list[str]:
+        return list(filter(_VERSION.fullmatch, storage.child_names(self.spark, self.location)))
+
+    def _newest_write(self) -> str | None:
+        for write in reversed(self._writes()):
+            if storage.exists(self.spark, self._path(f"{write}/{_MARKER}")):
+                return write
+        return None
+
+    def _next_write(self, kind: str) -> str:
+        numbers = [int(write.partition("-")[0]) for write in self._writes()]
+        return f"{max(numbers, default=0) + 1:08d}-{kind}"
+
+
+def _folders_of(contents: dict, parts: Iterable[int]) -> list[str]:
+    return list(filter(None, (contents["parts"].get(f"{_PART}={part}") for part in parts)))

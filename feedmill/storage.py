@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,32 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, failing if it is already there."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
+def file_status(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """The plain path of a file, given as an encoded URI, and its modification time in ms."""
+    file_system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return path.toString(), file_system.getFileStatus(path).getModificationTime()
+
+
 def remove_scratch(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this application made for intermediate results."""
     file_system, path = _resolve(spark, folder)

@@ -1,7 +1,7 @@
 """Streams that keep a keyed table current.
 
 Each is a streaming aggregation whose changed rows are upserted, so a batch costs as much as the
-rows it touches and not as much as the table. Aggregations combine rows before the shuffle, and
+partitions it touches, not as much as the table. Aggregations combine rows before the shuffle, and
 give the same result in any arrival order. Each job returns the table once the stream has ended.
 """
 
@@ -20,6 +20,7 @@ from feedmill.plans.sales.models import rejected_orders, staged_orders
 from feedmill.plans.sales.reports import TOTALS, priced
 from feedmill.running import cached
 from feedmill.sinks.lake import Lake
+from feedmill.sinks.versioned import Partitioning, by_days, by_hash
 from feedmill.streaming.runner import on_changes, run_streams
 
 # Seen record ids are kept in blocks of 2 ** 10 consecutive ones, which bounds a state entry.
@@ -40,7 +41,7 @@ def maintain_current_places(records: DataFrame, lake: Lake, every: str | None =
         records, RECORD_FIELDS, first_seen=F.min("scraped_at"), last_seen=F.max("scraped_at")
     )
     places = clean_places(current, keep=["first_seen", "last_seen"])
-    return _maintain(places, lake, "current_places", ["place_id"], every)
+    return _maintain(places, lake, "current_places", ["place_id"], by_hash("place_id"), every)
 
 
 def maintain_latest_observations(
@@ -51,7 +52,7 @@ def maintain_latest_observations(
     observations = wdi_observations(decode_wdi(responses), "fetched_at").where(present(*key))
     newest_response_first_record = ["fetched_at", "response_id", -F.col("record_no")]
     latest = latest_row(observations, key, newest_response_first_record, ["value", "fetched_at"])
-    return _maintain(latest, lake, "latest_observations", key, every)
+    return _maintain(latest, lake, "latest_observations", key, by_hash("country_code"), every)
 
 
 def maintain_hourly_ratings(records: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
@@ -64,12 +65,14 @@ def maintain_hourly_ratings(records: DataFrame, lake: Lake, every: str | None =
         "hourly_rating_blocks",
         "hour_start timestamp_ntz, block bigint, records int, rated int, rating_sum double",
         ["hour_start", "block"],
+        by_days("hour_start"),
     )
     hours = lake.versioned(
         "hourly_ratings",
         "hour_start timestamp_ntz, total_places bigint, places_with_rating bigint,"
         " average_rating double",
         ["hour_start"],
+        by_days("hour_start", 365),
     )
     entry = F.struct("record_id", finite(F.col("total_score")).alias("rating"))
     seen = records.groupBy(
@@ -86,8 +89,7 @@ def maintain_hourly_ratings(records: DataFrame, lake: Lake, every: str | None =
 
     def store(changed: DataFrame) -> None:
         if blocks.upsert(changed):
-            touched = blocks.last_write().select("hour_start").distinct()
-            per_hour = blocks.read().join(touched, "hour_start", "left_semi").groupBy("hour_start")
+            per_hour = blocks.last_write().groupBy("hour_start")
             hours.upsert(
                 per_hour.agg(
                     F.sum("records").alias("total_places"),
@@ -113,6 +115,7 @@ def maintain_daily_sales(
         "daily_sales",
         "order_date date, product_id string, sale_count bigint, units bigint, revenue bigint",
         key,
+        by_days("order_date", 28),
     )
     ordered = (
         staged_orders(raw_orders)
@@ -137,8 +140,13 @@ def maintain_daily_sales(
 
 
 def _maintain(
-    aggregation: DataFrame, lake: Lake, name: str, keys: list[str], every: str | None
+    aggregation: DataFrame,
+    lake: Lake,
+    name: str,
+    keys: list[str],
+    partitioning: Partitioning,
+    every: str | None,
 ) -> DataFrame:
-    table = lake.versioned(name, aggregation.schema.toNullable().toDDL(), keys)
+    table = lake.versioned(name, aggregation.schema.toNullable().toDDL(), keys, partitioning)
     run_streams(lake, {name: on_changes(aggregation, table.upsert)}, every)
     return table.ensure().read()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.running import together
+from feedmill.running import pinned, release, together
 from feedmill.sinks.lake import Lake
 from feedmill.sinks.versioned import VersionedTable
 from tests.support import assert_rows, frame, rows_of
@@ -30,8 +30,7 @@ def test_ensure_creates_a_typed_table_and_keeps_an_existing_one(spark, lake, tab
     assert rows_of(table.ensure().read()) == rows_of(lake.table("things")) == [("a", 1)]
 
 
-def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_time(spark, table):
-    table = replace(table, max_changes=3)
+def test_upserts_replace_all_rows_of_their_keys(spark, table):
     batches = [
         [("a", 1), ("a", 2), ("b", 1), (None, 1)],
         [("a", None), ("c", 1)],
@@ -40,15 +39,45 @@ def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_time(spark, ta
         [("d", 1)],
         [("b", 2)],
     ]
-    expected, live_counts = [], []
+    expected = []
     for batch in batches:
         assert table.upsert(frame(spark, SCHEMA, batch)) == len(batch)
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert_rows(VersionedTable(spark, table.location).read(), expected)
-        live_counts.append(len(table.live_folders()))
-    assert live_counts == [1, 2, 2, 3, 1, 2]
-    assert len(table.superseded_folders()) == 5
-    assert all(Path(folder).exists() for folder in table.superseded_folders())
+    superseded = table.superseded_folders()
+    assert superseded and all(Path(folder).exists() for folder in superseded)
+    assert not any(live.startswith(tuple(superseded)) for live in table.live_folders())
+
+
+def test_an_upsert_reads_and_rewrites_only_its_partition_however_many_came_before(spark, table):
+    table.upsert(frame(spark, SCHEMA, [(str(n), 0) for n in range(200)]))
+    original = set(table.live_folders())
+    (own_file,) = table.read_around(frame(spark, SCHEMA, [("7", 0)])).inputFiles()
+    others = [folder for folder in original if f"{folder}/" not in own_file]
+    assert len(others) == 7
+    contents = {part: part.read_bytes() for folder in others for part in Path(folder).glob("part-*")}
+    # The other partitions are made unreadable on purpose.
+    for part in contents:
+        part.write_bytes(b"not Parquet")
+    for value in range(1, 35):
+        table.upsert(frame(spark, SCHEMA, [("7", value)]))
+    for part, content in contents.items():
+        part.write_bytes(content)
+    assert original.intersection(table.live_folders()) == set(others)
+    assert_rows(table.read(), [(str(n), 34 * (n == 7)) for n in range(200)])
+
+
+def test_only_the_pinned_tables_of_this_application_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    own = pinned(given)
+    own_file = own.inputFiles()[0]
+    release(given, own.select("id"))
+    assert own.count() == 3
+    release(own, own)
+    assert not storage.exists(spark, own_file) and given.count() == 3
+    with pytest.raises(ValueError, match="scratch"):
+        storage.remove_scratch(spark, str(tmp_path / "input"))
 
 
 @pytest.mark.parametrize("write", [VersionedTable.upsert, VersionedTable.replace])
