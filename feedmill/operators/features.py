@@ -1,16 +1,18 @@
 """Columns defined by configuration: formulas and threshold bands."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple, TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import finite
 from feedmill.operators.columns import column
-from feedmill.running import log
-from feedmill.session import scoped_settings
+from feedmill.running import JOB_FAILURES, log
+from feedmill.storage import unique_name
+
+Result = TypeVar("Result")
 
 UNKNOWN = "Unknown"
 
@@ -34,27 +36,79 @@ class Band(NamedTuple):
     below: float = 0.0
 
 
-def add_formulas(rows: DataFrame, formulas: Iterable[Formula]) -> tuple[DataFrame, list[Formula]]:
+def add_formulas(
+    rows: DataFrame, formulas: Sequence[Formula], broken: Collection[int] = ()
+) -> tuple[DataFrame, list[Formula]]:
     """Apply formulas in order, and return the result with the formulas that failed.
 
     A later formula may read or overwrite an earlier target. An entry without a target or an
-    expression is skipped. An expression that Spark can't resolve gives a column of nulls, and a
-    result that isn't finite, such as that of a division by zero, is null in its row.
+    expression is skipped. An expression that Spark can't resolve, or whose position is listed as
+    ``broken``, gives a column of nulls. A result that isn't finite, such as that of a division by
+    zero, is null in its row.
     """
-    failed = []
-    for formula in formulas:
+    spark, failed = rows.sparkSession, []
+    if not any(formula.is_complete for formula in formulas):
+        return rows, failed
+    # In ANSI mode x / 0 would fail. An expression keeps the mode in which it was resolved, so the
+    # formulas are resolved in a session of their own, and the caller's settings stay as they are.
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    rows = _handed_to(lenient, rows)
+    for position, formula in enumerate(formulas):
         if not formula.is_complete:
             continue
-        try:
-            # An expression keeps the mode in which it was resolved; in ANSI mode x / 0 would fail.
-            with scoped_settings(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-                rows = rows.withColumn(formula.target, F.expr(formula.expression).cast("double"))
-        except AnalysisException as error:
-            log.warning("%s can't be evaluated: %s", formula, error.getCondition())
+        if position in broken or (applied := _applied(rows, formula)) is None:
             failed.append(formula)
-            rows = rows.withColumn(formula.target, F.lit(None).cast("double"))
-        rows = rows.withColumn(formula.target, finite(column(formula.target)))
-    return rows, failed
+            applied = rows.withColumn(formula.target, F.lit(None).cast("double"))
+        rows = applied.withColumn(formula.target, finite(column(formula.target)))
+    return _handed_to(spark, rows), failed
+
+
+def write_with_formulas(
+    rows: DataFrame, formulas: Sequence[Formula], write: Callable[[DataFrame], Result]
+) -> tuple[Result, list[Formula]]:
+    """Call ``write`` on the rows with their formula columns; give its result and what failed.
+
+    Some formulas fail only on a certain row. If the write fails, the first such formula is looked
+    for and given a column of nulls, and the write is repeated. Any other failure is raised.
+    """
+    broken = set()
+    while True:
+        enriched, failed = add_formulas(rows, formulas, broken)
+        try:
+            return write(enriched), failed
+        except JOB_FAILURES:
+            steps = (add_formulas(rows, formulas[:n], broken)[0] for n in range(len(formulas) + 1))
+            applied = next((n for n, step in enumerate(steps) if not _can_be_computed(step)), 0)
+            if not applied or applied - 1 in broken:
+                raise
+            log.warning("%s fails on some row.", formulas[applied - 1])
+            broken.add(applied - 1)
+
+
+def _applied(rows: DataFrame, formula: Formula) -> DataFrame | None:
+    try:
+        return rows.withColumn(formula.target, F.expr(formula.expression).cast("double"))
+    except AnalysisException as error:
+        log.warning("%s can't be evaluated: %s", formula, error.getCondition())
+        return None
+
+
+def _handed_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    name = unique_name("handover")
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
+def _can_be_computed(rows: DataFrame) -> bool:
+    try:
+        rows.write.format("noop").mode("overwrite").save()
+    except JOB_FAILURES:
+        return False
+    return True
 
 
 def band_label(value: Column, bands: Iterable[Band]) -> Column:

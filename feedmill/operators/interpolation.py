@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import column, record
-from feedmill.operators.joins import lookup
+from feedmill.operators.joins import balanced_lookup, pinned_for_lookup
 from feedmill.running import pinned
 
 
@@ -29,31 +29,39 @@ def interpolate_linear(
     if not columns:
         return rows
     by_range = [*([slices] if slices else []), *group, *order]
-    # The cuts come from a sample, so they are pinned for both readers to see the same ones.
+    values = [f"value_{n}" for n in range(len(columns))]
+    # The cuts come from a sample, so they are pinned for both readers to see the same ones. From
+    # here on the columns go by their position, so that none can be mistaken for a working column.
+    others = {name: f"other_{n}" for n, name in enumerate(rows.columns) if name not in columns}
+    stand_ins = {**others, **dict(zip(columns, values))}
     sliced = pinned(
         rows.repartitionByRange(*by_range)
         .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+        .select(
+            *[column(name).alias(stand_in) for name, stand_in in stand_ins.items()],
+            F.spark_partition_id().alias("_slice"),
+            F.monotonically_increasing_id().alias("_at"),
+        )
     )
-    piece = [*group, "_slice"]
+    series = [stand_ins[name] for name in group]
+    piece = [*series, "_slice"]
     forward, backward = scans(Window.partitionBy(*piece), "_at")
 
     neighbours, filled = {}, {}
-    for n, name in enumerate(columns):
-        value = column(name)
+    for n, name in enumerate(values):
+        value = F.col(name)
         known = F.when(value.isNotNull(), record(at=F.col("_at"), value=value))
         before, after = f"_before_{n}", f"_after_{n}"
         neighbours[before] = F.coalesce(F.last(known, True).over(forward), before)
         neighbours[after] = F.coalesce(F.last(known, True).over(backward), after)
         filled[name] = F.coalesce(value, _on_line(F.col(before), F.col(after), F.col("_at")))
 
-    # Only series that cross a cut have outside points, which makes two rows per slice at most.
-    outside = F.broadcast(_outside_points(sliced, group, columns))
+    outside = pinned_for_lookup(_outside_points(sliced, series, values))
     return (
-        lookup(sliced, outside, piece)
+        balanced_lookup(sliced, outside, piece)
         .withColumns(neighbours)
         .withColumns(filled)
-        .select(*map(column, rows.columns))
+        .select(*[F.col(stand_ins[name]).alias(name) for name in rows.columns])
     )
 
 

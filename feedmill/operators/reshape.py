@@ -1,11 +1,12 @@
 """Turning long observations into a wide table and back."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import column, present, record
+from feedmill.operators.columns import present, quoted
 from feedmill.running import DataError
 
 
@@ -54,10 +55,26 @@ def pivot_first(
     return rows.groupBy(*keys).agg(*cells) if cells else rows.select(*keys).distinct()
 
 
+def pack_first(
+    rows: DataFrame, keys: Sequence[str], label: str, value: str, order: str, labels: Sequence[str]
+) -> DataFrame:
+    """``pivot_first`` into one array, ``cells``, with a number or null for each of the labels.
+
+    The plan has the same size for any number of labels, and no label becomes a column name.
+    """
+    firsts = rows.groupBy(*keys, label).agg(F.min_by(value, order).alias(value))
+    found = F.map_from_entries(F.collect_list(F.struct(label, value))).alias("found")
+    wanted = F.from_json(F.lit(json.dumps(dict.fromkeys(labels))), "map<string, double>")
+    # The merged map starts with the wanted labels, in their order.
+    merged = F.map_values(F.map_zip_with(wanted, "found", lambda _, absent, cell: cell))
+    cells = F.slice(merged, 1, len(labels)).alias("cells")
+    return firsts.groupBy(*keys).agg(found).select(*keys, cells)
+
+
 def unpivot_numbers(
     wide: DataFrame, keys: Sequence[str], columns: Mapping[str, str], label: str, value: str
 ) -> DataFrame:
     """One row per wide row and entry of ``columns`` (label to column), null cells included."""
-    cells = [record(label=F.lit(text), value=column(name)) for text, name in columns.items()]
-    typed_cells = F.array(*cells).cast("array<struct<label: string, value: double>>")
-    return wide.select(*keys, F.inline(typed_cells).alias(label, value))
+    texts = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    cells = F.array(*map(quoted, columns.values())).cast("array<double>")
+    return wide.select(*keys, F.inline(F.arrays_zip(texts, cells)).alias(label, value))

@@ -24,7 +24,7 @@ def missing_values(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
     """The nulls per column of both typed panels, before any row is removed or filled."""
     found = panels.find_wdi_columns(wdi_raw)
     hdi = panels.widen_hdi(hdi_raw).drop(panels.SPELLING)
-    wdi = panels.widen_wdi(wdi_raw, found).drop(panels.SPELLING)
+    wdi = panels.unpacked(panels.pack_wdi(wdi_raw, list(found)), list(found.values()))
     indicator_of = {name: indicator for indicator, name in found.items()}
     return _by_feed(null_profile(hdi), null_profile(wdi, indicator_of))
 

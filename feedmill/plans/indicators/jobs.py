@@ -1,17 +1,18 @@
 """The indicator jobs, one per lake zone, and the refresh that chains them.
 
-Every zone is a folder of headed CSV. A job hands on what it has just stored, read back from
-there, so a chain of jobs can never pick up an earlier run's files.
+Every zone is a folder of headed CSV. A job hands on what it has just stored, so a chain of jobs can
+never pick up an earlier run's files. Within a refresh the rows go on as Parquet, which unlike such
+CSV can be split and pruned.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.columns import column
-from feedmill.operators.features import UNKNOWN, Formula, add_formulas
+from feedmill.operators.features import UNKNOWN, Formula, write_with_formulas
 from feedmill.operators.joins import (
     LEFT_ROWS,
     RIGHT_ROWS,
@@ -21,19 +22,37 @@ from feedmill.operators.joins import (
 )
 from feedmill.plans.indicators import panels, responses
 from feedmill.plans.indicators.rules import Rules
-from feedmill.running import JobResult, cached, finished, log, measured, pinned_with, together
-from feedmill.sinks.files import export_csv
+from feedmill.running import (
+    JobResult,
+    cached,
+    finished,
+    log,
+    measured,
+    pinned,
+    pinned_with,
+    release,
+    together,
+)
+from feedmill.sinks.files import export_csv, write_csv
 from feedmill.sinks.lake import Lake
 from feedmill.sources.csv import read_csv
 from feedmill.sources.inputs import with_line_numbers
 
 CURATED_TABLE = "indicators"
 
+# Writes rows under a zone and a name of a lake, and returns the rows to hand on and their number.
+Store = Callable[[DataFrame, Lake, str, str], tuple[DataFrame, int]]
+
 
 def _store(rows: DataFrame, lake: Lake, zone: str, name: str) -> tuple[DataFrame, int]:
     return export_csv(rows, lake.path(zone, name), keep_empty_text=True)
 
 
+def _store_and_pin(rows: DataFrame, lake: Lake, zone: str, name: str) -> tuple[DataFrame, int]:
+    stored = pinned(rows)
+    return stored, write_csv(stored, lake.path(zone, name))
+
+
 def read_panel(lake: Lake, zone: str, name: str) -> DataFrame:
     """A cleaned or merged panel from its CSV, whichever indicators its header names.
 
@@ -50,18 +69,20 @@ def _quarantine_responses(decoded: DataFrame, lake: Lake, feed: str) -> int:
     return lake.quarantine(f"{feed}_responses", unusable)
 
 
-def ingest_hdi(landed: DataFrame, lake: Lake) -> JobResult:
+def ingest_hdi(landed: DataFrame, lake: Lake, store: Store = _store) -> JobResult:
     """Decode landed HDI responses into ``raw/hdi``; the unusable ones are listed in quarantine."""
     with cached(responses.decode_hdi(landed)) as decoded:
         (stored, count), unusable = together(
             lake.spark,
-            lambda: _store(responses.hdi_observations(decoded), lake, "raw", "hdi"),
+            lambda: store(responses.hdi_observations(decoded), lake, "raw", "hdi"),
             lambda: _quarantine_responses(decoded, lake, "hdi"),
         )
     return finished("ingest_hdi", stored, rows=count, unusable_responses=unusable)
 
 
-def ingest_wdi(landed: DataFrame, countries: DataFrame | Sequence[str], lake: Lake) -> JobResult:
+def ingest_wdi(
+    landed: DataFrame, countries: DataFrame | Sequence[str], lake: Lake, store: Store = _store
+) -> JobResult:
     """Decode landed WDI pages into ``raw/wdi``, keeping the listed country codes.
 
     When no record could be parsed at all, the zone keeps what it had and the result is empty.
@@ -74,29 +95,29 @@ def ingest_wdi(landed: DataFrame, countries: DataFrame | Sequence[str], lake: La
             stored, count = observations.limit(0), 0
         else:
             tracked = keep_listed(observations, "country_code", countries)
-            stored, count = _store(tracked, lake, "raw", "wdi")
+            stored, count = store(tracked, lake, "raw", "wdi")
     return finished("ingest_wdi", stored, rows=count, unusable_responses=unusable)
 
 
-def _clean(wide: DataFrame, lake: Lake, feed: str, rules: Rules) -> JobResult:
-    """Store a cleaned panel. The nulls before and after are counted by the write itself."""
-    names = wide.drop(panels.SPELLING).columns
-    values = wide.drop(*panels.IDENTITY, panels.SPELLING).columns
-    rows = wide.withColumn("_was_null", F.array(*[column(name).isNull() for name in names]))
-    if rules.interpolates:
-        rows = panels.fill_gaps(rows, values)
-    rows, before = measured(
-        rows,
-        rows=F.count("*"),
-        nulls=F.struct(*[F.count_if(F.col("_was_null")[n]) for n in range(len(names))]),
-    )
-    if not rules.interpolates:
-        rows = rows.where(panels.is_complete(values))
-    rows, after = measured(
-        rows.select(*map(column, names)),
-        nulls=F.struct(*[F.count_if(column(name).isNull()) for name in names]),
-    )
-    stored, count = _store(rows, lake, "cleaned", feed)
+def _clean(
+    packed: DataFrame, values: Sequence[str], lake: Lake, feed: str, rules: Rules, store: Store
+) -> JobResult:
+    """Store a panel that has its ``cells`` and, if the rules interpolate, its ``filled`` ones.
+
+    The nulls before and after are counted by the write itself.
+    """
+    final = "filled" if rules.interpolates else "cells"
+    is_complete = F.col("year").isNotNull() & (F.size(F.array_compact("cells")) == len(values))
+    stays = F.lit(True) if rules.interpolates else is_complete
+
+    def nulls(cells: str) -> Column:
+        fields = [*panels.IDENTITY, *(f"{cells}[{place}]" for place in range(len(values)))]
+        return F.expr(f"array({', '.join(f'count(*) - count({field})' for field in fields)})")
+
+    rows, before = measured(packed, rows=F.count("*"), nulls=nulls("cells"))
+    rows, after = measured(rows.where(stays), nulls=nulls(final))
+    stored, count = store(panels.unpacked(rows, values, final), lake, "cleaned", feed)
+    names = [*panels.IDENTITY, *values]
     return finished(
         f"clean_{feed}",
         stored,
@@ -107,18 +128,34 @@ def _clean(wide: DataFrame, lake: Lake, feed: str, rules: Rules) -> JobResult:
     )
 
 
-def clean_hdi(hdi_raw: DataFrame, lake: Lake, rules: Rules = Rules()) -> JobResult:
+def clean_hdi(
+    hdi_raw: DataFrame, lake: Lake, rules: Rules = Rules(), store: Store = _store
+) -> JobResult:
     """Widen and type the raw HDI feed, deal with missing values and store ``cleaned/hdi``."""
-    return _clean(panels.widen_hdi(hdi_raw), lake, "hdi", rules)
+    values = list(panels.HDI_COLUMNS.values())
+    rows = panels.widen_hdi(hdi_raw).withColumn("cells", F.array(*values))
+    if rules.interpolates:
+        rows = panels.fill_gaps(rows, values).withColumn("filled", F.array(*values))
+    return _clean(rows, values, lake, "hdi", rules, store)
 
 
 def clean_wdi(
-    wdi_raw: DataFrame, lake: Lake, rules: Rules = Rules(), columns: Mapping[str, str] | None = None
+    wdi_raw: DataFrame,
+    lake: Lake,
+    rules: Rules = Rules(),
+    columns: Mapping[str, str] | None = None,
+    store: Store = _store,
 ) -> JobResult:
-    """The same for ``cleaned/wdi``; without ``columns``, for every indicator found in the feed."""
+    """The same for ``cleaned/wdi``; without ``columns``, for every indicator found in the feed.
+
+    The indicators get their columns only in the file, so they may have any number and any names.
+    """
     if columns is None:
         columns = panels.find_wdi_columns(wdi_raw)
-    return _clean(panels.widen_wdi(wdi_raw, columns), lake, "wdi", rules)
+    rows = panels.pack_wdi(wdi_raw, list(columns))
+    if rules.interpolates:
+        rows = panels.fill_packed_gaps(rows)
+    return _clean(rows, list(columns.values()), lake, "wdi", rules, store)
 
 
 def _checked_merge(aligned: DataFrame, lake: Lake, strict: bool) -> tuple[DataFrame, dict]:
@@ -153,13 +190,15 @@ def _publish(panel: DataFrame, lake: Lake) -> tuple[DataFrame, int]:
 
 def derive(merged: DataFrame, lake: Lake, formulas: Sequence[Formula]) -> JobResult:
     """Add the formulas' columns to a merged panel and publish it as the curated one."""
-    enriched, failed = add_formulas(merged, formulas)
     targets = [formula.target for formula in formulas if formula.is_complete]
-    enriched, counted = measured(
-        enriched, values=F.struct(*[F.count(column(target)) for target in targets])
-    )
-    stored, count = _publish(enriched, lake)
-    values = dict(zip(targets, counted.get["values"]))
+
+    def publish(enriched: DataFrame) -> tuple[DataFrame, int, dict]:
+        enriched, counted = measured(
+            enriched, values=F.struct(*[F.count(column(target)) for target in targets])
+        )
+        return *_publish(enriched, lake), dict(zip(targets, counted.get["values"]))
+
+    (stored, count, values), failed = write_with_formulas(merged, formulas, publish)
     return finished("derive", stored, rows=count, failed_formulas=failed, values=values)
 
 
@@ -186,8 +225,9 @@ def categorize_in_place(
 
 def _publish_curated(aligned: DataFrame, lake: Lake, rules: Rules) -> JobResult:
     merged, figures = _checked_merge(aligned, lake, rules.strict)
-    panel, failed = panels.with_features(merged, rules)
-    stored, _ = _publish(panel, lake)
+    (stored, _), failed = write_with_formulas(
+        merged, rules.formulas, lambda panel: _publish(panels.with_levels(panel, rules), lake)
+    )
     return finished("curate", stored, **figures, failed_formulas=failed)
 
 
@@ -211,8 +251,8 @@ def refresh(
     """
     hdi, wdi = together(
         lake.spark,
-        lambda: ingest_hdi(hdi_landed, lake),
-        lambda: ingest_wdi(wdi_landed, countries, lake),
+        lambda: ingest_hdi(hdi_landed, lake, _store_and_pin),
+        lambda: ingest_wdi(wdi_landed, countries, lake, _store_and_pin),
     )
     stages = {"raw_hdi": hdi.report, "raw_wdi": wdi.report}
     hdi_raw, wdi_raw = with_line_numbers(hdi.rows), with_line_numbers(wdi.rows)
@@ -221,11 +261,13 @@ def refresh(
         nothing = panels.curated_panel(hdi_raw.limit(0), wdi_raw.limit(0), rules)
         return finished("refresh", nothing, passed=False, stages=stages)
 
+    handed_on = [hdi.rows, wdi.rows]
     hdi, wdi = together(
         lake.spark,
-        lambda: clean_hdi(hdi_raw, lake, rules),
-        lambda: clean_wdi(wdi_raw, lake, rules, panels.WDI_COLUMNS),
+        lambda: clean_hdi(hdi_raw, lake, rules, _store_and_pin),
+        lambda: clean_wdi(wdi_raw, lake, rules, panels.WDI_COLUMNS, _store_and_pin),
     )
     curated = _publish_curated(panels.align_panels(hdi.rows, wdi.rows), lake, rules)
+    release(*handed_on, hdi.rows, wdi.rows)
     stages |= {"cleaned_hdi": hdi.report, "cleaned_wdi": wdi.report, "curated": curated.report}
     return finished("refresh", curated.rows, passed=True, stages=stages)

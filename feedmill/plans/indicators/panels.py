@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import decimal_number, finite, whole_number
 from feedmill.functions.text import normalize_key, trim_key
-from feedmill.operators.columns import column, has_column, present, with_computed
-from feedmill.operators.features import UNKNOWN, Formula, add_formulas, band_label
+from feedmill.operators.columns import column, has_column, present, quoted, with_computed
+from feedmill.operators.features import UNKNOWN, add_formulas, band_label
 from feedmill.operators.interpolation import interpolate_linear
-from feedmill.operators.joins import align, matched_once, repeated_keys
-from feedmill.operators.reshape import column_names, find_labels, pivot_first, unpivot_numbers
+from feedmill.operators.joins import align, keep_listed, matched_once, repeated_keys
+from feedmill.operators.reshape import (
+    column_names,
+    find_labels,
+    pack_first,
+    pivot_first,
+    unpivot_numbers,
+)
 from feedmill.plans.indicators.rules import Rules
 from feedmill.running import together
 
@@ -33,9 +39,17 @@ WDI_COLUMNS = {"FDI_Net_Inflows": "fdi_net_inflows", "GDP_Per_Capita": "gdp_per_
 SPELLING = "_spelling"
 
 
+def _usable(observations: DataFrame) -> DataFrame:
+    return observations.where(present(*IDENTITY, "indicator", "value"))
+
+
 def _widen(observations: DataFrame, value: Column, columns: Mapping[str, str]) -> DataFrame:
-    usable = observations.where(present(*IDENTITY, "indicator", "value"))
-    wide = pivot_first(usable, IDENTITY, "indicator", value, "line_no", columns)
+    usable = _usable(observations)
+    return _keyed(pivot_first(usable, IDENTITY, "indicator", value, "line_no", columns))
+
+
+def _keyed(wide: DataFrame) -> DataFrame:
+    """Type and normalise the keys of wide rows, and remember how they were spelled."""
     # Computed once per wide row; a later filter on the year would else parse it per observation.
     dated = with_computed(wide, _year=whole_number(F.col("year")))
     keys = {
@@ -64,15 +78,44 @@ def widen_hdi(hdi_raw: DataFrame) -> DataFrame:
     return _widen(hdi_long(hdi_raw), decimal_number(F.col("value")), HDI_COLUMNS)
 
 
-def widen_wdi(wdi_raw: DataFrame, columns: Mapping[str, str] = WDI_COLUMNS) -> DataFrame:
-    """The typed wide WDI panel for the given indicators, missing values included."""
-    return _widen(wdi_long(wdi_raw), F.col("value"), columns)
+def widen_wdi(wdi_raw: DataFrame) -> DataFrame:
+    """The typed wide WDI panel for the curated indicators, missing values included."""
+    return _widen(wdi_long(wdi_raw), F.col("value"), WDI_COLUMNS)
+
+
+def pack_wdi(wdi_raw: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """The typed WDI panel for any indicators, with their values in the array ``cells``."""
+    usable = _usable(wdi_long(wdi_raw))
+    return _keyed(pack_first(usable, IDENTITY, "indicator", "value", "line_no", indicators))
+
+
+def unpacked(packed: DataFrame, names: Sequence[str], cells: str = "cells") -> DataFrame:
+    """A packed panel with a column of the given name for each of its cells."""
+    named = [f"{cells}[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
+    return packed.select(*IDENTITY, cells).selectExpr(*IDENTITY, *named)
 
 
 def find_wdi_columns(wdi_raw: DataFrame) -> dict[str, str]:
     """Every indicator that has a usable observation, sorted, with a column name for it."""
-    usable = wdi_long(wdi_raw).where(present(*IDENTITY, "value"))
-    return column_names(find_labels(usable, "indicator"), taken=[*IDENTITY, SPELLING])
+    return column_names(find_labels(_usable(wdi_long(wdi_raw)), "indicator"), taken=IDENTITY)
+
+
+def narrowed(
+    raw_feed: DataFrame,
+    codes: DataFrame | Sequence[str] | None = None,
+    years: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The raw rows of either feed that cleaning would give one of these codes and years.
+
+    Filling gaps needs a country's other years, so give ``years`` only if rows are to be removed.
+    """
+    rows = raw_feed
+    if years is not None:
+        rows = rows.where(whole_number(F.col("year")).between(*years))
+    if codes is not None:
+        code = "country_iso_code" if has_column(rows, "country_iso_code") else "country_code"
+        rows = keep_listed(rows.withColumn("_code", normalize_key(F.col(code))), "_code", codes)
+    return rows.select(raw_feed.columns)
 
 
 def as_observations(panel: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -86,6 +129,19 @@ def fill_gaps(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     return interpolate_linear(wide, ["country_code"], order, columns)
 
 
+def fill_packed_gaps(packed: DataFrame) -> DataFrame:
+    """``fill_gaps`` in long form, one series per country and indicator: adds ``filled`` cells."""
+    long = packed.select(*IDENTITY, SPELLING, F.posexplode("cells").alias("place", "cell"))
+    order = [F.asc_nulls_last("year"), F.col(SPELLING)]
+    long = interpolate_linear(
+        long.withColumn("filled", F.col("cell")), ["country_code", "place"], order, ["filled"]
+    )
+    entries = F.sort_array(F.collect_list(F.struct("place", "cell", "filled")))
+    return long.groupBy(*IDENTITY, SPELLING).agg(
+        entries["cell"].alias("cells"), entries["filled"].alias("filled")
+    )
+
+
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether a wide row has a readable year and all the given values."""
     return present("year", *columns)
@@ -141,13 +197,7 @@ def with_levels(panel: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return panel.withColumn("hdi_level", band_label(value, rules.levels))
 
 
-def with_features(merged: DataFrame, rules: Rules = Rules()) -> tuple[DataFrame, list[Formula]]:
-    """The merged panel with its formula columns and level, and the formulas that failed."""
-    enriched, failed = add_formulas(merged, rules.formulas)
-    return with_levels(enriched, rules), failed
-
-
 def curated_panel(hdi_raw: DataFrame, wdi_raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The curated panel straight from the raw feeds: one row per country-year."""
-    panel, _ = with_features(matched_once(align_feeds(hdi_raw, wdi_raw, rules)), rules)
-    return panel
+    panel, _ = add_formulas(matched_once(align_feeds(hdi_raw, wdi_raw, rules)), rules.formulas)
+    return with_levels(panel, rules)

@@ -181,8 +181,9 @@ def report_detail_export(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = (2000, 2020)
 ) -> DataFrame:
     """Export the detail table for the tracked countries and read the files back."""
-    panel, codes = _curated(spark, data_dir), read_input(spark, data_dir, "tracked_countries")
-    return reports.export_details(panel, Lake.scratch(spark), codes=codes, years=years).rows
+    codes = read_input(spark, data_dir, "tracked_countries")
+    feeds = [panels.narrowed(feed, codes, years) for feed in _raw_feeds(spark, data_dir)]
+    return reports.export_details(panels.curated_panel(*feeds), Lake.scratch(spark)).rows
 
 
 def country_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

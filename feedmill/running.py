@@ -8,13 +8,18 @@ from dataclasses import dataclass
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feedmill.storage import remove_scratch, scratch_folder, unique_name
 
 log = logging.getLogger("feedmill")
 
+# What Spark raises when a query can't be planned or one of its tasks keeps failing.
+JOB_FAILURES = (PySparkException, Py4JJavaError)
+
 _PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 

@@ -1,5 +1,6 @@
 """The zones, reports and failure handling of the indicator jobs."""
 
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -74,6 +75,31 @@ def test_the_wide_file_has_a_sorted_column_for_every_indicator_found(feeds, lake
     ]
 
 
+def test_hundreds_of_indicators_with_any_names_are_interpolated(spark, lake):
+    names = ["_at", "_year", "_slice", "_spelling", "cells", "filled", *map(str, range(400))]
+    series = {"country_code": "A", "country_name": "Aland"}
+    rows = [{**series, "year": "2001", "indicator_name": "0", "value": 15.0}]
+    for name, (year, value) in product(names, [("2000", 10.0), ("2002", 20.0)]):
+        rows.append({**series, "year": year, "indicator_name": name, "value": value})
+    raw = input_frame(spark, "wdi_raw", rows)
+    result = jobs.clean_wdi(raw, lake, Rules(missing_values=INTERPOLATE))
+    assert result.rows.columns[3:] == sorted(names)
+    expected = [("A", "Aland", 2000 + n, *[10.0 + 5 * n] * len(names)) for n in range(3)]
+    assert_rows(result.rows, expected)
+    assert (result.report["nulls_before"]["_at"], result.report["nulls_after"]["_at"]) == (1, 0)
+
+
+def test_a_formula_that_fails_on_some_row_is_nulled_and_reported(spark, lake):
+    merged = frame(spark, "name string, x double", [("12", 1.0), ("Aland", 0.0)])
+    formulas = [Formula("a", "1 / x"), Formula("b", "to_number(name, '99')"), Formula("c", "a + 1")]
+    with patch.object(spark.conf, "set", side_effect=AssertionError("a setting was changed")):
+        result = jobs.derive(merged, lake, formulas)
+    assert result.report["failed_formulas"] == formulas[1:2]
+    assert_rows(result.rows.drop("name", "x"), [(1.0, None, 2.0), (None, None, None)])
+    with pytest.raises(Exception, match="lost"):
+        jobs.derive(merged.selectExpr("double(raise_error('lost')) AS x"), lake, formulas[:1])
+
+
 def test_integration_prepares_the_keys_of_files_from_elsewhere(lake, caplog):
     def store(feed: str, text: str) -> None:
         folder = Path(lake.path("cleaned", feed))
