@@ -14,10 +14,16 @@ from feedmill.running import JobResult, finished, log, pinned_with, together
 from feedmill.sinks.lake import Lake
 
 
-def store_runs(summaries: DataFrame, lake: Lake, now: datetime | None = None) -> int:
+def store_runs(
+    summaries: DataFrame,
+    lake: Lake,
+    now: datetime | None = None,
+    precedence: Sequence[str] = BY_LOAD_ID,
+) -> int:
     """Store each run's measures under its date and return how many dates changed.
 
-    A higher attempt replaces a lower one, never the reverse. A run without a mean stores nothing.
+    By default a higher attempt replaces a lower one, never the reverse. A run without a mean
+    stores nothing.
     """
     loads = summaries.select(
         F.col("attempt").cast("bigint").alias("load_id"),
@@ -25,7 +31,7 @@ def store_runs(summaries: DataFrame, lake: Lake, now: datetime | None = None) ->
         F.col("run_date").alias("metric_date"),
         *MEASURES,
     )
-    return merge_loads(loads, lake, BY_LOAD_ID)
+    return merge_loads(loads, lake, precedence)
 
 
 def update_daily_metrics(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.numbers import decimal_number
+from feedmill.functions.times import iso_date
 from feedmill.operators.columns import conformed
 from feedmill.sources import landed
 from feedmill.sources.csv import read_csv_by_header, with_file_order
@@ -63,6 +64,13 @@ _FILE_TABLES = ("place_files", "staged_files")
 # The tables that have one row per observation, in an order that matters.
 _FEED_TABLES = ("hdi_raw", "wdi_raw")
 
+_FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that a failure costs only one of them.
+    "maxBytesPerTrigger": 2**40,
+    # Spark would otherwise skip a file that arrives with a modification time over a week old.
+    "maxFileAge": "36500d",
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, which is one file or a folder of files."""
@@ -86,9 +94,9 @@ def read_location(
     if _is_parquet(location):
         return spark.read.schema(SCHEMAS[table]).parquet(location)
     if table == "place_files" and location.rstrip("/").endswith(".jsonl"):
-        return _as_uploads(landed.read_json_lines(spark, location), table)
+        return as_uploads(landed.read_json_lines(spark, location), table)
     if table in _FILE_TABLES:
-        return _as_uploads(landed.read_landed_files(spark, location, missing_ok), table)
+        return as_uploads(landed.read_landed_files(spark, location, missing_ok), table)
     if table in _FEED_TABLES:
         return _read_feed_csv(spark, location, table)
     rows = read_csv_by_header(spark, location, SCHEMAS[table], keep_empty_text=True)
@@ -96,14 +104,12 @@ def read_location(
 
 
 def stream_location(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read a Parquet table, or a folder of uploads, as a stream of its files."""
-    if table in _FILE_TABLES and not _is_parquet(location):
-        return _as_uploads(landed.stream_landed_files(spark, location), table)
+    """Read a Parquet table as a stream of its files."""
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"There is nothing to stream at {location}.")
     # A stream takes a folder or a pattern. The braces make a pattern that also fits one file.
     parent, slash, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**landed.FILE_STREAM_OPTIONS)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**_FILE_STREAM_OPTIONS)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
@@ -127,7 +133,11 @@ def _read_feed_csv(spark: SparkSession, location: str, table: str) -> DataFrame:
     return rows.withColumn("value", decimal_number(F.col("value"))) if table == "wdi_raw" else rows
 
 
-def _as_uploads(files: DataFrame, table: str) -> DataFrame:
-    """Plain uploads name no crawl run, so a day's uploads count as that day's only attempt."""
-    run = {"run_date": F.col("uploaded_at").cast("date"), "attempt": F.lit(1)}
-    return conformed(files.withColumns(run), SCHEMAS[table])
+def as_uploads(files: DataFrame, table: str) -> DataFrame:
+    """Plain files as a table of uploads, each the first attempt of its date.
+
+    That date is the one that a folder on its path is named for, or else the day of the upload.
+    """
+    folder = F.regexp_extract("object_name", r"(?:^|/)(\d{4}-\d\d-\d\d)/", 1)
+    run_date = F.coalesce(iso_date(folder), F.col("uploaded_at").cast("date"))
+    return conformed(files.withColumns({"run_date": run_date, "attempt": F.lit(1)}), SCHEMAS[table])

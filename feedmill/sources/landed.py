@@ -1,28 +1,29 @@
 """A folder of uploaded files as a table with one row per file, the shape the file jobs take."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.text import is_blank, without_byte_order_mark
 from feedmill.functions.times import as_utc
 from feedmill.operators.columns import small_table
-
-FILE_STREAM_OPTIONS = {
-    # A backlog is worked off in batches of this size, so that a failure costs only one of them.
-    "maxBytesPerTrigger": 2**40,
-    # Spark would otherwise skip a file that arrives with a modification time over a week old.
-    "maxFileAge": "36500d",
-}
+from feedmill.operators.joins import balanced_lookup
+from feedmill.running import pinned, pinned_with, release
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _file_id() -> Column:
+    """An upload's identity. A second upload to a path has another time, and so another id."""
+    return F.xxhash64("path", "modificationTime").alias("file_id")
+
+
 def _as_landed(files: DataFrame, root: str) -> DataFrame:
     prefix = F.lit(storage.qualified(files.sparkSession, root).rstrip("/") + "/")
     path = F.col("path")
     return files.select(
-        F.xxhash64(path, "modificationTime").alias("file_id"),
+        _file_id(),
         F.when(path.startswith(prefix), F.substr(path, F.length(prefix) + 1))
         .otherwise(F.substring_index(path, "/", -1))
         .alias("object_name"),
@@ -59,7 +60,38 @@ def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def stream_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The same rows as a stream, one for each path that appears below ``root``."""
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, recursiveFileLookup=True)
-    return _as_landed(reader.load(root, "binaryFile", _BINARY_FILE), root)
+def read_new_uploads(spark: SparkSession, root: str, seen: DataFrame) -> tuple[DataFrame, int]:
+    """Pin and count the files below ``root``, empty ones too, whose ``file_id`` isn't ``seen``.
+
+    A file stream remembers only paths, and would miss a second upload under a known name. No file
+    that is older than all the new ones is opened.
+    """
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    listed = pinned(files.select(_file_id(), "modificationTime", "_metadata.file_path"))
+    seen = seen.select("file_id")
+    unseen = listed.join(seen, "file_id", "left_anti")
+    (oldest,) = unseen.agg(F.unix_millis(F.min("modificationTime"))).first()
+    recent = files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest)))
+    uploads = _as_landed(recent.unionByName(_empty_files(files, listed)), root)
+    release(listed)
+    new = balanced_lookup(uploads, seen, ["file_id"], "left_anti")
+    new, figures = pinned_with(new, uploads=F.count("*"))
+    return new, figures["uploads"]
+
+
+def _empty_files(files: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The files that Spark lists but leaves out of a scan, because they have no bytes."""
+    spark = files.sparkSession
+    uris = spark.createDataFrame(pa.table({"file_path": pa.array(files.inputFiles(), pa.string())}))
+    # The listing and the scan spell an empty authority differently.
+    place = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/")).alias("uri")
+    # Part of the listing that Spark already holds here.
+    skipped = uris.select(place).subtract(scanned.select(place)).collect()
+    statuses = [storage.file_status(spark, row.uri) for row in skipped]
+    found = pa.array(statuses, pa.struct({"path": pa.string(), "millis": pa.int64()}))
+    return spark.createDataFrame(pa.Table.from_struct_array(found)).select(
+        "path",
+        F.timestamp_millis("millis").alias("modificationTime"),
+        F.lit(0).alias("length"),
+        F.lit(b"").alias("content"),
+    )

@@ -10,18 +10,21 @@ A marker under ``ledger/batches`` follows the three, and readers see no batch be
 Uploads are never moved or removed. The ledger says which of them a retention policy may expire.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.columns import conformed, small_table
-from feedmill.plans.reviews.flatten import flatten_reviews, route_files
-from feedmill.running import cached, log, together
+from feedmill.plans.metrics.jobs import store_runs
+from feedmill.plans.metrics.scores import run_summaries
+from feedmill.plans.metrics.table import BY_CLOCK, metrics_table
+from feedmill.plans.reviews.flatten import RAW_ZONE, flatten_reviews, route_files
+from feedmill.running import JobResult, cached, finished, log, release, together
 from feedmill.sinks.files import write_csv, write_parquet
 from feedmill.sinks.lake import Lake
 from feedmill.sources.csv import read_csv
+from feedmill.sources.inputs import as_uploads
+from feedmill.sources.landed import read_new_uploads
 from feedmill.streaming.runner import run_streams
 
 _STAGING, _ARCHIVE, _LEDGER = "staging/reviews", "processed/files", "ledger/files"
@@ -45,29 +48,68 @@ def stage_arriving_files(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staging, archive, ledger = (lake.path(name, f"batch={batch_id}") for name in _SCHEMAS)
-        marker = lake.path(_MARKERS, f"{batch_id:010d}")
-        if storage.exists(lake.spark, marker):
-            return
-        with cached(route_files(batch)) as routed:
-            counts = dict(routed.groupBy("status").count().collect())
-            writes = [partial(write_parquet, conformed(routed, _SCHEMAS[_LEDGER]), ledger)]
-            if "archived" in counts:
-                archived = routed.where(F.col("status") == "archived")
-                reviews = flatten_reviews(archived, "file_id", "staging_name")
-                folders = ["staging_name", "file_id"] if folder_per_file else []
-                writes += [
-                    partial(write_csv, reviews, staging, folder_per=folders),
-                    partial(write_parquet, conformed(archived, _SCHEMAS[_ARCHIVE]), archive),
-                ]
-            together(batch.sparkSession, *writes)
-        storage.create_marker(lake.spark, marker)
-        report = log.warning if "failed" in counts else log.info
-        report("Files of batch %d by status: %s", batch_id, counts)
+        if not storage.exists(lake.spark, _marker(lake, batch_id)):
+            _stage_batch(batch, batch_id, lake, folder_per_file)
 
     run_streams(lake, {"arriving_files": files.writeStream.foreachBatch(process)}, every)
 
 
+def process_upload_folder(root: str, lake: Lake, folder_per_file: bool = False) -> JobResult:
+    """Stage the reviews and update the daily metric for the plain files that the ledger lacks.
+
+    An upload is known by its path and modification time, so a reused name is a new upload and a
+    file left lying is not. A date's new uploads are its whole snapshot: a rerun replaces the
+    date's metric and never adds to it. So let a crawl finish landing before this runs.
+    """
+    new, count = read_new_uploads(lake.spark, root, file_ledger(lake))
+    metrics_table(lake).ensure()
+    statuses, dates = {}, 0
+    if count:
+        done = storage.child_names(lake.spark, lake.path(_MARKERS))
+        uploads = as_uploads(new, "place_files")
+        crawled = uploads.where(F.col("object_name").startswith(RAW_ZONE))
+        dates = store_runs(run_summaries(crawled), lake, precedence=BY_CLOCK)
+        # Staging comes last because its marker is what makes the uploads known.
+        statuses = _stage_batch(uploads, int(done[-1]) + 1 if done else 0, lake, folder_per_file)
+    release(new)
+    return finished(
+        "process_upload_folder", file_ledger(lake), uploads=count, **statuses, dates_stored=dates
+    )
+
+
+def watch_upload_folder(root: str, lake: Lake, every: str, folder_per_file: bool = False) -> None:
+    """Run ``process_upload_folder`` at an interval such as '1 minute' until it is stopped."""
+    clock = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = clock.writeStream.foreachBatch(
+        lambda *_: process_upload_folder(root, lake, folder_per_file)
+    )
+    run_streams(lake, {"upload_folder": writer}, every)
+
+
+def _marker(lake: Lake, batch_id: int) -> str:
+    return lake.path(_MARKERS, f"{batch_id:010d}")
+
+
+def _stage_batch(files: DataFrame, batch_id: int, lake: Lake, folder_per_file: bool) -> dict:
+    """Write one batch's outputs and its marker, and return how many files had each status."""
+    staging, archive, ledger = (lake.path(name, f"batch={batch_id}") for name in _SCHEMAS)
+    with cached(route_files(files)) as routed:
+        counts = dict(routed.groupBy("status").count().collect())
+        archived = routed.where(F.col("status") == "archived")
+        reviews = flatten_reviews(archived, "file_id", "staging_name")
+        folders = ["staging_name", "file_id"] if folder_per_file else []
+        together(
+            files.sparkSession,
+            lambda: write_parquet(conformed(routed, _SCHEMAS[_LEDGER]), ledger),
+            lambda: write_csv(reviews, staging, folder_per=folders),
+            lambda: write_parquet(conformed(archived, _SCHEMAS[_ARCHIVE]), archive),
+        )
+    storage.create_marker(lake.spark, _marker(lake, batch_id))
+    report = log.warning if "failed" in counts else log.info
+    report("Files of batch %d by status: %s", batch_id, counts)
+    return counts
+
+
 def staged_reviews(lake: Lake) -> DataFrame:
     """Every review that has been staged."""
     return _read_output(lake, _STAGING)

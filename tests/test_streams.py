@@ -1,16 +1,19 @@
 """Streams give the batch answer whatever the arrival order, and across stops and restarts."""
 
+import json
+import os
 import random
 import threading
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from feedmill.plans.metrics.sql import DAILY_MEASURES
-from feedmill.plans.metrics.table import MEASURES
+from feedmill.plans.metrics.table import MEASURES, stored_metrics
 from feedmill.plans.reviews.jobs import load_flattened_reviews
-from feedmill.sources.inputs import read_input, stream_input, stream_location
+from feedmill.sources.inputs import read_input, stream_input
 from feedmill.streaming import arrivals, sql, tables
 from feedmill.streaming.runner import run_streams
 from tests.awkward_inputs import TABLES
@@ -105,8 +108,7 @@ def test_real_uploads_are_staged_archived_and_loaded(spark, lake, tmp_path, stop
         (store / name).write_text(text)
 
     def catch_up():
-        files = stream_location(spark, str(store), "place_files")
-        arrivals.stage_arriving_files(files, lake, folder_per_file=True)
+        arrivals.process_upload_folder(str(store), lake, folder_per_file=True)
 
     def load() -> int:
         return load_flattened_reviews(arrivals.staged_reviews(lake), lake).report["appended"]
@@ -135,6 +137,35 @@ def test_real_uploads_are_staged_archived_and_loaded(spark, lake, tmp_path, stop
     )
 
 
+def test_every_upload_to_a_reused_name_counts_and_a_rerun_replaces_its_date(lake, tmp_path):
+    day = tmp_path / "a store" / "raw" / "2025-03-01"
+    day.mkdir(parents=True)
+
+    def after(second: int, **scores: int | None) -> tuple:
+        for name, score in scores.items():
+            upload = day / f"{name} 100%.json"
+            upload.write_text(json.dumps([{"totalScore": score, "reviews": [{}]}]) if score else "")
+            os.utime(upload, (second, second))
+        result = arrivals.process_upload_folder(str(tmp_path / "a store"), lake)
+        (metric,) = rows_of(stored_metrics(lake).select("metric_date", *MEASURES[:2]))
+        assert metric[0] == date(2025, 3, 1)
+        return result.report["uploads"], result.rows.count(), *metric[1:]
+
+    assert after(100, a=4, b=5, empty=None) == (3, 3, 4.5, 2)
+    assert after(200) == (0, 3, 4.5, 2)
+    assert after(50, a=4) == (1, 4, 4.0, 1)
+    assert after(400, empty=None) == (1, 5, 4.0, 1)
+    assert arrivals.staged_reviews(lake).count() == 3
+
+
+def test_a_watched_folder_is_processed_again_and_again(lake):
+    runs = [None, None, OSError("enough")]
+    with patch.object(arrivals, "process_upload_folder", side_effect=runs) as process:
+        with pytest.raises(Exception, match="enough"):
+            arrivals.watch_upload_folder("store", lake, "10 milliseconds")
+    assert process.call_count == 3
+
+
 def test_a_mistyped_location_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_input(spark, str(tmp_path), "raw_orders")
