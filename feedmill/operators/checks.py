@@ -2,16 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import quoted, record, stack
+from feedmill.operators.columns import quoted, record, small_table, stack
 from feedmill.operators.joins import balanced_lookup, lookup
-from feedmill.running import pinned
+from feedmill.running import JOB_FAILURES, DataError, pinned, together
 
 Models = Mapping[str, DataFrame]
 
+_REPORT = (
+    "model string, column_name string, check_kind string, failures bigint, status string,"
+    " problem string"
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -70,7 +76,43 @@ class Relationship:
         return lookup(counts, parents.distinct(), [self.column], "left_anti")
 
 
-Check = Rule | Unique | Relationship
+@dataclass(frozen=True)
+class Query:
+    """A Spark SQL query, which names models as tables, may return no row."""
+
+    model: str
+    column: str
+    statement: str
+    kind = "custom"
+
+    def violations(self, models: Models) -> DataFrame:
+        """The query's rows. As a subquery it can only read, and it leaves no view behind."""
+        tables = {f"model_{n}": rows for n, rows in enumerate(models.values())}
+        named = ", ".join(f"{quoted(name)} AS (TABLE {{{t}}})" for name, t in zip(models, tables))
+        query = self.statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        spark = models[self.model].sparkSession
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{query}\n)", **tables)
+
+    def failures(self, models: Models) -> DataFrame:
+        """One row with the number of rows returned."""
+        return self.violations(models).agg(F.count("*").alias("failures"))
+
+
+@dataclass(frozen=True)
+class Unusable:
+    """A test that was declared in a way that can't be run."""
+
+    model: str
+    column: str
+    kind: str
+    problem: str
+
+    def failures(self, models: Models) -> DataFrame:
+        """Always raises the problem."""
+        raise DataError(self.problem)
+
+
+Check = Rule | Unique | Relationship | Query | Unusable
 
 
 def not_null(model: str, column: str) -> Rule:
@@ -132,6 +174,27 @@ def check_report(checks: Sequence[Check], models: Models) -> DataFrame:
     return stack(parts).select(F.inline("lines")).withColumn("status", status)
 
 
+def run_checks(checks: Sequence[Check], models: Models) -> DataFrame:
+    """Run the ``check_report`` now. A check that can't run has status 'error' and a ``problem``.
+
+    The checks run as one query. Only if that fails does each run by itself, to find the culprits.
+    """
+    spark = next(iter(models.values())).sparkSession
+
+    def lines(group: Sequence[Check]) -> list[tuple]:
+        try:
+            return [(*line, None) for line in check_report(group, models).collect()]
+        except KeyError as error:
+            problem = f"There is no model called {error.args[0]}."
+        except (DataError, *JOB_FAILURES) as error:
+            problem = str(error).strip().splitlines()[0]
+        if len(group) > 1:
+            return sum(together(spark, *[partial(lines, [check]) for check in group]), [])
+        return [(group[0].model, group[0].column, group[0].kind, None, "error", problem)]
+
+    return small_table(spark, _REPORT, lines(checks) if checks else [])
+
+
 def _rules_by_model(checks: Sequence[Check]) -> dict[str, list[Rule]]:
     grouped = {}
     for check in checks:

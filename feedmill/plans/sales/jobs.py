@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.operators.checks import Check, check_report
+from feedmill.operators.checks import Check, run_checks
 from feedmill.operators.columns import conformed, stack
 from feedmill.operators.profile import column_profile
 from feedmill.plans.sales import models
-from feedmill.running import DataError, JobResult, finished, log, measured, together
+from feedmill.running import DataError, JobResult, finished, log, together
 from feedmill.sinks.lake import Lake
 from feedmill.sources.csv import read_csv, read_csv_by_header
 from feedmill.sources.inputs import OPTIONAL_IN_CSV, SCHEMAS
@@ -50,16 +50,16 @@ def load_seeds(folder: str, lake: Lake, schemas: Mapping[str, str] = SCHEMAS) ->
 
 def publish_staged_orders(raw_orders: DataFrame, lake: Lake, strict: bool = False) -> JobResult:
     """Replace ``stg_orders``. Unreadable orders are quarantined; with ``strict`` they stop it."""
-    quarantine = partial(lake.quarantine, "orders", models.rejected_orders(raw_orders))
-    publish = partial(lake.replace_table, "stg_orders", models.staged_orders(raw_orders))
-    if not strict:
-        rejected, count = together(lake.spark, quarantine, publish)
-    elif rejected := quarantine():
-        raise DataError(f"{rejected} orders are unreadable; see {lake.path('quarantine/orders')}.")
-    else:
-        count = publish()
-    stored = lake.table("stg_orders")
-    return finished("publish_staged_orders", stored, rows=count, rejected=rejected)
+    report = {}
+
+    def quarantine(orders: DataFrame) -> None:
+        report["rejected"] = count = lake.quarantine("orders", orders)
+        if strict and count:
+            raise DataError(f"{count} orders are unreadable; see {lake.path('quarantine/orders')}.")
+
+    judged = models.staged_or_rejected_orders(raw_orders)
+    count = lake.replace_table("stg_orders", judged, vet=quarantine)
+    return finished("publish_staged_orders", lake.table("stg_orders"), rows=count, **report)
 
 
 def publish_customers(raw_customers: DataFrame, lake: Lake) -> JobResult:
@@ -99,30 +99,32 @@ def publish_views(raw_tables: Mapping[str, DataFrame]) -> None:
 def check_marts(
     lake: Lake,
     checks: Sequence[Check] = models.CHECKS,
-    marts: Mapping[str, DataFrame] | None = None,
+    tables: Mapping[str, DataFrame] | None = None,
 ) -> JobResult:
-    """Run every check, by default on the stored marts, and store the ``check_report`` table.
+    """Run every check, by default on the lake's tables, and store the ``check_report`` table.
 
-    Failures remove no rows and raise no error; the report's ``passed`` is the overall verdict.
+    A check that fails or can't run removes no rows and stops no other. The job's report says why
+    any couldn't run, and its ``passed`` is the overall verdict.
     """
-    marts = marts or {name: lake.table(name) for name in MARTS}
-    report, counted = measured(
-        check_report(checks, marts), failed=F.count_if(F.col("status") == "fail")
-    )
-    count = lake.replace_table("check_report", report)
-    failed = counted.get["failed"]
-    if failed:
-        log.warning("%d of %d data tests failed.", failed, count)
-    return finished(
-        "check_marts", lake.table("check_report"), checks=count, failed=failed, passed=not failed
-    )
+    tables = tables or {name: lake.table(name) for name in lake.table_names()}
+    if not tables:
+        raise FileNotFoundError(f"There are no tables to test in {lake.root}.")
+    report = run_checks(checks, tables)
+    lake.replace_table("check_report", report.drop("problem"))
+    unmet = report.where(F.col("status") != "pass").collect()
+    figures = {"checks": len(checks), "failed": len(unmet), "passed": not unmet}
+    if problems := {".".join(line[:3]): line.problem for line in unmet if line.problem}:
+        figures["problems"] = problems
+    if unmet:
+        log.warning("%d of %d data tests failed or couldn't run.", len(unmet), len(checks))
+    return finished("check_marts", lake.table("check_report"), **figures)
 
 
 def rebuild(raw_tables: Mapping[str, DataFrame], lake: Lake, strict: bool = False) -> JobResult:
     """Load the raw tables, build the marts and test them. The result is the fact."""
     loaded = load_tables(raw_tables, lake)
     built = build_marts(lake, strict)
-    tested = check_marts(lake)
+    tested = check_marts(lake, tables={name: lake.table(name) for name in MARTS})
     return finished(
         "rebuild", built.rows, load=loaded.report, build=built.report, test=tested.report
     )

@@ -9,6 +9,7 @@ from feedmill.functions.times import iso_date
 from feedmill.operators.checks import Relationship, Rule, Unique, not_null
 from feedmill.operators.columns import present, record, with_computed
 from feedmill.operators.joins import balanced_lookup
+from feedmill.sinks.versioned import REJECTION
 
 NOT_POSITIVE = "total_amount <= 0"
 
@@ -48,6 +49,12 @@ def staged_orders(raw_orders: DataFrame, *keep: str) -> DataFrame:
     return accepted.select("order_id", "customer_id", "product_id", "typed.*", *keep)
 
 
+def staged_or_rejected_orders(raw_orders: DataFrame) -> DataFrame:
+    """Every order typed, with its raw row as the ``rejection`` if staging leaves it out."""
+    rejection = F.when(_is_rejected(), F.struct(*raw_orders.columns)).alias(REJECTION)
+    return _typed(raw_orders).select("order_id", "customer_id", "product_id", "typed.*", rejection)
+
+
 def judged_orders(raw_orders: DataFrame) -> DataFrame:
     """The raw orders as they are, with ``is_rejected`` for those that staging leaves out."""
     return _typed(raw_orders).withColumn("is_rejected", _is_rejected()).drop("typed")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 from feedmill.operators.checks import Check, Rule, offending_rows, repeated_values
 from feedmill.operators.sketches import frequent_values
 from feedmill.plans.sales import incremental, jobs, models, recommendations, reports
+from feedmill.running import pinned, release
 from feedmill.sinks.lake import Lake
+from feedmill.sources.declarations import read_checks
 from feedmill.sources.inputs import read_input
 
+EXAMPLE_TESTS = str(Path(__file__).with_name("example_tests") / "tests.yml")
+
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_input(spark, data_dir, name) for name in jobs.RAW_TABLES}
@@ -82,7 +87,24 @@ def order_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marts_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of each declared data test."""
-    return jobs.check_marts(Lake.scratch(spark), marts=_marts(spark, data_dir)).rows
+    marts = _marts(spark, data_dir)
+    marts["fact_sales"] = pinned(marts["fact_sales"])
+    report = jobs.check_marts(Lake.scratch(spark), tables=marts).rows
+    release(marts["fact_sales"])
+    return report
+
+
+def declared_tests_job(
+    spark: SparkSession, data_dir: str, declaration: str = EXAMPLE_TESTS
+) -> DataFrame:
+    """Run the tests of a YAML file on the raw tables and the models, and report on each."""
+    tables = _raw_tables(spark, data_dir)
+    tables["stg_orders"] = pinned(models.staged_orders(tables["raw_orders"]))
+    tables["dim_customers"] = models.customer_dimension(tables["raw_customers"])
+    tables["fact_sales"] = models.sales_fact(tables["stg_orders"], tables["raw_products"])
+    report = jobs.check_marts(Lake.scratch(spark), read_checks(declaration), tables).rows
+    release(tables["stg_orders"])
+    return report
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark import TaskContext
 
+from feedmill import commands
 from feedmill.plans.sales import incremental, jobs, queries, sql
 from feedmill.running import DataError
 from feedmill.sinks.files import write_csv
 from feedmill.sources.inputs import read_input
-from tests.support import assert_matches_sql, assert_rows, input_frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, input_frame, rows_of
 
 
 @pytest.fixture
@@ -107,14 +108,51 @@ def test_merges_apply_corrections_once_and_survive_a_stop(spark, lake, stop_at_n
         merge(9)
     assert amounts() == [(1, 10), (2, 10), (3, 10), (4, 10)]
 
-    # Of the stored orders, only the one with the latest load time is read again.
-    assert merge(9) == {"merged": 3, "quarantined": 2}
+    assert merge(9) == {"merged": 2, "quarantined": 2}
     for before_day in (9, 3):
-        merge(before_day)
+        assert merge(before_day) == {"merged": 0, "quarantined": 0}
         assert amounts() == [(1, 35), (3, 10), (4, 10)]
     assert_rows(incremental.unmerged_orders(lake).read().select("order_id"), [(3,), (None,)])
 
 
+def test_rows_that_land_behind_the_last_merge_are_merged_or_quarantined(spark, lake):
+    products = input_frame(spark, "raw_products", [{"product_id": "p1", "price": 5}])
+    loaded = [order(1, day=2), order(2, quantity="9", day=5)]
+    slow_loader = [order(3, day=2), order(2, day=1), order(4, quantity="two", day=1)]
+    for orders in (loaded, loaded + slow_loader):
+        table = input_frame(spark, "raw_orders", orders)
+        result = incremental.merge_new_orders(table, products, lake)
+    assert result.report == {"merged": 2, "quarantined": 1}
+    assert_rows(result.rows.select("order_id", "total_amount"), [(1, 10), (2, 45), (3, 10)])
+
+
+def test_declared_tests_that_fail_or_cannot_run_stop_no_others(spark, lake, tmp_path):
+    lake.replace_table("things", frame(spark, "n string", zip(["1", "1", "{x}", None])))
+    (tmp_path / "braces.sql").write_text("WITH t AS (TABLE things) SELECT * FROM t WHERE n = '{x}';")
+    (tmp_path / "raises.sql").write_text("SELECT * FROM things WHERE int(n) > 0")
+    (tmp_path / "writes.sql").write_text(f"DROP TABLE {lake.catalog_name('things')}")
+    tests = {
+        "not_null": (1, "fail"),
+        "unique": (1, "fail"),
+        """{relationships: {to: "ref('things')", field: n}}""": (0, "pass"),
+        "{relationships: {to: absent, field: n}}": (None, "error"),
+        "relationships": (None, "error"),
+        "{custom: {file: braces.sql}}": (1, "fail"),
+        "{custom: {file: raises.sql}}": (None, "error"),
+        "{custom: {file: writes.sql}}": (None, "error"),
+        "{custom: {file: absent.sql}}": (None, "error"),
+        "sorted": (None, "error"),
+    }
+    declaration = tmp_path / "tests.yml"
+    declaration.write_text(
+        f"models: [{{name: things, columns: [{{name: n, tests: [{', '.join(tests)}]}}]}}]"
+    )
+    result = commands.check_marts(lake, str(declaration))
+    assert rows_of(result.rows.select("failures", "status")) == list(tests.values())
+    assert not result.report["passed"] and "no kind" in result.report["problems"]["things.n.sorted"]
+    assert spark.table(lake.catalog_name("things")).count() == 4
+
+
 def test_other_cut_offs_give_the_same_fact(spark, awkward_dir):
     cut_offs = [datetime(2020, 1, 1), datetime(2024, 2, 1), datetime(2024, 11, 15)]
     fact = queries.fact_sales_incremental(spark, awkward_dir, cut_offs)
