@@ -39,6 +39,7 @@ _OPTIONS = {
     "seeds": {"metavar": "LOCATION", "help": "a folder of <table>.csv files"},
     "statement": {"help": "Spark SQL that names the lake's tables"},
     "strict": {"action": "store_true", "help": "stop at unreadable rows, not just quarantine them"},
+    "tests": {"metavar": "FILE", "help": "a YAML file of tests; by default those of the marts"},
     "word": {"help": "keep the category texts that contain this"},
     "years": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the years to keep"},
 }

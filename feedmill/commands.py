@@ -13,14 +13,18 @@ from feedmill.plans.indicators.rules import Rules
 from feedmill.plans.metrics import jobs as metric_jobs
 from feedmill.plans.metrics import table as metric_table
 from feedmill.plans.places import jobs as place_jobs
+from feedmill.plans.places import snapshots
 from feedmill.plans.places.ranking import ordered_ranking
+from feedmill.plans.reviews import history
 from feedmill.plans.reviews import jobs as review_jobs
 from feedmill.plans.reviews.flatten import with_reviews
 from feedmill.plans.sales import incremental
 from feedmill.plans.sales import jobs as sales_jobs
+from feedmill.plans.sales.models import CHECKS
 from feedmill.registry import QUERIES
 from feedmill.running import DataError, JobResult, finished
 from feedmill.sinks.lake import Lake
+from feedmill.sources.declarations import read_checks
 from feedmill.sources.inputs import read_location, stream_location
 from feedmill.streaming import arrivals, tables
 
@@ -29,10 +33,18 @@ def _read(lake: Lake, **locations: str) -> list[DataFrame]:
     return [read_location(lake.spark, location, table) for table, location in locations.items()]
 
 
-def _stream(lake: Lake, location: str, table: str) -> DataFrame:
+def _watched(lake: Lake, location: str) -> str:
     if storage.is_inside(lake.spark, lake.root, location):
         raise DataError(f"The lake lies inside {location}, so its own files would keep arriving.")
-    return stream_location(lake.spark, location, table)
+    return location
+
+
+def _stream(lake: Lake, location: str, table: str) -> DataFrame:
+    return stream_location(lake.spark, _watched(lake, location), table)
+
+
+def _is_upload_folder(location: str) -> bool:
+    return not location.rstrip("/").endswith((".parquet", ".jsonl"))
 
 
 def publish_places(lake: Lake, place_files: str) -> JobResult:
@@ -45,6 +57,11 @@ def rank_places(lake: Lake, word: str | None = None) -> DataFrame:
     return ordered_ranking(lake.table(place_jobs.PLACES_TABLE), word)
 
 
+def publish_changes(lake: Lake, place_files: str) -> JobResult:
+    """Store the places that each day's snapshot adds, removes or changes."""
+    return snapshots.publish_changes(*_read(lake, place_files=place_files), lake)
+
+
 def validate_places(lake: Lake, places_raw: str) -> JobResult:
     """Split crawl records into passing and quarantined ones."""
     return place_jobs.validate_place_records(*_read(lake, places_raw=places_raw), lake)
@@ -53,7 +70,9 @@ def validate_places(lake: Lake, places_raw: str) -> JobResult:
 def update_metrics(
     lake: Lake, place_files: str, run_dates: Sequence[date] | None = None
 ) -> JobResult:
-    """Store each crawl date's mean rating in the daily metrics table."""
+    """Store each crawl date's mean rating; of plain files, by default the new uploads'."""
+    if run_dates is None and _is_upload_folder(place_files):
+        return process_uploads(lake, place_files)
     return metric_jobs.update_daily_metrics(*_read(lake, place_files=place_files), lake, run_dates)
 
 
@@ -90,6 +109,11 @@ def load_reviews(lake: Lake, staged_files: str) -> JobResult:
     return review_jobs.load_staged_reviews(*_read(lake, staged_files=staged_files), lake)
 
 
+def merge_reviews(lake: Lake, places_raw: str) -> JobResult:
+    """Merge newly delivered crawl records into the table that holds each review once."""
+    return history.merge_reviews(*_read(lake, places_raw=places_raw), lake)
+
+
 def load_streamed_reviews(lake: Lake) -> JobResult:
     """Append what stream-uploads has staged since last time to the reviews table."""
     return review_jobs.load_flattened_reviews(arrivals.staged_reviews(lake), lake)
@@ -188,9 +212,9 @@ def build_marts(lake: Lake, strict: bool = False) -> JobResult:
     return sales_jobs.build_marts(lake, strict)
 
 
-def check_marts(lake: Lake) -> JobResult:
-    """Run the data tests on the marts and store their report."""
-    return sales_jobs.check_marts(lake)
+def check_marts(lake: Lake, tests: str | None = None) -> JobResult:
+    """Run data tests on the lake's tables and store their report."""
+    return sales_jobs.check_marts(lake, read_checks(tests) if tests else CHECKS)
 
 
 def merge_orders(
@@ -201,19 +225,34 @@ def merge_orders(
     return incremental.merge_new_orders(*inputs, lake, before)
 
 
+def process_uploads(
+    lake: Lake, place_files: str, every: str | None = None, folder_per_file: bool = False
+) -> JobResult | None:
+    """Stage the reviews and update the daily metric for a folder's new plain files."""
+    folder = _watched(lake, place_files)
+    if every:
+        return arrivals.watch_upload_folder(folder, lake, every, folder_per_file)
+    return arrivals.process_upload_folder(folder, lake, folder_per_file)
+
+
 def stream_uploads(
     lake: Lake, place_files: str, every: str | None = None, folder_per_file: bool = False
 ) -> DataFrame:
     """Stage the reviews of place files as they arrive, and archive the files."""
-    files = _stream(lake, place_files, "place_files")
-    arrivals.stage_arriving_files(files, lake, every, folder_per_file)
+    if _is_upload_folder(place_files):
+        process_uploads(lake, place_files, every, folder_per_file)
+    else:
+        files = _stream(lake, place_files, "place_files")
+        arrivals.stage_arriving_files(files, lake, every, folder_per_file)
     return arrivals.file_ledger(lake)
 
 
 def stream_metrics(lake: Lake, place_files: str, every: str | None = None) -> DataFrame:
     """Keep the daily metrics table current as place files arrive."""
-    files = _stream(lake, place_files, "place_files")
-    return tables.maintain_daily_metrics(files, lake, every)
+    if not _is_upload_folder(place_files):
+        return tables.maintain_daily_metrics(_stream(lake, place_files, "place_files"), lake, every)
+    process_uploads(lake, place_files, every)
+    return metric_table.stored_metrics(lake)
 
 
 def stream_places(lake: Lake, places_raw: str, every: str | None = None) -> DataFrame:

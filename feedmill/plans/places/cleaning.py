@@ -10,6 +10,7 @@ from feedmill.functions.text import list_text
 from feedmill.functions.variants import json_number, json_text
 from feedmill.operators.columns import has_column, present, record, select_existing
 from feedmill.operators.latest import latest_row
+from feedmill.sinks.versioned import REJECTION
 from feedmill.sources.json_arrays import decode_arrays
 
 # The columns of a cleaned place, in the order in which they are published.
@@ -37,10 +38,12 @@ def decode_places(files: DataFrame) -> DataFrame:
     """One row per array element of each file, with ``body_status`` and ``place`` for its body.
 
     ``place`` has the fields of a typed crawl record. It is null for an element that is no object,
-    and in the single row of a file without elements.
+    and in the single row of a file without elements. ``position`` is its place in the array.
     """
     elements = decode_arrays(files, "body", _PLACE_OBJECT).select(
-        *files.drop("body").columns, "body_status", F.explode_outer("items").alias("place")
+        *files.drop("body").columns,
+        "body_status",
+        F.posexplode_outer("items").alias("position", "place"),
     )
     place = F.col("place")
     single_category = json_text(place["categories"])
@@ -84,6 +87,15 @@ def crawled_places(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean_places(decode_places(files).where(present("place")).select("place.*", *keep), keep)
 
 
+def judged_places(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``crawled_places``, and for each unreadable file a row with a ``rejection`` naming it."""
+    is_unreadable = F.col("body_status") != "ok"
+    rejection = F.when(is_unreadable, F.struct("file_id", "object_name", "body_status"))
+    decoded = decode_places(files).where(present("place") | is_unreadable)
+    records = decoded.select("place.*", *keep, rejection.alias(REJECTION))
+    return clean_places(records, [*keep, REJECTION])
+
+
 def current_records(records: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each place once, with ``columns`` from its latest sighting. Rows without an id are ignored.
 

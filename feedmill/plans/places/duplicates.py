@@ -41,10 +41,11 @@ def duplicate_clusters(records: DataFrame, metres: float = 100.0) -> DataFrame:
 def businesses(records: DataFrame, clusters: DataFrame) -> DataFrame:
     """One cleaned place per cluster, with its number of ``listings``, for counting it once.
 
-    The listing with the most reviews stands for the business; of equals, the greatest id.
+    The rated listing with the most reviews stands for the business, and an unrated one only if
+    there is no other. Of equals, it is the one with the greatest id.
     """
     current = clean_places(current_records(records, RECORD_FIELDS))
     members = current.join(clusters, "place_id")
-    evidence = ["user_ratings_total", "place_id"]
+    evidence = [F.col("rating").isNotNull(), "user_ratings_total", "place_id"]
     chosen = latest_row(members, ["cluster_id"], evidence, PLACE_COLUMNS, listings=F.count("*"))
     return chosen.drop("cluster_id")

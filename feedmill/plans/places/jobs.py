@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.geo import is_position
 from feedmill.functions.text import is_blank
-from feedmill.operators.columns import present, with_computed
-from feedmill.plans.places.cleaning import clean_places, decode_places
+from feedmill.operators.columns import with_computed
+from feedmill.plans.places.cleaning import clean_places, judged_places
 from feedmill.plans.places.ranking import ordered_ranking, with_ranks
-from feedmill.running import JobResult, cached, finished, together
+from feedmill.running import JobResult, finished, together
 from feedmill.sinks.files import export_csv, write_parquet
 from feedmill.sinks.lake import Lake
 
@@ -26,21 +26,15 @@ def publish_place_files(files: DataFrame, lake: Lake) -> JobResult:
 
     A file that is no JSON array gives no places and is listed in ``quarantine/place_files``.
     """
-    with cached(decode_places(files.select("file_id", "object_name", "body"))) as decoded:
-        places = clean_places(decoded.where(present("place")).select("place.*"))
-        unreadable = decoded.where(F.col("body_status") != "ok").drop("place")
-        place_count, unreadable_count, _ = together(
-            lake.spark,
-            lambda: lake.replace_table(PLACES_TABLE, places),
-            lambda: lake.quarantine("place_files", unreadable),
-            lambda: export_places(places, lake),
-        )
-    return finished(
-        "publish_place_files",
-        with_ranks(lake.table(PLACES_TABLE)),
-        places=place_count,
-        unreadable_files=unreadable_count,
-    )
+    report = {}
+
+    def quarantine(unreadable: DataFrame) -> None:
+        report["unreadable_files"] = lake.quarantine("place_files", unreadable)
+
+    count = lake.replace_table(PLACES_TABLE, judged_places(files), vet=quarantine)
+    places = lake.table(PLACES_TABLE)
+    ranked, _ = together(lake.spark, lambda: with_ranks(places), lambda: export_places(places, lake))
+    return finished("publish_place_files", ranked, places=count, **report)
 
 
 def publish_place_records(records: DataFrame, lake: Lake) -> JobResult:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.plans.places import jobs, ranking, reports
+from feedmill.plans.places import jobs, ranking, reports, snapshots
 from feedmill.plans.places.cleaning import clean_places, crawled_places
 from feedmill.plans.places.duplicates import businesses, duplicate_clusters
 from feedmill.running import pinned
@@ -40,6 +40,12 @@ def places_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.validate_place_records(_records(spark, data_dir), Lake.scratch(spark)).rows
 
 
+def snapshot_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the places that each day's snapshot adds, removes or changes."""
+    files = read_input(spark, data_dir, "place_files")
+    return snapshots.publish_changes(files, Lake.scratch(spark)).rows
+
+
 def sql_table_query(spark: SparkSession, data_dir: str, min_rating: float = 4.5) -> DataFrame:
     """Store the places table and ask it in SQL how many places per category text rate well."""
     lake = Lake.scratch(spark)

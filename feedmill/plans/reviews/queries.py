@@ -1,8 +1,12 @@
 """The batch review jobs, run over a folder of input tables. Jobs write to a scratch lake."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmill.plans.reviews import jobs, staged
+from feedmill.functions.times import time_literal
+from feedmill.plans.reviews import history, jobs, staged
 from feedmill.plans.reviews.flatten import with_reviews
 from feedmill.sinks.lake import Lake
 from feedmill.sources.inputs import read_input
@@ -29,3 +33,13 @@ def staged_reviews_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each staged file's ratings would be detected as, to catch drift early."""
     return staged.infer_rating_types(read_input(spark, data_dir, "staged_files"))
+
+
+def review_history_job(
+    spark: SparkSession, data_dir: str, second_delivery_from: datetime = datetime(2025, 3, 16)
+) -> DataFrame:
+    """Merge the crawl records into the review history, in two deliveries, and read it back."""
+    lake, records = Lake.scratch(spark), read_input(spark, data_dir, "places_raw")
+    is_early = F.col("scraped_at") < time_literal(second_delivery_from)
+    history.merge_reviews(records.where(is_early), lake)
+    return history.merge_reviews(records.where(~is_early), lake).rows

@@ -113,12 +113,12 @@ def test_duplicate_listings(spark, data_dir):
     assert_rows(duplicate_place_clusters(spark, data_dir), expected)
 
 
-def test_a_business_is_ranked_once_by_its_most_reviewed_listing(spark, tmp_path):
+def test_a_business_is_ranked_once_by_its_most_reviewed_rated_listing(spark, tmp_path):
     listings = [("a", "Cafe", 5.0, 1), ("b", "CAFE ", 4.0, 90), ("c", "Bar", 4.5, 7)]
     records = [
         dict(zip(["place_id", "title", "total_score", "reviews_count"], listing))
         | {"location": {"lat": 1.0, "lng": 2.0}}
-        for listing in [*listings, ("d", None, None, None)]
+        for listing in [*listings, ("d", None, None, None), ("e", "bar", None, 50)]
     ]
     ranked = business_ranking(spark, write_inputs(tmp_path, {"places_raw": records}))
     assert_rows(

@@ -7,7 +7,8 @@ from decimal import Decimal, InvalidOperation
 from fnmatch import fnmatchcase
 from pathlib import Path
 
-from feedmill.plans.reviews import jobs, queries
+from feedmill.plans.reviews import history, jobs, queries
+from feedmill.sources.inputs import read_input
 from tests.awkward_inputs import MARK
 from tests.support import assert_rows, input_frame, input_rows, rows_of
 
@@ -68,6 +69,25 @@ def test_loads_append_new_files_only_and_quarantine_bad_records(spark, lake):
     assert_rows(rejected, [(file_id, *problem) for file_id in (1, 2) for problem in problems])
 
 
+def test_a_load_reads_the_receipts_and_not_the_stored_reviews(spark, lake):
+    file = {"object_name": "staging/transformed_reviews_1.csv", "body": "author_name,rating\nAnn,5"}
+    jobs.load_staged_reviews(input_frame(spark, "staged_files", [file]), lake)
+    # The stored reviews are made unreadable on purpose.
+    for part in Path(*lake.versioned("reviews").live_folders()).glob("part-*"):
+        part.write_bytes(b"not Parquet")
+    again = jobs.load_staged_reviews(input_frame(spark, "staged_files", [file] * 3), lake)
+    assert again.report["appended"] == 2
+
+
+def test_the_review_history_is_the_same_after_any_merges(spark, lake, awkward_dir):
+    records = read_input(spark, awkward_dir, "places_raw")
+    for part in (1, 0):
+        history.merge_reviews(records.where(f"record_id % 2 = {part}"), lake)
+    repeated = history.merge_reviews(records, lake)
+    assert repeated.report == {"reviews_changed": 0}
+    assert_rows(repeated.rows, rows_of(queries.review_history_job(spark, awkward_dir)))
+
+
 def test_a_crawl_without_reviews_stages_only_the_header(spark, lake):
     records = input_frame(spark, "places_raw", [{}, {"reviews": []}, {"reviews": [None]}])
     result = jobs.stage_crawl_reviews(records, lake, datetime(2024, 1, 2, 3, 4, 5))
