@@ -18,6 +18,7 @@ from feedmill.operators.joins import (
     matched_once,
     repeated_keys,
     require_one_to_one,
+    salted_lookup,
 )
 from feedmill.running import DataError
 from feedmill.session import scoped_settings
@@ -63,6 +64,18 @@ def test_hot_keys_never_meet_in_one_task_even_if_the_table_is_large(spark, how):
     assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 7
 
 
+def test_a_salted_lookup_spreads_hot_keys_null_included(spark, without_broadcasts):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(9000).selectExpr("id", key)
+    table = frame(spark, "key int, label string", [(7, "hot"), (None, "null"), (4, "cold")])
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], ["id"])
+        placed = rows_of(joined.select("label", F.spark_partition_id()))
+    labels = Counter(label for label, _ in placed)
+    assert labels == {"hot": 3001, "null": 3000, "cold": 1, None: 2998}
+    assert max(Counter(placed).values()) < 2000
+
+
 def test_allow_lists_match_exactly_and_never_repeat_rows(spark):
     rows = frame(spark, "code string", [("AAA",), ("AAA",), ("aaa",), (" AAA",), (None,)])
     allowed = ["AAA", "AAA", None]
