@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.least_squares import moments
-from feedmill.operators.ranking import running_total
+from feedmill.operators.ranking import row_numbers
 
 Centres = list[list[float]]
 
@@ -45,8 +45,8 @@ def k_means(
     them. It ends when at most ``unsettled_share`` of the points are nearer to another group's
     mean than to their own. Every number is used if there are enough different points.
     """
-    ordered = running_total(points, [], features, F.lit(1))
-    equal_slices = F.ceil(F.col("running_total") * clusters / F.col("group_total"))
+    ordered = row_numbers(points, [], features)
+    equal_slices = F.ceil(F.col("row_number") * clusters / F.col("group_rows"))
     assignment = F.lit(0)
     centres, _ = _regroup(ordered, features, equal_slices, assignment)
     if not centres:

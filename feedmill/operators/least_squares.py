@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stack
 from feedmill.operators.joins import prepare_lookup
-from feedmill.running import DataError, cached, pinned, pinned_with
+from feedmill.running import DataError, cached, pinned, pinned_with, release
+from feedmill.session import shuffle_partitions
 
 # Features count as dependent when their correlation matrix has an eigenvalue below this.
 _RANK_TOLERANCE = 1e-11
@@ -100,13 +101,13 @@ def two_way_effects(
     def unit_share(amount: Column) -> Column:
         return F.sum(amount).over(same_unit) / (F.count("*").over(same_unit) + penalty)
 
-    rows, overall = pinned_with(rows, count=F.count("*"), mean=F.avg(value))
+    stored, overall = pinned_with(rows, count=F.count("*"), mean=F.avg(value))
     overall_mean = overall["mean"] or 0.0
     centred = F.col(value) - overall_mean
     # Spark doesn't merge the small partitions of a cached table, and every pass would visit them.
-    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = shuffle_partitions(rows.sparkSession)
     tasks = min(most_tasks, overall["count"] // _FEWEST_ROWS_PER_TASK + 1)
-    with cached(rows.repartition(tasks, unit).sortWithinPartitions(unit)) as rows:
+    with cached(stored.repartition(tasks, unit).sortWithinPartitions(unit)) as rows:
         residuals = rows.select(factor, (centred - unit_share(centred)).alias("residual"))
         weight = (F.count("*") + penalty).alias("weight")
         system = pinned(residuals.groupBy(factor).agg(weight, F.sum("residual").alias("residual")))
@@ -118,14 +119,16 @@ def two_way_effects(
             from_rows = spread(trials).select(factor, (trial - unit_share(trial)).alias("response"))
             return from_rows.union(trials.select(factor, trial * penalty))
 
-        effects = _conjugate_gradients(system, factor, apply_system, tolerance, max_passes)
+        effects, state = _conjugate_gradients(system, factor, apply_system, tolerance, max_passes)
         fitted = spread(effects.toDF(factor, "factor_effect")).withColumns(
             {
                 "unit_effect": unit_share(centred - F.col("factor_effect")),
                 "overall_mean": F.lit(overall_mean),
             }
         )
-        return pinned(fitted)
+        fitted = pinned(fitted)
+    release(stored, system, state)
+    return fitted
 
 
 def _conjugate_gradients(
@@ -134,8 +137,10 @@ def _conjugate_gradients(
     apply_system: Callable[[DataFrame], DataFrame],
     tolerance: float,
     max_passes: int,
-) -> DataFrame:
-    """Solve a symmetric system, given rows of (key, weight, residual): gives (key, solution).
+) -> tuple[DataFrame, DataFrame]:
+    """Solve a symmetric system, given rows of (key, weight, residual).
+
+    Gives (key, solution) and the pinned table that this is read from; earlier ones are deleted.
 
     ``weight`` approximates the diagonal and ``residual`` starts as the right-hand side.
     ``apply_system`` maps rows of (key, trial) to terms (key, response) that add up to the
@@ -146,6 +151,7 @@ def _conjugate_gradients(
     sums = [F.sum(name).alias(name) for name in [*state.drop(key).columns, "response"]]
     trial = F.col("residual") / F.col("weight")
     step = earlier_norm = None
+    superseded = []
     for _ in range(max_passes):
         terms = apply_system(state.select(key, trial.alias("trial")))
         state, figures = pinned_with(
@@ -154,8 +160,10 @@ def _conjugate_gradients(
             norm=F.sum(trial * F.col("residual")),
             curvature=F.sum(trial * F.col("response")),
         )
+        release(*superseded)
+        superseded = [stored := state]
         if (figures["error"] or 0.0) <= _NEGLIGIBLE_ERROR:
-            return state.select(key, "solution")
+            return state.select(key, "solution"), stored
 
         norm, curvature = figures["norm"], figures["curvature"]
         carry = norm / earlier_norm if earlier_norm else 0.0
@@ -172,5 +180,5 @@ def _conjugate_gradients(
             }
         ).drop("response")
         if figures["error"] <= tolerance:
-            return state.select(key, "solution")
+            return state.select(key, "solution"), stored
     raise ArithmeticError(f"The fit did not settle within {max_passes} passes.")

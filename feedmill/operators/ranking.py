@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.operators.joins import balanced_lookup, lookup
+from feedmill.operators.joins import balanced_lookup, lookup, pinned_for_lookup
 from feedmill.running import pinned
 
 _BANDS_PER_LOG_UNIT = 1024
@@ -57,6 +57,32 @@ def running_total(
     )
 
 
+def row_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``row_number`` within each group, from 1, and ``group_rows``. For a few groups only.
+
+    The sorted rows are cut into slices of equal size, so rows that tie on any of the ``order``
+    columns are still shared between tasks. Only the slices' sizes meet.
+    """
+    by_range = [*group, *order, F.xxhash64(*rows.columns)]
+    sliced = pinned(
+        rows.repartitionByRange(*by_range)
+        .sortWithinPartitions(*by_range)
+        .withColumns({"_slice": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    )
+    whole_group, size = Window.partitionBy(*group), F.col("_rows")
+    before = F.sum(size).over(whole_group.orderBy("_slice")) - size
+    shifts = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+        .withColumns(
+            {"_shift": before + 1 - F.col("_first"), "group_rows": F.sum(size).over(whole_group)}
+        )
+    )
+    numbered = balanced_lookup(sliced, pinned_for_lookup(shifts), [*group, "_slice"])
+    number = (F.col("_at") + F.col("_shift")).alias("row_number")
+    return numbered.select(*rows.columns, number, "group_rows")
+
+
 def rank_table(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, best: int | None = None
 ) -> DataFrame:
@@ -72,7 +98,7 @@ def rank_table(
     else:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
         ranked = values.withColumn(name, position).where(F.col(name) <= best)
-    return pinned(ranked.select(*group, *order, F.col(name).cast("bigint")))
+    return pinned_for_lookup(ranked.select(*group, *order, F.col(name).cast("bigint")))
 
 
 def dense_rank(

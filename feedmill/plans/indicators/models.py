@@ -12,9 +12,6 @@ from feedmill.operators.least_squares import linear_fit, moments, two_way_effect
 from feedmill.plans.indicators.panels import KEY
 from feedmill.running import pinned
 
-# With this many training rows, about a thousand countries, the full classifier counts for half.
-_ROWS_FOR_HALF_TRUST = 20_000
-
 
 def has_plausible_index() -> Column:
     """Whether ``hdi_value`` is in the range that the index is defined on."""
@@ -69,12 +66,14 @@ def index_forecast(hdi_panel: DataFrame, years_ahead: int = 5, min_years: int =
     )
 
 
-def predicted_levels(panel: DataFrame, last_training_year: int = 2015) -> DataFrame:
+def predicted_levels(
+    panel: DataFrame, last_training_year: int = 2015, shrinkage: float = 0.8
+) -> DataFrame:
     """Predict the level of later years from economic figures alone, beside the true level.
 
     The model is linear discriminant analysis, which one pass over the training years fits. A
-    country's years are so alike that a small panel is easily overfitted, so the model leans on
-    output alone and trusts inflow, time and the levels' sizes more as the training rows grow.
+    country's years are so alike that it is easily overfitted, so ``shrinkage`` pulls it toward the
+    nearest mean of output alone: 0 is the full model, and 1 ignores inflow, time and level sizes.
     """
     features = {
         "log_gdp": F.log("gdp_per_capita"),
@@ -91,7 +90,7 @@ def predicted_levels(panel: DataFrame, last_training_year: int = 2015) -> DataFr
     total = sum(level.count for level in levels.values())
     pooled = sum(level.count * level.covariance for level in levels.values()) / total
     pooled += 1e-6 * np.eye(len(features))
-    trust = total / (total + _ROWS_FOR_HALF_TRUST)
+    trust = 1 - shrinkage
     precision = trust * np.linalg.inv(pooled)
     precision[0, 0] += (1 - trust) / pooled[0, 0]
     scores = []

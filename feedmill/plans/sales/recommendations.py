@@ -8,21 +8,36 @@ step pairs customers with all products, or a basket's products with each other.
 Weights and likelihoods are whole numbers, so the order of summing can't change a suggestion.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import present
-from feedmill.operators.joins import balanced_lookup, keep_listed, lookup
-from feedmill.operators.ranking import first_rows, running_total
-from feedmill.running import pinned, pinned_with
+from feedmill.operators.joins import balanced_lookup, keep_listed, lookup, pinned_for_lookup
+from feedmill.operators.ranking import first_rows, row_numbers
+from feedmill.running import pinned, pinned_with, release
 
 # What one purchase weighs, and the unit of a log-likelihood.
 _ONE = 10_000
-# A basket weighs at most as much as this many purchases, so bulk buyers don't blur a segment.
-_FULL_BASKET = 20
-# Every segment starts as if it had this many purchases, spread like everyone's.
-_PRIOR_PURCHASES = 200
+
+
+@dataclass(frozen=True)
+class Segmentation:
+    """The model's settings. They were chosen on the last quarter of a training period."""
+
+    segments: int = 32
+    # Every segment starts as if it had this many purchases, spread like everyone's.
+    prior_purchases: int = 200
+    # A larger basket shares the weight of this many purchases, so bulk buyers don't blur a segment.
+    full_basket: int = 20
+    # Fitting ends when a pass improves the log-likelihood by less than this share of it.
+    tolerance: float = 0.01
+
+    def __post_init__(self) -> None:
+        if not 0 < self.segments < 64 or self.tolerance <= 0:
+            raise ValueError("Use 1 to 63 segments and a positive tolerance.")
 
 
 def purchases(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
@@ -31,15 +46,19 @@ def purchases(orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     return keep_listed(bought, "product_id", raw_products.select("product_id"))
 
 
-def recommend(history: DataFrame, picks: int = 5, segments: int = 32, passes: int = 1) -> DataFrame:
+def recommend(
+    history: DataFrame, picks: int = 5, model: Segmentation = Segmentation()
+) -> DataFrame:
     """For every customer in a history of purchases, ``picks`` products that only others bought."""
-    if not 0 < segments < 64 or passes < 1:
-        raise ValueError("Use 1 to 63 segments and at least one pass.")
     pairs = pinned(history.select("customer_id", "product_id").distinct())
-    tastes = _tastes(pairs, _seed_members(pairs, segments), segments)
-    for _ in range(passes):
-        members = _best_segments(pairs, tastes, segments)
-        tastes = _tastes(pairs, members, segments)
+    members = _seed_members(pairs, model.segments)
+    tastes, weights = _tastes(pairs, members, model)
+    earlier, likelihood = None, None
+    while earlier is None or likelihood - earlier > model.tolerance * abs(earlier):
+        superseded, earlier = (members, weights), likelihood
+        members, likelihood = _best_segments(pairs, tastes, model.segments)
+        tastes, weights = _tastes(pairs, members, model)
+        release(*superseded)
     return _favourites(pairs, members, tastes, picks)
 
 
@@ -60,9 +79,13 @@ def _seed_members(pairs: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def _tastes(pairs: DataFrame, members: DataFrame, segments: int) -> DataFrame:
-    """Each product with ``likelihoods``: the logarithm of its share of each segment's purchases."""
-    share = F.least(F.lit(1.0), _FULL_BASKET / F.col("basket")) / F.bit_count("memberships")
+def _tastes(pairs: DataFrame, members: DataFrame, model: Segmentation) -> tuple[DataFrame, ...]:
+    """Each product with ``likelihoods``: the logarithm of its share of each segment's purchases.
+
+    The pinned table of weights that these are read from comes second.
+    """
+    segments = model.segments
+    share = F.least(F.lit(1.0), model.full_basket / F.col("basket")) / F.bit_count("memberships")
     weighted = members.select("customer_id", "memberships", F.ceil(share * _ONE).alias("weight"))
     bought = _per_segment("coalesce(sum(weight * getbit(memberships, {})), 0)", segments)
     products, totals = pinned_with(
@@ -72,18 +95,18 @@ def _tastes(pairs: DataFrame, members: DataFrame, segments: int) -> DataFrame:
         pairs=F.sum("buyers"),
         sizes=_per_segment("coalesce(sum(bought[{}]), 0)", segments),
     )
-    prior = _ONE * _PRIOR_PURCHASES
+    prior = _ONE * model.prior_purchases
     head_start = F.col("buyers") * (prior / (totals["pairs"] or 1))
     likelihoods = F.zip_with(
         "bought",
         F.lit(np.array(totals["sizes"], float) + prior),
         lambda weight, size: F.floor(F.log((weight + head_start) / size) * _ONE),
     )
-    return products.select("product_id", likelihoods.alias("likelihoods"))
+    return products.select("product_id", likelihoods.alias("likelihoods")), products
 
 
-def _best_segments(pairs: DataFrame, tastes: DataFrame, segments: int) -> DataFrame:
-    """Move every customer to the one ``segment`` under which their basket is the most likely."""
+def _best_segments(pairs: DataFrame, tastes: DataFrame, segments: int) -> tuple[DataFrame, int]:
+    """Each customer in the ``segment`` that suits their basket best, and the log-likelihood."""
     fits = _per_segment("sum(likelihoods[{}])", segments)
     baskets = (
         balanced_lookup(pairs, tastes, ["product_id"])
@@ -91,8 +114,12 @@ def _best_segments(pairs: DataFrame, tastes: DataFrame, segments: int) -> DataFr
         .agg(fits.alias("fits"), F.count("*").alias("basket"))
     )
     best = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
-    members = baskets.select("customer_id", "basket", best.alias("segment"))
-    return pinned(members.withColumn("memberships", F.expr("1L << segment")))
+    fit = F.array_max("fits").alias("fit")
+    members = baskets.select("customer_id", "basket", best.alias("segment"), fit)
+    members, totals = pinned_with(
+        members.withColumn("memberships", F.expr("1L << segment")), fit=F.sum("fit")
+    )
+    return members, totals["fit"] or 0
 
 
 def _favourites(pairs: DataFrame, members: DataFrame, tastes: DataFrame, picks: int) -> DataFrame:
@@ -102,11 +129,11 @@ def _favourites(pairs: DataFrame, members: DataFrame, tastes: DataFrame, picks:
     as their candidates need to go.
     """
     entries = tastes.select("product_id", F.posexplode("likelihoods").alias("segment", "fit"))
-    charts = running_total(
-        entries.withColumn("misfit", -F.col("fit")), ["segment"], ["misfit", "product_id"], F.lit(1)
-    ).select("segment", F.col("running_total").alias("place"), "product_id")
+    misfits = entries.withColumn("misfit", -F.col("fit"))
+    charts = row_numbers(misfits, ["segment"], ["misfit", "product_id"])
+    charts = charts.select("segment", F.col("row_number").alias("place"), "product_id")
     places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("basket") + picks)))
-    candidates = balanced_lookup(places, pinned(charts), ["segment", "place"], "inner")
+    candidates = balanced_lookup(places, pinned_for_lookup(charts), ["segment", "place"], "inner")
     new = candidates.join(pairs, ["customer_id", "product_id"], "left_anti")
     pick_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     numbered = new.select("customer_id", pick_no.alias("pick_no"), "product_id")

@@ -123,5 +123,5 @@ def test_a_business_is_ranked_once_by_its_most_reviewed_rated_listing(spark, tmp
     ranked = business_ranking(spark, write_inputs(tmp_path, {"places_raw": records}))
     assert_rows(
         ranked.select("place_id", "rating", "listings", "rank_in_type"),
-        [("c", 4.5, 1, 1), ("b", 4.0, 2, 2), ("d", None, 1, None)],
+        [("c", 4.5, 2, 1), ("b", 4.0, 2, 2), ("d", None, 1, None)],
     )

@@ -115,6 +115,8 @@ def test_the_classifier_keeps_up_with_the_nearest_mean_and_ignores_later_labels(
     blind = spark.createDataFrame(panel).repartition(5)
     guesses = [(code, year, guess) for code, year, _, guess in predicted]
     assert_rows(models.predicted_levels(blind).drop("hdi_level"), guesses)
+    larger = blind.selectExpr("*", "explode(sequence(1, if(year > 2015, 1, 200)))")
+    assert_rows(models.predicted_levels(larger).drop("hdi_level"), guesses)
     assert models.predicted_levels(blind.where("year > 2015")).isEmpty()
 
 

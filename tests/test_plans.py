@@ -4,7 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from feedmill import storage
 from feedmill.operators.ranking import dense_rank
 from feedmill.plans.indicators import queries as indicators
 from feedmill.plans.indicators.responses import decode_wdi, wdi_observations
@@ -48,7 +50,8 @@ def test_a_huge_tie_is_split_between_tasks(spark, plan_of, without_broadcasts):
 
 def test_a_body_is_parsed_once_however_often_it_is_filtered(spark, sample_dir, plan_of):
     plan = plan_of(wdi_observations(decode_wdi(read_input(spark, sample_dir, "wdi_responses"))))
-    assert plan.count("from_json(") == 1 and steps(plan, "Exchange") == 0
+    assert plan.count("from_json(StructField(items") == plan.count("lengthOfJsonArray") == 1
+    assert steps(plan, "Exchange") == 0
 
 
 def test_the_curated_panel_filters_in_the_scan_and_joins_nothing(spark, sample_dir, plan_of):
@@ -64,8 +67,8 @@ def test_the_preview_keeps_only_its_rows_in_each_task(spark, sample_dir, plan_of
 
 def test_the_best_places_are_pruned_before_the_shuffle(spark, sample_dir, plan_of, monkeypatch):
     # Without pinning, the ranking's own steps show in the plan.
-    for module in ("feedmill.operators.ranking", "feedmill.plans.places.ranking"):
-        monkeypatch.setattr(f"{module}.pinned", lambda rows: rows)
+    for pin in ("operators.ranking.pinned_for_lookup", "plans.places.ranking.pinned"):
+        monkeypatch.setattr(f"feedmill.{pin}", lambda rows: rows)
     plan = plan_of(places.top_places_per_category(spark, sample_dir))
     assert re.search(r"row_number\(\), 5, Partial", plan)
     for schema in re.findall(r"ReadSchema: .*", plan):
@@ -94,3 +97,43 @@ def test_no_join_depends_on_a_broadcast(spark, awkward_dir, plan_of, without_bro
 def test_orders_are_not_shuffled_to_meet_a_small_product_list(spark, sample_dir, plan_of):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert steps(plan_of(sales.check_positive_amount(spark, sample_dir)), "Exchange") == 0
+
+
+@pytest.fixture
+def executed_plans(plan_of, monkeypatch):
+    """The plans of everything that is written or collected from now on."""
+    plans, write, collect = [], DataFrame.write.fget, DataFrame.collect
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(DataFrame, "collect", lambda rows: collect(noted(rows)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (sales.marts_check_report, "raw_orders"),
+        (sales.stg_orders, "raw_orders"),
+        (places.places_ranking_job, "place_files"),
+    ],
+)
+def test_a_job_scans_its_large_input_once(spark, awkward_dir, executed_plans, query, table):
+    query(spark, awkward_dir).collect()
+    assert len(re.findall(rf"Location: .*/{table}.parquet", "".join(executed_plans))) == 1
+
+
+def test_the_detail_export_filters_before_it_pivots(spark, awkward_dir, executed_plans):
+    indicators.report_detail_export(spark, awkward_dir)
+    before_the_first_pivot = executed_plans[-1].partition("partial_min_by")[0]
+    assert ">= 2000" in before_the_first_pivot and "Join type: LeftSemi" in before_the_first_pivot
+
+
+@pytest.mark.parametrize("query", [places.bias_adjusted_ratings, indicators.hdi_panel_effects])
+def test_an_iterative_fit_leaves_only_its_result_in_the_scratch_folder(spark, sample_dir, query):
+    before = storage.child_names(spark, storage.scratch_folder(spark))
+    query(spark, sample_dir)
+    assert len(storage.child_names(spark, storage.scratch_folder(spark))) == len(before) + 1

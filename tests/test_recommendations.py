@@ -2,8 +2,9 @@
 
 from collections import Counter, defaultdict
 
+from feedmill.plans.sales import recommendations
 from feedmill.plans.sales.queries import product_recommendations
-from feedmill.plans.sales.recommendations import recommend
+from feedmill.plans.sales.recommendations import Segmentation, recommend
 from feedmill.plans.sales.sql import SALES
 from tests.support import assert_rows, frame, rows_of, run_sql, write_inputs
 
@@ -64,4 +65,14 @@ def test_suggestions_beat_best_sellers_using_only_earlier_purchases(spark, sampl
 def test_customers_who_have_nearly_everything_get_what_is_left(spark):
     baskets = {1: range(12), 2: range(10), 3: [0, 0], 4: [11]}
     history = [(customer, f"p{n}") for customer, basket in baskets.items() for n in basket]
-    assert_valid(rows_of(recommend(frame(spark, SCHEMA, history), segments=2)), history)
+    model = Segmentation(segments=2)
+    assert_valid(rows_of(recommend(frame(spark, SCHEMA, history), model=model)), history)
+
+
+def test_fitting_goes_on_until_a_pass_gains_less_than_the_tolerance(spark, monkeypatch):
+    likelihoods, assign = [-1000, -900, -850, -845, -100], recommendations._best_segments
+    monkeypatch.setattr(
+        recommendations, "_best_segments", lambda *given: (assign(*given)[0], likelihoods.pop(0))
+    )
+    recommend(frame(spark, SCHEMA, [(1, "a"), (2, "b")]), model=Segmentation(segments=2))
+    assert likelihoods == [-100]
