@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Sequence
-from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import column, has_column, present, record, stack
 from feedmill.operators.sketches import frequent_values
-from feedmill.running import DataError, measured, pinned_with
+from feedmill.running import DataError, pinned_with
 from feedmill.session import shuffle_partitions
 
 LEFT_ROWS, RIGHT_ROWS = "left_rows", "right_rows"
@@ -107,13 +106,11 @@ def salted_lookup(
 def _parts_of_hot_keys(hashes: DataFrame) -> DataFrame | None:
     """(_hash, _parts) for any keys that fill over half a partition: at most two per partition."""
     spark = hashes.sparkSession
-    most = 2 * shuffle_partitions(spark)
-    hashes, sampled = measured(hashes, rows=F.count("*"))
-    counts = hashes.groupBy("_hash").count().where(F.col("count") > _LEAST_SAMPLED_PART)
-    commonest = counts.orderBy(F.desc("count")).take(most)
-    part_size = max(sampled.get["rows"] / most if commonest else 0, _LEAST_SAMPLED_PART)
-    hot = [{"_hash": key, "_parts": ceil(n / part_size)} for key, n in commonest if n > part_size]
-    if not hot:
+    counts = hashes.groupBy("_hash").count()
+    half_partition = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(spark))
+    parts = F.ceil(F.col("count") / F.greatest(half_partition, F.lit(_LEAST_SAMPLED_PART)))
+    divided = counts.select("_hash", parts.alias("_parts")).where(F.col("_parts") > 1)
+    if not (hot := [entry.asDict() for entry in divided.collect()]):
         return None
     entries = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hash: bigint, _parts: bigint>>")
     return spark.range(1, numPartitions=1).select(F.inline(entries))
