@@ -47,8 +47,8 @@ def train_toxicity(
         toxic=F.count_if(F.col("label") == 1),
     )
     drawn = stack(
-        verdicts.where(F.col("label") == value).orderBy("draw").limit(rows_per_label)
-        for value in (0, 1)
+        _lowest_draws(verdicts.where(F.col("label") == value), totals[name], rows_per_label)
+        for value, name in enumerate(("clean", "toxic"))
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     hashed = texts.select("label", "draw", "text").mapInArrow(
@@ -88,6 +88,12 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _lowest_draws(rows: DataFrame, total: int, count: int) -> DataFrame:
+    """The draws are uniform, so all but a few times ``count`` rows can be dropped unsorted."""
+    share = (2 * count + 100) / max(total, 1)
+    return rows.where(F.col("draw") <= (share - 0.5) * 2.0**64).orderBy("draw").limit(count)
+
+
 def _term_sets(texts: pa.Array) -> TermSets:
     def hashes(text: str) -> np.ndarray:
         words = set(_WORD.findall(unicodedata.normalize("NFKC", text).casefold()))
