@@ -47,9 +47,9 @@ _NAMES = {
 }
 
 _GNU_GRANT = (
-    "This {work} is free software: you can redistribute it and/or modify it under the terms of the"
-    " GNU {name} as published by the Free Software Foundation, either version {version} of the"
-    " License, or (at your option) any later version."
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the"
+    " GNU {} Public License as published by the Free Software Foundation, either version {} of"
+    " the License, or (at your option) any later version."
 )
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are"
@@ -67,7 +67,7 @@ _BSD_THIRD_CLAUSE = (
 
 # The paragraphs that grant a licence, as its text or its recommended file header has them.
 _GRANTS = (
-    ("AGPL-3.0", _GNU_GRANT.format(work="program", name="Affero General Public License", version=3)),
+    ("AGPL-3.0", _GNU_GRANT.format("program", "Affero General", "3")),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
@@ -77,19 +77,16 @@ _GRANTS = (
     ("BSD-2-Clause", _BSD_GRANT.partition(":")[0]),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
-    ("GPL-2.0", _GNU_GRANT.format(work="program", name="General Public License", version=2)),
-    ("GPL-3.0", _GNU_GRANT.format(work="program", name="General Public License", version=3)),
+    ("GPL-2.0", _GNU_GRANT.format("program", "General", "2")),
+    ("GPL-3.0", _GNU_GRANT.format("program", "General", "3")),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
-    (
-        "LGPL-2.1",
-        _GNU_GRANT.format(work="library", name="Lesser General Public License", version=2.1),
-    ),
-    ("LGPL-3.0", _GNU_GRANT.format(work="library", name="Lesser General Public License", version=3)),
+    ("LGPL-2.1", _GNU_GRANT.format("library", "Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU_GRANT.format("library", "Lesser General", "3")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     (
         "MIT",

@@ -25,9 +25,7 @@ MIN_DICE = 0.8
 
 # Where sentences, lines and paragraphs end. A line of only comment marks also ends a paragraph.
 _PASSAGE_BREAKS = (r"(?<=[.!?])\s+|\R", r"\R", r"\n[\h#*/;-]*+\r?\n")
-_TEMPLATE_TYPE = (
-    "array<struct<licence: string, bigrams: array<string>, fewest: int, most: bigint>>"
-)
+_TEMPLATE_TYPE = "array<struct<licence: string, bigrams: array<string>, fewest: int, most: bigint>>"
 
 
 def scan_licences(
@@ -38,7 +36,8 @@ def scan_licences(
     ``templates`` are pairs of a licence and a wording of two words or more. Each passage counts
     for its closest template, if that reaches ``min_dice``, and ``licenses`` lists all these in
     alphabetical order. The other columns describe the best match; ties go to the longer template,
-    then to the first name. A text without a match, such as the empty one, has nulls and no licences.
+    then to the first name. A text without a match, such as the empty one, has nulls and no
+    licences. Each row stands alone, so repeated rows get equal results.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")

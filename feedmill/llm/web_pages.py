@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, and the elements whose content isn't the page's own prose. One left open runs to the end.
+# Comments, and elements whose content isn't the page's own prose. One left open runs to the end.
 _NOT_PROSE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)"
 _TAG_OR_ENTITY = r"<[^<>]*>|&#?\w{1,32};"
 _LANGUAGE_CODE = r"""\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""

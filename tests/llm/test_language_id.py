@@ -72,7 +72,7 @@ def test_without_any_label_nothing_is_rejected(spark):
 
 def test_markup_and_addresses_are_read_tolerantly(spark):
     pages = {
-        '<html class=x LANG="de-AT"><nav>menu</nav><p>Text&nbsp;here<!-- no -->': ("Text here", "de"),
+        '<html class=x LANG="de-AT"><nav>menu</nav><p>My&nbsp;text<!-- no -->': ("My text", "de"),
         "<meta content=fr http-equiv=Content-Language>a<script>t = '</p>'": ("a", "fr"),
         '<html lang=""><p lang="en">1 < 2': ("1 < 2", None),
         None: (None, None),

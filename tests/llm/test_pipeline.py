@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedmill.llm import queries
+from feedmill.llm.__main__ import main
 from feedmill.llm.corpus import tokenizer_file
 from feedmill.registry import public_functions
 from feedmill.running import pinned
@@ -32,7 +33,8 @@ def test_each_stage_removes_what_it_is_for(spark):
     copies = [row(2, original), row(3, original)]
     unreadable = [row(5, None), row(6, ""), row(7, "совсем другой язык", None)]
     rewritten = clean + [row(8, f"{prose(5, 99)}:"), row(9, f";{prose(6, 99)}")]
-    survivors = [clean + quoting + near + copies, clean + quoting + near, clean + quoting, rewritten]
+    distinct = clean + quoting
+    survivors = [distinct + near + copies, distinct + near, distinct, rewritten]
 
     docs = first = corpus(spark, survivors[0] + unreadable, MORE)
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -57,3 +59,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
     result = query(spark, str(tmp_path))
     assert result.collect() == [] and result.columns[0] == "doc_id"
+
+
+def test_a_report_can_be_run_from_the_command_line(spark, sample_dir, sample_docs, tmp_path):
+    output = str(tmp_path / "licences")
+    main(["licence_report", "--data", sample_dir, "--output", output])
+    assert spark.read.parquet(output).count() == len(sample_docs)
