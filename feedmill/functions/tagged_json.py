@@ -26,7 +26,10 @@ def tagged_elements(array_text: Column) -> Column:
 
 
 def converted(value: Column, wanted: DataType) -> Column:
-    """A tagged value in the wanted type, or null if it has another shape. The last of a key wins."""
+    """A tagged value in the wanted type, or null if it has another shape.
+
+    Of a key that an object repeats, the last value counts.
+    """
     if isinstance(wanted, ArrayType):
         elements = F.from_json(F.when(value.startswith("["), value), "array<string>")
         return F.transform(elements, lambda element: converted(element, wanted.elementType))

@@ -33,7 +33,9 @@ def publish_place_files(files: DataFrame, lake: Lake) -> JobResult:
 
     count = lake.replace_table(PLACES_TABLE, judged_places(files), vet=quarantine)
     places = lake.table(PLACES_TABLE)
-    ranked, _ = together(lake.spark, lambda: with_ranks(places), lambda: export_places(places, lake))
+    ranked, _ = together(
+        lake.spark, lambda: with_ranks(places), lambda: export_places(places, lake)
+    )
     return finished("publish_place_files", ranked, places=count, **report)
 
 

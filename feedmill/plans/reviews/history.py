@@ -16,7 +16,7 @@ _SCHEMA = (
 
 
 def sightings(records: DataFrame) -> DataFrame:
-    """Every review of the crawl records, with a ``copy_no`` that tells alike ones of a record apart.
+    """Every review of the crawl records, with a ``copy_no`` for the alike ones of a record.
 
     Reviews have no id. Two with the same author and stars in one record are two reviews, and in a
     later record they are the same two again.

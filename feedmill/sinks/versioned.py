@@ -66,7 +66,7 @@ class VersionedTable:
         return StructType.fromJson(self._contents()["schema"])
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier writes that are out of use, which a retention policy may remove."""
+        """The earlier folders that are out of use, which a retention policy may remove."""
         contents, unused = self._contents(), []
         live = {*contents["parts"].values(), *contents["receipts"]}
         writes, partly_live = self._writes(), {folder.partition("/")[0] for folder in live}

@@ -128,7 +128,8 @@ def test_rows_that_land_behind_the_last_merge_are_merged_or_quarantined(spark, l
 
 def test_declared_tests_that_fail_or_cannot_run_stop_no_others(spark, lake, tmp_path):
     lake.replace_table("things", frame(spark, "n string", zip(["1", "1", "{x}", None])))
-    (tmp_path / "braces.sql").write_text("WITH t AS (TABLE things) SELECT * FROM t WHERE n = '{x}';")
+    with_braces = "WITH t AS (TABLE things) SELECT * FROM t WHERE n = '{x}';"
+    (tmp_path / "braces.sql").write_text(with_braces)
     (tmp_path / "raises.sql").write_text("SELECT * FROM things WHERE int(n) > 0")
     (tmp_path / "writes.sql").write_text(f"DROP TABLE {lake.catalog_name('things')}")
     tests = {

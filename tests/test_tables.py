@@ -55,7 +55,8 @@ def test_an_upsert_reads_and_rewrites_only_its_partition_however_many_came_befor
     (own_file,) = table.read_around(frame(spark, SCHEMA, [("7", 0)])).inputFiles()
     others = [folder for folder in original if f"{folder}/" not in own_file]
     assert len(others) == 7
-    contents = {part: part.read_bytes() for folder in others for part in Path(folder).glob("part-*")}
+    parts = [part for folder in others for part in Path(folder).glob("part-*")]
+    contents = {part: part.read_bytes() for part in parts}
     # The other partitions are made unreadable on purpose.
     for part in contents:
         part.write_bytes(b"not Parquet")
