@@ -32,8 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY scraped_at DESC, recor
 _CLEANED = f"SELECT {CLEANED_COLUMNS} FROM places_raw"
 _RANK = "dense_rank() OVER (PARTITION BY types ORDER BY rating DESC, user_ratings_total DESC)"
 
-CLEANED_CRAWLED_PLACES = f"""
-SELECT place->>'placeId' AS place_id, place->>'title' AS name,
+_CLEANED_PLACE = f"""
+       place->>'placeId' AS place_id, place->>'title' AS name,
        {json_number("place->'totalScore'")} AS rating,
        coalesce(try_cast(trunc({json_number("place->'reviewsCount'")}) AS BIGINT), 0)
            AS user_ratings_total,
@@ -43,9 +43,40 @@ SELECT place->>'placeId' AS place_id, place->>'title' AS name,
        CASE json_type(place->'categories')
            WHEN 'ARRAY' THEN {_joined("(place->>'$.categories[*]')")}
            WHEN 'VARCHAR' THEN place->>'categories'
-       END AS types,
-       file_id
-FROM ({CRAWLED_PLACES})
+       END AS types
+"""
+
+CLEANED_CRAWLED_PLACES = f"SELECT {_CLEANED_PLACE}, file_id FROM ({CRAWLED_PLACES})"
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN was.{name} IS DISTINCT FROM now.{name} THEN '{name}' END"
+    for name in "address latitude longitude name rating types user_ratings_total".split()
+)
+
+SNAPSHOT_CHANGES = f"""
+WITH listed AS (
+    SELECT * EXCLUDE (body, places), unnest(places) AS place, generate_subscripts(places, 1) AS n
+    FROM (SELECT *, {json_objects(json_document("body"))} AS places FROM place_files)
+), cleaned AS (
+    SELECT * EXCLUDE (place), {_CLEANED_PLACE} FROM listed
+), days AS (
+    SELECT run_date, max(attempt) AS attempt, lag(run_date) OVER (ORDER BY run_date) AS earlier
+    FROM cleaned WHERE rating IS NOT NULL GROUP BY run_date
+), now AS (
+    SELECT cleaned.* FROM cleaned JOIN days USING (run_date, attempt) WHERE place_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY run_date, place_id ORDER BY uploaded_at DESC, file_id DESC, n DESC
+    )
+), was AS (
+    SELECT now.* REPLACE (days.run_date AS run_date) FROM now JOIN days ON now.run_date = earlier
+)
+SELECT run_date, place_id, earlier AS previous_date,
+       CASE WHEN was.n IS NULL THEN 'added' WHEN now.n IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_kind,
+       CASE WHEN change_kind = 'changed' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns,
+       was.rating AS old_rating, now.rating AS new_rating
+FROM was FULL JOIN now USING (run_date, place_id) JOIN days USING (run_date)
+WHERE changed_columns IS DISTINCT FROM ''
 """
 
 RANKED_CRAWLED_PLACES = f"""

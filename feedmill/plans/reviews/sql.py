@@ -17,3 +17,16 @@ FLATTENED_REVIEWS = """
 SELECT nullif(review.name, '') AS author_name, review.stars AS rating
 FROM (SELECT unnest(reviews) AS review FROM places_raw) WHERE review IS NOT NULL
 """
+
+REVIEW_HISTORY = """
+WITH records AS (
+    SELECT DISTINCT ON (record_id) * FROM places_raw WHERE place_id IS NOT NULL
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY record_id, review)::INTEGER AS copy_no
+    FROM (SELECT record_id, place_id, scraped_at, unnest(reviews) AS review FROM records)
+    WHERE review IS NOT NULL
+)
+SELECT place_id, review.name AS author_name, review.stars AS rating, copy_no,
+       min(scraped_at) AS first_seen, max(scraped_at) AS last_seen
+FROM numbered GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ STATEMENTS = {
     places.places_rank_query: places_sql.RANKING,
     places.places_csv_export: places_sql.EXPORTED_PLACES,
     places.places_validation: places_sql.BROKEN_RULES,
+    places.snapshot_changes_job: places_sql.SNAPSHOT_CHANGES,
     places.sql_table_query: places_sql.WELL_RATED_COUNTS,
     places.ranking_preview: places_sql.RANKING_HEAD,
     places.rank_matching_category: places_sql.RESTAURANT_RANKING,
@@ -39,6 +40,7 @@ STATEMENTS = {
     metrics.daily_metric_trend: metrics_sql.CALENDAR_TREND,
     reviews.explode_reviews: reviews_sql.FLATTENED_CRAWLED_REVIEWS,
     reviews.reviews_batch_flatten: reviews_sql.FLATTENED_REVIEWS,
+    reviews.review_history_job: reviews_sql.REVIEW_HISTORY,
     indicators.hdi_ingest: indicators_sql.DECODED_HDI,
     indicators.wdi_ingest: indicators_sql.DECODED_TRACKED_WDI,
     indicators.hdi_clean: indicators_sql.COMPLETE_HDI,
