@@ -8,11 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedmill.llm.blocks import byte_parts, concatenated, lists_from, offsets_of
 
 _WORDS_PER_CALL = 512
+# One space, and then no white space of any kind.
+_PLAIN_WORD = r"\A [^\p{Z}\p{Cc}]+\z"
 
 
 class Subwords:
@@ -39,6 +42,8 @@ class Subwords:
         # Such a vocabulary spells each byte as one character, and the space as a G with a dot.
         self._token_bytes = np.array([len(token) for token in tokens], np.int32)
         self.starts_word = np.array([token.startswith("Ġ") for token in tokens])
+        self._recent_words = pa.array([], pa.large_string())
+        self._recent_ids = pa.array([], pa.list_(pa.int32()))
 
     def __len__(self) -> int:
         return len(self._token_bytes)
@@ -57,21 +62,31 @@ class Subwords:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self.encode_words(words.dictionary).take(words.indices)
-        return concatenated(ids, np.searchsorted(cuts, offsets))
+
+        # The words of the call before are remembered, and no others, which bounds the memory.
+        places = pc.index_in(words.dictionary, self._recent_words).fill_null(-1).to_numpy().copy()
+        fresh = self.encode_words(words.dictionary.filter(places < 0))
+        places[places < 0] = len(self._recent_ids) + np.arange(len(fresh))
+        self._recent_words = words.dictionary
+        self._recent_ids = pa.concat_arrays([self._recent_ids, fresh]).take(places)
+        return concatenated(self._recent_ids.take(words.indices), np.searchsorted(cuts, offsets))
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of many short strings."""
+        """The ids of each of many short strings. Plain words are faster to encode run together."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        order = np.argsort(is_plain, kind="stable")
+        words, is_plain = words.take(order), is_plain[order]
 
         def ids_from(start: int) -> list[int]:
-            group = [words[start : start + _WORDS_PER_CALL].to_pylist()]
+            group = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            separate = ["".join(group)] if is_plain[start] else group
             options = {"is_pretokenized": True, "add_special_tokens": False}
-            return self._tokenizer.encode_batch_fast(group, **options)[0].ids
+            return self._tokenizer.encode_batch_fast([separate], **options)[0].ids
 
         groups = map(ids_from, range(0, len(words), _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(groups), np.int32)
-        _, word_offsets = byte_parts(words)
-        return lists_from(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_parts(words)[1])
+        return lists_from(ids, offsets).take(np.argsort(order))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
