@@ -208,8 +208,9 @@ def _segments(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
     data = np.frombuffer(text, np.uint8)
     for base in range(0, len(text) - window + 1, _WINDOWS_PER_STRETCH):
         stretch = data[base : base + _WINDOWS_PER_STRETCH + window - 1]
-        anchors = _sliding_minimum(rolling_hashes(stretch, anchor_bytes), choices)
-        firsts = run_starts(anchors)
+        hashes = rolling_hashes(stretch, anchor_bytes)
+        anchors = _sliding_minimum(hashes, choices)
+        firsts = _segment_starts(hashes, anchors, choices)
         edges = (base + np.append(firsts, len(anchors))).tolist()
         for start, stop, anchor in zip(edges, edges[1:], anchors[firsts].tolist()):
             end = stop + window - 1
@@ -218,6 +219,21 @@ def _segments(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
             yield start, end, anchor, xxh3_64_intdigest(text[start:end]), periodic
 
 
+def _segment_starts(hashes: np.ndarray, anchors: np.ndarray, choices: int) -> np.ndarray:
+    """Where the anchor changes, and regular cuts in runs so long that their anchor must recur.
+
+    Such a run is cut at recurrences of its anchor. Text that says one thing over and over thus
+    gives identical segments, whatever its length, and they enter their bucket only once.
+    """
+    firsts = run_starts(anchors)
+    sizes, cuts = np.diff(firsts, append=len(anchors)), []
+    for run in np.flatnonzero(sizes > choices):
+        first = firsts[run]
+        recurrences = first + np.flatnonzero(hashes[first : first + sizes[run]] == anchors[first])
+        cuts.append(recurrences[:: np.searchsorted(recurrences, recurrences[0] + choices)])
+    return np.union1d(firsts, np.concatenate(cuts)) if cuts else firsts
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while step := min(covered, width - covered):

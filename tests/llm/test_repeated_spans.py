@@ -11,7 +11,7 @@ import pytest
 from feedmill.llm import queries
 from feedmill.llm.blocks import offsets_of
 from feedmill.llm.prefix_free import parse_texts, repeated_starts, sort_suffixes
-from feedmill.llm.repeated_spans import remove_repeated_spans, repeated_spans
+from feedmill.llm.repeated_spans import _segments, remove_repeated_spans, repeated_spans
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -69,6 +69,12 @@ def test_the_dictionary_of_a_repetitive_text_is_small():
     assert sum(map(len, parse.dictionary)) < len(text) / 30
 
 
+def test_one_phrase_said_any_number_of_times_gives_few_short_segments():
+    texts = [b"Over and over. " * count for count in range(60, 400)]
+    segments = {text[start:end] for text in texts for start, end, *_ in _segments(text, 400, 134)}
+    assert len(segments) < 40 and max(map(len, segments)) < 700
+
+
 def test_repeats_of_exactly_the_length_go_and_odd_rows_are_whole(spark):
     passage, almost = prose(1, 200)[:400], prose(2, 200)[:399]
     texts = [f"<{passage}>", f"[{passage}]", f"<{almost}>", f"[{almost}]"]
