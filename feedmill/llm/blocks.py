@@ -20,6 +20,8 @@ def sized_blocks(
         starts = run_starts(offsets_of(sizes)[:-1] // limit)
         for start, stop in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and Arrow would keep the memory of the largest block.
+    pa.default_memory_pool().release_unused()
 
 
 def text_blocks(
