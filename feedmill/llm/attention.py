@@ -69,17 +69,17 @@ def windows(
     counts = np.maximum(-(-(np.diff(offsets) - overlap) // stride), 1)
     owners = np.repeat(np.arange(len(counts)), counts)
     numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
-    starts, ends = offsets[owners] + numbers * stride, offsets[owners + 1]
-    first_scored = starts + overlap * (numbers > 0)
+    starts, places = offsets[owners] + numbers * stride, np.arange(context)
+    is_scored = places < (offsets[owners + 1] - starts)[:, None]
+    is_scored[numbers > 0, :overlap] = False
     order = np.arange(len(owners))
     if shuffled:
         np.random.default_rng(0).shuffle(order)
     per_batch = max(batch_tokens // context, 1)
     for first in range(0, len(order), per_batch):
-        batch = order[first : first + per_batch, None]
-        positions = starts[batch] + np.arange(context)
-        scored = np.flatnonzero((positions >= first_scored[batch]) & (positions < ends[batch]))
-        yield Windows(np.minimum(positions, offsets[-1] - 1), scored)
+        batch = order[first : first + per_batch]
+        positions = (starts[batch, None] + places).clip(0, offsets[-1] - 1)
+        yield Windows(positions, np.flatnonzero(is_scored.take(batch, axis=0)))
 
 
 class Network:
@@ -91,6 +91,7 @@ class Network:
         parts = np.split(vector, offsets_of([rows * cols for rows, cols in layout.values()])[1:-1])
         self.weights = {name: part.reshape(layout[name]) for name, part in zip(layout, parts)}
         self._causal_mask = np.tri(shape.context, dtype=vector.dtype)
+        self._embedding_cells = np.arange(shape.embeddings * shape.width).reshape(-1, shape.width)
 
     def __reduce__(self):
         return Network, (self.shape, self.vector)
@@ -107,25 +108,27 @@ class Network:
     ) -> np.ndarray:
         """The natural logarithm of the chance of the given class at each scored place."""
         odds = self._forward(inputs, scored)["odds"]
-        return np.log(odds[np.arange(len(classes)), classes] / _row_sums(odds))
+        wanted = odds.take(np.arange(0, odds.size, self.shape.classes) + classes)
+        return np.log(wanted / _row_sums(odds))
 
     def gradient(self, inputs: np.ndarray, scored: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative ``log_probabilities``, laid out like the weights."""
-        seen, weights, width = self._forward(inputs, scored), self.weights, self.shape.width
+        seen, weights, width = self._forward(inputs), self.weights, self.shape.width
         tokens, attention, slopes = seen["tokens"], seen["attention"], {}
 
-        d_logits = seen["odds"]
-        d_logits *= (1 / (_row_sums(d_logits) * len(classes)))[:, None]
-        d_logits[np.arange(len(classes)), classes] -= 1 / len(classes)
+        d_logits, shares = seen["odds"], np.zeros(inputs.size, tokens.dtype)
+        shares[scored] = 1 / len(scored)
+        d_logits *= (shares / _row_sums(d_logits))[:, None]
+        d_logits.ravel()[scored * self.shape.classes + classes] -= 1 / len(scored)
         slopes["output"] = seen["final"].T @ d_logits
         d_final = d_logits @ weights["output"].T
 
         slopes["contract"] = seen["hidden"].T @ d_final
         d_hidden = d_final @ weights["contract"].T
-        d_hidden *= seen["hidden"] > 0
+        d_hidden *= seen["is_active"]
         slopes["expand"] = seen["attended"].T @ d_hidden
-        d_attended = np.zeros((inputs.size, width), tokens.dtype)
-        d_attended[scored] = d_final + d_hidden @ weights["expand"].T
+        d_attended = d_hidden @ weights["expand"].T
+        d_attended += d_final
 
         slopes["value"] = seen["mixed"].T @ d_attended
         d_mixed = (d_attended @ weights["value"].T).reshape(tokens.shape)
@@ -139,11 +142,13 @@ class Network:
         d_tokens += attention.swapaxes(1, 2) @ d_mixed
         d_tokens += d_scores.swapaxes(1, 2) @ seen["queries"]
         slopes["position"] = d_tokens.sum(axis=0)
-        cells = (inputs.reshape(-1, 1).astype(np.int64) * width + np.arange(width)).ravel()
-        slopes["embedding"] = np.bincount(cells, d_tokens.ravel(), weights["embedding"].size)
+        cells = self._embedding_cells.take(inputs, axis=0).ravel()
+        slopes["embedding"] = np.zeros(weights["embedding"].size, tokens.dtype)
+        np.add.at(slopes["embedding"], cells, d_tokens.ravel())
         return np.concatenate([slopes[name].ravel() for name in weights], dtype=tokens.dtype)
 
-    def _forward(self, inputs: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
+    def _forward(self, inputs: np.ndarray, scored: np.ndarray | None = None) -> dict:
+        """Every layer's output. After attention, only any ``scored`` places go on."""
         weights, width = self.weights, self.shape.width
         tokens = weights["embedding"].take(inputs, axis=0)
         tokens += weights["position"]
@@ -153,9 +158,15 @@ class Network:
         attention *= (1 / _row_sums(attention))[..., None]
         mixed = (attention @ tokens).reshape(-1, width)
 
-        attended = (tokens.reshape(-1, width) + mixed @ weights["value"]).take(scored, axis=0)
-        hidden = np.maximum(attended @ weights["expand"], 0)
-        final = attended + hidden @ weights["contract"]
+        attended = mixed @ weights["value"]
+        attended += tokens.reshape(-1, width)
+        if scored is not None:
+            attended = attended.take(scored, axis=0)
+        hidden = attended @ weights["expand"]
+        is_active = (hidden > 0).astype(hidden.dtype)
+        hidden *= is_active
+        final = hidden @ weights["contract"]
+        final += attended
         return {
             "tokens": tokens,
             "queries": queries,
@@ -164,6 +175,7 @@ class Network:
             "mixed": mixed,
             "attended": attended,
             "hidden": hidden,
+            "is_active": is_active,
             "final": final,
             "odds": _odds(final @ weights["output"]),
         }

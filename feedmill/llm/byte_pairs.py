@@ -10,22 +10,17 @@ a whole overlap there is no seam, and the two chunks belong to one stretch.
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.blocks import concatenated, offsets_of, sized_blocks, text_blocks
 from feedmill.llm.corpus import keyed_texts
-from feedmill.llm.vocabulary import Vocabulary
+from feedmill.llm.vocabulary import PRE_TOKEN, Vocabulary
 
-# The pre-token pattern that goes with byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Cutting a text can move only those of the pattern's boundaries that are closer to the cut.
 _MARGIN = 4
 
-_pre_tokens = regex.compile(SPLIT_PATTERN)
 _INTEGERS = pa.list_(pa.int32())
 
 
@@ -137,7 +132,7 @@ def _split_chunks(
     for block in text_blocks(batches):
         lengths, heads, tails = [], [], []
         for text in block["text"].to_pylist():
-            lengths.append(list(map(len, _pre_tokens.findall(text))))
+            lengths.append(list(map(len, PRE_TOKEN.findall(text))))
             starts = offsets_of(lengths[-1])[:-1]
             heads.append(starts[starts < overlap].tolist())
             in_tail = (starts >= step) & (starts < step + overlap - _MARGIN)
@@ -170,7 +165,7 @@ def _encode_single_chunks(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        ids = _ids(map(_pre_tokens.findall, block["text"].to_pylist()), vocabulary)
+        ids = _ids(map(PRE_TOKEN.findall, block["text"].to_pylist()), vocabulary)
         yield pa.record_batch({"key": block["key"], "ids": ids})
 
 

@@ -3,7 +3,7 @@
 A text is read as its words, with A to Z in lower case, followed by an end mark. Words are counted
 over all training texts, which gives an add-one unigram baseline and the subwords' frequencies.
 
-The network then sees every training text once. Training runs in rounds over disjoint, growing
+The network then sees every training text once. Training runs in phases over disjoint, growing
 shares of the corpus: each task descends on its own texts from the common weights, and the tasks'
 changes are averaged by an aggregation. The model is small and of fixed size, so it travels with the
 tasks. The table of word counts grows with the corpus and is only ever joined.
@@ -12,6 +12,7 @@ tasks. The table of word counts grows with the corpus and is only ever joined.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,44 +25,63 @@ from feedmill.llm.adam import Adam
 from feedmill.llm.attention import Network, Shape, windows
 from feedmill.llm.blocks import list_parts, lists_from, offsets_of, text_blocks
 from feedmill.llm.corpus import keyed_texts
-from feedmill.llm.subwords import Subwords
 from feedmill.llm.vectors import summed_vector
+from feedmill.llm.vocabulary import Vocabulary
 from feedmill.operators.joins import salted_lookup
 from feedmill.running import free_shuffles, pinned, pinned_with
 
 
-class Round(NamedTuple):
-    """A round of training: its share of the texts, its learning rate and its batch size."""
+class Phase(NamedTuple):
+    """A phase of training: its share of the texts, its learning rate and its batch size."""
 
     share: float
     rate: float
     batch_tokens: int
 
 
-# The short first rounds take many small steps. They bring the tasks' weights into one valley,
+# The short first phases take many small steps. They bring the tasks' weights into one valley,
 # where averaging them helps.
-ROUNDS = (Round(0.02, 0.02, 256), Round(0.08, 0.015, 1024), Round(0.9, 0.006, 4096))
+PHASES = (Phase(0.02, 0.02, 256), Phase(0.08, 0.015, 1024), Phase(0.9, 0.006, 4096))
 
 _BLOCK_BYTES = 2**23
 _SCORING_BATCH_TOKENS = 4096
 # Keeps the weights from growing without end over a long corpus.
 _WEIGHT_DECAY = 0.02
-# So many of the most frequent short words are looked up inside tasks; all others are joined.
+# At most so many frequent short words are looked up inside tasks; all others are joined.
 _COMMON_WORDS, _COMMON_WORD_BYTES = 2**18, 64
 _SHARE_STEPS = 2**20
 
 
+class Reading(NamedTuple):
+    """A block of texts, end to end, as words and as subwords."""
+
+    # Each word's place among the common ones, or -1 if it is the next of the other words.
+    entries: np.ndarray
+    other_words: pa.Array
+    word_offsets: np.ndarray
+    # Each subword's id, and the embedding of the subword before it.
+    ids: np.ndarray
+    inputs: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """For each subword, and last the end mark: its embedding, class and share of that class."""
+    """For each subword, and last the end mark: its embedding, class and share of that class.
+
+    ``common`` has the most frequent words, each with its ``count`` and its subword ``ids``.
+    """
 
-    subwords: Subwords
+    subwords: Vocabulary
+    common: pa.RecordBatch
     embedding_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
 
     @classmethod
-    def from_counts(cls, subwords: Subwords, counts: np.ndarray, shape: Shape) -> "Lexicon":
+    def from_counts(
+        cls, subwords: Vocabulary, counts: np.ndarray, common: pa.Table, shape: Shape
+    ) -> "Lexicon":
         """Classes are equally frequent, and hold either word beginnings or continuations.
 
         The most frequent subwords have their own embedding, and the others share the last quarter.
@@ -77,13 +97,24 @@ class Lexicon:
         ranks = np.argsort(np.argsort(-mass, kind="stable"))
         own = shape.embeddings * 3 // 4
         embedding_of = np.where(ranks < own, ranks, own + ranks % (shape.embeddings - own))
-        return cls(subwords, embedding_of.astype(np.int32), class_of, log_share.astype(np.float32))
-
-    def read(self, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Texts' subword ids, the embedding of what precedes each, and the texts' offsets."""
-        ids, word_offsets = list_parts(_spell(words.dictionary, self.subwords).take(words.indices))
+        words, word_counts = (common[name].combine_chunks() for name in ("word", "count"))
+        spelled = {"word": words, "count": word_counts, "ids": _spell(words, subwords)}
+        per_subword = embedding_of.astype(np.int32), class_of, log_share.astype(np.float32)
+        return cls(subwords, pa.record_batch(spelled), *per_subword)
+
+    def read(self, texts: pa.Array) -> Reading:
+        """Split texts into words and subwords. Only words that aren't common need encoding."""
+        words, word_offsets = _split_words(texts)
+        entries = pc.index_in(words, self.common["word"]).fill_null(-1).to_numpy()
+        others = words.filter(entries < 0)
+        different = others.dictionary_encode()
+        spelled = [self.common["ids"], _spell(different.dictionary, self.subwords)]
+        spelling_of = entries.copy()
+        spelling_of[entries < 0] = len(self.common) + different.indices.to_numpy()
+        ids, starts = list_parts(pa.concat_arrays(spelled).take(spelling_of))
         # Every text ends with the end mark, which thus also stands before each text's first token.
-        return ids, self.embedding_of[np.roll(ids, 1)], word_offsets[offsets]
+        inputs = self.embedding_of.take(np.roll(ids, 1))
+        return Reading(entries, others, word_offsets, ids, inputs, starts[word_offsets])
 
 
 @dataclass(frozen=True)
@@ -99,9 +130,9 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    subwords: Subwords,
+    subwords: Vocabulary,
     shape: Shape = Shape(),
-    rounds: Sequence[Round] = ROUNDS,
+    phases: Sequence[Phase] = PHASES,
 ) -> LanguageModel:
     """Learn from every whole text. Repeated rows count each time; no rows give random weights.
 
@@ -115,14 +146,15 @@ def train_language_model(
         distinct=F.count("*"),
     )
     free_shuffles(docs.sparkSession)
-    lexicon = Lexicon.from_counts(subwords, _subword_counts(word_counts, subwords), shape)
+    common, counts = _common_words(word_counts), _subword_counts(word_counts, subwords)
+    lexicon = Lexicon.from_counts(subwords, counts, common, shape)
     network = Network.untrained(replace(shape, classes=int(lexicon.class_of.max()) + 1))
 
     lot = F.pmod(F.xxhash64("key"), _SHARE_STEPS)
-    shares = np.cumsum([0, *(step.share for step in rounds)])
+    shares = np.cumsum([0, *(phase.share for phase in phases)])
     edges = np.rint(shares / shares[-1] * _SHARE_STEPS).astype(int).tolist()
-    for low, high, step in zip(edges, edges[1:], rounds):
-        network = _train_round(texts.where(lot.between(low, high - 1)), network, lexicon, step)
+    for low, high, phase in zip(edges, edges[1:], phases):
+        network = _train_phase(texts.where(lot.between(low, high - 1)), network, lexicon, phase)
     return LanguageModel(network, lexicon, word_counts, totals["tokens"], totals["distinct"])
 
 
@@ -134,13 +166,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` that of their subwords under the network, each scored once in overlapping windows.
     """
     texts = keyed_texts(docs)
-    short = model.word_counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("count"), "word").limit(_COMMON_WORDS).toArrow().combine_chunks()
     schema = (
         f"key {texts.schema['key'].dataType.simpleString()}, n_tokens bigint, n_subwords bigint,"
         " score double, n_common bigint, common_evidence double, other_words array<string>"
     )
-    score = partial(_score, network=model.network, lexicon=model.lexicon, common=common)
+    score = partial(_score, network=model.network, lexicon=model.lexicon)
     scored = pinned(texts.mapInArrow(score, schema))
 
     # Repeated rows share a key, so their words are summed together and divided again.
@@ -173,7 +203,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.flatten(), offsets_of(words.value_lengths().to_numpy())
 
 
-def _spell(words: pa.Array, subwords: Subwords) -> pa.ListArray:
+def _spell(words: pa.Array, subwords: Vocabulary) -> pa.ListArray:
     """Each word's subword ids. The end mark has the id after the last subword."""
     ids, offsets = list_parts(subwords.encode_words(pc.binary_join_element_wise(" ", words, "")))
     ids = ids.copy()
@@ -187,7 +217,17 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
 
 
-def _subword_counts(word_counts: DataFrame, subwords: Subwords) -> np.ndarray:
+def _common_words(word_counts: DataFrame) -> pa.Table:
+    """The most frequent short words, up to their limit. A histogram finds where to cut."""
+    short = word_counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    # Eight bands to each doubling of the count make some hundreds at most.
+    band = F.floor(8 * F.log2("count"))
+    sizes = dict(sorted(short.groupBy(band).count().collect(), reverse=True))
+    fitting = [b for b, words in zip(sizes, accumulate(sizes.values())) if words <= _COMMON_WORDS]
+    return short.where(band.isin(fitting)).toArrow()
+
+
+def _subword_counts(word_counts: DataFrame, subwords: Vocabulary) -> np.ndarray:
     size = len(subwords) + 1
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
@@ -200,7 +240,7 @@ def _subword_counts(word_counts: DataFrame, subwords: Subwords) -> np.ndarray:
     return summed_vector(word_counts, count, size)
 
 
-def _train_round(texts: DataFrame, start: Network, lexicon: Lexicon, step: Round) -> Network:
+def _train_phase(texts: DataFrame, start: Network, lexicon: Lexicon, phase: Phase) -> Network:
     """Average the tasks' changes to the weights, each weighted by its number of tokens."""
     context = start.shape.context
 
@@ -208,14 +248,12 @@ def _train_round(texts: DataFrame, start: Network, lexicon: Lexicon, step: Round
         network = Network(start.shape, start.vector.copy())
         optimiser, token_count = Adam(network.vector), 0
         for block in text_blocks(batches, _BLOCK_BYTES):
-            words, offsets = _split_words(block["text"])
-            ids, inputs, offsets = lexicon.read(words.dictionary_encode(), offsets)
-            token_count += len(ids)
-            for batch in windows(offsets, context, context, step.batch_tokens, shuffled=True):
-                classes = lexicon.class_of[ids[batch.scored_positions]]
-                gradient = network.gradient(inputs[batch.positions], batch.scored, classes)
-                optimiser.step(gradient, step.rate)
-                network.vector *= 1 - step.rate * _WEIGHT_DECAY
+            *_, ids, inputs, offsets = lexicon.read(block["text"])
+            classes, token_count = lexicon.class_of.take(ids), token_count + len(ids)
+            for batch in windows(offsets, context, context, phase.batch_tokens, shuffled=True):
+                seen, wanted = inputs.take(batch.positions), classes.take(batch.scored_positions)
+                optimiser.step(network.gradient(seen, batch.scored, wanted), phase.rate)
+                network.vector *= 1 - phase.rate * _WEIGHT_DECAY
         return np.append(network.vector - start.vector, 1.0) * token_count
 
     sums = summed_vector(texts.select("text"), descend, len(start.vector) + 1)
@@ -223,25 +261,19 @@ def _train_round(texts: DataFrame, start: Network, lexicon: Lexicon, step: Round
 
 
 def _score(
-    batches: Iterable[pa.RecordBatch], network: Network, lexicon: Lexicon, common: pa.Table
+    batches: Iterable[pa.RecordBatch], network: Network, lexicon: Lexicon
 ) -> Iterator[pa.RecordBatch]:
     shape = network.shape
-    evidence_of = np.append(np.log10(common["count"].to_numpy() + 1), 0)
+    evidence_of = np.append(np.log10(lexicon.common["count"].to_numpy() + 1), 0)
     for block in text_blocks(batches, _BLOCK_BYTES):
-        words, word_offsets = _split_words(block["text"])
-        words = words.dictionary_encode()
-        ids, inputs, offsets = lexicon.read(words, word_offsets)
-        log_chances = lexicon.log_share[ids]
+        entries, other_words, word_offsets, ids, inputs, offsets = lexicon.read(block["text"])
+        classes, log_chances = lexicon.class_of.take(ids), lexicon.log_share.take(ids)
         for batch in windows(offsets, shape.context, shape.stride, _SCORING_BATCH_TOKENS):
-            at = batch.scored_positions
-            seen, classes = inputs[batch.positions], lexicon.class_of[ids[at]]
-            log_chances[at] += network.log_probabilities(seen, batch.scored, classes)
-
-        entries = pc.index_in(words.dictionary, common["word"]).fill_null(-1)
-        entries = entries.take(words.indices).to_numpy()
-        n_tokens, is_other = np.diff(word_offsets), entries < 0
-        n_other = np.add.reduceat(is_other, word_offsets[:-1], dtype=np.int64)
-        other_words = words.filter(is_other).dictionary_decode()
+            seen, at = inputs.take(batch.positions), batch.scored_positions
+            log_chances[at] += network.log_probabilities(seen, batch.scored, classes.take(at))
+
+        n_tokens = np.diff(word_offsets)
+        n_other = np.add.reduceat(entries < 0, word_offsets[:-1], dtype=np.int64)
         yield pa.record_batch(
             {
                 "key": block["key"],

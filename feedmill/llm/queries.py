@@ -27,6 +27,8 @@ from feedmill.llm.vocabulary import Vocabulary
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The same vocabulary as that of the tokenizer file.
+SCORING_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability, by a model that never saw a held-out seventh."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
-    model = train_language_model(docs.where(~held_out), Subwords(tokenizer_file(TOKENIZER_FILE)))
+    subwords = Vocabulary.from_file(tokenizer_file(SCORING_RANK_FILE))
+    model = train_language_model(docs.where(~held_out), subwords)
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

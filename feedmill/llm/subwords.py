@@ -39,15 +39,12 @@ class Subwords:
             raise ValueError(f"{path} is not a plain byte-level tokenizer.")
         vocabulary = parts["model"]["vocab"]
         tokens = sorted(vocabulary, key=vocabulary.get)
-        # Such a vocabulary spells each byte as one character, and the space as a G with a dot.
+        # Such a vocabulary spells each byte as one character.
         self._token_bytes = np.array([len(token) for token in tokens], np.int32)
-        self.starts_word = np.array([token.startswith("Ġ") for token in tokens])
+        # The words of the last call are remembered, and no others, which bounds the memory.
         self._recent_words = pa.array([], pa.large_string())
         self._recent_ids = pa.array([], pa.list_(pa.int32()))
 
-    def __len__(self) -> int:
-        return len(self._token_bytes)
-
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
@@ -63,15 +60,14 @@ class Subwords:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
 
-        # The words of the call before are remembered, and no others, which bounds the memory.
         places = pc.index_in(words.dictionary, self._recent_words).fill_null(-1).to_numpy().copy()
-        fresh = self.encode_words(words.dictionary.filter(places < 0))
+        fresh = self._encode_words(words.dictionary.filter(places < 0))
         places[places < 0] = len(self._recent_ids) + np.arange(len(fresh))
         self._recent_words = words.dictionary
         self._recent_ids = pa.concat_arrays([self._recent_ids, fresh]).take(places)
         return concatenated(self._recent_ids.take(words.indices), np.searchsorted(cuts, offsets))
 
-    def encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of many short strings. Plain words are faster to encode run together."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         order = np.argsort(is_plain, kind="stable")

@@ -8,8 +8,21 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from feedmill.llm.blocks import byte_parts, list_parts, lists_from, offsets_of, run_starts
+import regex
+
+from feedmill.llm.blocks import (
+    byte_parts,
+    concatenated,
+    list_parts,
+    lists_from,
+    offsets_of,
+    run_starts,
+)
+
+# The pre-token pattern that goes with byte-level rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN = regex.compile(SPLIT_PATTERN)
+_ONE_PRE_TOKEN = r"\A ?\p{L}+\z"
 
 _NO_MERGE = 2**31 - 1
 # Merging side by side takes a pass per byte of the longest pre-token, so longer ones use a heap.
@@ -38,6 +51,24 @@ class Vocabulary:
             entries = filter(None, map(bytes.split, lines))
             return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    def __len__(self) -> int:
+        return len(self._tokens)
+
+    @property
+    def starts_word(self) -> np.ndarray:
+        """For each id, whether its token begins with a space."""
+        return pc.starts_with(self._tokens, " ").fill_null(False).to_numpy(zero_copy_only=False)
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of many short strings, which are split into pre-tokens first."""
+        is_whole = pc.match_substring_regex(words, _ONE_PRE_TOKEN).to_numpy(zero_copy_only=False)
+        whole, others = words.filter(is_whole).cast(pa.string()), words.filter(~is_whole)
+        split = pa.array(map(PRE_TOKEN.findall, others.to_pylist()), pa.list_(pa.string()))
+        ids = self.encode(pa.concat_arrays([split.flatten(), whole]))
+        counts = np.append(split.value_lengths().to_numpy(), np.ones(len(whole), np.int32))
+        places = np.argsort(np.argsort(is_whole, kind="stable"))
+        return concatenated(ids, offsets_of(counts)).take(places)
+
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each pre-token. Equal pre-tokens are merged only once."""
         coded = pieces.cast(pa.binary()).dictionary_encode()

@@ -2,9 +2,6 @@
 
 import pytest
 
-from feedmill.llm.corpus import tokenizer_file
-from feedmill.llm.queries import TOKENIZER_FILE
-from feedmill.llm.subwords import Subwords
 from feedmill.session import scoped_settings
 from tests.support import input_rows
 
@@ -15,11 +12,6 @@ def few_partitions(spark):
         yield
 
 
-@pytest.fixture(scope="session")
-def subwords():
-    return Subwords(tokenizer_file(TOKENIZER_FILE))
-
-
 @pytest.fixture(scope="session")
 def sample_docs(sample_dir):
     """The sample corpus as (doc_id, text)."""

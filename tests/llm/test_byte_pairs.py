@@ -12,9 +12,9 @@ import regex
 import tiktoken
 
 from feedmill.llm import queries
-from feedmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode
+from feedmill.llm.byte_pairs import decode, encode
 from feedmill.llm.corpus import tokenizer_file
-from feedmill.llm.vocabulary import Vocabulary
+from feedmill.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.llm.support import corpus, odd_rows
 from tests.support import assert_rows, frame
 

@@ -11,9 +11,11 @@ import pytest
 from feedmill.llm import language_model, queries
 from feedmill.llm.attention import Network, Shape, windows
 from feedmill.llm.blocks import offsets_of
+from feedmill.llm.corpus import tokenizer_file
 from feedmill.llm.language_model import Lexicon, score_texts, train_language_model
+from feedmill.llm.vocabulary import Vocabulary
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import arrow_table, assert_rows
 
 SMALL = Shape(width=4, hidden=6, context=5, stride=3, classes=7, embeddings=9)
 
@@ -32,6 +34,11 @@ def unigram_scores(rows, training_rows) -> list[tuple]:
     ]
 
 
+@pytest.fixture(scope="module")
+def subwords():
+    return Vocabulary.from_file(tokenizer_file(queries.SCORING_RANK_FILE))
+
+
 @pytest.fixture
 def network():
     return Network(SMALL, 3 * Network.untrained(SMALL).vector.astype(float))
@@ -58,6 +65,13 @@ def test_a_prediction_is_a_distribution_that_depends_only_on_earlier_tokens(netw
     assert np.isclose(original, changed).all(axis=0).tolist() == [True, True, False, False, False]
 
 
+def test_huge_logits_still_give_a_distribution(network):
+    sharp = Network(SMALL, (20 * network.vector).astype(np.float32))
+    window, places = np.array([[1, 2, 3, 4, 5]]), np.arange(5)
+    logs = np.array([sharp.log_probabilities(window, places, np.full(5, n)) for n in range(7)])
+    assert np.isfinite(logs).all() and logs.max(axis=0) == pytest.approx(0, abs=1e-3)
+
+
 def test_the_gradient_matches_finite_differences(network):
     draw = np.random.default_rng(0)
     batch = draw.integers(9, size=(3, 5)), np.array([0, 1, 4, 7, 8, 14]), draw.integers(7, size=6)
@@ -72,7 +86,8 @@ def test_the_gradient_matches_finite_differences(network):
 def test_the_subwords_of_each_class_share_all_of_its_probability(subwords):
     counts = np.zeros(len(subwords) + 1)
     counts[[5, 262, -1]] = 900, 50, 10
-    lexicon = Lexicon.from_counts(subwords, counts, Shape())
+    no_words = arrow_table("word string, count bigint", [])
+    lexicon = Lexicon.from_counts(subwords, counts, no_words, Shape())
     assert np.bincount(lexicon.class_of, np.exp(lexicon.log_share)) == pytest.approx(1, rel=1e-4)
 
 

@@ -80,8 +80,8 @@ def test_the_plan_for_trillions_of_items_stays_small():
     assert len(plan) < 10 * 2048
 
 
-def test_sequences_hold_every_piece_of_odd_rows_once(spark, subwords):
-    draw = random.Random(2)
+def test_sequences_hold_every_piece_of_odd_rows_once(spark):
+    draw, subwords = random.Random(2), Subwords(tokenizer_file(queries.TOKENIZER_FILE))
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 40))) for _ in range(300)]
     texts += [" a" * count for count in (63, 64, 127, 128)] + ["tie"] * 200
     rows = [*enumerate(texts), *odd_rows()]
