@@ -1,13 +1,5 @@
 """DuckDB statements for the corpus reports that SQL can state, by brute force, for testing them."""
 
-_WORDS = r"""
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+'
-    ) AS words
-    FROM documents
-"""
-
 EXACT_DUPLICATE_GROUPS = """
     SELECT
         doc_id,
@@ -18,33 +10,3 @@ EXACT_DUPLICATE_GROUPS = """
     FROM documents
     WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
-
-NEAR_DUPLICATE_GROUPS = f"""
-    WITH RECURSIVE
-    shingles AS (
-        SELECT DISTINCT doc_id, unnest(list_transform(
-            range(1, greatest(len(words) - 4, 1) + 1),
-            lambda first: array_to_string(words[first:first + 4], ' ')
-        )) AS shingle
-        FROM ({_WORDS}) WHERE len(words) > 0
-    ),
-    sizes AS (
-        SELECT doc_id, count(shingle) AS n_shingles
-        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
-    ),
-    common AS (
-        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
-        FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
-    ),
-    links AS MATERIALIZED (
-        SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-        WHERE 100 * shared >= 75 * (x.n_shingles + y.n_shingles - shared)
-    ),
-    reached (doc_id, other) AS (
-        SELECT doc_id, doc_id FROM documents
-        UNION
-        SELECT doc_id, b FROM reached JOIN links ON a = other
-    )
-    SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
-    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
-"""

@@ -7,10 +7,10 @@ from itertools import combinations
 import pytest
 
 from feedmill.llm import near_duplicates as module
-from feedmill.llm import queries, sql
+from feedmill.llm import queries
 from feedmill.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicates
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 
 def shingles(text: str | None) -> set[str]:
@@ -22,7 +22,8 @@ def shingles(text: str | None) -> set[str]:
 def links(rows) -> set[tuple]:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None]
     pairs = combinations(sets, 2)
-    return {(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= 75 * len(x | y)}
+    overlapping = ((a, x, b, y) for (a, x), (b, y) in pairs if not x.isdisjoint(y))
+    return {(a, b) for a, x, b, y in overlapping if 100 * len(x & y) >= 75 * len(x | y)}
 
 
 def brute_force(rows) -> list[tuple]:
@@ -94,6 +95,5 @@ def test_the_standard_banding_almost_never_misses_a_link():
         Resemblance(halves=1)
 
 
-def test_the_report_on_the_sample_corpus(spark, sample_dir):
-    groups = queries.near_duplicate_groups(spark, sample_dir)
-    assert_matches_sql(groups, sql.NEAR_DUPLICATE_GROUPS, sample_dir)
+def test_the_report_on_the_sample_corpus(spark, sample_dir, sample_docs):
+    assert_rows(queries.near_duplicate_groups(spark, sample_dir), brute_force(sample_docs))
