@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -36,13 +37,15 @@ class Vocabulary:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
-        merges = sorted(
+        merges = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self._pairs, self._merged_ids = np.array([*merges, (2**63 - 1, _NO_MERGE)]).T.copy()
+        ]
+        # The index is a hash table. It gives -1, and so the last entry, for a pair that it lacks.
+        pairs, self._merged_ids = np.array([*merges, (2**63 - 1, _NO_MERGE)]).T.copy()
+        self._pairs = pd.Index(pairs)
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -121,10 +124,9 @@ class Vocabulary:
     def _ranks_at(self, places: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The rank of merging the token at each place with the next one of its pre-token."""
         following = np.minimum(places + 1, len(ids) - 1)
-        pairs = ids[places] << 32 | ids[following]
-        found = np.searchsorted(self._pairs, pairs)
+        found = self._pairs.get_indexer(ids[places] << 32 | ids[following])
         inside = (following > places) & (owners[following] == owners[places])
-        return np.where(inside & (self._pairs[found] == pairs), self._merged_ids[found], _NO_MERGE)
+        return np.where(inside, self._merged_ids[found], _NO_MERGE)
 
     @cached_property
     def _rank_of_pair(self) -> dict[int, int]:
