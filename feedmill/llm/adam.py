@@ -12,13 +12,22 @@ class Adam:
 
     def __init__(self, vector: np.ndarray) -> None:
         self._vector, self._steps = vector, 0
-        self._mean, self._square = np.zeros_like(vector), np.zeros_like(vector)
+        # Decaying sums. The factors that make them means are applied to the rate instead.
+        self._sum, self._square_sum = np.zeros_like(vector), np.zeros_like(vector)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         """Take one step of about ``rate`` in each coordinate."""
         self._steps += 1
-        gradient = gradient + _LEAST_GRADIENT
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
+        work = gradient + _LEAST_GRADIENT
+        self._sum *= _MEAN_DECAY
+        self._sum += work
+        self._square_sum *= _SQUARE_DECAY
+        self._square_sum += np.square(work, out=work)
+
+        to_mean, to_root = 1 - _MEAN_DECAY, (1 - _SQUARE_DECAY) ** 0.5
         unbiased = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        self._vector -= rate * unbiased * self._mean / (np.sqrt(self._square) + _EPSILON)
+        np.sqrt(self._square_sum, out=work)
+        work += _EPSILON / to_root
+        np.divide(self._sum, work, out=work)
+        work *= rate * unbiased * to_mean / to_root
+        self._vector -= work
