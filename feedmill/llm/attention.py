@@ -2,6 +2,9 @@
 
 The network predicts the class of the next token. Within its class a token has a fixed share, so
 the model is a proper distribution over the whole vocabulary at the cost of a small softmax.
+
+A layer's output has a row per feature and a column per token. NumPy is several times faster along
+a few long rows than along many short ones.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,8 @@ from feedmill.llm.blocks import offsets_of
 
 # The exponentials of logits within this limit, and their ratios, fit single precision.
 _LOGIT_LIMIT = 30.0
+# A batch passes the layers in portions of at most so many tokens, which stay in a core's cache.
+_PORTION_TOKENS = 880
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,14 @@ class Shape:
             "output": (self.width, self.classes),
         }
 
+    def matrices(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+        """The matrices of the ``layout``, as views of a flat vector."""
+        matrices, start = {}, 0
+        for name, (rows, columns) in self.layout().items():
+            matrices[name] = vector[start : start + rows * columns].reshape(rows, columns)
+            start += rows * columns
+        return matrices
+
 
 class Windows(NamedTuple):
     """A batch of context windows: each token's position, and the flat places that are scored."""
@@ -82,16 +95,27 @@ def windows(
         yield Windows(positions, np.flatnonzero(is_scored.take(batch, axis=0)))
 
 
+class Layers(NamedTuple):
+    """What each layer makes of some windows. ``attention`` has a row per place attended to."""
+
+    tokens: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    mixed: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
+    final: np.ndarray
+    odds: np.ndarray
+
+
 class Network:
     """The weights, as views of one flat vector, with the forward and backward pass."""
 
     def __init__(self, shape: Shape, vector: np.ndarray) -> None:
-        self.shape, self.vector = shape, vector
-        layout = shape.layout()
-        parts = np.split(vector, offsets_of([rows * cols for rows, cols in layout.values()])[1:-1])
-        self.weights = {name: part.reshape(layout[name]) for name, part in zip(layout, parts)}
-        self._causal_mask = np.tri(shape.context, dtype=vector.dtype)
-        self._embedding_cells = np.arange(shape.embeddings * shape.width).reshape(-1, shape.width)
+        self.shape, self.vector, self.weights = shape, vector, shape.matrices(vector)
+        self._portion_windows = max(_PORTION_TOKENS // shape.context, 1)
+        is_visible = np.tri(shape.context, dtype=vector.dtype).T
+        self._causal_mask = np.ascontiguousarray(np.tile(is_visible, self._portion_windows))
 
     def __reduce__(self):
         return Network, (self.shape, self.vector)
@@ -107,94 +131,129 @@ class Network:
         self, inputs: np.ndarray, scored: np.ndarray, classes: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of the chance of the given class at each scored place."""
-        odds = self._forward(inputs, scored)["odds"]
-        wanted = odds.take(np.arange(0, odds.size, self.shape.classes) + classes)
-        return np.log(wanted / _row_sums(odds))
+        wanted, chances = _spread(classes, scored, inputs.shape), []
+        for portion in self._portions(len(inputs)):
+            odds = self._forward(inputs[portion]).odds
+            chances.append(odds.take(_cells(wanted[portion])) / _column_sums(odds))
+        return np.log(np.concatenate(chances).take(scored))
 
     def gradient(self, inputs: np.ndarray, scored: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative ``log_probabilities``, laid out like the weights."""
-        seen, weights, width = self._forward(inputs), self.weights, self.shape.width
-        tokens, attention, slopes = seen["tokens"], seen["attention"], {}
-
-        d_logits, shares = seen["odds"], np.zeros(inputs.size, tokens.dtype)
-        shares[scored] = 1 / len(scored)
-        d_logits *= (shares / _row_sums(d_logits))[:, None]
-        d_logits.ravel()[scored * self.shape.classes + classes] -= 1 / len(scored)
-        slopes["output"] = seen["final"].T @ d_logits
-        d_final = d_logits @ weights["output"].T
-
-        slopes["contract"] = seen["hidden"].T @ d_final
-        d_hidden = d_final @ weights["contract"].T
-        d_hidden *= seen["is_active"]
-        slopes["expand"] = seen["attended"].T @ d_hidden
-        d_attended = d_hidden @ weights["expand"].T
+        gradient = np.zeros_like(self.vector)
+        slopes, wanted = self.shape.matrices(gradient), _spread(classes, scored, inputs.shape)
+        shares = _spread(gradient.dtype.type(1 / len(scored)), scored, inputs.shape)
+        d_tokens = np.hstack(
+            [
+                self._backward(inputs[portion], wanted[portion], shares[portion].ravel(), slopes)
+                for portion in self._portions(len(inputs))
+            ]
+        )
+        slopes["position"] += _column_sums(d_tokens.reshape(-1, *inputs.shape)).T
+        rows = inputs.ravel().astype(np.intp)
+        # np.add.at would do, but is thirty times slower once the weights have been pickled.
+        for slope, d_feature in zip(slopes["embedding"].T, d_tokens):
+            slope[:] = np.bincount(rows, d_feature, len(slope))
+        return gradient
+
+    def _portions(self, window_count: int) -> list[slice]:
+        step = self._portion_windows
+        return [slice(first, first + step) for first in range(0, window_count, step)]
+
+    def _forward(self, inputs: np.ndarray) -> Layers:
+        weights, by_window = self.weights, self._by_window
+        embedded = weights["embedding"].take(inputs, axis=0)
+        embedded += weights["position"]
+        tokens = np.ascontiguousarray(embedded.reshape(inputs.size, -1).T)
+
+        queries = weights["query_key"].T @ tokens
+        scores = self._window_products(by_window(tokens).swapaxes(1, 2), by_window(queries))
+        attention = _odds(scores, self._causal_mask[:, : inputs.size])
+        attention *= 1 / _column_sums(attention)
+        mixed = self._window_products(by_window(tokens), by_window(attention))
+        attended = weights["value"].T @ mixed
+        attended += tokens
+
+        hidden = weights["expand"].T @ attended
+        np.maximum(hidden, np.zeros(inputs.size, hidden.dtype), out=hidden)
+        final = weights["contract"].T @ hidden
+        final += attended
+        odds = _odds(weights["output"].T @ final)
+        return Layers(tokens, queries, attention, mixed, attended, hidden, final, odds)
+
+    def _backward(
+        self, inputs: np.ndarray, wanted: np.ndarray, shares: np.ndarray, slopes: dict
+    ) -> np.ndarray:
+        """Add to the ``slopes`` of the inner weights, and return those of the embedded tokens.
+
+        ``shares`` is each token's weight in the loss.
+        """
+        seen, weights, by_window = self._forward(inputs), self.weights, self._by_window
+
+        # The logits' slopes are ``errors * scale``. The narrower factor of a product is scaled.
+        errors, totals = seen.odds, _column_sums(seen.odds)
+        errors.ravel()[_cells(wanted)] -= totals
+        scale = shares / totals
+        slopes["output"] += (seen.final * scale) @ errors.T
+        d_final = weights["output"] @ errors
+        d_final *= scale
+
+        slopes["contract"] += seen.hidden @ d_final.T
+        d_hidden = weights["contract"] @ d_final
+        d_hidden *= seen.hidden > 0
+        slopes["expand"] += seen.attended @ d_hidden.T
+        d_attended = weights["expand"] @ d_hidden
         d_attended += d_final
 
-        slopes["value"] = seen["mixed"].T @ d_attended
-        d_mixed = (d_attended @ weights["value"].T).reshape(tokens.shape)
-        d_scores = d_mixed @ seen["keys"]
-        d_scores -= _row_sums(d_scores * attention)[..., None]
-        d_scores *= attention
-        d_queries = (d_scores @ tokens).reshape(-1, width)
-        slopes["query_key"] = tokens.reshape(-1, width).T @ d_queries
-
-        d_tokens = (d_attended + d_queries @ weights["query_key"].T).reshape(tokens.shape)
-        d_tokens += attention.swapaxes(1, 2) @ d_mixed
-        d_tokens += d_scores.swapaxes(1, 2) @ seen["queries"]
-        slopes["position"] = d_tokens.sum(axis=0)
-        cells = self._embedding_cells.take(inputs, axis=0).ravel()
-        slopes["embedding"] = np.zeros(weights["embedding"].size, tokens.dtype)
-        np.add.at(slopes["embedding"], cells, d_tokens.ravel())
-        return np.concatenate([slopes[name].ravel() for name in weights], dtype=tokens.dtype)
-
-    def _forward(self, inputs: np.ndarray, scored: np.ndarray | None = None) -> dict:
-        """Every layer's output. After attention, only any ``scored`` places go on."""
-        weights, width = self.weights, self.shape.width
-        tokens = weights["embedding"].take(inputs, axis=0)
-        tokens += weights["position"]
-        queries = (tokens.reshape(-1, width) @ weights["query_key"]).reshape(tokens.shape)
-        keys = np.ascontiguousarray(tokens.swapaxes(1, 2))
-        attention = _odds(queries @ keys, self._causal_mask)
-        attention *= (1 / _row_sums(attention))[..., None]
-        mixed = (attention @ tokens).reshape(-1, width)
-
-        attended = mixed @ weights["value"]
-        attended += tokens.reshape(-1, width)
-        if scored is not None:
-            attended = attended.take(scored, axis=0)
-        hidden = attended @ weights["expand"]
-        is_active = (hidden > 0).astype(hidden.dtype)
-        hidden *= is_active
-        final = hidden @ weights["contract"]
-        final += attended
-        return {
-            "tokens": tokens,
-            "queries": queries,
-            "keys": keys,
-            "attention": attention,
-            "mixed": mixed,
-            "attended": attended,
-            "hidden": hidden,
-            "is_active": is_active,
-            "final": final,
-            "odds": _odds(final @ weights["output"]),
-        }
+        slopes["value"] += seen.mixed @ d_attended.T
+        tokens, d_mixed = by_window(seen.tokens), by_window(weights["value"] @ d_attended)
+        d_scores = self._window_products(tokens.swapaxes(1, 2), d_mixed)
+        d_scores -= _column_sums(d_scores * seen.attention)
+        d_scores *= seen.attention
+        d_scores = by_window(d_scores)
+        d_queries = self._window_products(tokens, d_scores)
+        slopes["query_key"] += seen.tokens @ d_queries.T
+
+        d_tokens = weights["query_key"] @ d_queries
+        d_tokens += d_attended
+        d_tokens += self._window_products(d_mixed, by_window(seen.attention).swapaxes(1, 2))
+        d_tokens += self._window_products(by_window(seen.queries), d_scores.swapaxes(1, 2))
+        return d_tokens
+
+    def _by_window(self, layer: np.ndarray) -> np.ndarray:
+        """A view of a layer's output as one matrix per window."""
+        return layer.reshape(len(layer), -1, self.shape.context).swapaxes(0, 1)
+
+    def _window_products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each window's matrix product, laid side by side as a layer's output."""
+        layer = np.empty((left.shape[1], len(left) * self.shape.context), left.dtype)
+        np.matmul(left, right, out=self._by_window(layer))
+        return layer
+
+
+def _spread(values: np.ndarray, places: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """An array with the values at these flat places, and 0 elsewhere."""
+    spread = np.zeros(shape, values.dtype)
+    spread.ravel()[places] = values
+    return spread
+
+
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """The flat place of the given row in each column of a layer's output."""
+    return rows.ravel() * rows.size + np.arange(rows.size)
 
 
 def _odds(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """The terms of a softmax along the last axis, in place; 0 where the mask is.
+    """The terms of each column's softmax, in place; 0 where the mask is.
 
-    Subtracting each row's maximum changes no ratio and is slow, so it is done only if needed.
+    Subtracting each column's maximum changes no ratio and is slow, so it is done only if needed.
     """
     if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        visible = True if mask is None else mask > 0
-        logits -= logits.max(axis=-1, keepdims=True, where=visible, initial=-np.inf)
+        logits -= (logits if mask is None else np.where(mask, logits, -np.inf)).max(axis=0)
         np.clip(logits, -2 * _LOGIT_LIMIT, 0, out=logits)
     np.exp(logits, out=logits)
     return logits if mask is None else np.multiply(logits, mask, out=logits)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. For short rows a matrix product is much faster than ``sum``."""
-    columns = values.shape[-1]
-    return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(values.shape[:-1])
+def _column_sums(values: np.ndarray) -> np.ndarray:
+    """The sum of each column, as a matrix product, which is faster than ``sum``."""
+    return np.ones(values.shape[-2], values.dtype) @ values

@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedmill.llm import language_model, queries
+from feedmill.llm import attention, language_model, queries
+from feedmill.llm.adam import Adam
 from feedmill.llm.attention import Network, Shape, windows
 from feedmill.llm.blocks import offsets_of
 from feedmill.llm.corpus import tokenizer_file
@@ -83,6 +84,26 @@ def test_the_gradient_matches_finite_differences(network):
     assert network.gradient(*batch) == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_batch_gives_the_same_results_in_portions_of_any_size(network, monkeypatch):
+    draw = np.random.default_rng(0)
+    scored = np.flatnonzero(draw.random(35) < 0.7)
+    batch = draw.integers(9, size=(7, 5)), scored, draw.integers(7, size=len(scored))
+    monkeypatch.setattr(attention, "_PORTION_TOKENS", 15)
+    portioned = Network(SMALL, network.vector)
+    assert portioned.log_probabilities(*batch) == pytest.approx(network.log_probabilities(*batch))
+    assert portioned.gradient(*batch) == pytest.approx(network.gradient(*batch))
+
+
+def test_the_optimiser_follows_the_published_update_rule():
+    vector, expected, mean, square = np.zeros((4, 6))
+    optimiser = Adam(vector)
+    for step, gradient in enumerate(np.random.default_rng(0).normal(size=(20, 6)), 1):
+        optimiser.step(gradient, 0.1)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.1 * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step))
+    assert vector == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_subwords_of_each_class_share_all_of_its_probability(subwords):
     counts = np.zeros(len(subwords) + 1)
     counts[[5, 262, -1]] = 900, 50, 10
