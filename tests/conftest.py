@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*, 2]",
         {
-            "spark.driver.memory": "4g",
+            # Leaves room to decode a 140 MB JSON body late in a long session.
+            "spark.driver.memory": "8g",
             # Lets the many tiny queries share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
