@@ -10,6 +10,7 @@ from feedmill.functions.times import as_utc
 from feedmill.operators.columns import small_table
 from feedmill.operators.joins import balanced_lookup
 from feedmill.running import pinned, pinned_with, release
+from feedmill.sources.folders import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -63,12 +64,24 @@ def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
 def read_new_uploads(spark: SparkSession, root: str, seen: DataFrame) -> tuple[DataFrame, int]:
     """Pin and count the files below ``root``, empty ones too, whose ``file_id`` isn't ``seen``.
 
-    A file stream remembers only paths, and would miss a second upload under a known name. No file
-    that is older than all the new ones is opened.
+    A file stream remembers only paths, and would miss a second upload under a known name. Tasks
+    list the folder and open just the new files. A location that Arrow can't open is left to
+    Spark's reader, which gives the same rows but holds the whole listing in one process.
     """
+    seen, folder = seen.select("file_id"), Folder.open(spark, root)
+    if folder is None:
+        return _scan_new_uploads(spark, root, seen)
+    with folder.listed() as files:
+        unseen = files.select("*", _file_id()).join(seen.hint("merge"), "file_id", "left_anti")
+        with folder.contents(unseen) as uploads:
+            new, figures = pinned_with(_as_landed(uploads, root), uploads=F.count("*"))
+    return new, figures["uploads"]
+
+
+def _scan_new_uploads(spark: SparkSession, root: str, seen: DataFrame) -> tuple[DataFrame, int]:
+    """``read_new_uploads`` by Spark's reader. No file older than all the new ones is opened."""
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     listed = pinned(files.select(_file_id(), "modificationTime", "_metadata.file_path"))
-    seen = seen.select("file_id")
     unseen = listed.join(seen, "file_id", "left_anti")
     (oldest,) = unseen.agg(F.unix_millis(F.min("modificationTime"))).first()
     recent = files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest)))
