@@ -76,6 +76,16 @@ def test_a_salted_lookup_spreads_hot_keys_null_included(spark, without_broadcast
     assert max(Counter(placed).values()) < 2000
 
 
+def test_the_rows_of_a_salted_lookup_pass_a_single_join(spark, without_broadcasts, capsys):
+    rows = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
+    table = spark.range(9000).selectExpr("id AS key", "-id AS found")
+    joined = salted_lookup(rows, table, ["key"], ["id"])
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and plan.count("Join") == 1 and "Broadcast" not in plan
+    assert joined.where("found = -key").count() == 9000
+
+
 def test_allow_lists_match_exactly_and_never_repeat_rows(spark):
     rows = frame(spark, "code string", [("AAA",), ("AAA",), ("aaa",), (" AAA",), (None,)])
     allowed = ["AAA", "AAA", None]
