@@ -1,6 +1,7 @@
 """Least-squares fits whose data stays distributed; only sums come back from the cluster."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stack
-from feedmill.operators.joins import prepare_lookup
+from feedmill.operators.joins import repeated_lookup
 from feedmill.running import DataError, cached, pinned, pinned_with, release
 from feedmill.session import shuffle_partitions
 
@@ -96,7 +97,10 @@ def two_way_effects(
     a linear system in the factor effects, solved by conjugate gradients in the form of
     Chronopoulos and Gear (1989), which needs a single pass over the rows per step.
     """
-    same_unit = Window.partitionBy(unit)
+    # Spark sorts much faster by a number than by ids that begin alike.
+    unit_key = ["_unit_hash", unit]
+    rows = rows.withColumn("_unit_hash", F.xxhash64(unit))
+    same_unit = Window.partitionBy(*unit_key)
 
     def unit_share(amount: Column) -> Column:
         return F.sum(amount).over(same_unit) / (F.count("*").over(same_unit) + penalty)
@@ -107,12 +111,15 @@ def two_way_effects(
     # Spark doesn't merge the small partitions of a cached table, and every pass would visit them.
     most_tasks = shuffle_partitions(rows.sparkSession)
     tasks = min(most_tasks, overall["count"] // _FEWEST_ROWS_PER_TASK + 1)
-    with cached(stored.repartition(tasks, unit).sortWithinPartitions(unit)) as rows:
+    with ExitStack() as held:
+        by_unit = stored.repartition(tasks, *unit_key).sortWithinPartitions(*unit_key)
+        rows = held.enter_context(cached(by_unit))
         residuals = rows.select(factor, (centred - unit_share(centred)).alias("residual"))
         weight = (F.count("*") + penalty).alias("weight")
         system = pinned(residuals.groupBy(factor).agg(weight, F.sum("residual").alias("residual")))
         # While the effects can be broadcast, the rows stay partitioned by unit in every pass.
-        spread = prepare_lookup(rows, system.drop("weight"), [factor])
+        lookups = repeated_lookup(rows, system.drop("weight"), [factor], [unit], tasks)
+        spread = held.enter_context(lookups)
 
         def apply_system(trials: DataFrame) -> DataFrame:
             trial = F.col("trial")
@@ -126,7 +133,7 @@ def two_way_effects(
                 "overall_mean": F.lit(overall_mean),
             }
         )
-        fitted = pinned(fitted)
+        fitted = pinned(fitted.drop("_unit_hash"))
     release(stored, system, state)
     return fitted
 

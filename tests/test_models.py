@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from feedmill.operators import least_squares
 from feedmill.operators.clustering import k_means
 from feedmill.operators.joins import BROADCAST_LIMIT
 from feedmill.operators.least_squares import linear_fit, two_way_effects
@@ -11,7 +12,7 @@ from feedmill.plans.indicators import imputation, models, queries
 from feedmill.plans.indicators.sql import CURATED_PANEL
 from feedmill.plans.places.queries import bias_adjusted_ratings
 from feedmill.plans.places.sql import CURRENT_RECORDS
-from feedmill.running import DataError
+from feedmill.running import DataError, pinned_with
 from feedmill.session import scoped_settings
 from feedmill.sources.inputs import read_input
 from tests.support import assert_rows, frame, rows_of, run_sql
@@ -72,6 +73,23 @@ def test_effects_are_the_same_when_only_a_hot_factor_can_be_broadcast(spark):
     assert np.allclose(fitted[["unit_effect", "factor_effect"]].T, expected, rtol=0, atol=1e-9)
 
 
+def test_effects_that_fit_one_broadcast_are_not_broadcast_in_every_pass(spark, monkeypatch, capsys):
+    def explained(rows, **figures):
+        rows.explain()
+        return pinned_with(rows, **figures)
+
+    table = spark.range(3000).selectExpr(
+        "id DIV 3 AS unit", "if(id % 3 = 0, -1, id % 997) AS factor", "sin(id) AS value"
+    )
+    monkeypatch.setattr(least_squares, "pinned_with", explained)
+    with scoped_settings(spark, {BROADCAST_LIMIT: "500000"}):
+        fitted = two_way_effects(table, "value", "unit", "factor", penalty=50).toPandas()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastExchange" not in plans
+    expected = dense_effects(fitted["unit"], fitted["factor"], fitted["value"], 50)
+    assert np.allclose(fitted[["unit_effect", "factor_effect"]].T, expected, rtol=0, atol=1e-9)
+
+
 def test_the_regression_equals_dense_least_squares(spark, data_dir):
     panel = curated(data_dir, "gdp_per_capita > 0 AND hdi_value > 0 AND hdi_value <= 1")
     terms = {
