@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from feedmill.llm.corpus import tokenizer_file
 from feedmill.llm.language_model import Lexicon, score_texts, train_language_model
 from feedmill.llm.vocabulary import Vocabulary
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, rows_of
 
 SMALL = Shape(width=4, hidden=6, context=5, stride=3, classes=7, embeddings=9)
 
@@ -94,6 +95,22 @@ def test_a_batch_gives_the_same_results_in_portions_of_any_size(network, monkeyp
     assert portioned.gradient(*batch) == pytest.approx(network.gradient(*batch))
 
 
+def test_scoring_makes_no_predictions_for_mere_context(network, monkeypatch):
+    draw, offsets = np.random.default_rng(0), offsets_of([50, 2, 41, 32])
+    inputs, classes = draw.integers(9, size=offsets[-1]), draw.integers(7, size=offsets[-1])
+    batches = list(windows(offsets, 5, 3, batch_tokens=20, openings_first=True))
+    assert sorted(np.concatenate([b.scored_positions for b in batches])) == [*range(offsets[-1])]
+
+    def chances(at: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        return network.log_probabilities(inputs[at], scored, classes[at.take(scored)])
+
+    expected = np.concatenate([chances(at, np.arange(at.size))[scored] for at, scored in batches])
+    monkeypatch.setattr(network, "_class_odds", spy := Mock(wraps=network._class_odds))
+    assert np.concatenate([chances(*batch) for batch in batches]) == pytest.approx(expected)
+    # The text of two tokens leaves three places of its window unused.
+    assert sum(call.args[0].shape[1] for call in spy.call_args_list) == offsets[-1] + 3
+
+
 def test_the_optimiser_follows_the_published_update_rule():
     vector, expected, mean, square = np.zeros((4, 6))
     optimiser = Adam(vector)
@@ -136,6 +153,16 @@ def test_odd_rows_are_counted_exactly_also_where_words_are_joined(spark, subword
     assert all(-math.inf < row.score < 0 and row.n_subwords >= row.n_tokens for row in scores)
 
 
+def test_a_corpus_is_encoded_once_and_held_out_rows_teach_nothing(spark, subwords, monkeypatch):
+    docs = corpus(spark, [*((n, prose(n, 30)) for n in range(20)), (None, "no id")]).coalesce(1)
+    apart = train_language_model(docs.where("doc_id >= 5 OR doc_id IS NULL"), subwords)
+    expected = rows_of(score_texts(docs, apart))
+    monkeypatch.setattr(language_model, "_encoded", spy := Mock(wraps=language_model._encoded))
+    model = train_language_model(docs, subwords, held_out=docs.doc_id < 5)
+    assert_rows(score_texts(docs, model), expected)
+    assert spy.call_count == 1
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_dir, sample_docs):
     held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id, _ in sample_docs}
     training = [doc for doc in sample_docs if not held_out[doc[0]]]
