@@ -126,6 +126,13 @@ def test_a_job_scans_its_large_input_once(spark, awkward_dir, executed_plans, qu
     assert len(re.findall(rf"Location: .*/{table}.parquet", "".join(executed_plans))) == 1
 
 
+def test_a_merge_reads_whole_orders_only_once(spark, awkward_dir, executed_plans):
+    sales.fact_sales_incremental(spark, awkward_dir, cut_offs=[])
+    scan = r"Location: .*/raw_orders.parquet.*\n(?:PushedFilters.*\n)?ReadSchema: (.*)"
+    for_the_ledger, whole = re.findall(scan, "".join(executed_plans))
+    assert "quantity" not in for_the_ledger and "quantity" in whole
+
+
 def test_the_detail_export_filters_before_it_pivots(spark, awkward_dir, executed_plans):
     indicators.report_detail_export(spark, awkward_dir)
     before_the_first_pivot = executed_plans[-1].partition("partial_min_by")[0]

@@ -126,6 +126,42 @@ def test_rows_that_land_behind_the_last_merge_are_merged_or_quarantined(spark, l
     assert_rows(result.rows.select("order_id", "total_amount"), [(1, 10), (2, 45), (3, 10)])
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_merges_handle_copies_ties_and_missing_load_times(spark, lake, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    products = input_frame(spark, "raw_products", [{"product_id": "p1", "price": 5}])
+    untimed = {"loaded_at": None}
+    first = [order(1), order(2) | untimed, order(3) | untimed, order(3, quantity="3")]
+    first += [order(4), order(4), order(4, quantity="2.0"), order(5, None), order(6, quantity=None)]
+    first += [order(None), order(1, quantity="two", day=2)] * 2
+    second = [order(1, quantity="9") | untimed, order(2, quantity="7", day=5)]
+    reports = []
+    for loaded in ([], first, first + second):
+        result = incremental.merge_new_orders(
+            input_frame(spark, "raw_orders", loaded), products, lake
+        )
+        reports.append((result.report["merged"], result.report["quarantined"]))
+    assert reports == [(0, 0), (7, 4), (1, 0)]
+    amounts = [(1, 10), (2, 35), (3, 15), (4, 10), (4, 10), (6, None)]
+    assert_rows(result.rows.select("order_id", "total_amount"), amounts)
+    quarantine = incremental.unmerged_orders(lake).read()
+    assert_rows(quarantine.select("order_id", "quantity"), [(None, "2"), (1, "two")] * 2)
+
+
+def test_only_corrected_orders_enter_the_look_up(spark, lake, monkeypatch):
+    entries, look_up = [], incremental.balanced_lookup
+
+    def noting(rows, table, *how):
+        entries.extend(rows_of(table.select("order_id")))
+        return look_up(rows, table, *how)
+
+    monkeypatch.setattr(incremental, "balanced_lookup", noting)
+    orders = input_frame(spark, "raw_orders", [*map(order, (1, 2, 2, 3)), order(3, day=2)])
+    incremental.merge_new_orders(orders, input_frame(spark, "raw_products"), lake)
+    assert entries == [(3,)]
+
+
 def test_declared_tests_that_fail_or_cannot_run_stop_no_others(spark, lake, tmp_path):
     lake.replace_table("things", frame(spark, "n string", zip(["1", "1", "{x}", None])))
     with_braces = "WITH t AS (TABLE things) SELECT * FROM t WHERE n = '{x}';"
