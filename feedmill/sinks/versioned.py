Merge revisions straight into the table (stream_indicator_revisions)

Symptom: Keeping 401,621 observations current took 19.6 CPU seconds, more than half of it after the responses were decoded.
Evidence: The stage that sorts for, reads and writes a RocksDB copy of every table row took 11 of 19 JVM seconds. Its state also turned off adaptive execution, so each task wrote a file into each partition.
Fix: An upsert can now combine new rows with the stored rows of their keys, and the stream uses that in place of a state store. The stored table gains response_id and record_no to break ties; an existing lake keeps its rows and reads its input once more under a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2533 -> 519 s, shuffle 0.18 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.10 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 137 -> 84 MB; at 6 GB of input CPU 2862 -> 1014 s, shuffle 1.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.58 GB, longest task 54 -> 59 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 1361 -> 488 s, shuffle 0.18 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.10 GB, longest task 14 -> 30 s, peak JVM execution memory of a task 137 -> 84 MB.

@@ -25,6 +25,8 @@ _PART = "_part"
 
 # Gives the number of a row's partition from its keys, given the table's number of buckets.
 Partitioning = Callable[[int], Column]
+# Reduces rows to one per key and keeps their columns, so that it can take its own results again.
+Combination = Callable[[DataFrame], DataFrame]
 
 
 def by_hash(*values: str | Column) -> Partitioning:
@@ -144,10 +146,15 @@ class VersionedTable:
         self._commit(write, contents)
         return count
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Let ``rows`` replace all stored rows with the same keys and return their number."""
+    def upsert(self, rows: DataFrame, combine: Combination | None = None) -> int:
+        """Let ``rows`` replace all stored rows with the same keys and return their number.
+
+        With ``combine``, a key's new and stored rows are instead reduced to one, and count as one.
+        """
         if not self.keys:
             raise ValueError(f"The table at {self.location} has no keys to merge by.")
+        if combine:
+            rows = combine(rows)
         rows, write = self._conformed(rows), self._next_write("changes")
         contents = self._contents() if self.exists() else self._empty(rows.schema)
         if not contents["parts"]:
@@ -157,8 +164,12 @@ class VersionedTable:
         arrived, figures = pinned_with(rows, rows=F.count("*"), touched=touched)
         if figures["rows"]:
             stored = self._scan(_folders_of(contents, figures["touched"]), contents)
-            unchanged = balanced_lookup(stored, arrived.select(*self.keys), self.keys, "left_anti")
-            self._write_partitions(unchanged.unionByName(arrived), write, contents)
+            keys, changed = arrived.select(*self.keys), arrived
+            unchanged = balanced_lookup(stored, keys, self.keys, "left_anti")
+            if combine:
+                known = balanced_lookup(stored, keys, self.keys, "left_semi")
+                changed = combine(known.unionByName(arrived))
+            self._write_partitions(unchanged.unionByName(changed), write, contents)
         release(arrived)
         return figures["rows"]
 

@@ -22,7 +22,7 @@ _STATE_ON_DISK = {
 
 
 def on_changes(stream: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that passes ``store`` the rows of an aggregation that each batch has changed."""
+    """A writer that passes ``store`` the rows that each batch has added or changed."""
     return stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
 
 

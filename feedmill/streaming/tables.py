@@ -1,6 +1,6 @@
 """Streams that keep a keyed table current.
 
-Each is a streaming aggregation whose changed rows are upserted, so a batch costs as much as the
+Each is an aggregation whose changed rows are upserted, so a batch costs as much as the
 partitions it touches, not as much as the table. Aggregations combine rows before the shuffle, and
 give the same result in any arrival order. Each job returns the table once the stream has ended.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import finite
-from feedmill.operators.columns import present
+from feedmill.operators.columns import conformed, present
 from feedmill.operators.latest import latest_row
 from feedmill.plans.indicators.responses import decode_wdi, wdi_observations
 from feedmill.plans.metrics.jobs import store_runs
@@ -20,7 +20,7 @@ from feedmill.plans.sales.models import rejected_orders, staged_orders
 from feedmill.plans.sales.reports import TOTALS, priced
 from feedmill.running import cached
 from feedmill.sinks.lake import Lake
-from feedmill.sinks.versioned import Partitioning, by_days, by_hash
+from feedmill.sinks.versioned import Combination, Partitioning, by_days, by_hash
 from feedmill.streaming.runner import on_changes, run_streams
 
 # Seen record ids are kept in blocks of 2 ** 10 consecutive ones, which bounds a state entry.
@@ -48,11 +48,17 @@ def maintain_latest_observations(
     responses: DataFrame, lake: Lake, every: str | None = None
 ) -> DataFrame:
     """Keep ``latest_observations``: the most recently fetched value of every economic figure."""
-    key = ["country_code", "year", "indicator_name"]
+    key, origin = ["country_code", "year", "indicator_name"], ["response_id", "record_no"]
+    columns = ["value", "fetched_at", *origin]
     observations = wdi_observations(decode_wdi(responses), "fetched_at").where(present(*key))
     newest_response_first_record = ["fetched_at", "response_id", -F.col("record_no")]
-    latest = latest_row(observations, key, newest_response_first_record, ["value", "fetched_at"])
-    return _maintain(latest, lake, "latest_observations", key, by_hash("country_code"), every)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_row(rows, key, newest_response_first_record, columns)
+
+    arriving, countries = observations.select(*key, *columns), by_hash("country_code")
+    stored = _maintain(arriving, lake, "latest_observations", key, countries, every, latest)
+    return stored.drop(*origin)
 
 
 def maintain_hourly_ratings(records: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
@@ -140,13 +146,23 @@ def maintain_daily_sales(
 
 
 def _maintain(
-    aggregation: DataFrame,
+    arriving: DataFrame,
     lake: Lake,
     name: str,
     keys: list[str],
     partitioning: Partitioning,
     every: str | None,
+    combine: Combination | None = None,
 ) -> DataFrame:
-    table = lake.versioned(name, aggregation.schema.toNullable().toDDL(), keys, partitioning)
-    run_streams(lake, {name: on_changes(aggregation, table.upsert)}, every)
+    """Combine each batch with the stored rows of its keys; a state store would only repeat them.
+
+    A row that comes twice must not change what ``combine`` gives, since a batch may be replayed.
+    """
+    table = lake.versioned(name, arriving.schema.toNullable().toDDL(), keys, partitioning)
+    # A lake that was kept with a state store lacks the columns that break ties, and Spark can't
+    # resume its checkpoint without that state. It gets the columns and takes its input again.
+    if table.exists() and table.stored_schema().names != arriving.columns:
+        table.replace(conformed(table.read(), table.schema, optional=arriving.columns))
+    writer = on_changes(arriving, lambda batch: table.upsert(batch, combine))
+    run_streams(lake, {f"{name}_merges" if combine else name: writer}, every)
     return table.ensure().read()

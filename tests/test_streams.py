@@ -4,7 +4,7 @@ import json
 import os
 import random
 import threading
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -17,7 +17,15 @@ from feedmill.sources.inputs import read_input, stream_input
 from feedmill.streaming import arrivals, sql, tables
 from feedmill.streaming.runner import run_streams
 from tests.awkward_inputs import TABLES
-from tests.support import assert_matches_sql, assert_rows, completed, deliver, input_frame, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    completed,
+    deliver,
+    frame,
+    input_frame,
+    rows_of,
+)
 
 
 def daily_metrics(files, lake, _):
@@ -75,6 +83,43 @@ def test_any_order_with_a_stop(spark, lake, tmp_path, awkward_dir, stop_at_next_
     assert_matches_sql(catch_up(), statement, awkward_dir)
 
 
+def response(response_id: int, day: int, *records: tuple) -> dict:
+    fields = [dict(zip(("countryiso3code", "date", "value"), record)) for record in records]
+    body = json.dumps([{}, fields])
+    return {"response_id": response_id, "fetched_at": datetime(2025, 3, day), "body": body}
+
+
+def test_late_and_tied_responses_are_settled_without_a_state_store(spark, lake, tmp_path):
+    def after(*responses: dict) -> list[tuple]:
+        deliver(tmp_path, "wdi_responses", completed(responses))
+        stream = stream_input(spark, str(tmp_path), "wdi_responses")
+        stored = tables.maintain_latest_observations(stream, lake)
+        return sorted(rows_of(stored.select("country_code", "value")))
+
+    assert after(response(1, 1, (None, "2020", 1), ("A", None, 1)), {"body": None}) == []
+    first = response(5, 2, ("A", "2020", 1), ("A", "2020", 2), ("B", "2020", 3), ("", "2020", 4))
+    assert after(first, first) == [("", 4), ("A", 1), ("B", 3)]
+    older, smaller_id = response(9, 1, ("A", "2020", 5)), response(4, 2, ("A", "2020", 6))
+    greater_id = response(6, 2, ("B", "2020", 7), ("A", "2020", None), ("", "2020", "8"))
+    assert after(older, smaller_id, greater_id) == [("", 4), ("A", 1), ("B", 7)]
+    assert not list(Path(lake.path("checkpoints")).glob("*/state"))
+
+
+def test_stored_observations_without_their_origin_are_kept_and_revised(spark, lake, tmp_path):
+    key = ["country_code", "year", "indicator_name"]
+    schema = (
+        "country_code string, year string, indicator_name string, value double,"
+        " fetched_at timestamp_ntz"
+    )
+    earlier = [(code, "2020", "GDP_Per_Capita", 1.0, datetime(2025, 3, 2)) for code in "ABC"]
+    lake.versioned("latest_observations", schema, key).upsert(frame(spark, schema, earlier))
+    landed = [response(1, 1, ("A", "2020", 2)), response(2, 3, ("B", "2020", 3))]
+    deliver(tmp_path, "wdi_responses", completed(landed))
+    stream = stream_input(spark, str(tmp_path), "wdi_responses")
+    stored = tables.maintain_latest_observations(stream, lake)
+    assert_rows(stored.select("country_code", "value"), [("A", 1.0), ("B", 3.0), ("C", 1.0)])
+
+
 def test_a_late_file_updates_its_date_and_keeps_the_identity(spark, lake, tmp_path):
     def after(attempt: int, score: int):
         file = {"attempt": attempt, "body": f'[{{"totalScore": {score}}}]'}

@@ -49,6 +49,21 @@ def test_upserts_replace_all_rows_of_their_keys(spark, table):
     assert not any(live.startswith(tuple(superseded)) for live in table.live_folders())
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_an_upsert_can_combine_new_rows_with_the_stored_ones(spark, table, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+
+    def greatest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    first = [("a", 1), ("a", 5), ("b", 1), ("c", 1), (None, 7)]
+    second = [("a", 2), ("b", 3), ("b", 3), ("d", None), (None, 1)]
+    counts = [table.upsert(frame(spark, SCHEMA, rows), greatest) for rows in ([], first, second)]
+    assert counts == [0, 4, 4]
+    assert_rows(table.read(), [("a", 5), ("b", 3), ("c", 1), ("d", None), (None, 7)])
+
+
 def test_an_upsert_reads_and_rewrites_only_its_partition_however_many_came_before(spark, table):
     table.upsert(frame(spark, SCHEMA, [(str(n), 0) for n in range(200)]))
     original = set(table.live_folders())
