Merge sightings straight into the table (stream_places_upsert)

Symptom: Keeping 67,157 places current from 203,000 records took 6.5 CPU seconds, of which reading the records took one.
Evidence: The stage that sorts for, reads and writes a RocksDB copy of every place took 4 of 6 JVM seconds. It also wrote a file per task and partition, so reading the table back took 36 tasks.
Fix: Each batch is cleaned, reduced to one row per place and combined with that place's stored row, without a state store. The stored table gains record_id to break ties; an existing lake keeps its rows and reads its input once more under a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1211 -> 195 s, shuffle 0.19 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.16 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 75 MB; at 6 GB of input CPU 1315 -> 276 s, shuffle 1.22 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.93 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1189 -> 170 s, shuffle 0.17 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.15 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 135 -> 75 MB.

@@ -15,7 +15,7 @@ from feedmill.plans.indicators.responses import decode_wdi, wdi_observations
 from feedmill.plans.metrics.jobs import store_runs
 from feedmill.plans.metrics.scores import run_summaries
 from feedmill.plans.metrics.table import metrics_table, stored_metrics
-from feedmill.plans.places.cleaning import RECORD_FIELDS, clean_places, current_records
+from feedmill.plans.places.cleaning import clean_places, current_records
 from feedmill.plans.sales.models import rejected_orders, staged_orders
 from feedmill.plans.sales.reports import TOTALS, priced
 from feedmill.running import cached
@@ -37,11 +37,17 @@ def maintain_daily_metrics(files: DataFrame, lake: Lake, every: str | None = Non
 
 def maintain_current_places(records: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Keep ``current_places``: each place as last seen, with its first and last sighting."""
-    current = current_records(
-        records, RECORD_FIELDS, first_seen=F.min("scraped_at"), last_seen=F.max("scraped_at")
-    )
-    places = clean_places(current, keep=["first_seen", "last_seen"])
-    return _maintain(places, lake, "current_places", ["place_id"], by_hash("place_id"), every)
+    key = ["place_id"]
+    seen = {"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
+    sightings = records.withColumns(dict.fromkeys(seen, F.col("scraped_at")))
+    arriving = clean_places(sightings, keep=[*seen, "record_id"])
+    columns = arriving.drop(*key, *seen).columns
+
+    def current(places: DataFrame) -> DataFrame:
+        return current_records(places.withColumn("scraped_at", F.col("last_seen")), columns, **seen)
+
+    stored = _maintain(arriving, lake, "current_places", key, by_hash(*key), every, current)
+    return stored.drop("record_id")
 
 
 def maintain_latest_observations(
@@ -152,7 +158,7 @@ def _maintain(
     keys: list[str],
     partitioning: Partitioning,
     every: str | None,
-    combine: Combination | None = None,
+    combine: Combination,
 ) -> DataFrame:
     """Combine each batch with the stored rows of its keys; a state store would only repeat them.
 
@@ -164,5 +170,5 @@ def _maintain(
     if table.exists() and table.stored_schema().names != arriving.columns:
         table.replace(conformed(table.read(), table.schema, optional=arriving.columns))
     writer = on_changes(arriving, lambda batch: table.upsert(batch, combine))
-    run_streams(lake, {f"{name}_merges" if combine else name: writer}, every)
+    run_streams(lake, {f"{name}_merges": writer}, every)
     return table.ensure().read()

@@ -83,6 +83,27 @@ def test_any_order_with_a_stop(spark, lake, tmp_path, awkward_dir, stop_at_next_
     assert_matches_sql(catch_up(), statement, awkward_dir)
 
 
+def test_late_and_tied_sightings_are_settled_without_a_state_store(spark, lake, tmp_path):
+    def sighting(record_id: int, place_id: str | None, day: int | None, title: str | None) -> dict:
+        time = day and datetime(2025, 3, day)
+        return {"record_id": record_id, "place_id": place_id, "scraped_at": time, "title": title}
+
+    def after(*records: dict) -> list[tuple]:
+        deliver(tmp_path, "places_raw", list(records))
+        stream = stream_input(spark, str(tmp_path), "places_raw")
+        stored = tables.maintain_current_places(stream, lake)
+        days = stored.selectExpr("place_id", "name", "day(first_seen)", "day(last_seen)")
+        return sorted(rows_of(days))
+
+    assert after(sighting(1, None, 1, "no id")) == []
+    first = [sighting(5, "a", 2, "A"), sighting(6, "b", 2, "B"), sighting(7, "", None, "untimed")]
+    assert after(*first * 2) == [("", "untimed", None, None), ("a", "A", 2, 2), ("b", "B", 2, 2)]
+    late = [sighting(9, "a", 1, "older"), sighting(4, "a", 2, "smaller id")]
+    late += [sighting(8, "b", 2, None), sighting(2, "", 3, "timed")]
+    assert after(*late) == after() == [("", "timed", 3, 3), ("a", "A", 1, 2), ("b", None, 2, 2)]
+    assert not list(Path(lake.path("checkpoints")).glob("*/state"))
+
+
 def response(response_id: int, day: int, *records: tuple) -> dict:
     fields = [dict(zip(("countryiso3code", "date", "value"), record)) for record in records]
     body = json.dumps([{}, fields])
