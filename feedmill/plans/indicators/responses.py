Decode only the fields that revisions use (stream_indicator_revisions)

Symptom: Decoding the responses took 7 of the stream's 9 JVM seconds.
Evidence: The plan converts the nested country and indicator objects of every record and drops them afterwards, because Spark can't prune fields inside a variant cast.
Fix: The stream declares a record without these two objects, and wdi_observations leaves out a column whose field wasn't decoded. The ingest jobs still decode everything.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2533 -> 519 s, shuffle 0.18 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.10 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 137 -> 84 MB; at 6 GB of input CPU 2862 -> 1014 s, shuffle 1.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.58 GB, longest task 54 -> 59 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 1361 -> 488 s, shuffle 0.18 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.10 GB, longest task 14 -> 30 s, peak JVM execution memory of a task 137 -> 84 MB.

@@ -21,6 +21,8 @@ _WDI_RECORD = (
     "struct<countryiso3code: string, country: struct<value: string>, date: string,"
     " indicator: struct<id: string>, value: variant>"
 )
+# The same without the nested objects, for a job that needs neither. Spark can't prune them itself.
+FLAT_WDI_RECORD = "struct<countryiso3code: string, date: string, value: variant>"
 _WDI_PAGING = "struct<page: variant, pages: variant, total: variant>"
 
 
@@ -69,14 +71,22 @@ def decode_wdi(responses: DataFrame, record_type: str = _WDI_RECORD) -> DataFram
 
 
 def wdi_observations(decoded: DataFrame, *keep: str) -> DataFrame:
-    """The raw long table of decoded WDI pages: every record whose value is a JSON number."""
-    observations = _numbered_records(decoded).select(
+    """The raw long table of decoded WDI pages: every record whose value is a JSON number.
+
+    A text column whose field wasn't decoded is left out.
+    """
+    records = _numbered_records(decoded)
+    fields = records.schema["record"].dataType.names
+    sourced = {
+        "countryiso3code": F.col("record.countryiso3code").alias("country_code"),
+        "country": F.col("record.country.value").alias("country_name"),
+        "date": F.col("record.date").alias("year"),
+        "indicator": F.col("record.indicator.id").alias("indicator_code"),
+    }
+    observations = records.select(
         "response_id",
         "record_no",
-        F.col("record.countryiso3code").alias("country_code"),
-        F.col("record.country.value").alias("country_name"),
-        F.col("record.date").alias("year"),
-        F.col("record.indicator.id").alias("indicator_code"),
+        *[text for field, text in sourced.items() if field in fields],
         "indicator_name",
         json_number(F.col("record.value")).alias("value"),
         *keep,

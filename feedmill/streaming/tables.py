@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import finite
 from feedmill.operators.columns import conformed, present
 from feedmill.operators.latest import latest_row
-from feedmill.plans.indicators.responses import decode_wdi, wdi_observations
+from feedmill.plans.indicators.responses import FLAT_WDI_RECORD, decode_wdi, wdi_observations
 from feedmill.plans.metrics.jobs import store_runs
 from feedmill.plans.metrics.scores import run_summaries
 from feedmill.plans.metrics.table import metrics_table, stored_metrics
@@ -56,7 +56,8 @@ def maintain_latest_observations(
     """Keep ``latest_observations``: the most recently fetched value of every economic figure."""
     key, origin = ["country_code", "year", "indicator_name"], ["response_id", "record_no"]
     columns = ["value", "fetched_at", *origin]
-    observations = wdi_observations(decode_wdi(responses), "fetched_at").where(present(*key))
+    decoded = decode_wdi(responses, FLAT_WDI_RECORD)
+    observations = wdi_observations(decoded, "fetched_at").where(present(*key))
     newest_response_first_record = ["fetched_at", "response_id", -F.col("record_no")]
 
     def latest(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from feedmill.plans.metrics.sql import DAILY_MEASURES
 from feedmill.plans.metrics.table import MEASURES, stored_metrics
 from feedmill.plans.reviews.jobs import load_flattened_reviews
+from feedmill.session import scoped_settings
 from feedmill.sources.inputs import read_input, stream_input
 from feedmill.streaming import arrivals, sql, tables
 from feedmill.streaming.runner import run_streams
@@ -126,6 +127,24 @@ def test_late_and_tied_responses_are_settled_without_a_state_store(spark, lake,
     assert not list(Path(lake.path("checkpoints")).glob("*/state"))
 
 
+def test_revisions_do_not_decode_the_nested_objects_of_a_record(spark, lake, tmp_path, capsys):
+    # Made-up pages whose nested objects have odd shapes; the second also repeats a key.
+    odd = '"date": 2020, "country": 7, "indicator": [{}], "value": 1.5'
+    bodies = [f'[{{}}, [3, {{"countryiso3code": "A", {odd}}}, null]]']
+    bodies += [f'[{{}}, [{{"countryiso3code": "B", "country": null, {odd}}}]]']
+    deliver(tmp_path, "wdi_responses", completed({"body": body} for body in bodies))
+    stream = stream_input(spark, str(tmp_path), "wdi_responses")
+    with (
+        scoped_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}),
+        patch.object(tables, "on_changes", wraps=tables.on_changes) as writer,
+    ):
+        stored = tables.maintain_latest_observations(stream, lake)
+    assert_rows(stored.select("country_code", "year", "value"), [(c, "2020", 1.5) for c in "AB"])
+    writer.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    assert "StructField(date," in plan and "StructField(country," not in plan
+
+
 def test_stored_observations_without_their_origin_are_kept_and_revised(spark, lake, tmp_path):
     key = ["country_code", "year", "indicator_name"]
     schema = (
